@@ -36,7 +36,7 @@ def prepare_inputs(inputs: InputFolder, output: OutputFolder, config: ForecastCo
     schedule = inflation_schedule(as_of_start(inputs.spark, config), config)
     with output.update() as tables:
         tables.write(
-            Write("prepared_history", enrich_dates(intake.accepted(HISTORY))),
+            Write("prepared_history", enrich_dates(intake.accepted(HISTORY).drop("loaded_at"))),
             Write("prepared_requests", requests.select(ENRICHED_COLUMNS)),
             Write("prepared_project_months", project_months(intake.accepted(PROJECTS))),
             Write("prepared_schedule", schedule.where(F.col("scope_name") == str(config.scope))),

@@ -59,11 +59,10 @@ def season_clusters(actuals: DataFrame, clusters: int = 5, attempts: int = 3) ->
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        trainers = [
-            KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-4, predictionCol="cluster_id")
-            for seed in range(attempts)
-        ]
-        models = in_parallel(profiles.sparkSession, [partial(t.fit, profiles) for t in trainers])
+        # The default block solver fails if there are fewer distinct profiles than clusters.
+        kmeans = partial(KMeans, k=clusters, maxIter=200, solver="row", predictionCol="cluster_id")
+        fits = [partial(kmeans(seed=seed).fit, profiles) for seed in range(attempts)]
+        models = in_parallel(profiles.sparkSession, fits)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     means = [F.avg(F.col("profile")[number - 1]) for number in _MONTH_NUMBERS]
     # One row per cluster.

@@ -3,9 +3,37 @@
 The ``sql`` folder states what they return in plain DuckDB SQL; see :mod:`.definitions`.
 """
 
+import inspect
+from collections.abc import Callable
 from datetime import date
+from importlib import import_module
+
+from pyspark.sql import DataFrame
 
 from tillcast.config import ForecastConfig
 
 # The settings of the October 2026 planning cycle. Pass another config for another day.
 DEFAULT_CONFIG = ForecastConfig(as_of=date(2026, 10, 10))
+
+TOPICS = (
+    "inputs",
+    "days",
+    "prices",
+    "planning",
+    "quality",
+    "history",
+    "backtests",
+    "models",
+    "jobs",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of all topic modules, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

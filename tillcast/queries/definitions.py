@@ -15,6 +15,10 @@ _HORIZONS = {"forecast_long_horizon": 288}
 _DEFAULT_HORIZON = 120
 
 
+def is_defined(name: str) -> bool:
+    return (_DEFINITIONS / f"{name}.sql").is_file()
+
+
 def definition(name: str) -> str:
     """The named definition as one statement over the raw inputs."""
     return standalone(_text(name), _HORIZONS.get(name, _DEFAULT_HORIZON))
@@ -39,5 +43,4 @@ def _text(name: str) -> str:
 
 
 def _sources(query: str) -> list[str]:
-    names = re.findall(r"\b(?:FROM|JOIN) (\w+)", query)
-    return [name for name in names if (_DEFINITIONS / f"{name}.sql").is_file()]
+    return list(filter(is_defined, re.findall(r"\b(?:FROM|JOIN) (\w+)", query)))
