@@ -22,7 +22,7 @@ from tillcast.plans.forecast import FORECAST_COLUMNS, plan_from
 from tillcast.plans.inputs import read_inputs
 from tillcast.queries import DEFAULT_CONFIG, jobs
 from tillcast.queries.definitions import definition, standalone
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 from tillcast.sources.outputs import Release
 
 AS_OF = ["--as-of", "2026-10-10"]

@@ -16,7 +16,7 @@ from tillcast.operators import medians
 from tillcast.operators.versions import history_versions
 from tillcast.queries import backtests, inputs, planning
 from tillcast.queries.definitions import definition
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 
 
 @pytest.fixture

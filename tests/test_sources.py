@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.tables import HEADER, frame, raw_frame
 from tillcast.sources.deliveries import FIELDS, read_lines
-from tillcast.sources.files import InputFolder, load_file, save_file
+from tillcast.sources.files import load_file, save_file
+from tillcast.sources.inputs import InputFolder
 from tillcast.sources.inference import column_kinds
 from tillcast.sources.outputs import Write
 

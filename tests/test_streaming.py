@@ -16,7 +16,7 @@ from tillcast.queries import DEFAULT_CONFIG
 from tillcast.queries.definitions import definition
 from tillcast.reports.history import daily_loads, monthly_summary
 from tillcast.sources.deliveries import read_lines, rejected_lines
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 from tillcast.sources.outputs import Release
 from tillcast.streaming import history, requests
 from tillcast.streaming.batches import catch_up, read_feed
@@ -104,7 +104,7 @@ def test_daily_counts_survive_restarts(run_with_stops, inputs, output):
 
 
 def test_the_preferred_request_wins_whenever_it_arrives(run_with_stops, inputs, output):
-    answerer = requests.Answerer.from_folder(inputs, DEFAULT_CONFIG)
+    answerer = requests.Answerer(inputs, DEFAULT_CONFIG)
     run_with_stops(REQUESTS.table, partial(requests.answer_requests, answerer=answerer))
 
     forecast = run_sql(definition("forecast"), inputs.uri).select(requests.ANSWER_COLUMNS)

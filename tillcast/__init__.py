@@ -1,5 +1,6 @@
 """Forecasts of selling days and price levels for a chain of stores, on Apache Spark."""
 
 from tillcast.config import ForecastConfig, InflationPath, PriceChange, Scope
+from tillcast.plans.forecast import make_forecast
 
-__all__ = ["ForecastConfig", "InflationPath", "PriceChange", "Scope"]
+__all__ = ["ForecastConfig", "InflationPath", "PriceChange", "Scope", "make_forecast"]

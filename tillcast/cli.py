@@ -25,7 +25,8 @@ from tillcast.plans.forecast import ForecastPlan
 from tillcast.plans.inputs import read_inputs
 from tillcast.queries import all_queries
 from tillcast.session import build_session
-from tillcast.sources.files import FORMATS, InputFolder, save_file
+from tillcast.sources.files import FORMATS, save_file
+from tillcast.sources.inputs import InputFolder
 from tillcast.sources.outputs import OutputFolder
 from tillcast.streaming import history as history_streams
 from tillcast.streaming.batches import catch_up, read_feed
@@ -207,7 +208,7 @@ def _stream_writer(spark: SparkSession, args: Namespace) -> DataStreamWriter:
         if args.inputs is None:
             raise SystemExit("The requests stream needs --inputs")
         fixed = InputFolder(spark, args.inputs, dict(args.file))
-        return answer_requests(feed, output, Answerer.from_folder(fixed, config))
+        return answer_requests(feed, output, Answerer(fixed, config))
     writers = {
         "deliveries": ingest_lines,
         "history": history_streams.maintain_history,

@@ -19,7 +19,7 @@ from tillcast.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_FILE = 50_000
 MAX_ROWS_PER_TASK = 10_000_000
 
 _checkpoint_folder_lock = threading.Lock()
@@ -74,9 +74,13 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
-    """How many tasks should share the making of ``rows`` rows."""
-    to_fill_cluster = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
-    return max(1, to_fill_cluster, math.ceil(rows / MAX_ROWS_PER_TASK))
+    """How many tasks should share the making of ``rows`` rows: at least one for every core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def file_count(spark: SparkSession, rows: int) -> int:
+    """As :func:`task_count`, but few enough tasks that none writes a tiny file."""
+    return max(1, min(task_count(spark, rows), rows // MIN_ROWS_PER_FILE))
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -49,7 +49,7 @@ def backfill(
     # Even without dates one step is taken, to create the table.
     for first in range(0, len(pending) or 1, dates_per_step):
         dates = pending[first : first + dates_per_step]
-        prepared = plan.prepared.where(F.col("date_forecast").isin(dates))
+        prepared = plan.checkpointed.where(F.col("date_forecast").isin(dates))
         write = forecast_write(ARCHIVE, plan, prepared)
         done.update(dates)
         with output.update() as tables:

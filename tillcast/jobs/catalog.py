@@ -6,11 +6,11 @@ from tillcast.jobs.history import with_year
 from tillcast.jobs.intake import REQUIRED_INPUTS, Intake
 from tillcast.jobs.monitoring import JobResult
 from tillcast.operators.conform import HISTORY
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Write
 
 
-def load_tables(inputs: InputFolder, output: OutputFolder, database: str) -> JobResult:
+def load_tables(inputs: RawInputs, output: OutputFolder, database: str) -> JobResult:
     """Store the five conformed inputs and their ``input_quarantine``, and name them in a database.
 
     The history is partitioned by year. The result's accounts say what became of every raw row.

@@ -33,8 +33,8 @@ def publish_current(plan: ForecastPlan, batch: DataFrame, output: OutputFolder)
         winners = locations.where(F.col("offered") == F.col("date_forecast"))
         dates = partition_values(winners, F.explode(F.array_compact(F.array("offered", "held"))))
 
-        entering = plan.spread_for_writing(plan.prepared.join(winners, REQUEST_KEY, "left_semi"))
-        rows = added = plan.expand(entering).select(FORECAST_COLUMNS)
+        entering = plan.checkpointed.join(winners, REQUEST_KEY, "left_semi")
+        rows = added = plan.months_by_date(entering).select(FORECAST_COLUMNS)
         if tables.has(CURRENT_FORECAST):
             staying = tables.read(CURRENT_FORECAST, dates).join(winners, "loc_num", "left_anti")
             rows = added.unionByName(staying.hint("rebalance", "date_forecast"))

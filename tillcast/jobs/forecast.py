@@ -8,12 +8,12 @@ from tillcast.jobs.monitoring import JobResult
 from tillcast.operators.conform import PROJECTS, REQUESTS
 from tillcast.operators.guards import rule_violations
 from tillcast.plans.forecast import FORECAST_COLUMNS, ForecastPlan
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Write
 
 
 def run_forecast(
-    inputs: InputFolder, output: OutputFolder, config: ForecastConfig, strict: bool = False
+    inputs: RawInputs, output: OutputFolder, config: ForecastConfig, strict: bool = False
 ) -> JobResult:
     """Store the forecast, partitioned by forecast date, as a table named after its scope.
 
@@ -32,7 +32,7 @@ def run_forecast(
 
     with output.update() as tables:
         if strict:
-            tables.write(report(plan.forecast()), quarantine)
+            tables.write(report(plan.expand(plan.checkpointed)), quarantine)
             if not tables.read(f"{table}_violations").isEmpty():
                 return JobResult(intake.accounts(), written=None, refused=True)
             tables.write(forecast_write(table, plan))
@@ -44,6 +44,5 @@ def run_forecast(
 
 def forecast_write(table: str, plan: ForecastPlan, prepared: DataFrame | None = None) -> Write:
     """The write of a plan's forecast, or of the part for some of its prepared requests."""
-    requests = plan.spread_for_writing(plan.prepared if prepared is None else prepared)
-    rows = plan.expand(requests).select(FORECAST_COLUMNS)
-    return Write(table, rows, partition_by="date_forecast", clustered=True)
+    months = plan.months_by_date(plan.checkpointed if prepared is None else prepared)
+    return Write(table, months.select(FORECAST_COLUMNS), "date_forecast", clustered=True)

@@ -15,7 +15,7 @@ from tillcast.jobs.monitoring import JobResult
 from tillcast.operators.conform import HISTORY, HISTORY_VALUES
 from tillcast.operators.versions import history_versions
 from tillcast.sources.deliveries import loaded_lines, read_lines, rejected_lines
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Release, Write, partition_values
 
 HISTORY_TABLE = "history"
@@ -24,7 +24,7 @@ MERGE_QUARANTINE = "merge_quarantine"
 VERSIONS_TABLE = "history_versions"
 
 
-def store_history(inputs: InputFolder, output: OutputFolder) -> JobResult:
+def store_history(inputs: RawInputs, output: OutputFolder) -> JobResult:
     """Start the stored history afresh from the raw export."""
     intake = Intake(inputs, [HISTORY])
     with output.update() as tables:
@@ -41,7 +41,7 @@ def upsert_history(lines: DataFrame, output: OutputFolder) -> JobResult:
         return merge_deliveries(lines, tables)
 
 
-def store_versions(inputs: InputFolder, output: OutputFolder) -> JobResult:
+def store_versions(inputs: RawInputs, output: OutputFolder) -> JobResult:
     """Store every version of each location's month with the time it was current."""
     with output.update() as tables:
         tables.write(Write(VERSIONS_TABLE, history_versions(inputs.read(HISTORY.table))))
@@ -64,13 +64,13 @@ def merge_deliveries(lines: DataFrame, tables: Release) -> JobResult:
     rejected = rejected_lines(read)
     if tables.has(MERGE_QUARANTINE):
         rejected = rejected.join(tables.read(MERGE_QUARANTINE), "line_id", "left_anti")
-    changes = loaded_lines(read).withColumnRenamed("arrived_at", "loaded_at")
+    changes = HISTORY.winners(loaded_lines(read).withColumnRenamed("arrived_at", "loaded_at"))
     tables.write(merged_history(changes, tables), Write(MERGE_QUARANTINE, rejected, append=True))
     return line_result(read)
 
 
 def merged_history(changes: DataFrame, tables: Release) -> Write:
-    """The write that merges typed rows into the history. Other years aren't even read."""
+    """The write that merges conformed rows into the history. Other years aren't even read."""
     years = partition_values(changes, F.year("month"))
     values, kind = F.struct(*HISTORY_VALUES), F.col("change_kind")
     rows = changes.select(*HISTORY.readers, F.when(F.lit(False), values).alias("start"))
@@ -78,8 +78,9 @@ def merged_history(changes: DataFrame, tables: Release) -> Write:
         start = F.when(kind == "unchanged", values).otherwise(F.col("replaced"))
         stored = tables.read(HISTORY_TABLE, years)
         rows = stored.select(*HISTORY.readers, start.alias("start")).unionByName(rows)
-    merged = _compared(HISTORY.winners(rows, start=F.max("start")))
-    return Write(HISTORY_TABLE, merged, "year", replacing=years)
+    # One shuffle both brings each key's two rows together and arranges the years for writing.
+    merged = HISTORY.winners(rows.repartitionByRange("month", "loc_num"), start=F.max("start"))
+    return Write(HISTORY_TABLE, _compared(merged), "year", replacing=years, clustered=True)
 
 
 def _compared(history: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from tillcast.operators.conform import (
     REQUESTS,
     InputRules,
 )
-from tillcast.operators.factors import combine_factors
+from tillcast.operators.factors import stack_factors
 from tillcast.operators.rows import union_all
 from tillcast.plans.inputs import Inputs
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import RawInputs
 
 REQUIRED_INPUTS = (HISTORY, REQUESTS, PROJECTS, CANNIBALIZATION, REINVEST_FACTORS)
 
@@ -27,19 +27,19 @@ REQUIRED_INPUTS = (HISTORY, REQUESTS, PROJECTS, CANNIBALIZATION, REINVEST_FACTOR
 class Intake:
     """Raw inputs, each read once and split into conformed and quarantined rows."""
 
-    def __init__(self, folder: InputFolder, inputs: Iterable[InputRules]):
+    def __init__(self, source: RawInputs, inputs: Iterable[InputRules]):
         inputs = list(inputs)
         # All files are opened first, so a missing file or column is reported before any work.
-        opened = in_parallel(folder.spark, [partial(folder.read, rules.table) for rules in inputs])
+        opened = in_parallel(source.spark, [partial(source.read, rules.table) for rules in inputs])
         self.raw = dict(zip(inputs, opened))
-        sifted = in_parallel(folder.spark, [partial(self._sift, rules) for rules in inputs])
+        sifted = in_parallel(source.spark, [partial(self._sift, rules) for rules in inputs])
         self._sifted = dict(zip(inputs, sifted))
 
     @classmethod
-    def for_forecast(cls, folder: InputFolder, with_history: bool = True) -> "Intake":
-        """The inputs of a forecast. Price changes are taken in if the folder has them."""
+    def for_forecast(cls, source: RawInputs, with_history: bool = True) -> "Intake":
+        """The inputs of a forecast. Price changes are taken in if there are any."""
         inputs = [rules for rules in REQUIRED_INPUTS if with_history or rules is not HISTORY]
-        return cls(folder, [*inputs, PRICE_CHANGES] if folder.has(PRICE_CHANGES.table) else inputs)
+        return cls(source, [*inputs, PRICE_CHANGES] if source.has(PRICE_CHANGES.table) else inputs)
 
     def accepted(self, rules: InputRules) -> DataFrame:
         return rules.accepted(self._sifted[rules])
@@ -50,8 +50,9 @@ class Intake:
             requests=self.accepted(REQUESTS),
             history=self.accepted(HISTORY) if history is None else history,
             projects=self.accepted(PROJECTS),
-            factors=combine_factors(self.accepted(CANNIBALIZATION), self.accepted(REINVEST_FACTORS)),
+            factors=stack_factors(self.accepted(CANNIBALIZATION), self.accepted(REINVEST_FACTORS)),
             price_changes=self.accepted(PRICE_CHANGES) if PRICE_CHANGES in self.raw else None,
+            history_is_stored=True,
         )
 
     def quarantine(self) -> DataFrame:

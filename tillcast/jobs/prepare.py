@@ -13,7 +13,7 @@ from tillcast.operators.guards import missing_open_dates
 from tillcast.operators.horizon import ENRICHED_COLUMNS, enrich_requests
 from tillcast.operators.inflation import as_of_start, inflation_schedule
 from tillcast.operators.rows import union_all
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Write
 
 # The prepared datasets, each with the column that dates its rows.
@@ -25,7 +25,7 @@ DATASETS = {
 }
 
 
-def prepare_inputs(inputs: InputFolder, output: OutputFolder, config: ForecastConfig) -> JobResult:
+def prepare_inputs(inputs: RawInputs, output: OutputFolder, config: ForecastConfig) -> JobResult:
     """Store four ``prepared_<dataset>`` tables and a report of requests without an open date.
 
     They hold the enriched history, the enriched requests, the project months, and the inflation

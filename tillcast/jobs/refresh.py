@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
@@ -10,9 +11,10 @@ from tillcast.jobs.forecast import forecast_write
 from tillcast.jobs.history import HISTORY_TABLE, merge_deliveries, starting_history
 from tillcast.jobs.intake import Intake
 from tillcast.jobs.monitoring import JobResult
-from tillcast.operators.conform import FORECAST_KEY, HISTORY
+from tillcast.operators.conform import FORECAST_KEY, HISTORY, REQUEST_KEY
+from tillcast.operators.rows import pack_months
 from tillcast.plans.forecast import FORECAST_COLUMNS, ForecastPlan
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Write
 
 ROLLING_FORECAST = "rolling_forecast"
@@ -22,7 +24,7 @@ ROLLING_QUARANTINE = "rolling_forecast_quarantine"
 _PREVIOUS = {"previous_days": "days", "previous_inflation_factor": "inflation_factor"}
 
 
-def start_cycle(inputs: InputFolder, output: OutputFolder, config: ForecastConfig) -> JobResult:
+def start_cycle(inputs: RawInputs, output: OutputFolder, config: ForecastConfig) -> JobResult:
     """Store the history and the forecast that :func:`refresh_forecast` carries on from."""
     intake = Intake.for_forecast(inputs)
     write = forecast_write(ROLLING_FORECAST, ForecastPlan(intake.forecast_inputs(), config))
@@ -40,7 +42,7 @@ def start_cycle(inputs: InputFolder, output: OutputFolder, config: ForecastConfi
         return JobResult(intake.accounts(), tables.read(ROLLING_FORECAST))
 
 
-def refresh_forecast(inputs: InputFolder, output: OutputFolder, config: ForecastConfig) -> JobResult:
+def refresh_forecast(inputs: RawInputs, output: OutputFolder, config: ForecastConfig) -> JobResult:
     """Merge the folder's delivered lines into the history and forecast anew as of a later date.
 
     The whole forecast is redone, since analogues and imputed anchors tie every location to the
@@ -55,14 +57,19 @@ def refresh_forecast(inputs: InputFolder, output: OutputFolder, config: Forecast
             stored = stored.withColumns({old: F.col(name) for old, name in _PREVIOUS.items()})
         merge_deliveries(inputs.read("delivery_lines"), tables)
         plan = ForecastPlan(intake.forecast_inputs(tables.read(HISTORY_TABLE)), config)
-        refreshed = (
-            plan.forecast()
-            .join(shuffled(stored.select(*FORECAST_KEY, *_PREVIOUS)), FORECAST_KEY, "left")
-            .select(*FORECAST_COLUMNS, *_PREVIOUS)
-        )
         tables.write(
-            Write(ROLLING_FORECAST, refreshed, partition_by="date_forecast"),
+            Write(ROLLING_FORECAST, _beside(plan, stored), "date_forecast", clustered=True),
             Write(ROLLING_QUARANTINE, intake.quarantine()),
         )
         tables.progress[ROLLING_FORECAST] = state
         return JobResult(intake.accounts(), tables.read(ROLLING_FORECAST))
+
+
+def _beside(plan: ForecastPlan, stored: DataFrame) -> DataFrame:
+    """A plan's forecast with the previous values, which join each request before it is expanded."""
+    previous = pack_months(stored.select(*FORECAST_KEY, *_PREVIOUS), REQUEST_KEY, "by_month")
+    return (
+        plan.months_by_date(plan.prepared.join(shuffled(previous), REQUEST_KEY, "left"))
+        .withColumn("previous", F.try_element_at("by_month", "month"))
+        .select(*FORECAST_COLUMNS, "previous.*")
+    )

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
-from tillcast.execution import shuffled
-from tillcast.functions.dates import months_apart
+from tillcast.execution import materialize, shuffled, stage
+from tillcast.functions.dates import months_apart, reported_month
+from tillcast.operators.calendar import known_actuals
 from tillcast.operators.conform import MONTH_KEY
 from tillcast.operators.guards import is_plausible_level
+from tillcast.operators.inflation import with_own_anchor
 from tillcast.operators.rows import explode_range
 
 MIN_TREND_MONTHS = 12
@@ -33,12 +35,18 @@ def price_trends(actuals: DataFrame, config: ForecastConfig) -> DataFrame:
     )
 
 
-def calibrated_rates(anchored: DataFrame, actuals: DataFrame, config: ForecastConfig) -> DataFrame:
+def calibrated_rates(requests: DataFrame, history: DataFrame, config: ForecastConfig) -> DataFrame:
     """Per forecast date and type, the constant rate that grows the anchors into the actual levels.
 
     Every request with its own anchor is paired with each later reported month of its location.
     The pairs are totalled by lead time, which leaves one short equation per group to solve.
     """
+    requests = materialize(requests)
+    earliest = requests.agg(F.min(reported_month("date_forecast", config.report_day))).first()[0]
+    levels = stage(
+        history.where(F.col("month") >= earliest).select(*MONTH_KEY, "inflation_factor_ending")
+    )
+    anchored, actuals = with_own_anchor(requests, levels, config), known_actuals(levels, config)
     last_lead = months_apart("reported_month", F.lit(config.last_known_month))
     later_months = explode_range(
         anchored.where(is_plausible_level("own_anchor")), "lead", 1, last_lead

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.execution import in_parallel, materialize
 from tillcast.functions.dates import selling_days_in_month
-from tillcast.operators.days import OWN_CALENDAR_TYPE
+from tillcast.operators.days import has_own_calendar
 from tillcast.operators.guards import is_plausible_days
 from tillcast.operators.horizon import newest_requests
 from tillcast.operators.rows import union_all
@@ -27,7 +27,7 @@ def own_calendar_scores(actuals: DataFrame, requests: DataFrame, folds: int = 3)
     label can't vouch for itself.
     """
     labels = newest_requests(requests, "location_type_code").select(
-        "loc_num", (F.col("location_type_code") == OWN_CALENDAR_TYPE).alias("is_ocl")
+        "loc_num", has_own_calendar().alias("is_ocl")
     )
     locations = materialize(
         _pattern_features(actuals)

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import months_apart
-
 # The age groups, each with the age in years at which it ends.
 AGE_GROUPS = {
     "<1": 1,
@@ -33,9 +31,9 @@ def age_group(years: Column) -> Column:
 
 
 def with_age(months: DataFrame) -> DataFrame:
-    """Add ``age`` in calendar months since ``open_date``, ``age_years`` and ``age_group``."""
+    """Add ``age`` in months since the opening month, ``age_years`` and ``age_group``."""
     return (
-        months.withColumn("age", months_apart("open_date", "month"))
+        months.withColumn("age", F.col("months_out") - F.col("open_out"))
         .withColumn("age_years", age_years(F.col("age")))
         .withColumn("age_group", age_group(F.col("age_years")))
     )

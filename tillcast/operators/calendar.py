@@ -99,7 +99,7 @@ def analogues(medians: DataFrame) -> DataFrame:
 
 
 def with_analogue(months: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``year_ref`` and ``days_max`` to each ``month``; those without an analogue drop out."""
+    """Add ``month_num``, ``year_ref`` and ``days_max``; months without an analogue drop out."""
     return _join_on_shape(months, calendar, "inner")
 
 
@@ -112,7 +112,9 @@ def _join_on_shape(months: DataFrame, calendar: DataFrame, how: str) -> DataFram
     calendar_shape = _shape_id(weekday_number("jan1_day"), F.col("month_num"), F.col("leap_year"))
     month_shape = _shape_id(jan1_weekday("month"), F.month("month"), is_leap_year("month"))
     # There are 7 * 12 * 2 shapes, so the broadcast has at most 168 rows.
-    by_shape = F.broadcast(calendar.select(calendar_shape.alias("shape"), "year_ref", "days_max"))
+    by_shape = F.broadcast(
+        calendar.select(calendar_shape.alias("shape"), "month_num", "year_ref", "days_max")
+    )
     return months.withColumn("shape", month_shape).join(by_shape, "shape", how).drop("shape")
 
 

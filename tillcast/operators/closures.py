@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_start, months_apart, selling_days
 from tillcast.operators.calendar import with_analogue
 from tillcast.operators.conform import MONTH_KEY
-from tillcast.operators.rows import explode_range
+from tillcast.operators.rows import explode_range, greatest_by_month
 
 
 def measure_projects(projects: DataFrame) -> DataFrame:
@@ -48,31 +48,32 @@ def closed_interval() -> tuple[Column, Column]:
     return F.greatest("shutdown", "month"), F.least("reopen", F.last_day("month"))
 
 
-def monthly_closures(months: DataFrame) -> DataFrame:
-    """Sum up :func:`project_months` as one ``closure`` per location and month.
+def closure_months(projects: DataFrame, within: tuple[Column, Column] | None = None) -> DataFrame:
+    """The :func:`project_months` with what each takes from its location's month.
 
-    ``covered`` is the most selling days that a project beginning or ending in the month covers.
-    ``whole`` says whether some project runs right through it.
+    ``whole`` says whether the project runs right through the month. If it begins or ends there
+    instead, ``covered`` is the number of selling days that it covers.
     """
-    whole = (F.col("month_offset") > 0) & (F.col("month_offset") < F.col("month_span"))
+    whole = F.col("month_offset").between(1, F.col("month_span") - 1)
     covered = F.when(~whole, selling_days(*closed_interval()))
-    return months.groupBy(MONTH_KEY).agg(
-        F.struct(F.max(covered).alias("covered"), F.bool_or(whole).alias("whole")).alias("closure")
+    return project_months(projects, within).select(
+        *MONTH_KEY, whole.alias("whole"), covered.alias("covered")
     )
 
 
-def closure_loss(closure: Column) -> Column:
-    """The selling days lost to a closure: the greatest loss among its projects, not their sum.
+def closure_loss(whole: Column, covered: Column) -> Column:
+    """The selling days lost in a month: the greatest loss among its projects, not their sum.
 
-    A project that runs right through the month loses ``days_max``, which may be unknown.
+    The arguments are the month's greatest values in :func:`closure_months`. A project that runs
+    right through the month loses ``days_max``, which may be unknown.
     """
-    return F.when(~closure["whole"], closure["covered"]).when(
-        closure["whole"] & F.col("days_max").isNotNull(), F.greatest("days_max", closure["covered"])
+    return F.when(~whole, covered).when(
+        whole & F.isnotnull("days_max"), F.greatest("days_max", covered)
     )
 
 
 def days_lost(projects: DataFrame, calendar: DataFrame) -> DataFrame:
     """The selling days lost to conformed projects per location and month that has an analogue."""
-    return with_analogue(monthly_closures(project_months(projects)), calendar).select(
-        *MONTH_KEY, closure_loss(F.col("closure")).alias("days_lost")
+    return with_analogue(greatest_by_month(closure_months(projects)), calendar).select(
+        *MONTH_KEY, closure_loss(F.col("whole"), F.col("covered")).alias("days_lost")
     )

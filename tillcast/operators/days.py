@@ -1,16 +1,19 @@
 """From the analogue's selling days to a location's own."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.closures import closure_loss, monthly_closures
-from tillcast.operators.rows import look_up, pack_by_location
+from tillcast.operators.closures import closure_loss
 
 # The type of the locations that trade by a calendar of their own.
 OWN_CALENDAR_TYPE = "OCL"
 RECENT_MONTHS = 12
 
 
+def has_own_calendar() -> Column:
+    return F.col("location_type_code") == OWN_CALENDAR_TYPE
+
+
 def recent_months(history: DataFrame) -> DataFrame:
     """Each location's up to twelve latest conformed months, with ``recency`` from 1."""
     latest_first = Window.partitionBy("loc_num").orderBy(F.desc("month"))
@@ -29,55 +32,55 @@ def last_12_months(history: DataFrame) -> DataFrame:
     )
 
 
-def own_calendar_locations(requests: DataFrame) -> DataFrame:
-    """The locations whose own history caps some request."""
-    return requests.where(F.col("location_type_code") == OWN_CALENDAR_TYPE).select("loc_num")
+def own_years(history: DataFrame) -> DataFrame:
+    """Each location's :func:`last_12_months` as ``own_year``: its days from January to December.
 
+    After a gap a month number may occur twice, and the later month counts; another is then null.
+    """
 
-def pack_own_days(history: DataFrame) -> DataFrame:
-    """Per location, the days of its last twelve months by month number; the latest counts."""
-    latest = (
-        last_12_months(history)
-        .groupBy("loc_num", "month_num")
-        .agg(F.max_by("days", "month").alias("days"))
+    def days_in(number: Column) -> Column:
+        return F.array_max(F.filter("months", lambda month: month["number"] == number))["days"]
+
+    month = F.struct(F.month("month").alias("number"), "month", "days")
+    return (
+        recent_months(history)
+        .groupBy("loc_num")
+        .agg(F.collect_list(month).alias("months"))
+        .where(F.size("months") == RECENT_MONTHS)
+        .select("loc_num", F.transform(F.sequence(F.lit(1), F.lit(12)), days_in).alias("own_year"))
     )
-    return pack_by_location(latest, "own_days_by_month", "month_num", "days")
 
 
-def pack_closures(project_months: DataFrame) -> DataFrame:
-    """Per location, its closures by month."""
-    return pack_by_location(monthly_closures(project_months), "closure_by_month", "month", "closure")
+def with_own_year(requests: DataFrame, years: DataFrame) -> DataFrame:
+    """Give the requests of the own-calendar type their location's row of :func:`own_years`."""
+    return requests.join(years, "loc_num", "left").withColumn(
+        "own_year", F.when(has_own_calendar(), F.col("own_year"))
+    )
 
 
 def with_capped_days(months: DataFrame) -> DataFrame:
-    """Cap ``days_max`` at what an own-calendar location traded in that month of its last year.
-
-    The rows are horizon days joined with :func:`pack_own_days`.
-    """
-    has_own_calendar = F.col("location_type_code") == OWN_CALENDAR_TYPE
-    return months.withColumn(
-        "own_days", F.when(has_own_calendar, look_up("own_days_by_month", F.month("month")))
-    ).withColumn(
-        "capped_days", F.when(F.col("days_max").isNotNull(), F.least("days_max", "own_days"))
+    """Cap ``days_max`` at what the location traded in that month of its ``own_year``, if any."""
+    return months.withColumn("own_days", F.try_element_at("own_year", "month_num")).withColumn(
+        "capped_days", F.when(F.isnotnull("days_max"), F.least("days_max", "own_days"))
     )
 
 
 def with_net_days(months: DataFrame) -> DataFrame:
-    """Take projects and partial opening and closing months off the capped days.
+    """Take ``planned`` closures and partial opening and closing months off the capped days.
 
-    The rows are those of :func:`with_capped_days` joined with :func:`pack_closures`. ``days`` is
-    never negative, and stays null where the analogue has no days, so that the guards see it.
+    ``days`` is never negative, and stays null where the analogue has no days, so that the guards
+    see it.
     """
-    opens, closes = F.col("month") == F.col("month_open"), F.col("month") == F.col("month_close")
+    month = F.col("month")
+    opens, closes = month == F.col("month_open"), month == F.col("month_close")
+    lost = closure_loss(F.col("planned.whole"), F.col("planned.covered"))
     cuts = {
-        "project_cut": F.coalesce(closure_loss(F.col("closure")), F.lit(0)),
+        "project_cut": F.coalesce(lost, F.lit(0)),
         # The location sells on its opening day, but not on its closing day.
         "opening_cut": F.when(opens, F.col("days_before_open") - 1).otherwise(0),
         "closing_cut": F.when(closes, F.col("days_after_close")).otherwise(0),
     }
     left = F.col("capped_days").cast("bigint") - sum(F.col(name) for name in cuts)
-    return (
-        months.withColumn("closure", look_up("closure_by_month", "month"))
-        .withColumns(cuts)
-        .withColumn("days", F.when(left < 0, 0).otherwise(left).try_cast("int"))
+    return months.withColumns(cuts).withColumn(
+        "days", F.when(left < 0, 0).otherwise(left).try_cast("int")
     )

@@ -4,58 +4,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig, Scope
-from tillcast.functions import ColumnOrName
-from tillcast.operators.conform import MONTH_KEY
-from tillcast.operators.rows import look_up, pack_by_location
 
 FACTORS = ["gocf", "reinvestment_factor"]
 
 
-def combine_factors(cannibalization: DataFrame, reinvest_factors: DataFrame) -> DataFrame:
-    """One row per location and month with the greatest value from each of two typed tables."""
+def stack_factors(cannibalization: DataFrame, reinvest_factors: DataFrame) -> DataFrame:
+    """The rows of both typed tables. Each has one of the two factors; the other is null."""
     renamed = reinvest_factors.withColumnRenamed("factor", "reinvestment_factor")
-    return (
-        cannibalization.unionByName(renamed, allowMissingColumns=True)
-        .groupBy(MONTH_KEY)
-        .agg(*(F.max(name).alias(name) for name in FACTORS))
-    )
-
-
-def pack_factors(factors: DataFrame) -> DataFrame:
-    """Per location, both factors by month."""
-    return pack_by_location(factors, "factors_by_month", "month", F.struct(*FACTORS))
+    return cannibalization.unionByName(renamed, allowMissingColumns=True)
 
 
 def with_last_visible(timeline: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Add to the months of each forecast date the last one whose factors could then be known."""
+    """Add for each factor the latest month so far whose value was known on the forecast date."""
     visions = {
         "gocf": config.opening_vision_months,
         "reinvestment_factor": config.reinvestment_vision_months,
     }
+    month, so_far = F.col("month"), Window.partitionBy("date_forecast").orderBy("month")
 
     def last_visible(vision: int) -> Column:
-        is_visible = F.col("month") < F.add_months("date_forecast", vision)
-        return F.max(F.when(is_visible, F.col("month"))).over(Window.partitionBy("date_forecast"))
+        return F.max(F.when(month < F.add_months("date_forecast", vision), month)).over(so_far)
 
-    return timeline.withColumns({f"{name}_visible": last_visible(visions[name]) for name in FACTORS})
+    return timeline.withColumns(
+        {f"{name}_visible": last_visible(vision) for name, vision in visions.items()}
+    )
 
 
 def factor_columns(scope: Scope) -> dict[str, Column]:
-    """Both factors for forecast months that are joined with :func:`pack_factors`; 0 if absent.
+    """Both factors of a forecast month, from what is ``planned`` for it; 0 if nothing is.
 
-    A backtest also needs :func:`with_last_visible`. Later months repeat the value of that one,
-    and a location that opens after it gets null.
+    A backtest looks up the month of :func:`with_last_visible` instead, so later months repeat its
+    value. A location that opens after that month gets null.
     """
     if scope == Scope.FORECAST:
-        return {name: _factor(name, "month") for name in FACTORS}
-    return {
-        name: F.when(
-            F.col("month_open") <= F.col(f"{name}_visible"),
-            _factor(name, F.least("month", f"{name}_visible")),
-        )
-        for name in FACTORS
-    }
+        return {name: F.coalesce(f"planned.{name}", F.lit(0.0)) for name in FACTORS}
+    return {name: _as_visible(name) for name in FACTORS}
 
 
-def _factor(name: str, month: ColumnOrName) -> Column:
-    return F.coalesce(look_up("factors_by_month", month)[name], F.lit(0.0))
+def _as_visible(name: str) -> Column:
+    month = F.col(f"{name}_visible")
+    factor = F.try_element_at("planned_by_month", month)[name]
+    return F.when(F.col("month_open") <= month, F.coalesce(factor, F.lit(0.0)))

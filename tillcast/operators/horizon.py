@@ -15,6 +15,8 @@ from tillcast.operators.conform import FAR_FUTURE, REQUEST_KEY
 from tillcast.operators.rows import explode_range
 
 TIMELINE_KEY = ["date_forecast", "months_out"]
+# Requests that agree in these have the same months.
+SPAN = ["date_forecast", "first_out", "last_out"]
 
 # What an enriched request is published with.
 ENRICHED_COLUMNS = [
@@ -38,9 +40,10 @@ def with_horizon(requests: DataFrame, config: ForecastConfig) -> DataFrame:
 def enrich_requests(requests: DataFrame, config: ForecastConfig) -> DataFrame:
     """Add to each conformed request what it knows of opening and closing.
 
-    ``first_out`` and ``last_out`` are the first and last month to forecast, if in that order.
-    A closing beyond the closing vision isn't known yet, so ``month_close`` is then far away.
-    ``days_before_open`` and ``days_after_close`` include the opening and closing day.
+    ``first_out`` and ``last_out`` are the first and last month to forecast, if in that order, and
+    ``open_out`` is the opening month. A closing beyond the closing vision isn't known yet, so
+    ``month_close`` is then far away. ``days_before_open`` and ``days_after_close`` include the
+    opening and closing day.
     """
     closing_is_known = F.col("close_date") < F.add_months(
         "date_forecast", config.closing_vision_months
@@ -50,6 +53,7 @@ def enrich_requests(requests: DataFrame, config: ForecastConfig) -> DataFrame:
         {
             "start_offset": -(F.dayofmonth("date_forecast") < config.report_day).cast("int"),
             "month_open": month_start("open_date"),
+            "open_out": months_out("open_date"),
             "month_close": F.when(closing_is_known, month_start("close_date")).otherwise(
                 FAR_FUTURE
             ),
@@ -60,7 +64,7 @@ def enrich_requests(requests: DataFrame, config: ForecastConfig) -> DataFrame:
     return dated.withColumns(
         {
             "horizon_months": F.col("months_predict") - start_offset,
-            "first_out": F.greatest(start_offset + 1, months_out("month_open")),
+            "first_out": F.greatest(start_offset + 1, "open_out"),
             "last_out": F.least("months_predict", months_out("month_close")),
         }
     )
@@ -102,9 +106,8 @@ def requested_months(requests: DataFrame) -> DataFrame:
     Requests with the same first and last month are expanded together, so the work depends on the
     calendar and not on the number of locations.
     """
-    spans = requests.groupBy("date_forecast", "first_out", "last_out").count()
     return (
-        horizon_positions(spans)
+        horizon_positions(requests.groupBy(SPAN).count())
         .groupBy(TIMELINE_KEY)
         .agg(F.sum("count").alias("requests"))
         .withColumn("month", month_at("months_out"))
@@ -114,3 +117,14 @@ def requested_months(requests: DataFrame) -> DataFrame:
 def timeline(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     """The :func:`requested_months` that have a calendar analogue, with its days."""
     return with_analogue(requested_months(requests).drop("requests"), calendar)
+
+
+def along_timeline(requests: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows of :func:`horizon_positions` that are ``months`` of a timeline, with its columns."""
+    # Spark packs two integers, unlike a date and an integer, into one key that is quick to find.
+    day = F.unix_date("date_forecast")
+    return (
+        horizon_positions(requests.withColumn("day", day))
+        .join(months.withColumn("day", day).drop("date_forecast"), ["day", "months_out"])
+        .drop("day")
+    )

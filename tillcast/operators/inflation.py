@@ -18,7 +18,7 @@ from tillcast.functions.dates import (
     selling_days,
     selling_days_in_month,
 )
-from tillcast.operators.horizon import TIMELINE_KEY, horizon_positions
+from tillcast.operators.horizon import SPAN, along_timeline
 from tillcast.operators.rows import explode_range
 
 
@@ -37,31 +37,29 @@ def with_own_anchor(requests: DataFrame, history: DataFrame, config: ForecastCon
     return dated.join(levels, ["loc_num", "reported_month"], "left")
 
 
-def with_imputed_anchor(
-    requests: DataFrame, timeline: DataFrame, config: ForecastConfig
-) -> DataFrame:
-    """Add ``anchor``: the own anchor, or else the mean of the same type and reported month.
+def peer_anchors(anchored: DataFrame, timeline: DataFrame, config: ForecastConfig) -> DataFrame:
+    """The mean own anchor, ``peer_anchor``, of the requests of each type and reported month.
 
-    Each request weighs as much as the number of its months on the ``timeline``. Those are counted
-    within each task; only one partial sum per task and group is shuffled.
+    Each request weighs as much as the number of its months on the ``timeline``. Requests with the
+    same months are totalled first, so counting those costs nothing per location.
     """
-    peers = ["reported_month" if config.pool_dates else "date_forecast", "location_type_code"]
-    own = F.col("own_anchor")
-    means = (
-        horizon_positions(requests.where(own.isNotNull()))
-        .join(timeline, TIMELINE_KEY, "left_semi")
-        .groupBy(peers)
-        .agg(F.avg(own).alias("peer_anchor"))
+    spans = anchored.groupBy(*SPAN, "reported_month", "location_type_code").agg(
+        F.sum("own_anchor").alias("total"), F.count("own_anchor").alias("anchors")
     )
     return (
-        requests.join(means, peers, "left")
-        .withColumns(
-            {
-                "anchor": F.coalesce(own, "peer_anchor"),
-                "imputed": own.isNull() & F.col("peer_anchor").isNotNull(),
-            }
-        )
-        .drop("peer_anchor")
+        along_timeline(spans, timeline)
+        .groupBy(_peers(config))
+        .agg(F.try_divide(F.sum("total"), F.sum("anchors")).alias("peer_anchor"))
+    )
+
+
+def with_imputed_anchor(anchored: DataFrame, means: DataFrame, config: ForecastConfig) -> DataFrame:
+    """Add ``anchor``: the own anchor, or else the request's value among :func:`peer_anchors`."""
+    return anchored.join(means, _peers(config), "left").withColumns(
+        {
+            "anchor": F.coalesce("own_anchor", "peer_anchor"),
+            "imputed": F.isnull("own_anchor") & F.isnotnull("peer_anchor"),
+        }
     )
 
 
@@ -140,27 +138,26 @@ def in_price_window(config: ForecastConfig) -> Column:
     )
 
 
-def applied_inc(config: ForecastConfig) -> Column:
-    """The part of the location's price change, ``inc``, that a forecast month gets."""
+def with_change_share(timeline: DataFrame, config: ForecastConfig) -> DataFrame:
+    """Add ``change_share``: the part of the price change that a month gets, or null for none."""
     effective = F.lit(config.price_change.effective)
-    change_month = month_start(effective)
-    first_share = selling_days(effective, F.last_day(effective)) / selling_days_in_month(
-        change_month
-    )
-    share = F.when(F.col("month") > change_month, 1.0).when(
-        F.col("month") == change_month, first_share
+    month, change_month = F.col("month"), month_start(effective)
+    days_after = selling_days(effective, F.last_day(effective))
+    share = F.when(month > change_month, 1.0).when(
+        month == change_month, days_after / selling_days_in_month(change_month)
     )
-    return F.coalesce(F.when(in_price_window(config), F.col("inc") * share), F.lit(0.0))
+    return timeline.withColumn("change_share", F.when(in_price_window(config), share))
 
 
-def with_price_level(months: DataFrame, config: ForecastConfig) -> DataFrame:
+def with_price_level(months: DataFrame) -> DataFrame:
     """Add ``base_factor`` and, with the price change, ``inflation_factor`` to forecast months.
 
-    The months carry their request's ``anchor`` and ``inc`` and their row of
-    :func:`with_held_curve`.
+    The months carry their request's ``anchor`` and price change, ``inc``, and their row of
+    :func:`with_held_curve` and :func:`with_change_share`.
     """
+    applied_inc = F.coalesce(F.col("inc") * F.col("change_share"), F.lit(0.0))
     return (
-        months.withColumns({"shifted_curve": shifted_curve(), "applied_inc": applied_inc(config)})
+        months.withColumns({"shifted_curve": shifted_curve(), "applied_inc": applied_inc})
         .withColumn("base_factor", F.col("anchor") * F.col("shifted_curve"))
         .withColumn("inflation_factor", F.col("base_factor") * (1 + F.col("applied_inc")))
     )
@@ -199,5 +196,9 @@ def inflation_schedule(start_dates: DataFrame, config: ForecastConfig) -> DataFr
     )
 
 
+def _peers(config: ForecastConfig) -> list[str]:
+    return ["reported_month" if config.pool_dates else "date_forecast", "location_type_code"]
+
+
 def _up_to_month(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)

@@ -1,18 +1,29 @@
-"""Stacking frames, expanding one row into many, and packing a location's months into one."""
+"""Stacking frames, expanding one row into many, and packing many months into one row."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import ColumnOrName, as_column
+from tillcast.operators.conform import MONTH_KEY
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def greatest_by_month(*tables: DataFrame) -> DataFrame:
+    """One row per location and month of any table, with the greatest value of every other column.
+
+    This settles repeats and joins the tables in a single shuffle.
+    """
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    values = [name for name in rows.columns if name not in MONTH_KEY]
+    return rows.groupBy(MONTH_KEY).agg(*(F.max(name).alias(name) for name in values))
+
+
 def explode_range(
     frame: DataFrame, name: str, first: ColumnOrName | int, last: ColumnOrName | int
 ) -> DataFrame:
@@ -24,17 +35,13 @@ def explode_range(
     return frame.withColumn(name, F.explode(F.when(first <= last, F.sequence(first, last))))
 
 
-def pack_by_location(frame: DataFrame, name: str, month: str, value: ColumnOrName) -> DataFrame:
-    """One row per location with a map, ``name``, from ``month`` to ``value``.
+def pack_months(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per key with a map, ``name``, from ``month`` to a struct of the other columns.
 
-    The input must have one row per location and month, so the calendar bounds each map however
-    many raw rows the location had. Packed values are joined to a request before it is expanded
-    into months and looked up afterwards, which spares the expanded rows a shuffle.
+    The input must have one row per key and month, so the calendar bounds each map however many
+    raw rows the key had. Packed values are joined to a request before it is expanded into months
+    and looked up afterwards, which spares the expanded rows a shuffle.
     """
-    entries = F.collect_list(F.struct(month, value))
-    return frame.groupBy("loc_num").agg(F.map_from_entries(entries).alias(name))
-
-
-def look_up(packed: str, month: ColumnOrName) -> Column:
-    """The month's value in a map from :func:`pack_by_location`, or null."""
-    return F.try_element_at(packed, month)
+    values = F.struct(*(column for column in frame.columns if column not in (*keys, "month")))
+    entries = F.collect_list(F.struct("month", values))
+    return frame.groupBy(*keys).agg(F.map_from_entries(entries).alias(name))

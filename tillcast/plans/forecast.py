@@ -1,27 +1,37 @@
-"""The forecast as one Spark plan in which the forecast rows are never shuffled.
+"""The forecast as a Spark plan in which the forecast rows are never shuffled.
 
-A request expands into some 120 months, so all joins that need a shuffle happen before that:
+A request expands into some 120 months, so everything that needs a shuffle, a sort or date
+arithmetic is done before that, on one of two much smaller frames:
 
-1. ``prepared`` gives each request its anchor and its location's caps, closures and factors,
-   packed by month.
-2. ``spread`` deals the requests out to as many tasks as their months call for.
-3. ``expand`` generates the months and fills them by lookups and broadcast joins.
+* ``timeline`` has a row per forecast date and month: the analogue's days and the inflation curve.
+* ``prepared`` has a row per request: its anchor, and its location's caps, closures and factors,
+  packed by month.
+
+``expand`` then generates the months and fills them in by lookups and plain arithmetic.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig, Scope
-from tillcast.execution import broadcast_if_small, in_parallel, materialize, shuffled, task_count
-from tillcast.operators import closures, days, factors, horizon, inflation
+from tillcast.execution import (
+    broadcast_if_small,
+    file_count,
+    in_parallel,
+    materialize,
+    shuffled,
+    task_count,
+)
+from tillcast.operators import days, factors, horizon, inflation
 from tillcast.operators.age import with_age
 from tillcast.operators.calendar import day_details
-from tillcast.operators.conform import REQUEST_KEY
+from tillcast.operators.closures import closure_months
+from tillcast.operators.rows import greatest_by_month, pack_months
 from tillcast.plans.inputs import Inputs, Part, read_inputs
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder, InputFrames
 
 FORECAST_COLUMNS = [
     "loc_num",
@@ -41,9 +51,10 @@ FORECAST_COLUMNS = [
 
 @dataclass(frozen=True)
 class RunExtent:
-    """The measured size of a run, on which its broadcasts and task counts rest."""
+    """Measured bounds on the size of a run, on which its broadcasts and task counts rest."""
 
     max_timeline_rows: int
+    max_peer_groups: int
     max_forecast_rows: int
     month_range: tuple[Column, Column]
 
@@ -52,84 +63,93 @@ class RunExtent:
         length = F.col("last_out") - F.col("first_out") + 1
         measures = requests.where(length > 0).agg(
             F.count_distinct("date_forecast") * (F.max("last_out") + 1),
+            F.count_distinct("date_forecast", "location_type_code"),
             F.sum(length),
             F.unix_date(F.min(horizon.month_at("first_out"))),
             F.unix_date(F.max(horizon.month_at("last_out"))),
         )
-        timeline_rows, forecast_rows, *ends = (value or 0 for value in measures.first())
-        first, last = (F.date_from_unix_date(F.lit(day)) for day in ends)
-        return cls(timeline_rows, forecast_rows, (first, last))
+        *sizes, first, last = (value or 0 for value in measures.first())
+        return cls(*sizes, tuple(F.date_from_unix_date(F.lit(day)) for day in (first, last)))
 
 
 class ForecastPlan:
     """One forecast run over conformed inputs.
 
-    Creating it computes ``timeline`` and the joins of step 1; the rest is lazy.
+    Creating it computes the timeline, the anchors and the planned closures and factors. The rest
+    is lazy.
 
     Attributes:
+        inputs: The inputs, with the history stored if the run reads it more than once.
         requests: The enriched requests.
+        extent: The size of the run.
         timeline: The months of each forecast date that have a calendar analogue, with its days.
     """
 
     def __init__(self, inputs: Inputs, config: ForecastConfig, parts: Part = Part.ALL):
-        self.inputs = inputs
         self.config = config
         self.parts = parts
         self.spark = inputs.requests.sparkSession
-        self.requests = horizon.enrich_requests(inputs.requests, config)
-        self.timeline, self._joined = in_parallel(
-            self.spark, [self._build_timeline, self._join_requests]
+        self.inputs, (self.requests, self.extent, self._planned) = in_parallel(
+            self.spark, [partial(self._take_history, inputs), partial(self._take_plans, inputs)]
+        )
+        self.timeline, self._anchored = in_parallel(
+            self.spark, [self._build_timeline, self._anchor_requests]
         )
-
-    @cached_property
-    def extent(self) -> RunExtent:
-        return RunExtent.measure(self.requests)
 
     @cached_property
     def prepared(self) -> DataFrame:
-        """The requests with all that :meth:`expand` needs."""
-        if Part.PRICES not in self.parts:
-            return self._joined
-        timeline = self.sized_like_timeline(self.timeline)
-        return inflation.with_imputed_anchor(self._joined, timeline, self.config)
-
-    def spread(self, prepared: DataFrame, by: list[str] = REQUEST_KEY) -> DataFrame:
-        """Partition requests so that grouping their months ``by`` needs no further shuffle."""
-        return prepared.repartition(self._tasks, *by)
+        """The requests with all that :meth:`expand` needs, partitioned by location."""
+        requests = self._anchored
+        if Part.PRICES in self.parts:
+            timeline = self.sized_like_timeline(self.timeline)
+            means = inflation.peer_anchors(requests, timeline, self.config)
+            means = broadcast_if_small(means, self.extent.max_peer_groups)
+            requests = inflation.with_imputed_anchor(requests, means, self.config)
+        requests = self.by_location(requests)
+        if Part.CAPS in self.parts:
+            capped = self.requests.where(days.has_own_calendar())
+            history = self.by_location(self.inputs.history.join(capped, "loc_num", "left_semi"))
+            requests = days.with_own_year(requests, shuffled(days.own_years(history)))
+        if self._planned is not None:
+            packed = pack_plans(self.by_location(self._planned))
+            requests = requests.join(shuffled(packed), "loc_num", "left")
+        return requests
 
-    def spread_for_writing(self, prepared: DataFrame) -> DataFrame:
-        """Partition requests by ranges: a small forecast date gets one task, a large one many."""
-        order = ["date_forecast", "loc_num"]
-        return prepared.repartitionByRange(self._tasks, *order).sortWithinPartitions(*order)
+    @cached_property
+    def checkpointed(self) -> DataFrame:
+        """``prepared``, computed once, for jobs that read it several times."""
+        return materialize(self.prepared)
 
     def expand(self, prepared: DataFrame) -> DataFrame:
         """One row per prepared request and month, with every intermediate figure."""
-        months = horizon.horizon_positions(prepared).join(self._lookup, horizon.TIMELINE_KEY)
-        if Part.CAPS in self.parts:
-            months = days.with_capped_days(months)
-        if Part.DAYS in self.parts:
-            months = days.with_net_days(months)
-        if Part.PRICES in self.parts:
-            months = inflation.with_price_level(months, self.config)
-        if Part.FACTORS in self.parts:
-            months = months.withColumns(factors.factor_columns(self.config.scope))
-        return with_age(months).withColumn("concept_code", F.col("location_type_code"))
+        return with_figures(horizon.along_timeline(prepared, self._lookup), self.config, self.parts)
 
     def months(self) -> DataFrame:
-        return self.expand(self.spread(self.prepared))
+        """All requests expanded. Grouping these rows by location or request needs no shuffle."""
+        return self.expand(self.prepared)
+
+    def months_by_date(self, prepared: DataFrame) -> DataFrame:
+        """Requests expanded for writing: a small forecast date gets one task, a large one many."""
+        order = ["date_forecast", "loc_num"]
+        tasks = file_count(self.spark, self.extent.max_forecast_rows)
+        return self.expand(prepared.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
 
     def forecast(self) -> DataFrame:
         """One row per location, forecast date and month."""
         return self.months().select(FORECAST_COLUMNS)
 
+    def by_location(self, frame: DataFrame) -> DataFrame:
+        """Partition conformed rows like ``prepared``, so that they join it where they are.
+
+        The count is fixed because adaptive execution sees only the rows' size before expansion.
+        A location's conformed rows are bounded by the calendar, so none of them is hot.
+        """
+        return frame.repartition(task_count(self.spark, self.extent.max_forecast_rows), "loc_num")
+
     def sized_like_timeline(self, frame: DataFrame) -> DataFrame:
         """Choose how to join a frame that has at most one row per forecast date and month."""
         return broadcast_if_small(frame, self.extent.max_timeline_rows)
 
-    @property
-    def _tasks(self) -> int:
-        return task_count(self.spark, self.extent.max_forecast_rows)
-
     @cached_property
     def _lookup(self) -> DataFrame:
         """The timeline with everything else that depends only on forecast date and month."""
@@ -137,38 +157,59 @@ class ForecastPlan:
         if Part.PRICES in self.parts:
             rate = inflation.scope_rate(config.inflation, config.scope)
             timeline = inflation.with_held_curve(inflation.with_shift(timeline, config), rate)
+            timeline = inflation.with_change_share(timeline, config)
         if Part.FACTORS in self.parts and config.scope == Scope.BACKTEST:
             timeline = factors.with_last_visible(timeline, config)
         return self.sized_like_timeline(timeline)
 
+    def _take_history(self, inputs: Inputs) -> Inputs:
+        # Without caps and prices, the calendar is the history's only reader.
+        return inputs.with_stored_history() if self.parts & (Part.CAPS | Part.PRICES) else inputs
+
+    def _take_plans(self, inputs: Inputs) -> tuple[DataFrame, RunExtent, DataFrame | None]:
+        """Measure the requests, and settle the closures and factors of the months they reach."""
+        requests = materialize(horizon.enrich_requests(inputs.requests, self.config))
+        extent, tables = RunExtent.measure(requests), []
+        if Part.CLOSURES in self.parts:
+            tables.append(closure_months(inputs.projects, extent.month_range))
+        if Part.FACTORS in self.parts:
+            tables.append(inputs.factors.where(F.col("month").between(*extent.month_range)))
+        return requests, extent, materialize(greatest_by_month(*tables)) if tables else None
+
     def _build_timeline(self) -> DataFrame:
         calendar = day_details(self.inputs.history, self.config)
         return materialize(horizon.timeline(self.requests, calendar))
 
-    def _join_requests(self) -> DataFrame:
-        requests = self.requests
-        if Part.PRICES in self.parts:
-            requests = inflation.with_own_anchor(requests, self.inputs.history, self.config)
-            if self.inputs.price_changes is None:
-                requests = requests.withColumn("inc", F.lit(None).cast("double"))
-        for facts in self._location_facts():
-            requests = requests.join(shuffled(facts), "loc_num", "left")
-        return materialize(requests)
-
-    def _location_facts(self) -> list[DataFrame]:
-        """Tables of one row per location. All are grouped by it and so join co-partitioned."""
-        inputs, month_range = self.inputs, self.extent.month_range
-        facts = []
-        if Part.CAPS in self.parts:
-            capped = days.own_calendar_locations(inputs.requests)
-            facts.append(days.pack_own_days(inputs.history.join(capped, "loc_num", "left_semi")))
-        if Part.CLOSURES in self.parts:
-            facts.append(days.pack_closures(closures.project_months(inputs.projects, month_range)))
-        if Part.FACTORS in self.parts:
-            facts.append(factors.pack_factors(inputs.factors))
-        if Part.PRICES in self.parts and inputs.price_changes is not None:
-            facts.append(inputs.price_changes)
-        return facts
+    def _anchor_requests(self) -> DataFrame:
+        if Part.PRICES not in self.parts:
+            return self.requests
+        anchored = inflation.with_own_anchor(self.requests, self.inputs.history, self.config)
+        if self.inputs.price_changes is None:
+            return materialize(anchored.withColumn("inc", F.lit(None).cast("double")))
+        return materialize(anchored.join(self.inputs.price_changes, "loc_num", "left"))
+
+
+def make_forecast(
+    config: ForecastConfig,
+    *,
+    sales_days_future: DataFrame,
+    sales_monthly: DataFrame,
+    reinvestment_projects: DataFrame,
+    cannibalization: DataFrame,
+    reinvest_factors: DataFrame,
+    price_changes: DataFrame | None = None,
+) -> DataFrame:
+    """The forecast of raw inputs, whose location numbers and dates may be text or typed."""
+    raw = InputFrames(
+        sales_days_future.sparkSession,
+        sales_days_future=sales_days_future,
+        sales_monthly=sales_monthly,
+        reinvestment_projects=reinvestment_projects,
+        cannibalization=cannibalization,
+        reinvest_factors=reinvest_factors,
+        price_changes=price_changes,
+    )
+    return ForecastPlan(read_inputs(raw), config).forecast()
 
 
 def plan_from(
@@ -176,3 +217,23 @@ def plan_from(
 ) -> ForecastPlan:
     """Plan a forecast over a folder of raw inputs."""
     return ForecastPlan(read_inputs(InputFolder(spark, folder), parts), config, parts)
+
+
+def pack_plans(planned: DataFrame) -> DataFrame:
+    """One row per location from one row per location and month of closures and factors."""
+    return pack_months(planned, ["loc_num"], "planned_by_month")
+
+
+def with_figures(months: DataFrame, config: ForecastConfig, parts: Part) -> DataFrame:
+    """Work out the ``parts`` of a forecast for rows that join a prepared request with a month."""
+    if parts & (Part.CLOSURES | Part.FACTORS):
+        months = months.withColumn("planned", F.try_element_at("planned_by_month", "month"))
+    if Part.CAPS in parts:
+        months = days.with_capped_days(months)
+    if Part.DAYS in parts:
+        months = days.with_net_days(months)
+    if Part.PRICES in parts:
+        months = inflation.with_price_level(months)
+    if Part.FACTORS in parts:
+        months = months.withColumns(factors.factor_columns(config.scope))
+    return with_age(months).withColumn("concept_code", F.col("location_type_code"))

@@ -1,12 +1,13 @@
 """The conformed tables that a forecast is made from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Flag, auto
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillcast.config import ForecastConfig
-from tillcast.execution import fan_out, in_parallel, materialize, stage
+from tillcast.execution import fan_out, in_parallel, stage
 from tillcast.operators.calendar import day_details, known_actuals
 from tillcast.operators.conform import (
     CANNIBALIZATION,
@@ -19,9 +20,9 @@ from tillcast.operators.conform import (
     REQUESTS,
     InputRules,
 )
-from tillcast.operators.factors import combine_factors
+from tillcast.operators.factors import stack_factors
 from tillcast.operators.horizon import enrich_requests
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import RawInputs
 
 
 class Part(Flag):
@@ -37,57 +38,63 @@ class Part(Flag):
 
 @dataclass(frozen=True)
 class Inputs:
-    """Conformed inputs. Requests and history are read several times, so pass stored frames."""
+    """Typed inputs without unusable rows. Only projects and factors may still repeat a key.
+
+    Attributes:
+        history_is_stored: Whether reading the history again is a mere scan.
+    """
 
     requests: DataFrame
     history: DataFrame
     projects: DataFrame | None = None
     factors: DataFrame | None = None
     price_changes: DataFrame | None = None
+    history_is_stored: bool = False
 
+    def with_stored_history(self) -> "Inputs":
+        """The same inputs with the raw history scanned and shuffled now, once for all readers."""
+        if self.history_is_stored:
+            return self
+        return replace(self, history=stage(self.history), history_is_stored=True)
 
-def conformed(folder: InputFolder, rules: InputRules) -> DataFrame:
-    return rules.conform(folder.read(rules.table))
 
+def conformed(raw: RawInputs, rules: InputRules) -> DataFrame:
+    return rules.conform(raw.read(rules.table))
 
-def conformed_factors(folder: InputFolder) -> DataFrame:
-    return combine_factors(
-        CANNIBALIZATION.usable(folder.read(CANNIBALIZATION.table)),
-        REINVEST_FACTORS.usable(folder.read(REINVEST_FACTORS.table)),
-    )
 
+def usable(raw: RawInputs, rules: InputRules) -> DataFrame:
+    return rules.usable(raw.read(rules.table))
 
-def read_actuals(folder: InputFolder, config: ForecastConfig, rules: InputRules) -> DataFrame:
-    """The reported months of the history, with the columns of the given history rules."""
-    return known_actuals(conformed(folder, rules), config).drop("loaded_at")
+
+def usable_factors(raw: RawInputs) -> DataFrame:
+    return stack_factors(usable(raw, CANNIBALIZATION), usable(raw, REINVEST_FACTORS))
 
 
-def read_calendar(folder: InputFolder, config: ForecastConfig) -> DataFrame:
-    return day_details(conformed(folder, DAYS_HISTORY), config)
+def read_actuals(raw: RawInputs, config: ForecastConfig, rules: InputRules) -> DataFrame:
+    """The reported months of the history, with the columns of the given history rules."""
+    return known_actuals(conformed(raw, rules), config).drop("loaded_at")
 
 
-def read_requests(folder: InputFolder, config: ForecastConfig) -> DataFrame:
-    """The enriched requests, partitioned for being expanded into months."""
-    return enrich_requests(fan_out(conformed(folder, REQUESTS), REQUEST_KEY), config)
+def read_calendar(raw: RawInputs, config: ForecastConfig) -> DataFrame:
+    return day_details(conformed(raw, DAYS_HISTORY), config)
 
 
-def read_inputs(folder: InputFolder, parts: Part = Part.ALL) -> Inputs:
-    """Conform the inputs that ``parts`` need. The raw history is scanned and shuffled once."""
+def read_requests(raw: RawInputs, config: ForecastConfig) -> DataFrame:
+    """The enriched requests, partitioned for being expanded into months."""
+    return enrich_requests(fan_out(conformed(raw, REQUESTS), REQUEST_KEY), config)
 
-    def read_history() -> DataFrame:
-        rules = PRICED_HISTORY if Part.PRICES in parts else DAYS_HISTORY
-        history = conformed(folder, rules).drop("loaded_at")
-        # Without caps and prices, the calendar is the history's only reader.
-        return stage(history) if parts & (Part.CAPS | Part.PRICES) else history
 
+def read_inputs(raw: RawInputs, parts: Part = Part.ALL) -> Inputs:
+    """Open the inputs that ``parts`` need. No rows are read yet."""
+    history_rules = PRICED_HISTORY if Part.PRICES in parts else DAYS_HISTORY
     steps = {
-        "history": read_history,
-        "requests": lambda: materialize(conformed(folder, REQUESTS)),
+        "history": lambda: conformed(raw, history_rules).drop("loaded_at"),
+        "requests": partial(conformed, raw, REQUESTS),
     }
     if Part.CLOSURES in parts:
-        steps["projects"] = lambda: conformed(folder, PROJECTS)
+        steps["projects"] = partial(usable, raw, PROJECTS)
     if Part.FACTORS in parts:
-        steps["factors"] = lambda: conformed_factors(folder)
-    if Part.PRICES in parts and folder.has(PRICE_CHANGES.table):
-        steps["price_changes"] = lambda: conformed(folder, PRICE_CHANGES)
-    return Inputs(**dict(zip(steps, in_parallel(folder.spark, steps.values()))))
+        steps["factors"] = partial(usable_factors, raw)
+    if Part.PRICES in parts and raw.has(PRICE_CHANGES.table):
+        steps["price_changes"] = partial(conformed, raw, PRICE_CHANGES)
+    return Inputs(**dict(zip(steps, in_parallel(raw.spark, steps.values()))))

@@ -10,7 +10,7 @@ from tillcast.plans.forecast import plan_from
 from tillcast.plans.inputs import Part, conformed
 from tillcast.queries import DEFAULT_CONFIG
 from tillcast.reports import accuracy
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 
 
 def backtest_days_accuracy(

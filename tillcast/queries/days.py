@@ -9,7 +9,7 @@ from tillcast.operators.conform import DAYS_HISTORY, FORECAST_KEY, PROJECTS, REQ
 from tillcast.plans.forecast import plan_from
 from tillcast.plans.inputs import Part, conformed, read_calendar, read_requests
 from tillcast.queries import DEFAULT_CONFIG
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 
 
 def day_details(

@@ -9,7 +9,7 @@ from tillcast.operators.conform import DAYS_HISTORY, HISTORY, MONTH_KEY
 from tillcast.plans.inputs import read_actuals
 from tillcast.queries import DEFAULT_CONFIG
 from tillcast.reports import history
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 
 
 def history_gaps(

@@ -6,10 +6,11 @@ from tillcast.config import ForecastConfig
 from tillcast.operators import calendar
 from tillcast.operators.conform import HISTORY, PRICED_HISTORY, PROJECTS, REQUESTS
 from tillcast.operators.horizon import with_horizon
-from tillcast.plans.inputs import conformed, conformed_factors, read_actuals
+from tillcast.operators.rows import greatest_by_month
+from tillcast.plans.inputs import conformed, read_actuals, usable_factors
 from tillcast.queries import DEFAULT_CONFIG
 from tillcast.sources.deliveries import read_data_lines
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 
 
 def load_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,7 @@ def conform_projects(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Both sales adjustments per location and month."""
-    return conformed_factors(InputFolder(spark, folder))
+    return greatest_by_month(usable_factors(InputFolder(spark, folder)))
 
 
 def date_enrich(spark: SparkSession, folder: str) -> DataFrame:

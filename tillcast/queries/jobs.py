@@ -20,7 +20,7 @@ from tillcast.operators.guards import count_violations
 from tillcast.plans.forecast import plan_from
 from tillcast.plans.inputs import read_inputs
 from tillcast.queries import DEFAULT_CONFIG
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 from tillcast.sources.outputs import OutputFolder
 
 NEXT_AS_OF = date(2026, 12, 20)
@@ -83,7 +83,8 @@ def backtest_backfill(
     pause_at: date = date(2025, 1, 1),
 ) -> DataFrame:
     """The archive of backtests, built up to the forecast date ``pause_at`` and then resumed."""
-    inputs, output = read_inputs(InputFolder(spark, folder)), OutputFolder.scratch(spark)
+    inputs = read_inputs(InputFolder(spark, folder)).with_stored_history()
+    output = OutputFolder.scratch(spark)
     backfill.backfill(inputs, output, config, before=pause_at)
     backfill.backfill(inputs, output, config)
     return output.read(backfill.ARCHIVE)

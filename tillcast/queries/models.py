@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.config import ForecastConfig
 from tillcast.models import price_growth, price_index, reopening, selling_days, trading_patterns
-from tillcast.operators.calendar import known_actuals
 from tillcast.operators.conform import DAYS_HISTORY, HISTORY, PRICED_HISTORY, PROJECTS, REQUESTS
-from tillcast.operators.inflation import with_own_anchor
-from tillcast.plans.inputs import Part, conformed, read_actuals, read_inputs
+from tillcast.plans.inputs import conformed, read_actuals
 from tillcast.queries import DEFAULT_CONFIG
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 
 
 def inflation_rate_calibration(
     spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The constant inflation that would have made each past forecast right in total."""
-    inputs = read_inputs(InputFolder(spark, folder), Part.PRICES)
-    anchored = with_own_anchor(inputs.requests, inputs.history, config)
-    return price_growth.calibrated_rates(anchored, known_actuals(inputs.history, config), config)
+    inputs = InputFolder(spark, folder)
+    return price_growth.calibrated_rates(
+        conformed(inputs, REQUESTS), conformed(inputs, PRICED_HISTORY), config
+    )
 
 
 def price_index_fit(

@@ -13,7 +13,7 @@ from tillcast.plans.forecast import plan_from
 from tillcast.plans.inputs import Part, conformed, read_calendar
 from tillcast.queries import DEFAULT_CONFIG
 from tillcast.reports import prices
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 
 # Pairs of near-term and long-run inflation, in basis points a year.
 SCENARIOS = tuple(product((0, 100, 200), (200, 250, 350)))

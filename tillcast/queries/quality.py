@@ -16,7 +16,7 @@ from tillcast.operators.rows import union_all
 from tillcast.plans.forecast import plan_from
 from tillcast.plans.inputs import Part, conformed, read_calendar, read_requests
 from tillcast.queries import DEFAULT_CONFIG
-from tillcast.sources.files import InputFolder
+from tillcast.sources.inputs import InputFolder
 
 
 def guard_open_date(spark: SparkSession, folder: str) -> DataFrame:

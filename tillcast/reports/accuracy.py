@@ -7,18 +7,17 @@ from tillcast.execution import materialize, shuffled
 from tillcast.operators.calendar import known_actuals
 from tillcast.operators.conform import MONTH_KEY, REQUEST_KEY
 from tillcast.operators.guards import is_plausible_days, is_plausible_level
-from tillcast.operators.horizon import TIMELINE_KEY
+from tillcast.operators.horizon import TIMELINE_KEY, months_out
 from tillcast.operators.medians import clamp_to_bracket, median_bracket, median_of_repeated
+from tillcast.operators.rows import pack_months
 from tillcast.plans.forecast import ForecastPlan
 
 
 def day_errors(plan: ForecastPlan) -> DataFrame:
     """The forecast months that have plausible actual days, with ``error``: forecast less actual."""
-    actuals = _actuals(plan).where(is_plausible_days())
     return (
-        plan.months()
-        .where(F.col("days_max").isNotNull())
-        .join(shuffled(actuals.select(*MONTH_KEY, F.col("days").alias("actual"))), MONTH_KEY)
+        _beside_actual(plan, "days")
+        .where(F.isnotnull("days_max") & is_plausible_days("actual"))
         .withColumn("error", F.col("days").cast("bigint") - F.col("actual"))
     )
 
@@ -56,13 +55,10 @@ def inflation_accuracy(plan: ForecastPlan) -> DataFrame:
     A group has a ratio for every location. A first pass brackets its median, so that the second
     finds the exact value among the few ratios inside the bracket.
     """
-    ratio = F.col("inflation_factor") / F.col("inflation_factor_ending")
-    actuals = _actuals(plan).where(is_plausible_level())
     ratios = materialize(
-        plan.months()
-        .where(is_plausible_level("inflation_factor"))
-        .join(shuffled(actuals.select(*MONTH_KEY, "inflation_factor_ending")), MONTH_KEY)
-        .select(*TIMELINE_KEY, ratio.alias("ratio"))
+        _beside_actual(plan, "inflation_factor_ending")
+        .where(is_plausible_level("inflation_factor") & is_plausible_level("actual"))
+        .select(*TIMELINE_KEY, (F.col("inflation_factor") / F.col("actual")).alias("ratio"))
     )
     summary = ratios.groupBy(TIMELINE_KEY).agg(
         F.count("*").alias("pairs"),
@@ -81,7 +77,14 @@ def inflation_accuracy(plan: ForecastPlan) -> DataFrame:
     )
 
 
-def _actuals(plan: ForecastPlan) -> DataFrame:
-    """The reported months that the run reaches; the older history isn't shuffled."""
+def _beside_actual(plan: ForecastPlan, column: str) -> DataFrame:
+    """The forecast months that are reported by now, with a history column as ``actual``.
+
+    Later months aren't generated, and the history from before the run isn't shuffled.
+    """
     in_range = F.col("month").between(*plan.extent.month_range)
-    return known_actuals(plan.inputs.history, plan.config).where(in_range)
+    actuals = known_actuals(plan.inputs.history, plan.config).where(in_range)
+    packed = pack_months(plan.by_location(actuals.select(*MONTH_KEY, column)), ["loc_num"], "seen")
+    last_reported = F.least("last_out", months_out(F.lit(plan.config.last_known_month)))
+    requests = plan.prepared.join(shuffled(packed), "loc_num").withColumn("last_out", last_reported)
+    return plan.expand(requests).withColumn("actual", F.try_element_at("seen", "month")[column])

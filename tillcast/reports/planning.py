@@ -108,8 +108,8 @@ def days_bridge(months: DataFrame) -> DataFrame:
 def revisions(plan: ForecastPlan) -> DataFrame:
     """How each request's months, days and price levels differ from the location's request before.
 
-    A request is copied into the one or two comparisons it takes part in before it is expanded, so
-    both sides of a comparison generate their months in the same task.
+    A request is copied into the one or two comparisons it takes part in before it is expanded.
+    Both sides generate their months in their location's task, so no month is shuffled.
     """
     day = F.col("date_forecast")
     by_date = Window.partitionBy("loc_num").orderBy(day)
@@ -131,7 +131,7 @@ def revisions(plan: ForecastPlan) -> DataFrame:
         for side in ("older", "newer")
         for name in ("month", "days", "inflation_factor")
     ]
-    months = plan.expand(plan.spread(as_sides(plan.prepared), pair)).groupBy(*pair, "month")
+    months = plan.expand(as_sides(plan.prepared)).groupBy(*pair, "month")
     old_level, new_level = F.col("older_inflation_factor"), F.col("newer_inflation_factor")
     counts = {
         "common_months": F.count_if(F.col("older_month") == F.col("newer_month")),
@@ -156,14 +156,17 @@ def revisions(plan: ForecastPlan) -> DataFrame:
 
 def actuals_and_forecast(plan: ForecastPlan) -> DataFrame:
     """One monthly series per location: its reported history, then its newest forecast."""
-    newest = newest_requests(plan.requests)
+    newest = shuffled(newest_requests(plan.by_location(plan.requests)))
     actuals = (
-        known_actuals(plan.inputs.history, plan.config)
+        plan.by_location(known_actuals(plan.inputs.history, plan.config))
         .join(newest, "loc_num")
         .where(F.col("month") <= reported_month("date_forecast", plan.config.report_day))
         .withColumnRenamed("inflation_factor_ending", "inflation_factor")
     )
-    forecast = plan.expand(plan.spread(plan.prepared.join(newest, REQUEST_KEY, "left_semi")))
+    latest_date = F.max("date_forecast").over(Window.partitionBy("loc_num"))
+    forecast = plan.expand(
+        plan.prepared.withColumn("newest", F.col("date_forecast") == latest_date).where("newest")
+    )
 
     def labelled(rows: DataFrame, kind: str) -> DataFrame:
         return rows.select(*MONTH_KEY, F.lit(kind).alias("kind"), "days", "inflation_factor")

@@ -1,14 +1,10 @@
 """Loading and saving tables in the format that their file extension names."""
 
-from collections.abc import Mapping
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.sources.filesystem import Folder
-from tillcast.sources.schemas import FREE_TEXT_COLUMNS, OPTIONAL_COLUMNS, RAW_SCHEMAS
+from tillcast.sources.schemas import FREE_TEXT_COLUMNS, as_declared
 
 FORMATS = ("csv", "parquet", "json", "orc")
 
@@ -34,21 +30,24 @@ def load_file(
 ) -> DataFrame:
     """Load a file, or a folder of part files, from a local folder or URI.
 
-    Without a schema Spark infers one, which for CSV and JSON lines costs a pass over the data.
+    A schema picks and types the file's columns by name. Without one Spark infers it, which for
+    CSV and JSON lines costs a pass over the data.
 
     Raises:
-        ValueError: The extension is unknown, or a CSV header lacks a column of the schema.
+        ValueError: The extension is unknown, or the file lacks a column of the schema.
         FileNotFoundError: There is no such file.
     """
     source, kind = Folder(spark, folder), file_format(name)
     path = source.path(name)
     if not source.has(name):
         raise FileNotFoundError(f"No such input file: {path}")
-    if kind != "csv":
-        return spark.read.load(path, kind, schema)
-    if schema is None:
-        return spark.read.options(**CSV_DIALECT).csv(path, inferSchema=True)
-    return _load_declared_csv(spark, path, schema)
+    if kind == "csv":
+        rows = _load_csv(spark, path, schema)
+    elif kind == "json":
+        rows = spark.read.json(path, schema)
+    else:
+        rows = spark.read.load(path, kind)
+    return rows if schema is None else as_declared(rows, schema, path)
 
 
 def save_file(frame: DataFrame, folder: str, name: str) -> None:
@@ -63,45 +62,10 @@ def may_span_lines(schema: StructType) -> bool:
     return not FREE_TEXT_COLUMNS.isdisjoint(schema.names)
 
 
-class InputFolder:
-    """A folder of raw inputs, each named ``<table>.<extension>`` unless ``file_names`` differs."""
-
-    def __init__(self, spark: SparkSession, uri: str, file_names: Mapping[str, str] | None = None):
-        self.spark = spark
-        self.uri = uri
-        self._file_names = dict(file_names or {})
-        if unknown := sorted(self._file_names.keys() - RAW_SCHEMAS.keys()):
-            raise ValueError(f"No such input table: {', '.join(unknown)}")
-
-    def has(self, table: str) -> bool:
-        return bool(self._candidates(table))
-
-    def read(self, table: str) -> DataFrame:
-        """The raw rows of an input, with its declared schema."""
-        names = self._candidates(table)
-        if not names:
-            raise FileNotFoundError(f"No file {table}.({'|'.join(FORMATS)}) in {self.uri}")
-        if len(names) > 1:
-            raise ValueError(f"Several files hold {table} in {self.uri}: {', '.join(names)}")
-        return load_file(self.spark, self.uri, names[0], RAW_SCHEMAS[table])
-
-    @cached_property
-    def _listing(self) -> list[str]:
-        return Folder(self.spark, self.uri).names()
-
-    def _candidates(self, table: str) -> list[str]:
-        if table in self._file_names:
-            return [self._file_names[table]]
-        wanted = {f"{table}.{extension}" for extension in FORMATS}
-        return [name for name in self._listing if name.lower() in wanted]
-
-
-def _load_declared_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Match the schema to the header by name; Spark alone would match by position."""
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
-    absent = [name for name in schema.names if name not in header]
-    if missing := [name for name in absent if name not in OPTIONAL_COLUMNS]:
-        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
+def _load_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    reader = spark.read.options(**CSV_DIALECT)
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
 
     def field(position: int, name: str) -> StructField:
         if name in schema.names:
@@ -109,11 +73,8 @@ def _load_declared_csv(spark: SparkSession, path: str, schema: StructType) -> Da
         # Spark calls an unnamed column, such as one of row numbers, by its position.
         return StructField("" if name == f"_c{position}" else name, StringType())
 
-    rows = spark.read.options(**CSV_DIALECT).csv(
-        path,
-        StructType([field(position, name) for position, name in enumerate(header)]),
-        enforceSchema=False,
-        multiLine=may_span_lines(schema),
+    # Spark matches a schema by position, so it is given one in the order of the header.
+    fields = [field(position, name) for position, name in enumerate(reader.csv(path).columns)]
+    return reader.csv(
+        path, StructType(fields), enforceSchema=False, multiLine=may_span_lines(schema)
     )
-    blanks = {name: F.lit(None).cast(schema[name].dataType) for name in absent}
-    return rows.withColumns(blanks).select(*schema.names)

@@ -4,6 +4,8 @@ Location numbers and dates are read as text: inference would drop leading zeros,
 unreadable date would change the type of its whole column.
 """
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -57,3 +59,28 @@ OPTIONAL_COLUMNS = frozenset({"loaded_at"})
 
 # Columns whose values may hold line breaks.
 FREE_TEXT_COLUMNS = frozenset({"price_group", "line_text"})
+
+
+def as_declared(rows: DataFrame, schema: StructType, origin: str) -> DataFrame:
+    """The schema's columns, picked by name. Rows that are typed already are read like text ones.
+
+    Raises:
+        ValueError: A column that isn't optional is absent.
+    """
+    types = dict(rows.dtypes)
+    if missing := [name for name in schema.names if name not in {*types, *OPTIONAL_COLUMNS}]:
+        raise ValueError(f"{origin} lacks the column(s) {', '.join(missing)}")
+
+    def declared(field: StructField) -> Column | str:
+        found = types.get(field.name)
+        if found == field.dataType.simpleString():
+            return field.name
+        if found is None:
+            value = F.lit(None)
+        elif found.startswith("timestamp") and field.dataType == _TEXT:
+            value = F.to_date(field.name)
+        else:
+            value = F.col(field.name)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return rows.select([declared(field) for field in schema])

@@ -1,17 +1,21 @@
 """Answering forecast requests as they arrive, against a fixed history and fixed plans."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.config import ForecastConfig, Scope
-from tillcast.execution import in_parallel, materialize, shuffle_partitions, shuffled, stage
-from tillcast.operators import days, factors, horizon
-from tillcast.operators.age import with_age
+from tillcast.execution import file_count, in_parallel, materialize, shuffled, stage
+from tillcast.operators import days, horizon
 from tillcast.operators.calendar import day_details
-from tillcast.operators.closures import project_months
+from tillcast.operators.closures import closure_months
 from tillcast.operators.conform import DAYS_HISTORY, PROJECTS, REQUEST_KEY, REQUESTS
-from tillcast.plans.inputs import conformed, conformed_factors
-from tillcast.sources.files import InputFolder
+from tillcast.operators.factors import FACTORS
+from tillcast.operators.rows import greatest_by_month
+from tillcast.plans.forecast import pack_plans, with_figures
+from tillcast.plans.inputs import Part, conformed, usable, usable_factors
+from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Release, Write, partition_values
 from tillcast.streaming.batches import apply_batches, cached
 
@@ -19,75 +23,79 @@ ANSWERS = "answers"
 ANSWERED_REQUESTS = "answered_requests"
 REQUEST_QUARANTINE = "request_quarantine"
 
-ANSWER_COLUMNS = [*REQUEST_KEY, "month", "days", *factors.FACTORS, "age", "age_group"]
+ANSWER_COLUMNS = [*REQUEST_KEY, "month", "days", *FACTORS, "age", "age_group"]
+
+# Prices are left out, because they depend on the other requests of a run.
+_PARTS = Part.DAYS | Part.FACTORS
 
 
 class Answerer:
-    """The parts of a live forecast that don't depend on other requests: all but the prices.
+    """The parts of a live forecast that can be given for each request on its own.
 
-    Creating it reduces the conformed history, projects and factors to the analogue calendar and
-    one row per location, so that no batch reads them again.
+    Creating it reduces the history, projects and factors to the analogue calendar and one row per
+    location, so that no batch reads them again.
     """
 
-    def __init__(
-        self, history: DataFrame, projects: DataFrame, planned: DataFrame, config: ForecastConfig
-    ):
-        facts = (
-            days.pack_own_days(history)
-            .join(shuffled(days.pack_closures(project_months(projects))), "loc_num", "full")
-            .join(shuffled(factors.pack_factors(planned)), "loc_num", "full")
-        )
-        self._config = config
-        self._calendar, self._facts = in_parallel(
-            history.sparkSession,
-            [lambda: materialize(day_details(history, config)), lambda: stage(facts)],
+    def __init__(self, fixed: RawInputs, config: ForecastConfig):
+        history = stage(conformed(fixed, DAYS_HISTORY).drop("loaded_at"))
+        planned = greatest_by_month(closure_months(usable(fixed, PROJECTS)), usable_factors(fixed))
+        self._config = replace(config, scope=Scope.FORECAST)
+        self._calendar, self._own_years, self._plans = in_parallel(
+            fixed.spark,
+            [
+                lambda: materialize(day_details(history, config)),
+                lambda: stage(days.own_years(history)),
+                lambda: stage(pack_plans(planned)),
+            ],
         )
 
-    @classmethod
-    def from_folder(cls, inputs: InputFolder, config: ForecastConfig) -> "Answerer":
-        history = stage(conformed(inputs, DAYS_HISTORY).drop("loaded_at"))
-        return cls(history, conformed(inputs, PROJECTS), conformed_factors(inputs), config)
-
     def answer(self, requests: DataFrame) -> DataFrame:
-        """The months of conformed requests, arranged for writing by forecast date."""
+        """The months of stored, conformed requests, arranged for writing by forecast date."""
+
+        def asked_for(facts: DataFrame) -> DataFrame:
+            return shuffled(facts.join(requests, "loc_num", "left_semi"))
+
+        tasks = file_count(requests.sparkSession, requests.count() * self._config.horizon_months)
         prepared = (
             horizon.enrich_requests(requests, self._config)
-            .join(shuffled(self._facts), "loc_num", "left")
-            .repartitionByRange(shuffle_partitions(requests), "date_forecast", "loc_num")
-        )
-        months = days.with_capped_days(horizon.horizon_days(prepared, self._calendar))
-        return (
-            with_age(days.with_net_days(months))
-            .withColumns(factors.factor_columns(Scope.FORECAST))
-            .select(ANSWER_COLUMNS)
+            .transform(days.with_own_year, asked_for(self._own_years))
+            .join(asked_for(self._plans), "loc_num", "left")
+            .repartitionByRange(tasks, "date_forecast", "loc_num")
         )
+        months = horizon.horizon_days(prepared, self._calendar)
+        return with_figures(months, self._config, _PARTS).select(ANSWER_COLUMNS)
 
 
 def answer_requests(feed: DataFrame, output: OutputFolder, answerer: Answerer) -> DataStreamWriter:
     """Keep the ``answers`` to a stream of raw requests, partitioned by forecast date.
 
-    A request that comes again competes with the stored one. Only new winners are answered, and
-    their months replace the loser's.
+    Answers to new requests are appended. A request that comes again competes with the stored one,
+    and only if it wins is that forecast date rewritten, without the loser's months.
     """
 
     def apply(batch: DataFrame, tables: Release) -> None:
         with cached(REQUESTS.sift(batch)) as sifted:
-            winners = REQUESTS.accepted(sifted)
-            dates = partition_values(winners, "date_forecast")
-            if tables.has(ANSWERS):
-                held = tables.read(ANSWERED_REQUESTS, dates)
-                winners = REQUESTS.winners(held.unionByName(winners))
-                changed = materialize(winners.exceptAll(held))
-                kept = tables.read(ANSWERS, dates).join(changed, REQUEST_KEY, "left_anti")
-                answers = kept.hint("rebalance", "date_forecast").unionByName(
-                    answerer.answer(changed)
-                )
-            else:
-                answers = answerer.answer(winners)
+            winners, contested = _new_winners(REQUESTS.accepted(sifted), tables)
+
+            def merged(table: str, rows: DataFrame) -> Write:
+                if contested:
+                    kept = tables.read(table, contested).join(winners, REQUEST_KEY, "left_anti")
+                    rows = rows.unionByName(kept.hint("rebalance", "date_forecast"))
+                return Write(table, rows, "date_forecast", replacing=contested, clustered=True)
+
             tables.write(
-                Write(ANSWERS, answers, "date_forecast", replacing=dates, clustered=True),
-                Write(ANSWERED_REQUESTS, winners, "date_forecast", replacing=dates),
+                merged(ANSWERS, answerer.answer(winners)),
+                merged(ANSWERED_REQUESTS, winners.hint("rebalance", "date_forecast")),
                 Write(REQUEST_QUARANTINE, REQUESTS.rejected(sifted), append=True),
             )
 
     return apply_batches(feed, output, "request_stream", apply)
+
+
+def _new_winners(requests: DataFrame, tables: Release) -> tuple[DataFrame, list]:
+    """The requests that are new or beat a stored one, and the forecast dates of the latter."""
+    if not tables.has(ANSWERED_REQUESTS):
+        return requests, []
+    held = tables.read(ANSWERED_REQUESTS, partition_values(requests, "date_forecast"))
+    winners = materialize(REQUESTS.winners(held.unionByName(requests)).subtract(held))
+    return winners, partition_values(held.join(winners, REQUEST_KEY, "left_semi"), "date_forecast")
