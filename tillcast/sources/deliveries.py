@@ -47,10 +47,12 @@ def read_lines(lines: DataFrame) -> DataFrame:
     location or month, and else ``loaded``. Only the last two have values.
     """
     kind = _line_format()
+    is_skipped = _is_skipped(kind)
+    holds = F.when(~is_skipped, kind)
     parsed = lines.withColumns(
         {
-            "csv": F.when(kind == "csv", F.from_csv("line_text", _CSV_SCHEMA, _CSV_OPTIONS)),
-            "json": F.when(kind == "json", F.from_json("line_text", _JSON_SCHEMA, _JSON_OPTIONS)),
+            "csv": F.when(holds == "csv", F.from_csv("line_text", _CSV_SCHEMA, _CSV_OPTIONS)),
+            "json": F.when(holds == "json", F.from_json("line_text", _JSON_SCHEMA, _JSON_OPTIONS)),
         }
     ).withColumn("record", F.coalesce(_csv_record(F.col("csv")), _json_record(F.col("json"))))
     typed = parsed.withColumns(
@@ -64,7 +66,7 @@ def read_lines(lines: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(kind.isNull(), "unsupported")
-        .when(_is_skipped(kind), "skipped")
+        .when(is_skipped, "skipped")
         .when(F.col("record").isNull(), "malformed")
         .when(F.col("loc_num").isNull() | F.col("month").isNull(), "keyless")
         .otherwise("loaded")
