@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import days_in_month
 from tillcast.functions.values import clean_text, location_key, parse_date
 from tillcast.operators.calendar import SHAPE, with_shape, without_analogue
 from tillcast.operators.conform import PROJECTS, REQUEST_KEY, REQUESTS, InputRules, is_reversed
@@ -62,6 +65,22 @@ def bad_intervals(raw_projects: DataFrame) -> DataFrame:
     return PROJECTS.typed(raw_projects).withColumn("reason", reason).dropna(subset="reason")
 
 
+def implausible_history(history: DataFrame) -> DataFrame:
+    """The conformed months whose figures can't be right, once for each ``reason``.
+
+    The forecast takes them as they are, so they distort its caps and anchors until restated.
+    """
+    month = F.col("month")
+    return _breaking(
+        history,
+        "reason",
+        impossible_days=~F.col("days").between(0, days_in_month(month)),
+        implausible_level=~is_plausible_level(),
+        future_month=month > F.to_date("loaded_at"),
+        before_opening=F.last_day(month) < F.col("open_date"),
+    )
+
+
 def bad_inflation(months: DataFrame) -> DataFrame:
     """The requests whose price level is ``missing`` or ``too_high``, with the anchor behind it."""
     reason = F.when(_lacks_inflation(), "missing").when(_inflation_too_high(), "too_high")
@@ -164,12 +183,14 @@ def count_violations(violations: DataFrame) -> DataFrame:
 
 
 def _violations(rows: DataFrame, **rules: Column) -> DataFrame:
-    broken = [F.when(condition, name) for name, condition in rules.items()]
-    return rows.where(F.coalesce(*broken).isNotNull()).select(
-        F.explode(F.array_compact(F.array(*broken))).alias("rule_name"),
-        "loc_num",
-        F.to_json("row", {"ignoreNullFields": "false"}).alias("offending_row"),
-    )
+    as_json = F.to_json("row", {"ignoreNullFields": "false"}).alias("offending_row")
+    return _breaking(rows, "rule_name", **rules).select("rule_name", "loc_num", as_json)
+
+
+def _breaking(rows: DataFrame, label: str, **rules: Column) -> DataFrame:
+    """Each row once for every rule whose condition it meets, named in the column ``label``."""
+    broken = F.array_compact(F.array(*(F.when(holds, name) for name, holds in rules.items())))
+    return rows.where(reduce(or_, rules.values())).withColumn(label, F.explode(broken))
 
 
 def _lacks_inflation() -> Column:

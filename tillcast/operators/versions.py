@@ -33,22 +33,18 @@ def history_versions(raw_history: DataFrame, slice_rows: int = 500_000) -> DataF
     ``slice_rows`` loads is therefore cut into slices of about that size, which are versioned
     apart and then joined up.
     """
-    loads = stage(LOADS.conform(raw_history))
-    busy = materialize(loads.groupBy("loc_num").count().where(F.col("count") > slice_rows))
+    loads = LOADS.usable(raw_history)
+    counts = LOADS.typed(raw_history).groupBy("loc_num").count()
+    busy = materialize(counts.where(F.col("count") > slice_rows))
     busy_locations, busy_loads = busy.agg(F.count("*"), F.sum("count")).first()
-    if not busy_locations:
-        versions = _versions_within(loads, MONTH_KEY)
-    else:
+    if busy_locations:
         busy = broadcast_if_small(busy, busy_locations)
-        slice_count = min(math.ceil(busy_loads / slice_rows), _MAX_SLICES)
-        # Range bounds differ from one execution to the next, so the slices are stored.
-        sliced = stage(
-            loads.join(busy, "loc_num", "left_semi")
-            .repartitionByRange(slice_count, *LOADS.key)
-            .withColumn("slice", F.spark_partition_id())
+        slices = min(math.ceil(busy_loads / slice_rows), _MAX_SLICES)
+        versions = _whole_versions(loads.join(busy, "loc_num", "left_anti")).unionByName(
+            _sliced_versions(loads.join(busy, "loc_num", "left_semi"), slices)
         )
-        calm = _versions_within(loads.join(busy, "loc_num", "left_anti"), MONTH_KEY)
-        versions = calm.unionByName(_join_slices(_versions_within(sliced, _SLICE_KEY)))
+    else:
+        versions = _whole_versions(loads)
     return versions.select(*MONTH_KEY, "version_no", "values.*", "valid_from", "valid_to")
 
 
@@ -95,6 +91,21 @@ def anchors_as_known(
     )
 
 
+def _whole_versions(loads: DataFrame) -> DataFrame:
+    """Version each month in one task. One shuffle and sort settle ties and order the loads."""
+    return _versions_within(LOADS.winners(loads.repartition(*MONTH_KEY)), MONTH_KEY)
+
+
+def _sliced_versions(loads: DataFrame, slices: int) -> DataFrame:
+    # Range bounds differ from one execution to the next, so the slices are stored.
+    sliced = stage(
+        LOADS.winners(loads)
+        .repartitionByRange(slices, *LOADS.key)
+        .withColumn("slice", F.spark_partition_id())
+    )
+    return _join_slices(_versions_within(sliced, _SLICE_KEY))
+
+
 def _versions_within(loads: DataFrame, keys: list[str]) -> DataFrame:
     in_time = Window.partitionBy(keys).orderBy("loaded_at")
     return (

@@ -1,15 +1,15 @@
-"""How good past forecasts were."""
+"""How good past forecasts were, and the plans that they rested on."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.config import ForecastConfig
 from tillcast.jobs.backfill import archive_config
-from tillcast.operators.conform import HISTORY, REQUESTS
+from tillcast.operators.conform import DAYS_HISTORY, HISTORY, PROJECTS, REQUESTS
 from tillcast.operators.versions import anchors_as_known
 from tillcast.plans.forecast import plan_from
-from tillcast.plans.inputs import Part, conformed
+from tillcast.plans.inputs import Part, conformed, read_actuals
 from tillcast.queries import DEFAULT_CONFIG
-from tillcast.reports import accuracy
+from tillcast.reports import accuracy, projects
 from tillcast.sources.inputs import InputFolder
 
 
@@ -42,3 +42,23 @@ def anchor_as_known(
     """Each request's anchor against the price level that had been loaded by its forecast date."""
     inputs = InputFolder(spark, folder)
     return anchors_as_known(conformed(inputs, REQUESTS), inputs.read(HISTORY.table), config)
+
+
+def opening_slippage(
+    spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Planned against real opening dates, by how far ahead they were planned."""
+    inputs = InputFolder(spark, folder)
+    return accuracy.opening_slippage(
+        conformed(inputs, REQUESTS), read_actuals(inputs, config, HISTORY)
+    )
+
+
+def project_overruns(
+    spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The whole months that locations stayed shut beyond their projects, by planned length."""
+    inputs = InputFolder(spark, folder)
+    return projects.project_overruns(
+        conformed(inputs, PROJECTS), read_actuals(inputs, config, DAYS_HISTORY)
+    )

@@ -75,6 +75,13 @@ def days_bridge(
     return planning.days_bridge(plan_from(spark, folder, config, Part.DAYS).months())
 
 
+def sales_bridge(
+    spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """What prices, cannibalization and reinvestment add to the selling days, year by year."""
+    return planning.sales_bridge(forecast(spark, folder, config))
+
+
 def forecast_revisions(
     spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig, Scope
 from tillcast.operators import horizon, inflation
-from tillcast.operators.conform import FORECAST_KEY, PRICED_HISTORY, REQUEST_KEY, REQUESTS
+from tillcast.operators.conform import (
+    FORECAST_KEY,
+    PRICE_CHANGES,
+    PRICED_HISTORY,
+    REQUEST_KEY,
+    REQUESTS,
+)
 from tillcast.plans.forecast import plan_from
-from tillcast.plans.inputs import Part, conformed, read_calendar
+from tillcast.plans.inputs import Part, conformed, read_actuals, read_calendar
 from tillcast.queries import DEFAULT_CONFIG
 from tillcast.reports import prices
 from tillcast.sources.inputs import InputFolder
@@ -94,6 +100,16 @@ def price_change_impact(
     return prices.price_change_impact(plan.months(), config)
 
 
+def price_change_realization(
+    spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """How much of the announced price change reached the actual price levels, by its size."""
+    inputs = InputFolder(spark, folder)
+    return prices.price_change_realization(
+        read_actuals(inputs, config, PRICED_HISTORY), conformed(inputs, PRICE_CHANGES), config
+    )
+
+
 def inflation_scenarios(
     spark: SparkSession,
     folder: str,

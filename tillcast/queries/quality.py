@@ -34,6 +34,11 @@ def guard_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return guards.bad_intervals(InputFolder(spark, folder).read(PROJECTS.table))
 
 
+def guard_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The current history rows whose days, price level or month can't be right."""
+    return guards.implausible_history(conformed(InputFolder(spark, folder), HISTORY))
+
+
 def guard_inflation(
     spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:

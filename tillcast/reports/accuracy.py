@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.execution import materialize, shuffled
+from tillcast.functions.dates import months_apart
 from tillcast.operators.calendar import known_actuals
 from tillcast.operators.conform import MONTH_KEY, REQUEST_KEY
 from tillcast.operators.guards import is_plausible_days, is_plausible_level
@@ -77,6 +78,30 @@ def inflation_accuracy(plan: ForecastPlan) -> DataFrame:
     )
 
 
+def opening_slippage(requests: DataFrame, actuals: DataFrame) -> DataFrame:
+    """How much later than planned locations opened, by how many months ahead the plan was.
+
+    The real opening is the one given in the location's latest reported month that has any.
+    """
+    opened = (
+        actuals.where(F.col("open_date").isNotNull())
+        .groupBy("loc_num")
+        .agg(F.max_by("open_date", "month").alias("opened"))
+    )
+    slip = F.datediff("opened", "open_date")
+    return (
+        requests.where(F.col("open_date") > F.col("date_forecast"))
+        .join(opened, "loc_num")
+        .groupBy(months_apart("date_forecast", "open_date").alias("months_ahead"))
+        .agg(
+            F.count("*").alias("openings"),
+            F.count_if(slip > 0).alias("late_openings"),
+            F.avg(slip).alias("mean_slip_days"),
+            F.max(slip).alias("max_slip_days"),
+        )
+    )
+
+
 def _beside_actual(plan: ForecastPlan, column: str) -> DataFrame:
     """The forecast months that are reported by now, with a history column as ``actual``.
 

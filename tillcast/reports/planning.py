@@ -105,6 +105,29 @@ def days_bridge(months: DataFrame) -> DataFrame:
     )
 
 
+def sales_bridge(forecast: DataFrame) -> DataFrame:
+    """Per forecast date and year, what prices, cannibalization and reinvestment each add.
+
+    They are applied in that order to the selling days. The result, ``weighted_days``, is the sales
+    of a chain whose locations each take 1 on a day at price level 1.
+    """
+    days = F.col("days")
+    priced = days * F.col("inflation_factor")
+    after_openings = priced * (1 + F.col("gocf"))
+    steps = {
+        "total_days": days,
+        "price_effect": priced - days,
+        "cannibalization_effect": priced * F.col("gocf"),
+        "reinvestment_effect": after_openings * F.col("reinvestment_factor"),
+        "weighted_days": after_openings * (1 + F.col("reinvestment_factor")),
+    }
+    return (
+        forecast.where(priced.isNotNull())
+        .groupBy("date_forecast", year_num())
+        .agg(*(F.sum(step).alias(name) for name, step in steps.items()))
+    )
+
+
 def revisions(plan: ForecastPlan) -> DataFrame:
     """How each request's months, days and price levels differ from the location's request before.
 

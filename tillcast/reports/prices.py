@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
-from tillcast.execution import shuffled
+from tillcast.execution import materialize, shuffled
+from tillcast.functions.dates import months_apart
 from tillcast.operators import inflation
+from tillcast.operators.guards import is_plausible_level
 from tillcast.operators.horizon import TIMELINE_KEY
 from tillcast.plans.forecast import ForecastPlan
 from tillcast.reports.history import QUANTILE_ACCURACY
@@ -38,6 +40,39 @@ def price_change_impact(months: DataFrame, config: ForecastConfig) -> DataFrame:
     )
 
 
+def price_change_realization(
+    actuals: DataFrame, price_changes: DataFrame, config: ForecastConfig
+) -> DataFrame:
+    """How much of the announced price change reached the actual price levels, by its size.
+
+    The forecast applies all of it. A location's growth is that of its level in the month of the
+    change. Locations without a change have a null ``announced_pct``, and their mean growth is
+    taken off the others' before it is set against the announcement as ``realized_share``.
+    """
+    since_change = months_apart(F.lit(config.price_change.effective), "month")
+    before, after = (
+        F.max(F.when(since_change == months, F.col("inflation_factor_ending")))
+        for months in (-1, 0)
+    )
+    by_size = materialize(
+        actuals.where(since_change.between(-1, 0) & is_plausible_level())
+        .groupBy("loc_num")
+        .agg((after / before - 1).alias("growth"))
+        .where(F.col("growth").isNotNull())
+        .join(price_changes, "loc_num", "left")
+        .groupBy(F.rint(F.col("inc") * 100).alias("announced_pct"))
+        .agg(
+            F.count("*").alias("locations"),
+            F.avg("inc").alias("mean_inc"),
+            F.avg("growth").alias("mean_growth"),
+        )
+    )
+    size = F.col("announced_pct")
+    drift = F.coalesce(by_size.where(size.isNull()).select("mean_growth").scalar(), F.lit(0.0))
+    share = F.when(size != 0, (F.col("mean_growth") - drift) / F.col("mean_inc"))
+    return by_size.withColumn("realized_share", share)
+
+
 def inflation_scenarios(plan: ForecastPlan, scenarios: Iterable[tuple[int, int]]) -> DataFrame:
     """Yearly price-weighted selling days under pairs of near-term and long-run inflation.
 

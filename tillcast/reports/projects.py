@@ -7,6 +7,7 @@ from tillcast.functions.dates import month_start, months_apart, selling_days
 from tillcast.functions.day_sets import MONDAY_TO_SATURDAY, count_on_weekdays, days_from_through
 from tillcast.operators.closures import closed_interval, project_months
 from tillcast.operators.conform import MONTH_KEY
+from tillcast.operators.guards import is_plausible_days
 
 
 def closure_overlap(projects: DataFrame) -> DataFrame:
@@ -25,6 +26,38 @@ def closure_overlap(projects: DataFrame) -> DataFrame:
     )
 
 
+def project_overruns(projects: DataFrame, actuals: DataFrame) -> DataFrame:
+    """How often and how long locations stayed shut beyond their projects, by planned length.
+
+    A location is due to sell in the first month that has a week left after the planned reopening.
+    The overrun is the run of reported months without a selling day that begins there. Projects
+    whose due month isn't reported are left out.
+    """
+    latest_first = Window.partitionBy("loc_num").orderBy(F.desc("month"))
+    position, overrun = F.col("position"), F.col("overrun")
+    next_selling = F.max(F.when(F.col("days") > 0, position).otherwise(0)).over(latest_first)
+    shut_runs = (
+        actuals.where(is_plausible_days())
+        .withColumn("position", F.row_number().over(latest_first))
+        .select(*MONTH_KEY, (position - next_selling).alias("overrun"))
+    )
+    due = projects.groupBy(
+        "loc_num",
+        month_start(F.date_add("reopen", 7)).alias("month"),
+        months_apart("shutdown", "reopen").alias("planned_months"),
+    ).count()
+    return (
+        due.join(shut_runs, MONTH_KEY)
+        .groupBy("planned_months")
+        .agg(
+            F.sum("count").alias("projects"),
+            F.sum(F.when(overrun > 0, F.col("count")).otherwise(0)).alias("overrun_projects"),
+            F.sum(overrun * F.col("count")).alias("overrun_months"),
+            F.max(overrun).alias("longest_overrun"),
+        )
+    )
+
+
 def reinvestment_lift_curve(projects: DataFrame, factors: DataFrame) -> DataFrame:
     """Conformed reinvestment factors by months since the location's latest reopening.
 
