@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillcast.queries.definitions import definition
 from tillcast.sources.schemas import RAW_SCHEMAS
 
 
@@ -20,8 +21,13 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def expected(name: str, folder: str) -> pa.Table:
+    """The rows that the named SQL definition gives for a folder of inputs."""
+    return run_sql(definition(name), folder)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Require the same columns, types and rows in any order; doubles may differ in the last bits."""
+    """Require the same columns, types and rows in any order, up to the last bits of doubles."""
     actual, expected = _sorted(actual), _sorted(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

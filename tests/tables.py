@@ -29,7 +29,7 @@ FORECAST_DATES = [
     date(2026, 3, 16),
     date(2026, 11, 20),
 ]
-UNREADABLE_DATES = [None, "", "null", "TBD", "2023-02-30", "2024-7-1", "2024-07-01T00", "11/23/2019"]
+NO_DATES = [None, "", "null", "TBD", "2023-02-30", "2024-7-1", "2024-07-01T00", "11/23/2019"]
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:
@@ -113,7 +113,7 @@ class _Mess(Random):
         return self.location(self.rarely([999], self.choice(self.numbers)))
 
     def day(self, day: date) -> str | None:
-        return self.rarely([*UNREADABLE_DATES, f" {day} "], str(day))
+        return self.rarely([*NO_DATES, f" {day} "], str(day))
 
     def near(self, day: date, earliest: int, latest: int) -> date:
         return day + timedelta(days=self.randint(earliest, latest))
@@ -125,9 +125,8 @@ class _Mess(Random):
         rows = []
         for number in self.numbers[1:]:
             for asked in self.choices(FORECAST_DATES, k=self.randint(1, 4)):
-                opens = self.choice(
-                    [date(1927, 3, 9), date(2001, 6, 1), date(2024, 9, 1), self.near(asked, -60, 900)]
-                )
+                soon = self.near(asked, -60, 900)
+                opens = self.choice([date(1927, 3, 9), date(2001, 6, 1), date(2024, 9, 1), soon])
                 closes = self.choice(
                     [None, None, None, self.near(asked, -70, 400), self.near(asked, 364, 366)]
                 )
@@ -212,5 +211,5 @@ class _Mess(Random):
         else:
             cells = ["" if value is None else str(value) for value in values]
             text = ",".join(f'"{c}"' if "," in c or self.random() < 0.2 else c for c in cells)
-        odd = [None, "", "  ", HEADER, text[:9], f"{text},extra", f"[{text}]" if is_json else ",,,,"]
-        return self.rarely(odd, text, 0.2)
+        odd = [None, "", "  ", HEADER, text[:9], f"{text},extra"]
+        return self.rarely([*odd, f"[{text}]" if is_json else ",,,,"], text, 0.2)

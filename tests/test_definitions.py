@@ -3,9 +3,9 @@
 import pyarrow as pa
 import pytest
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, expected
 from tillcast.queries import all_queries
-from tillcast.queries.definitions import definition, is_defined
+from tillcast.queries.definitions import is_defined
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if is_defined(name)]
@@ -15,7 +15,7 @@ DEFINED = [name for name in QUERIES if is_defined(name)]
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(definition(name), folder))
+    assert_same_rows(QUERIES[name](spark, folder), expected(name, folder))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*DEFINED, "run_monitoring"}))

@@ -46,7 +46,9 @@ def forecast(spark):
             ),
             frame(spark, projects, "loc_num string, shutdown date, reopen date"),
             frame(
-                spark, factors, "loc_num string, month date, gocf double, reinvestment_factor double"
+                spark,
+                factors,
+                "loc_num string, month date, gocf double, reinvestment_factor double",
             ),
             incs and frame(spark, incs, "loc_num string, inc double"),
         )
@@ -86,7 +88,11 @@ def test_only_closings_within_a_year_are_known(forecast):
 
 def test_openings_closings_and_projects_cut_days(forecast):
     rows = forecast(
-        [request("A"), request("B", opens=date(2027, 3, 19)), request("C", closes=date(2026, 5, 15))],
+        [
+            request("A"),
+            request("B", opens=date(2027, 3, 19)),
+            request("C", closes=date(2026, 5, 15)),
+        ],
         projects=[
             ("A", date(2027, 1, 15), date(2027, 3, 20)),
             ("A", date(2027, 1, 15), date(2027, 1, 20)),
@@ -94,7 +100,8 @@ def test_openings_closings_and_projects_cut_days(forecast):
         ],
     )
     assert [rows["A"][f"2027-0{n}"].days for n in (1, 2, 3, 4)] == [26 - 14, 0, 26 - 18, 26]
-    assert (min(rows["B"]), rows["B"]["2027-03"].days, rows["B"]["2027-03"].age) == ("2027-03", 10, 0)
+    first_month, opening = min(rows["B"].items())
+    assert (first_month, opening.days, opening.age) == ("2027-03", 10, 0)
     assert [rows["C"][month].days for month in ("2026-04", "2026-05")] == [26 - 10, 0]
 
 
@@ -155,7 +162,8 @@ def test_inflation_is_held_back_by_rows_within_each_request(forecast):
 def test_a_price_change_in_mid_month_is_prorated_and_applied_once(forecast):
     config = replace(CONFIG, price_change=PriceChange(effective=date(2024, 7, 22)))
     requests = [request("A", date(2024, 5, 10)), request("B", date(2024, 8, 16))]
-    rows = forecast(requests, steady("A") + steady("B"), incs=[("A", 0.03), ("B", 0.03)], config=config)
+    incs = [("A", 0.03), ("B", 0.03)]
+    rows = forecast(requests, steady("A") + steady("B"), incs=incs, config=config)
     levels = [rows["A"][f"2024-0{n}"].inflation_factor for n in (6, 7, 8, 9)]
     assert levels == pytest.approx([1, 1 + 0.03 * 9 / 27, 1.03, 1.03])
     assert rows["B"]["2024-09"].inflation_factor == 1
@@ -216,7 +224,9 @@ def test_ranges_include_both_ends_and_never_count_down(spark):
     assert explode_range(bounds, "n", 0, "last").collect() == [(2, 0), (2, 1), (2, 2), (0, 0)]
 
 
-@pytest.mark.parametrize(("schema", "message"), [("day date", "absent"), ("month string", "string")])
+@pytest.mark.parametrize(
+    ("schema", "message"), [("day date", "absent"), ("month string", "string")]
+)
 def test_date_enrichment_needs_a_date_column(spark, schema, message):
     with pytest.raises(ValueError, match=message):
         calendar.enrich_dates(frame(spark, [], schema))

@@ -68,8 +68,8 @@ def test_selling_days_equal_a_day_by_day_count(spark):
     starts = [date(1965, 1, 1) + timedelta(days=random.randrange(30_000)) for _ in range(1_000)]
     spans = [(start, start + timedelta(days=random.randrange(-3, 90))) for start in starts]
     expected = [
-        sum(day.weekday() != calendar.SUNDAY for day in each_day(*span)) if each_day(*span) else None
-        for span in spans
+        sum(day.weekday() != calendar.SUNDAY for day in days) if days else None
+        for days in (each_day(*span) for span in spans)
     ]
     assert evaluate(spark, dates.selling_days("a", "b"), spans, "a date, b date") == expected
 
@@ -92,10 +92,8 @@ def test_year_attributes_follow_the_gregorian_calendar(spark):
 def test_a_month_is_reported_from_the_report_day_of_the_next(spark, report_day):
     days = each_day(date(2023, 12, 1), date(2024, 4, 30))
     months = months_from(date(2023, 9, 1), 9)
-    expected = [
-        max(month for month, after in zip(months, months[1:]) if after.replace(day=report_day) <= day)
-        for day in days
-    ]
+    known_from = {month: after.replace(day=report_day) for month, after in zip(months, months[1:])}
+    expected = [max(month for month in known_from if known_from[month] <= day) for day in days]
     reported = dates.reported_month("day", report_day)
     assert evaluate(spark, reported, [(day,) for day in days], "day date") == expected
     assert [ForecastConfig(day, report_day=report_day).last_known_month for day in days] == expected
@@ -113,9 +111,3 @@ def test_day_sets_count_like_lists_of_days(spark, weekdays):
     )
     expected = [sum(day.weekday() in weekdays for day in each_day(*span)) for span in spans]
     assert evaluate(spark, count, spans, "a date, b date") == expected
-
-
-@pytest.mark.parametrize("wrong", [{"scope": "live"}, {"horizon_months": 0}, {"report_day": 31}])
-def test_impossible_settings_are_refused(wrong):
-    with pytest.raises(ValueError, match=next(iter(wrong))):
-        ForecastConfig(date(2026, 10, 10), **wrong)

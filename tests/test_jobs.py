@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, expected, run_sql
 from tests.tables import frame, messy_chain, raw_frame, tidy_chain, write_tables
 from tillcast.cli import main
 from tillcast.jobs import backfill, current, deliveries, history, monitoring, refresh, summary
@@ -42,10 +42,6 @@ def stopped_before_publishing(after_releases: int = 0):
         yield
 
 
-def expected(name: str, folder: str):
-    return run_sql(definition(name), folder)
-
-
 @pytest.fixture
 def inputs(spark, messy_folder) -> InputFolder:
     return InputFolder(spark, messy_folder)
@@ -104,7 +100,7 @@ def test_prepared_tables_have_all_their_columns(csv_folder, messy_folder, output
     assert totals.first() == (121, 0, date(2026, 10, 1))
 
 
-def test_loaded_tables_have_names_and_account_for_every_row(spark, csv_folder, messy_folder, output):
+def test_named_tables_account_for_every_row(spark, csv_folder, messy_folder, output):
     for _ in range(2):
         accounts = load_tables(InputFolder(spark, csv_folder), output, "loaded").accounts.collect()
 
@@ -135,7 +131,8 @@ def test_each_delivery_is_ingested_once(inputs, output):
     deliveries.ingest_deliveries(lines, output)
     assert deliveries.ingest_deliveries(lines, output).written.isEmpty()
 
-    assert_same_rows(output.read(deliveries.DELIVERED_HISTORY), expected("loaded_lines", inputs.uri))
+    stored = output.read(deliveries.DELIVERED_HISTORY)
+    assert_same_rows(stored, expected("loaded_lines", inputs.uri))
     rejects = F.sum(F.expr("malformed_lines + keyless_lines + unsupported_lines"))
     recorded = output.read(deliveries.DELIVERIES).agg(rejects).first()[0]
     assert output.read(deliveries.DELIVERY_QUARANTINE).count() == recorded
@@ -176,8 +173,9 @@ def test_the_summary_redoes_only_new_and_restated_months(spark, output):
     run(second, early + later)
     run(second + timedelta(days=1), early + later)
 
-    stored = output.read(summary.SUMMARY_TABLE).orderBy("month").select("total_days", "written_as_of")
-    assert stored.collect() == [(25, second), (20, first), (20, second)]
+    stored = output.read(summary.SUMMARY_TABLE).orderBy("month")
+    totals = stored.select("total_days", "written_as_of").collect()
+    assert totals == [(25, second), (20, first), (20, second)]
 
 
 def test_a_backfill_resumes_and_redoes_single_dates(inputs, output):
@@ -280,4 +278,5 @@ def test_a_monitored_cycle_counts_its_rows(spark, messy_folder):
     assert [(run.outcome, run.unusual) for run in log[:1]] == [("refused", True)]
     assert log[1].rows_written == expected("forecast", messy_folder).num_rows
     assert sum(run.rows_read for run in log[2:]) == len(messy_chain(seed=1)["delivery_lines"])
-    assert sum(run.rows_written for run in log[2:]) == expected("loaded_lines", messy_folder).num_rows
+    loaded = expected("loaded_lines", messy_folder).num_rows
+    assert sum(run.rows_written for run in log[2:]) == loaded

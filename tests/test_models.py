@@ -8,13 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.compare import run_sql
+from tests.compare import expected
 from tests.tables import frame, months_from
 from tillcast.models.reopening import propose_reopenings
 from tillcast.models.selling_days import predict_selling_days
 from tillcast.models.trading_patterns import own_calendar_scores, season_clusters
 from tillcast.queries import DEFAULT_CONFIG, history, models, prices
-from tillcast.queries.definitions import definition
 from tillcast.reports.history import approx_location_counts
 
 ACTUALS = "loc_num string, month date, days int"
@@ -24,7 +23,7 @@ ASKED = date(2026, 9, 20)
 
 
 def rows_of(name: str, folder: str) -> pd.DataFrame:
-    return run_sql(definition(name), folder).to_pandas()
+    return expected(name, folder).to_pandas()
 
 
 def with_levels(folder: str) -> pd.DataFrame:
@@ -77,7 +76,8 @@ def test_calibrated_rates_grow_the_anchors_into_the_actuals(spark, messy_folder)
         group = groups.get_group((asked, kind))
         lead = month_number(group.month) - month_number(group.reported_month)
         grown = (group.own_anchor * rate ** (lead / 12)).sum()
-        assert (count, grown) == (len(group), pytest.approx(group.inflation_factor_ending.sum(), 1e-12))
+        assert count == len(group)
+        assert grown == pytest.approx(group.inflation_factor_ending.sum(), 1e-12)
 
 
 def test_planted_trading_habits_are_predicted_without_seeing_held_out_days(spark):
@@ -94,16 +94,19 @@ def test_planted_trading_habits_are_predicted_without_seeing_held_out_days(spark
         for month in months_from(date(2022, 9, 1), 48)
     }
     truth["new", held_out] = days_on(held_out, range(6), first=10)
+    openings = {"new": date(2025, 9, 10)}
     rows = [
-        (name, month, 13 if month >= held_out else days, date(2025, 9, 10) if name == "new" else None)
+        (name, month, 13 if month >= held_out else days, openings.get(name))
         for (name, month), days in truth.items()
     ]
     odd = [("every day", date(2020, 1, 1), 99, None), ("new", date(2025, 10, 1), None, None)]
-    projects = [("rebuilt", held_out, date(2025, 9, 12)), ("rebuilt", date(2025, 9, 8), date(2025, 9, 20))]
+    projects = [
+        ("rebuilt", held_out, date(2025, 9, 12)),
+        ("rebuilt", date(2025, 9, 8), date(2025, 9, 20)),
+    ]
 
-    predicted = predict_selling_days(
-        frame(spark, rows + odd, f"{ACTUALS}, open_date date"), frame(spark, projects, PROJECTS), held_out
-    )
+    actuals = frame(spark, rows + odd, f"{ACTUALS}, open_date date")
+    predicted = predict_selling_days(actuals, frame(spark, projects, PROJECTS), held_out)
     found = {(row.loc_num, row.month): row.predicted_days for row in predicted.collect()}
     assert found == {key: days for key, days in truth.items() if key[1] >= held_out}
 

@@ -9,13 +9,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, expected
 from tests.tables import frame, messy_chain, write_tables
 from tillcast import execution
 from tillcast.operators import medians
 from tillcast.operators.versions import history_versions
 from tillcast.queries import backtests, inputs, planning
-from tillcast.queries.definitions import definition
 from tillcast.sources.inputs import InputFolder
 
 
@@ -53,20 +52,21 @@ def test_a_timeline_too_large_to_broadcast_is_shuffled(spark, messy_folder, plan
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 100)
     forecast = planning.forecast(spark, messy_folder)
     assert not re.search(r"BroadcastHashJoin \[date_forecast", plan_of(forecast))
-    assert_same_rows(forecast, run_sql(definition("forecast"), messy_folder))
+    assert_same_rows(forecast, expected("forecast", messy_folder))
 
 
 @pytest.mark.parametrize("slice_rows", [20, 400])
 def test_versions_of_a_hot_month_are_joined_across_slices(spark, tmp_path, slice_rows):
     random, first_load = Random(0), datetime(2026, 2, 3)
-    days = [day for _ in range(90) for day in [random.choice([None, 26])] * random.choice([1, 2, 45])]
+    runs = [[random.choice([None, 26])] * random.choice([1, 2, 45]) for _ in range(90)]
+    days = [day for run in runs for day in run]
     hot = [
         ("1", "2026-01-01", day, None, 1.5, first_load + timedelta(microseconds=n))
         for n, day in enumerate(days)
     ]
     folder = write_tables(tmp_path, sales_monthly=messy_chain(2, 5)["sales_monthly"] + hot)
     versions = history_versions(InputFolder(spark, folder).read("sales_monthly"), slice_rows)
-    assert_same_rows(versions, run_sql(definition("history_versions"), folder))
+    assert_same_rows(versions, expected("history_versions", folder))
 
 
 def test_bracketing_keeps_the_median_and_little_else(spark):

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.tables import HEADER, frame, raw_frame
+from tillcast.jobs.compaction import compact_tables
 from tillcast.sources.deliveries import FIELDS, read_lines
 from tillcast.sources.files import load_file, save_file
-from tillcast.sources.inputs import InputFolder
 from tillcast.sources.inference import column_kinds
+from tillcast.sources.inputs import InputFolder
 from tillcast.sources.outputs import Write
 
 
@@ -38,7 +39,8 @@ def test_csv_without_a_schema_is_inferred(spark, tmp_path):
 
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "export.csv").write_text(
-        '"",inflation_factor_ending,open_date,note,days,month,loc_num\n1,1.5,a,b,NA,2024-07-01,007\n'
+        '"",inflation_factor_ending,open_date,note,days,month,loc_num\n'
+        "1,1.5,a,b,NA,2024-07-01,007\n"
     )
     inputs = InputFolder(spark, str(tmp_path), {"sales_monthly": "export.csv"})
     assert inputs.read("sales_monthly").collect() == [("007", "2024-07-01", None, "a", 1.5, None)]
@@ -80,6 +82,7 @@ def test_one_odd_value_changes_the_inferred_kind(spark):
 
 def test_each_delivered_line_gets_its_outcome(spark):
     july, nothing = date(2026, 7, 1), (None,) * 5
+    only_key = ("00007", july, None, None, None)
     # The corrupted lines are made up for this test.
     cases = [
         ("a.csv", 1, "7,2026-07-01,26,,1.5", "skipped", nothing),
@@ -91,7 +94,7 @@ def test_each_delivered_line_gets_its_outcome(spark):
         ("a.csv", 2, '7,2026-07-01,26,,"1,5"', "malformed", nothing),
         ("a.csv", 2, HEADER, "malformed", nothing),
         ("a.csv", 2, "  ", "skipped", nothing),
-        ("a.Json", 1, '{"month":"2026-07-01","loc_num":7}', "loaded", ("00007", july, *nothing[:3])),
+        ("a.Json", 1, '{"month":"2026-07-01","loc_num":7}', "loaded", only_key),
         ("a.json", 2, '{"Loc_Num":7,"inflation_factor_ending":1e999}', "keyless", nothing),
         ("a.json", 2, '{"days":"26"}', "malformed", nothing),
         ("a.json", 2, '{"days":26.0}', "malformed", nothing),
@@ -154,3 +157,36 @@ def test_the_second_of_two_writers_fails(spark, output):
             quick.write(Write("notes", yearly(spark, (1, "quick"))))
         slow.write(Write("notes", yearly(spark, (1, "slow"))))
     assert output.read("notes").collect() == [(1, "quick")]
+
+
+def test_compaction_rewrites_only_what_is_split(spark, output):
+    for rows in ([(1, "a"), (2, "a")], [(2, "b")], [(2, "c")]):
+        with output.update() as tables:
+            tables.write(
+                Write("notes", yearly(spark, *rows), "year", append=True),
+                Write("flat", yearly(spark, *rows), append=True),
+            )
+    before = output.latest()
+    compact_tables(output)
+
+    after = output.latest()
+    assert [len(after.folders(table)) for table in ("notes", "flat")] == [2, 1]
+    assert after.folders("notes")[0] == before.folders("notes")[0]
+    for table in after.names():
+        assert_same_rows(after.read(table), before.read(table))
+
+
+def test_unused_paths_cover_all_files_that_no_table_reads(spark, output):
+    for rows, replacing in [([(1, "a"), (2, "a")], None)] * 2 + [([(2, "b")], [2])]:
+        with output.update() as tables:
+            notes = yearly(spark, *rows)
+            tables.write(Write("notes", notes, "year", replacing), Write("flat", notes))
+    output.latest().write(Write("notes", yearly(spark, (3, "never published")), "year"))
+
+    def files(folders):
+        return {file for folder in folders for file in Path(folder).rglob("*.parquet")}
+
+    tables = output.latest()
+    used = files(folder for table in tables.names() for folder in tables.folders(table))
+    assert files(tables.unused_paths()) == files([output.root.uri]) - used
+    assert sum(path.endswith(".json") for path in tables.unused_paths()) == 2

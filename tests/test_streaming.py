@@ -7,13 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, expected
 from tests.tables import messy_chain, write_rows
 from tillcast.jobs.deliveries import DELIVERED_HISTORY, DELIVERY_QUARANTINE
 from tillcast.jobs.history import HISTORY_QUARANTINE, HISTORY_TABLE
 from tillcast.operators.conform import HISTORY, REQUESTS
 from tillcast.queries import DEFAULT_CONFIG
-from tillcast.queries.definitions import definition
 from tillcast.reports.history import daily_loads, monthly_summary
 from tillcast.sources.deliveries import read_lines, rejected_lines
 from tillcast.sources.inputs import InputFolder
@@ -61,7 +60,7 @@ def run_with_stops(spark, output, tmp_path):
 
 def test_delivered_lines_are_stored_or_quarantined_once(run_with_stops, inputs, output):
     run_with_stops("delivery_lines", ingest_lines)
-    assert_same_rows(output.read(DELIVERED_HISTORY), run_sql(definition("loaded_lines"), inputs.uri))
+    assert_same_rows(output.read(DELIVERED_HISTORY), expected("loaded_lines", inputs.uri))
     rejected = rejected_lines(read_lines(inputs.read("delivery_lines")))
     assert_same_rows(output.read(DELIVERY_QUARANTINE), rejected)
 
@@ -71,9 +70,9 @@ def test_history_totals_and_analogues_follow_restatements(run_with_stops, inputs
     raw = inputs.read(HISTORY.table)
 
     stored = output.read(HISTORY_TABLE).select(*HISTORY.readers)
-    assert_same_rows(stored, run_sql(definition("conform_history"), inputs.uri))
+    assert_same_rows(stored, expected("conform_history", inputs.uri))
     assert_same_rows(output.read(history.MONTHLY_TOTALS), monthly_summary(HISTORY.conform(raw)))
-    assert_same_rows(output.read(history.DAY_DETAILS), run_sql(definition("day_details"), inputs.uri))
+    assert_same_rows(output.read(history.DAY_DETAILS), expected("day_details", inputs.uri))
     quarantined = output.read(HISTORY_QUARANTINE).agg(F.sum("copies")).first()[0]
     assert quarantined == raw.count() - HISTORY.usable(raw).count()
 
@@ -87,10 +86,13 @@ def test_location_state_covers_the_twelve_latest_months(run_with_stops, inputs,
     wanted = []
     for location, rows in by_location.items():
         latest = rows[-12:]
-        days = [row.days for row in latest if row.days is not None]
-        levels = [r.inflation_factor_ending for r in latest if r.inflation_factor_ending is not None]
+        days, levels = (
+            [row[name] for row in latest if row[name] is not None]
+            for name in ("days", "inflation_factor_ending")
+        )
         span = (len(latest), latest[0].month, latest[-1].month)
-        wanted.append((location, *span, sum(days) if days else None, levels[-1] if levels else None))
+        figures = (sum(days) if days else None, levels[-1] if levels else None)
+        wanted.append((location, *span, *figures))
     state = output.read(history.LOCATION_STATE).drop("months", "bucket")
     assert sorted(state.collect()) == sorted(wanted)
 
@@ -107,7 +109,7 @@ def test_the_preferred_request_wins_whenever_it_arrives(run_with_stops, inputs,
     answerer = requests.Answerer(inputs, DEFAULT_CONFIG)
     run_with_stops(REQUESTS.table, partial(requests.answer_requests, answerer=answerer))
 
-    forecast = run_sql(definition("forecast"), inputs.uri).select(requests.ANSWER_COLUMNS)
+    forecast = expected("forecast", inputs.uri).select(requests.ANSWER_COLUMNS)
     assert_same_rows(output.read(requests.ANSWERS), forecast)
     raw = inputs.read(REQUESTS.table)
     quarantined = output.read(requests.REQUEST_QUARANTINE).agg(F.sum("copies")).first()[0]

@@ -2,19 +2,22 @@
 
 import inspect
 import sys
+import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillcast.config import ForecastConfig, Scope
+from tillcast.config import ForecastConfig, Scope, with_assumptions
 from tillcast.jobs import history, refresh
 from tillcast.jobs.backfill import backfill
 from tillcast.jobs.catalog import load_tables
+from tillcast.jobs.compaction import compact_tables
 from tillcast.jobs.current import publish_current
 from tillcast.jobs.deliveries import ingest_deliveries
 from tillcast.jobs.forecast import run_forecast
@@ -44,6 +47,19 @@ STREAMS = {
     "daily-loads": "sales_monthly",
 }
 
+_INPUTS_HELP = "folder or URI of the raw inputs"
+_OUTPUT_HELP = "folder or URI of the stored tables"
+
+
+@dataclass(frozen=True)
+class _Job:
+    """What the command line gives to a job."""
+
+    inputs: InputFolder
+    output: OutputFolder
+    config: ForecastConfig
+    args: Namespace
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a strict run is refused."""
@@ -51,6 +67,83 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(build_session(), args) or 0
 
 
+def _forecast(job: _Job) -> JobResult:
+    """Store the forecast of every request."""
+    return run_forecast(job.inputs, job.output, job.config, job.args.strict)
+
+
+def _prepare(job: _Job) -> JobResult:
+    """Store enriched history and requests, project months and the inflation schedule."""
+    return prepare_inputs(job.inputs, job.output, job.config)
+
+
+def _tables(job: _Job) -> JobResult:
+    """Turn the inputs into typed tables in the catalog."""
+    return load_tables(job.inputs, job.output, job.args.database)
+
+
+def _ingest(job: _Job) -> JobResult:
+    """Load new deliveries into the raw table."""
+    return ingest_deliveries(job.inputs.read("delivery_lines"), job.output)
+
+
+def _store_history(job: _Job) -> JobResult:
+    """Start the stored history from the raw export."""
+    return history.store_history(job.inputs, job.output)
+
+
+def _merge_history(job: _Job) -> JobResult:
+    """Merge deliveries into the stored history."""
+    return history.upsert_history(job.inputs.read("delivery_lines"), job.output)
+
+
+def _versions(job: _Job) -> JobResult:
+    """Store every version of each location's month."""
+    return history.store_versions(job.inputs, job.output)
+
+
+def _summary(job: _Job) -> JobResult:
+    """Bring the monthly summary up to date."""
+    return update_monthly_summary(job.inputs.read("sales_monthly"), job.output, job.config)
+
+
+def _backfill(job: _Job) -> JobResult:
+    """Add the missing forecast dates to the archive of backtests."""
+    return backfill(read_inputs(job.inputs), job.output, job.config, redo=job.args.redo)
+
+
+def _start_cycle(job: _Job) -> JobResult:
+    """Store the history and forecast that refresh carries on from."""
+    return refresh.start_cycle(job.inputs, job.output, job.config)
+
+
+def _refresh(job: _Job) -> JobResult:
+    """Take in deliveries and update the stored forecast."""
+    return refresh.refresh_forecast(job.inputs, job.output, job.config)
+
+
+def _publish_current(job: _Job) -> JobResult:
+    """Merge a run into the table of newest forecasts."""
+    plan = ForecastPlan(read_inputs(job.inputs), job.config)
+    return publish_current(plan, plan.requests, job.output)
+
+
+_JOBS = {
+    "forecast": _forecast,
+    "prepare": _prepare,
+    "tables": _tables,
+    "ingest": _ingest,
+    "store-history": _store_history,
+    "merge-history": _merge_history,
+    "versions": _versions,
+    "summary": _summary,
+    "backfill": _backfill,
+    "start-cycle": _start_cycle,
+    "refresh": _refresh,
+    "publish-current": _publish_current,
+}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillcast", description="Forecast selling days and price levels.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -60,98 +153,55 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(command=run)
         return sub
 
-    def job(name: str, purpose: str, run: Callable[["_Job"], JobResult]) -> ArgumentParser:
-        sub = command(name, purpose, partial(_run_job, name, run))
-        sub.add_argument("inputs", help="folder or URI of the raw inputs")
-        sub.add_argument("output", help="folder or URI of the stored tables")
-        return _with_file_names(_with_run_options(sub))
-
-    job(
-        "forecast",
-        "Store the forecast of every request",
-        lambda job: run_forecast(job.inputs, job.output, job.config, job.args.strict),
-    ).add_argument("--strict", action="store_true", help="refuse to publish if a stop rule is broken")
-    job(
-        "prepare",
-        "Store enriched history and requests, project months and the inflation schedule",
-        lambda job: prepare_inputs(job.inputs, job.output, job.config),
-    ).set_defaults(scope=Scope.BACKTEST)
-    job(
-        "tables",
-        "Turn the inputs into typed tables in the catalog",
-        lambda job: load_tables(job.inputs, job.output, job.args.database),
-    ).add_argument("--database", default="tillcast")
-    job(
-        "ingest",
-        "Load new deliveries into the raw table",
-        lambda job: ingest_deliveries(job.inputs.read("delivery_lines"), job.output),
-    )
-    job(
-        "store-history",
-        "Start the stored history from the raw export",
-        lambda job: history.store_history(job.inputs, job.output),
-    )
-    job(
-        "merge-history",
-        "Merge deliveries into the stored history",
-        lambda job: history.upsert_history(job.inputs.read("delivery_lines"), job.output),
-    )
-    job(
-        "versions",
-        "Store every version of each location's month",
-        lambda job: history.store_versions(job.inputs, job.output),
-    )
-    job(
-        "summary",
-        "Bring the monthly summary up to date",
-        lambda job: update_monthly_summary(job.inputs.read("sales_monthly"), job.output, job.config),
+    jobs = {}
+    for name, run in _JOBS.items():
+        job = jobs[name] = command(name, run.__doc__, partial(_run_job, name))
+        job.add_argument("inputs", help=_INPUTS_HELP)
+        job.add_argument("output", help=_OUTPUT_HELP)
+        _add_run_options(job)
+        _add_file_names(job)
+    jobs["forecast"].add_argument("--strict", action="store_true", help="enforce the stop rules")
+    jobs["prepare"].set_defaults(scope=Scope.BACKTEST)
+    jobs["tables"].add_argument("--database", default="tillcast", help="default: %(default)s")
+    jobs["backfill"].add_argument(
+        "--redo", type=date.fromisoformat, nargs="+", default=[], metavar="DATE"
     )
-    job(
-        "backfill",
-        "Add the missing forecast dates to the archive of backtests",
-        lambda job: backfill(read_inputs(job.inputs), job.output, job.config, redo=job.args.redo),
-    ).add_argument("--redo", type=date.fromisoformat, nargs="+", default=[], metavar="DATE")
-    job(
-        "start-cycle",
-        "Store the history and forecast that refresh carries on from",
-        lambda job: refresh.start_cycle(job.inputs, job.output, job.config),
-    )
-    job(
-        "refresh",
-        "Take in deliveries and update the stored forecast",
-        lambda job: refresh.refresh_forecast(job.inputs, job.output, job.config),
-    )
-    job("publish-current", "Merge a run into the table of newest forecasts", _publish_current)
 
-    stream = _with_run_options(command("stream", "Keep tables current from a feed", _run_stream))
-    _with_file_names(stream).add_argument("name", choices=STREAMS)
+    stream = command("stream", "Keep tables current from a feed.", _run_stream)
+    stream.add_argument("name", choices=STREAMS)
     stream.add_argument("feed", help="folder in which files arrive")
-    stream.add_argument("output", help="folder of the stored tables; one for each stream")
+    stream.add_argument("output", help=f"{_OUTPUT_HELP}; one for each stream")
     stream.add_argument("--format", choices=FORMATS, default="parquet")
     stream.add_argument("--inputs", help="folder of the fixed inputs, for the requests stream")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    _add_run_options(stream)
+    _add_file_names(stream)
 
-    query = _with_run_options(command("query", "Run a ready-made query", _run_query))
+    query = command("query", "Run a ready-made query.", _run_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("inputs", help="folder or URI of the raw inputs")
-    table = command("table", "Read a stored table", _show_table)
-    table.add_argument("output")
-    table.add_argument("name")
-    runs = command("runs", "Read the log of job runs, with unusual ones flagged", _show_runs)
-    runs.add_argument("output")
+    query.add_argument("inputs", help=_INPUTS_HELP)
+    _add_run_options(query)
+
+    table = command("table", "Read a stored table, or list them all.", _show_table)
+    runs = command("runs", "Read the log of job runs, with unusual ones flagged.", _show_runs)
+    compact = command("compact", "Merge the small files that appends have left.", _compact)
+    unused = command("unused", "List the paths that no stored table needs.", _list_unused)
+    for sub in (table, runs, compact, unused):
+        sub.add_argument("output", help=_OUTPUT_HELP)
+    table.add_argument("name", nargs="?")
     for sub in (query, table, runs):
         sub.add_argument("--save", metavar="PATH", help="save all rows, as the extension says")
     return parser
 
 
-def _with_run_options(parser: ArgumentParser) -> ArgumentParser:
+def _add_run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=date.fromisoformat, help="day of the run; default today")
     parser.add_argument("--scope", type=Scope, choices=list(Scope))
     parser.add_argument("--horizon", type=int, metavar="MONTHS")
-    return parser
+    parser.add_argument("--assumptions", type=Path, metavar="TOML", help="file of other settings")
 
 
-def _with_file_names(parser: ArgumentParser) -> ArgumentParser:
+def _add_file_names(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--file",
         nargs=2,
@@ -160,39 +210,26 @@ def _with_file_names(parser: ArgumentParser) -> ArgumentParser:
         metavar=("TABLE", "NAME"),
         help="file of an input that isn't named after its table",
     )
-    return parser
 
 
 def _config(args: Namespace, base: ForecastConfig | None = None) -> ForecastConfig:
-    as_of = args.as_of or date.today()
-    given = {"as_of": as_of, "scope": args.scope, "horizon_months": args.horizon}
-    chosen = {name: value for name, value in given.items() if value is not None}
-    return replace(base or ForecastConfig(as_of), **chosen)
-
-
-class _Job:
-    """What the command line gives to a job."""
-
-    def __init__(self, spark: SparkSession, args: Namespace):
-        self.args = args
-        self.inputs = InputFolder(spark, args.inputs, dict(args.file))
-        self.output = OutputFolder(spark, args.output)
-        self.config = _config(args)
-
-
-def _run_job(name: str, run: Callable[[_Job], JobResult], spark: SparkSession, args: Namespace) -> int:
-    job = _Job(spark, args)
-    if run_logged(job.output, name, partial(run, job)).refused:
+    """The settings as of today, changed by the file of assumptions and then by the options."""
+    config = ForecastConfig(date.today()) if base is None else replace(base, as_of=date.today())
+    if args.assumptions is not None:
+        config = with_assumptions(config, tomllib.loads(args.assumptions.read_text("utf-8")))
+    options = {"as_of": args.as_of, "scope": args.scope, "horizon_months": args.horizon}
+    return replace(config, **{name: value for name, value in options.items() if value is not None})
+
+
+def _run_job(name: str, spark: SparkSession, args: Namespace) -> int:
+    inputs = InputFolder(spark, args.inputs, dict(args.file))
+    job = _Job(inputs, OutputFolder(spark, args.output), _config(args), args)
+    if run_logged(job.output, name, partial(_JOBS[name], job)).refused:
         print(f"Refused; see the table {job.config.scope}_violations", file=sys.stderr)
         return 1
     return 0
 
 
-def _publish_current(job: _Job) -> JobResult:
-    plan = ForecastPlan(read_inputs(job.inputs), job.config)
-    return publish_current(plan, plan.requests, job.output)
-
-
 def _run_stream(spark: SparkSession, args: Namespace) -> None:
     writer = _stream_writer(spark, args)
     if args.every:
@@ -228,7 +265,11 @@ def _run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _show_table(spark: SparkSession, args: Namespace) -> None:
-    _deliver(OutputFolder(spark, args.output).read(args.name), args.save)
+    tables = OutputFolder(spark, args.output).latest()
+    if args.name is None:
+        _print_lines(tables.names())
+    else:
+        _deliver(tables.read(args.name), args.save)
 
 
 def _show_runs(spark: SparkSession, args: Namespace) -> None:
@@ -236,6 +277,19 @@ def _show_runs(spark: SparkSession, args: Namespace) -> None:
     _deliver(log.orderBy("started_at", ascending=False), args.save)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    output = OutputFolder(spark, args.output)
+    run_logged(output, "compact", partial(compact_tables, output))
+
+
+def _list_unused(spark: SparkSession, args: Namespace) -> None:
+    _print_lines(OutputFolder(spark, args.output).latest().unused_paths())
+
+
+def _print_lines(lines: Sequence[str]) -> None:
+    sys.stdout.writelines(f"{line}\n" for line in lines)
+
+
 def _deliver(rows: DataFrame, path: str | None) -> None:
     if path is None:
         rows.show(truncate=60)

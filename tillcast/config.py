@@ -1,8 +1,12 @@
 """The business assumptions behind a forecast."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date, timedelta
 from enum import StrEnum
+from typing import Any, TypeVar
+
+_Settings = TypeVar("_Settings")
 
 
 class Scope(StrEnum):
@@ -91,3 +95,24 @@ class ForecastConfig:
         """First day of the latest month whose figures are reported on the as-of date."""
         first_unknown = (self.as_of - timedelta(days=self.report_day - 1)).replace(day=1)
         return (first_unknown - timedelta(days=1)).replace(day=1)
+
+
+def with_assumptions(settings: _Settings, assumptions: Mapping[str, Any]) -> _Settings:
+    """A copy of a config with some values changed; nested mappings change its nested parts.
+
+    Raises:
+        ValueError: A name is unknown, or a value isn't of the type that it replaces.
+    """
+    names, changes = [field.name for field in fields(settings)], {}
+    for name, value in assumptions.items():
+        if name not in names:
+            raise ValueError(f"Unknown assumption {name!r}; choose from {', '.join(names)}")
+        kind = type(getattr(settings, name))
+        if is_dataclass(kind) and isinstance(value, Mapping):
+            value = with_assumptions(getattr(settings, name), value)
+        elif (type(value), kind) in ((int, float), (str, Scope)):
+            value = kind(value)
+        if type(value) is not kind:
+            raise ValueError(f"{name} must be of type {kind.__name__}, not {value!r}")
+        changes[name] = value
+    return replace(settings, **changes)

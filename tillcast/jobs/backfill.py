@@ -42,7 +42,7 @@ def backfill(
     requested = partition_values(inputs.requests, "date_forecast")
     pending = sorted({day for day in requested if day < before and day not in done} | set(redo))
     if not pending and output.latest().has(ARCHIVE):
-        return JobResult(None, None)
+        return JobResult()
 
     requests = inputs.requests.where(F.col("date_forecast").isin(pending))
     plan = ForecastPlan(replace(inputs, requests=requests), archive_config(config))
@@ -55,4 +55,4 @@ def backfill(
         with output.update() as tables:
             tables.write(replace(write, replacing=dates))
             tables.progress[ARCHIVE] = sorted(day.isoformat() for day in done)
-    return JobResult(None, tables.read(ARCHIVE, pending))
+    return JobResult(written=tables.read(ARCHIVE, pending))

@@ -1,0 +1,23 @@
+"""Merging the small files that appending jobs and streams leave, one set for each run or batch."""
+
+from collections import Counter
+
+from tillcast.jobs.monitoring import JobResult
+from tillcast.sources.outputs import OutputFolder, Release, Write
+
+
+def compact_tables(output: OutputFolder) -> JobResult:
+    """Rewrite every table, or partition of one, whose rows lie in more than one folder."""
+    with output.update() as tables:
+        writes = (_compaction(tables, table) for table in tables.names())
+        tables.write(*filter(None, writes))
+    return JobResult()
+
+
+def _compaction(tables: Release, table: str) -> Write | None:
+    column, values = tables.partitioning(table)
+    if column is None:
+        is_split = len(tables.folders(table)) > 1
+        return Write(table, tables.read(table).hint("rebalance")) if is_split else None
+    split = [value for value, folders in Counter(values).items() if folders > 1]
+    return Write(table, tables.read(table, split), column, replacing=split) if split else None

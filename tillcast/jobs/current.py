@@ -42,4 +42,4 @@ def publish_current(plan: ForecastPlan, batch: DataFrame, output: OutputFolder)
             Write(CURRENT_FORECAST, rows, "date_forecast", replacing=dates, clustered=True),
             Write(CURRENT_REQUESTS, locations.select(REQUEST_KEY)),
         )
-    return JobResult(None, added)
+    return JobResult(written=added)

@@ -34,12 +34,14 @@ def run_forecast(
         if strict:
             tables.write(report(plan.expand(plan.checkpointed)), quarantine)
             if not tables.read(f"{table}_violations").isEmpty():
-                return JobResult(intake.accounts(), written=None, refused=True)
+                return JobResult(intake.accounts(), refused=True)
             tables.write(forecast_write(table, plan))
+            stored = tables.read(table)
         else:
             tables.write(forecast_write(table, plan), quarantine)
-            tables.write(report(tables.read(table)))
-        return JobResult(intake.accounts(), tables.read(table))
+            stored = tables.read(table)
+            tables.write(report(stored))
+        return JobResult(intake.accounts(), stored)
 
 
 def forecast_write(table: str, plan: ForecastPlan, prepared: DataFrame | None = None) -> Write:

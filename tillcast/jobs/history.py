@@ -45,7 +45,7 @@ def store_versions(inputs: RawInputs, output: OutputFolder) -> JobResult:
     """Store every version of each location's month with the time it was current."""
     with output.update() as tables:
         tables.write(Write(VERSIONS_TABLE, history_versions(inputs.read(HISTORY.table))))
-        return JobResult(None, tables.read(VERSIONS_TABLE))
+        return JobResult(written=tables.read(VERSIONS_TABLE))
 
 
 def with_year(months: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ class JobResult:
         refused: Whether it declined to publish that output.
     """
 
-    accounts: DataFrame | None
-    written: DataFrame | None
+    accounts: DataFrame | None = None
+    written: DataFrame | None = None
     refused: bool = False
 
 

@@ -37,8 +37,8 @@ def update_monthly_summary(
             # Four-digit years allow 120,000 months. Spark applies the join before it settles
             # restatements, so finished months are never shuffled.
             history = history.join(F.broadcast(_stale_months(seen, **done)), "month", "left_semi")
-        fresh = materialize(monthly_summary(history).withColumn("written_as_of", F.lit(config.as_of)))
-        summary = fresh
+        summary = monthly_summary(history).withColumn("written_as_of", F.lit(config.as_of))
+        summary = fresh = materialize(summary)
         if done is not None:
             kept = tables.read(SUMMARY_TABLE).join(fresh, "month", "left_anti")
             summary = known_actuals(kept, config).unionByName(fresh)
@@ -47,7 +47,7 @@ def update_monthly_summary(
             "read_until": read_until.isoformat(),
             "last_month": config.last_known_month.isoformat(),
         }
-    return JobResult(None, fresh)
+    return JobResult(written=fresh)
 
 
 def _just_after_last_load(raw_history: DataFrame) -> datetime:

@@ -85,7 +85,7 @@ def _monthly_log_rate() -> Column:
     def halve(bounds: Column, _step: Column) -> Column:
         x = middle(bounds)
         grown = F.aggregate(
-            "terms", F.lit(0.0), lambda total, term: total + term["anchors"] * F.exp(term["lead"] * x)
+            "terms", F.lit(0.0), lambda total, term: total + term.anchors * F.exp(term.lead * x)
         )
         return F.when(grown < F.col("target"), interval(x, bounds["high"])).otherwise(
             interval(bounds["low"], x)

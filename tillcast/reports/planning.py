@@ -122,7 +122,7 @@ def sales_bridge(forecast: DataFrame) -> DataFrame:
         "weighted_days": after_openings * (1 + F.col("reinvestment_factor")),
     }
     return (
-        forecast.where(priced.isNotNull())
+        forecast.where(steps["weighted_days"].isNotNull())
         .groupBy("date_forecast", year_num())
         .agg(*(F.sum(step).alias(name) for name, step in steps.items()))
     )

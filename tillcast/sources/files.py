@@ -57,9 +57,11 @@ def save_file(frame: DataFrame, folder: str, name: str) -> None:
     frame.write.options(**_WRITE_OPTIONS.get(kind, {})).save(path, kind)
 
 
-def may_span_lines(schema: StructType) -> bool:
-    """Whether CSV rows may hold line breaks. Such files can't be split, so few tables allow it."""
-    return not FREE_TEXT_COLUMNS.isdisjoint(schema.names)
+def csv_options(schema: StructType) -> dict[str, str | bool]:
+    """The options for reading CSV files whose header must agree with a schema."""
+    # Files whose rows may hold line breaks can't be split, so only tables with free text allow it.
+    may_span_lines = not FREE_TEXT_COLUMNS.isdisjoint(schema.names)
+    return CSV_DIALECT | {"enforceSchema": False, "multiLine": may_span_lines}
 
 
 def _load_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
@@ -75,6 +77,4 @@ def _load_csv(spark: SparkSession, path: str, schema: StructType | None) -> Data
 
     # Spark matches a schema by position, so it is given one in the order of the header.
     fields = [field(position, name) for position, name in enumerate(reader.csv(path).columns)]
-    return reader.csv(
-        path, StructType(fields), enforceSchema=False, multiLine=may_span_lines(schema)
-    )
+    return reader.options(**csv_options(schema)).csv(path, StructType(fields))

@@ -21,7 +21,9 @@ from pyspark.sql.types import StructType
 from tillcast.execution import in_parallel, scratch_folder
 from tillcast.sources.filesystem import Folder
 
-Partitions = Sequence[date | int]
+Partitions = Sequence[date | int | str]
+
+_WRITE_PREFIX = "write="
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,14 @@ class Release:
         self._history = root.child("_releases")
         published = [name for name in self._history.names() if name.endswith(".json")]
         latest = json.loads(self._history.read_text(published[-1])) if published else {}
+        self._superseded = published[:-1]
         self._number: int = latest.get("number", 0)
         self._tables: dict[str, dict[str, Any]] = latest.get("tables", {})
         self.progress: dict[str, Any] = latest.get("progress", {})
 
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     def has(self, table: str) -> bool:
         return table in self._tables
 
@@ -69,6 +75,23 @@ class Release:
             raise FileNotFoundError(f"No table {table!r} is published in {self._root.uri}")
         return [self._root.path(f"{table}/{name}") for name in self._tables[table]["folders"]]
 
+    def partitioning(self, table: str) -> tuple[str | None, list[str]]:
+        """A table's partition column, and that column's value in each of its folders."""
+        column = self._tables[table]["partition_by"]
+        return column, [_partition_of(folder) for folder in self.folders(table) if column]
+
+    def unused_paths(self) -> list[str]:
+        """What replaced or unfinished writes and earlier releases have left behind."""
+        paths = [self._history.path(name) for name in self._superseded]
+        for table in self.names():
+            folder, used = self._root.child(table), set(self._tables[table]["folders"])
+            partly_used = {name.partition("/")[0] for name in used} - used
+            parts = {name for name in folder.names() if name.startswith(_WRITE_PREFIX)}
+            for name in partly_used:
+                parts = parts - {name} | set(_partition_folders(folder, name))
+            paths += map(folder.path, sorted(parts - used))
+        return paths
+
     def read(self, table: str, partitions: Partitions | None = None) -> DataFrame:
         """A table's rows. Naming the wanted partitions saves listing the others' files."""
         spark, folders = self._root.spark, self.folders(table)
@@ -87,19 +110,20 @@ class Release:
 
     def write(self, *writes: Write) -> list[str]:
         """Run writes side by side and return the new folders. So far only this object sees them."""
-        names = [f"write={uuid.uuid4().hex}" for _ in writes]
-        targets = [self._root.child(f"{write.table}/{name}") for write, name in zip(writes, names)]
+        names = [_WRITE_PREFIX + uuid.uuid4().hex for _ in writes]
+        targets = [self._root.path(f"{write.table}/{name}") for write, name in zip(writes, names)]
         in_parallel(self._root.spark, [partial(_save, *pair) for pair in zip(writes, targets)])
-        for write, name, target in zip(writes, names, targets):
+        for write, name in zip(writes, names):
             folders = [name]
             if write.partition_by is not None:
-                folders = [f"{name}/{entry}" for entry in target.names() if "=" in entry]
+                folders = _partition_folders(self._root.child(write.table), name)
             before = self._tables.get(write.table, {}).get("folders", [])
             self._tables[write.table] = {
                 "schema": write.rows.schema.jsonValue(),
+                "partition_by": write.partition_by,
                 "folders": _surviving(before, write) + folders,
             }
-        return [target.uri for target in targets]
+        return targets
 
     def publish(self) -> None:
         """Make the writes visible. It fails if another writer has published in the meantime."""
@@ -139,11 +163,19 @@ def partition_values(rows: DataFrame, value: Column | str) -> list[date | int]:
     return sorted(row[0] for row in rows.select(value).distinct().collect())
 
 
-def _save(write: Write, target: Folder) -> None:
+def _save(write: Write, target: str) -> None:
     rows = write.rows
     if write.partition_by is not None and not write.clustered:
         rows = rows.hint("rebalance", write.partition_by)
-    rows.write.parquet(target.uri, partitionBy=write.partition_by)
+    rows.write.parquet(target, partitionBy=write.partition_by)
+
+
+def _partition_folders(table: Folder, write: str) -> list[str]:
+    return [f"{write}/{entry}" for entry in table.child(write).names() if "=" in entry]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _surviving(before: list[str], write: Write) -> list[str]:
@@ -157,4 +189,4 @@ def _surviving(before: list[str], write: Write) -> list[str]:
 
 def _holding(folders: list[str], partitions: Partitions) -> list[str]:
     values = set(map(str, partitions))
-    return [folder for folder in folders if folder.rpartition("=")[2] in values]
+    return [folder for folder in folders if _partition_of(folder) in values]

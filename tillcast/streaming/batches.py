@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillcast.sources.files import CSV_DIALECT, may_span_lines
+from tillcast.sources.files import csv_options
 from tillcast.sources.outputs import OutputFolder, Release
 from tillcast.sources.schemas import RAW_SCHEMAS
 
@@ -22,7 +22,7 @@ def read_feed(
     schema = RAW_SCHEMAS[table]
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
-        reader = reader.options(**CSV_DIALECT, enforceSchema=False, multiLine=may_span_lines(schema))
+        reader = reader.options(**csv_options(schema))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder)

@@ -14,7 +14,7 @@ from tillcast.operators.conform import DAYS_HISTORY, PROJECTS, REQUEST_KEY, REQU
 from tillcast.operators.factors import FACTORS
 from tillcast.operators.rows import greatest_by_month
 from tillcast.plans.forecast import pack_plans, with_figures
-from tillcast.plans.inputs import Part, conformed, usable, usable_factors
+from tillcast.plans.inputs import Part, conformed, usable_factors
 from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Release, Write, partition_values
 from tillcast.streaming.batches import apply_batches, cached
@@ -38,7 +38,8 @@ class Answerer:
 
     def __init__(self, fixed: RawInputs, config: ForecastConfig):
         history = stage(conformed(fixed, DAYS_HISTORY).drop("loaded_at"))
-        planned = greatest_by_month(closure_months(usable(fixed, PROJECTS)), usable_factors(fixed))
+        closures = closure_months(conformed(fixed, PROJECTS))
+        planned = greatest_by_month(closures, usable_factors(fixed))
         self._config = replace(config, scope=Scope.FORECAST)
         self._calendar, self._own_years, self._plans = in_parallel(
             fixed.spark,
