@@ -1,12 +1,15 @@
 """Comparing results with each other and with their SQL definitions."""
 
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.execution import in_parallel
 from tillcast.queries.definitions import definition
 from tillcast.sources.schemas import RAW_SCHEMAS
 
@@ -41,6 +44,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert found.to_pylist() == wanted.to_pylist(), name
 
 
+def assert_matches_sql(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], sql: str, *folders: str
+) -> None:
+    """Require a query to return the rows of its SQL for each folder; they are run side by side."""
+
+    def check(folder: str) -> None:
+        try:
+            assert_same_rows(query(spark, folder), run_sql(sql, folder))
+        except Exception as error:
+            error.add_note(f"with the inputs in {folder}")
+            raise
+
+    in_parallel(spark, [partial(check, folder) for folder in folders])
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.tables import messy_chain, write_tables
+from tests.tables import extreme_chain, messy_chain, write_tables
 from tillcast.session import build_session
 from tillcast.sources.outputs import OutputFolder
 
@@ -39,6 +39,11 @@ def messy_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_chain(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_folder(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_chain())
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

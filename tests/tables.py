@@ -42,8 +42,10 @@ def raw_frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
 
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
+    """Write raw rows as Parquet. Requests have no horizon of their own, as in the usual export."""
+    schema = StructType([field for field in RAW_SCHEMAS[table] if field.name != "months_predict"])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, RAW_SCHEMAS[table]), path)
+    pq.write_table(_arrow(rows, schema), path)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -83,6 +85,42 @@ def messy_chain(seed: int, locations: int = 16) -> dict[str, list[tuple]]:
     }
 
 
+def extreme_chain() -> dict[str, list[tuple]]:
+    """A messy chain with dates, numbers and text at the limits of their types."""
+    tables, loaded = messy_chain(seed=7), datetime(2026, 5, 5)
+    lowest, highest = -(2**31), 2**31 - 1
+    tables["sales_days_future"] += [
+        ("501", "1500-03-10", "0001-01-01", "9999-12-31", "OCL", "x"),
+        ("502", "2199-06-20", "2000-01-01", "2200-03-15", "STD", None),
+        ("503", "2205-01-01", "2000-01-01", None, "STD", None),
+        ("504", "2025-09-20", "9999-12-31", None, "STD", None),
+        ("505", "2025-09-20", "2025-10-15", "2025-10-03", "OCL", None),
+        ("506", "2025-09-20", "2026-02-01", None, "OCL", None),
+        ('a,"b', "2025-09-20", "2020-01-01", None, "\U0001f600", None),
+        ('a,"b', "2025-09-20", "2020-01-01", None, "\uffff", None),
+        ("\t7", "2025-09-20", "2020-01-01", None, "NULL", None),
+    ]
+    tables["sales_monthly"] += [
+        ("501", "0001-01-01", highest, None, 1e300, loaded),
+        ("501", "1500-01-01", lowest, "1582-10-10", 5e-324, datetime.min),
+        ("501", "9999-11-30", 3, None, 2.0, datetime(9999, 12, 30, 23, 59, 59)),
+        ('a,"b', "2025-08-01", 26, None, 1.25, loaded),
+        ("\t7", "2025-08-01", 26, None, -0.0, loaded),
+        ("7", "\t2025-08-01", 26, None, 1.0, loaded),
+        *(
+            ("506", str(month), highest if month.month % 2 else lowest, None, 1.0, loaded)
+            for month in months_from(date(2025, 1, 1), 12)
+        ),
+    ]
+    tables["reinvestment_projects"] += [
+        ("501", "0001-01-01", "0001-02-01"),
+        ("505", "9999-12-01", "9999-12-20"),
+        ("506", "1500-01-01", "2026-03-05"),
+    ]
+    tables["cannibalization"] += [("506", "2026-03-01", 1e300), ("506", "0001-01-01", -0.0)]
+    return tables
+
+
 def _arrow(rows: list[tuple], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

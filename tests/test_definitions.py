@@ -3,19 +3,20 @@
 import pyarrow as pa
 import pytest
 
-from tests.compare import assert_same_rows, expected
+from tests.compare import assert_matches_sql, assert_same_rows
 from tillcast.queries import all_queries
-from tillcast.queries.definitions import is_defined
+from tillcast.queries.definitions import definition, is_defined
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if is_defined(name)]
 
 
-@pytest.mark.parametrize("tables", ["messy_folder", "sample_folder", "empty_folder"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, folder), expected(name, folder))
+def test_query_matches_its_definition(
+    spark, name, sample_folder, messy_folder, extreme_folder, empty_folder
+):
+    folders = (sample_folder, messy_folder, extreme_folder, empty_folder)
+    assert_matches_sql(spark, QUERIES[name], definition(name), *folders)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*DEFINED, "run_monitoring"}))

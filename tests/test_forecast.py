@@ -6,8 +6,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import frame, months_from
-from tillcast import ForecastConfig, InflationPath, PriceChange, Scope
+from tests.tables import frame, months_from, raw_frame, tidy_chain
+from tillcast import ForecastConfig, InflationPath, PriceChange, Scope, make_forecast
 from tillcast.operators import age, calendar
 from tillcast.operators.rows import explode_range
 from tillcast.plans.forecast import ForecastPlan
@@ -72,6 +72,23 @@ def test_the_unreported_month_is_forecast_too(forecast):
     assert spans == {"A": ("2025-08", 121), "B": ("2025-09", 120), "C": ("2025-09", 3)}
 
 
+def test_typed_frames_are_forecast_with_each_requests_own_horizon(spark):
+    raw = tidy_chain()
+    others = ("sales_monthly", "reinvestment_projects", "cannibalization", "reinvest_factors")
+    requests = frame(
+        spark,
+        [(1, ASKED, LONG_AGO, None, "STD", None, 3), (2, ASKED, LONG_AGO, None, "STD", None, None)],
+        "loc_num int, date_forecast date, open_date date, close_date date, "
+        "location_type_code string, price_group string, months_predict bigint",
+    )
+    rows = make_forecast(
+        replace(CONFIG, horizon_months=24),
+        sales_days_future=requests,
+        **{table: raw_frame(spark, table, raw.get(table, [])) for table in others},
+    )
+    assert dict(rows.groupBy("loc_num").count().collect()) == {"00001": 1 + 3, "00002": 1 + 24}
+
+
 def test_only_closings_within_a_year_are_known(forecast):
     rows = forecast(
         [

@@ -24,7 +24,7 @@ def test_awkward_values_survive_every_format(spark, tmp_path, extension):
             (" 007", "TBD", -1, None, math.nan, datetime(2026, 9, 6, 0, 30, 0, 123456)),
             ("#1", "2026-01-01", None, "null", -math.inf, datetime(2000, 1, 1)),
         ],
-        "sales_days_future": [("1", "x", "y", None, "港区", 'was "T07", \\ and\na second line')],
+        "sales_days_future": [("1", "x", "y", None, "港区", 'was "T07", \\ and\na new line', 6)],
     }
     for table, rows in tables.items():
         raw = raw_frame(spark, table, rows)
@@ -92,6 +92,11 @@ def test_each_delivered_line_gets_its_outcome(spark):
         ("a.csv", 2, "7,2026-07-01,26,,1.5,", "malformed", nothing),
         ("a.csv", 2, "7,2026-07-01,26,", "malformed", nothing),
         ("a.csv", 2, '7,2026-07-01,26,,"1,5"', "malformed", nothing),
+        ("a.csv", 2, '7,2026-07-01,26,,"1', "malformed", nothing),
+        ("a.csv", 2, '"7"8,2026-07-01,26,,1.5', "malformed", nothing),
+        ("a.csv", 2, '"7""8",2026-07-01,,,', "loaded", ('007"8', *only_key[1:])),
+        ("a.csv", 2, "," * 30_000, "malformed", nothing),
+        ("a.csv", 2, '7,2026-07-01,,"' + ',""' * 30_000 + '",', "loaded", only_key),
         ("a.csv", 2, HEADER, "malformed", nothing),
         ("a.csv", 2, "  ", "skipped", nothing),
         ("a.Json", 1, '{"month":"2026-07-01","loc_num":7}', "loaded", only_key),
@@ -102,6 +107,7 @@ def test_each_delivered_line_gets_its_outcome(spark):
         ("a.json", 2, '{"days":1}{"days":2}', "malformed", nothing),
         ("a.json", 2, '{"days":1}]', "malformed", nothing),
         ("a.json", 2, '[{"days":1}]', "malformed", nothing),
+        ("a.json", 2, '{"a":' * 30_000, "malformed", nothing),
         ("a.json", 2, "null", "malformed", nothing),
         ("a.json", 2, None, "skipped", nothing),
         ("a.csv.bak", 2, None, "unsupported", nothing),

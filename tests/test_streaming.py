@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the batches, their order and restarts."""
 
+import shutil
 from functools import partial
 from unittest import mock
 
@@ -16,7 +17,7 @@ from tillcast.queries import DEFAULT_CONFIG
 from tillcast.reports.history import daily_loads, monthly_summary
 from tillcast.sources.deliveries import read_lines, rejected_lines
 from tillcast.sources.inputs import InputFolder
-from tillcast.sources.outputs import Release
+from tillcast.sources.outputs import OutputFolder, Release
 from tillcast.streaming import history, requests
 from tillcast.streaming.batches import catch_up, read_feed
 from tillcast.streaming.deliveries import ingest_lines
@@ -114,3 +115,16 @@ def test_the_preferred_request_wins_whenever_it_arrives(run_with_stops, inputs,
     raw = inputs.read(REQUESTS.table)
     quarantined = output.read(requests.REQUEST_QUARANTINE).agg(F.sum("copies")).first()[0]
     assert quarantined == raw.count() - REQUESTS.usable(raw).count()
+
+
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, tmp_path):
+    def start(folder):
+        feed = read_feed(spark, str(tmp_path / "feed"), "delivery_lines")
+        catch_up(ingest_lines(feed, OutputFolder(spark, str(folder))))
+
+    write_rows(tmp_path / "feed" / "0.parquet", "delivery_lines", [])
+    start(tmp_path / "first")
+    without_checkpoint = shutil.ignore_patterns("_checkpoints")
+    copy = shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=without_checkpoint)
+    with pytest.raises(StreamingQueryException, match="isn't the checkpoint"):
+        start(copy)

@@ -1,6 +1,7 @@
 """The command line: ``python -m tillcast <command>``, or the same through spark-submit."""
 
 import inspect
+import logging
 import sys
 import tomllib
 from argparse import ArgumentParser, Namespace
@@ -64,6 +65,8 @@ class _Job:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a strict run is refused."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillcast").setLevel(logging.INFO)
     return args.command(build_session(), args) or 0
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillcast.config import ForecastConfig
 from tillcast.jobs.intake import Intake
 from tillcast.jobs.monitoring import JobResult
-from tillcast.operators.conform import PROJECTS, REQUESTS
+from tillcast.operators.conform import PRICED_HISTORY, PROJECTS, REQUESTS
 from tillcast.operators.guards import rule_violations
 from tillcast.plans.forecast import FORECAST_COLUMNS, ForecastPlan
 from tillcast.sources.inputs import RawInputs
@@ -21,14 +21,14 @@ def run_forecast(
     with the rows that break a stop rule. If there are such rows, a ``strict`` run is refused: it
     stores those two tables and leaves an earlier forecast as it is.
     """
-    intake = Intake.for_forecast(inputs)
-    plan = ForecastPlan(intake.forecast_inputs(), config)
+    intake = Intake.for_forecast(inputs, PRICED_HISTORY)
+    plan = ForecastPlan(intake.forecast_inputs(intake.accepted(PRICED_HISTORY)), config)
     table = str(config.scope)
     quarantine = Write(f"{table}_quarantine", intake.quarantine())
 
     def report(forecast: DataFrame) -> Write:
         violations = rule_violations(intake.raw[REQUESTS], intake.raw[PROJECTS], forecast)
-        return Write(f"{table}_violations", violations)
+        return Write(f"{table}_violations", violations.hint("rebalance"))
 
     with output.update() as tables:
         if strict:

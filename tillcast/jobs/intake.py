@@ -21,7 +21,8 @@ from tillcast.operators.rows import union_all
 from tillcast.plans.inputs import Inputs
 from tillcast.sources.inputs import RawInputs
 
-REQUIRED_INPUTS = (HISTORY, REQUESTS, PROJECTS, CANNIBALIZATION, REINVEST_FACTORS)
+PLAN_INPUTS = (REQUESTS, PROJECTS, CANNIBALIZATION, REINVEST_FACTORS)
+REQUIRED_INPUTS = (HISTORY, *PLAN_INPUTS)
 
 
 class Intake:
@@ -36,19 +37,19 @@ class Intake:
         self._sifted = dict(zip(inputs, sifted))
 
     @classmethod
-    def for_forecast(cls, source: RawInputs, with_history: bool = True) -> "Intake":
-        """The inputs of a forecast. Price changes are taken in if there are any."""
-        inputs = [rules for rules in REQUIRED_INPUTS if with_history or rules is not HISTORY]
-        return cls(source, [*inputs, PRICE_CHANGES] if source.has(PRICE_CHANGES.table) else inputs)
+    def for_forecast(cls, source: RawInputs, *others: InputRules) -> "Intake":
+        """The requests and plans of a forecast, any price changes, and ``others``."""
+        optional = [PRICE_CHANGES] if source.has(PRICE_CHANGES.table) else []
+        return cls(source, [*others, *PLAN_INPUTS, *optional])
 
     def accepted(self, rules: InputRules) -> DataFrame:
         return rules.accepted(self._sifted[rules])
 
-    def forecast_inputs(self, history: DataFrame | None = None) -> Inputs:
-        """The conformed inputs, optionally with a stored history in place of the raw one."""
+    def forecast_inputs(self, history: DataFrame) -> Inputs:
+        """The conformed inputs, with a history that was taken in or is stored."""
         return Inputs(
             requests=self.accepted(REQUESTS),
-            history=self.accepted(HISTORY) if history is None else history,
+            history=history,
             projects=self.accepted(PROJECTS),
             factors=stack_factors(self.accepted(CANNIBALIZATION), self.accepted(REINVEST_FACTORS)),
             price_changes=self.accepted(PRICE_CHANGES) if PRICE_CHANGES in self.raw else None,
@@ -57,7 +58,8 @@ class Intake:
 
     def quarantine(self) -> DataFrame:
         """Every distinct unusable row with its table, reason and number of copies."""
-        return union_all(rules.rejected(rows) for rules, rows in self._sifted.items())
+        rejected = union_all(rules.rejected(rows) for rules, rows in self._sifted.items())
+        return rejected.hint("rebalance")
 
     def accounts(self) -> DataFrame:
         """Per input, its rows read and how they divide into rejected, superseded and stored."""

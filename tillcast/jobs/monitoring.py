@@ -1,5 +1,6 @@
 """A log of job runs, and spotting the unusual ones in it."""
 
+import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from tillcast.sources.outputs import OutputFolder, Write
 
 RUN_LOG = "run_log"
 
+_logger = logging.getLogger(__name__)
+
 _LOG_COLUMNS = {
     "run_id": "string",
     "job": "string",
@@ -52,11 +55,12 @@ def run_logged(output: OutputFolder, job: str, run: Callable[[], JobResult]) ->
     try:
         result = run()
     except Exception as error:
-        entry.update(seconds=time.monotonic() - began, outcome="failed", error=repr(error))
+        cause = f"{type(error).__name__}: {error}"
+        entry.update(seconds=_seconds_since(began), outcome="failed", error=cause)
         _append(output, entry)
         raise
     entry.update(
-        seconds=time.monotonic() - began,
+        seconds=_seconds_since(began),
         outcome="refused" if result.refused else "succeeded",
         rows_written=0 if result.written is None else result.written.count(),
     )
@@ -93,7 +97,12 @@ def flag_unusual_runs(
     return log.withColumn("flags", flags).withColumn("unusual", F.col("flags") != "")
 
 
+def _seconds_since(began: float) -> float:
+    return round(time.monotonic() - began, 3)
+
+
 def _append(output: OutputFolder, entry: dict) -> None:
+    _logger.info(" ".join(f"{name}={value}" for name, value in entry.items()))
     values = [F.lit(entry.get(name)).cast(kind).alias(name) for name, kind in _LOG_COLUMNS.items()]
     row = output.spark.range(0, 1, numPartitions=1).select(values)
     with output.update() as tables:

@@ -26,8 +26,9 @@ _PREVIOUS = {"previous_days": "days", "previous_inflation_factor": "inflation_fa
 
 def start_cycle(inputs: RawInputs, output: OutputFolder, config: ForecastConfig) -> JobResult:
     """Store the history and the forecast that :func:`refresh_forecast` carries on from."""
-    intake = Intake.for_forecast(inputs)
-    write = forecast_write(ROLLING_FORECAST, ForecastPlan(intake.forecast_inputs(), config))
+    intake = Intake.for_forecast(inputs, HISTORY)
+    history = intake.accepted(HISTORY)
+    write = forecast_write(ROLLING_FORECAST, ForecastPlan(intake.forecast_inputs(history), config))
     blanks = {
         previous: F.lit(None).cast(write.rows.schema[name].dataType)
         for previous, name in _PREVIOUS.items()
@@ -35,7 +36,7 @@ def start_cycle(inputs: RawInputs, output: OutputFolder, config: ForecastConfig)
     with output.update() as tables:
         tables.write(
             replace(write, rows=write.rows.withColumns(blanks)),
-            starting_history(intake.accepted(HISTORY)),
+            starting_history(history),
             Write(ROLLING_QUARANTINE, intake.quarantine()),
         )
         tables.progress[ROLLING_FORECAST] = {"as_of": config.as_of.isoformat(), "refreshed": False}
@@ -49,7 +50,7 @@ def refresh_forecast(inputs: RawInputs, output: OutputFolder, config: ForecastCo
     others. Each row shows what it said before this as-of date; refreshing twice on one date keeps
     that comparison. History and forecast are published together.
     """
-    intake = Intake.for_forecast(inputs, with_history=False)
+    intake = Intake.for_forecast(inputs)
     state = {"as_of": config.as_of.isoformat(), "refreshed": True}
     with output.update() as tables:
         stored = tables.read(ROLLING_FORECAST)

@@ -82,7 +82,7 @@ class InputRules:
         """
         is_unusable = F.col("reason").isNotNull()
         return (
-            self.typed(raw, F.struct(*self.readers).alias("raw_row"))
+            self.typed(raw, F.struct("*").alias("raw_row"))
             .withColumn("reason", self._reason())
             .withColumn("raw_row", F.when(is_unusable, F.to_json("raw_row")))
             .groupBy(*self.key, "reason", "raw_row")
@@ -149,10 +149,11 @@ REQUESTS = InputRules(
         "close_date": _closing_date,
         "location_type_code": clean_text,
         "price_group": clean_text,
+        "months_predict": F.col,
     },
     key=REQUEST_KEY,
     required=["open_date", "location_type_code"],
-    ranking=["open_date", "close_date", "location_type_code", "price_group"],
+    ranking=["open_date", "close_date", "location_type_code", "price_group", "months_predict"],
     keep="least",
 )
 

@@ -31,10 +31,8 @@ ENRICHED_COLUMNS = [
 
 
 def with_horizon(requests: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Add the run's horizon as ``months_predict``, unless the requests bring their own."""
-    if "months_predict" in requests.columns:
-        return requests
-    return requests.withColumn("months_predict", F.lit(config.horizon_months))
+    """Give the run's horizon to the requests that have no ``months_predict`` of their own."""
+    return requests.fillna({"months_predict": config.horizon_months})
 
 
 def enrich_requests(requests: DataFrame, config: ForecastConfig) -> DataFrame:

@@ -44,6 +44,14 @@ def anchor_as_known(
     return anchors_as_known(conformed(inputs, REQUESTS), inputs.read(HISTORY.table), config)
 
 
+def analogue_accuracy(
+    spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The error of the calendar analogue in each reported month, without hindsight."""
+    actuals = read_actuals(InputFolder(spark, folder), config, DAYS_HISTORY)
+    return accuracy.analogue_accuracy(actuals)
+
+
 def opening_slippage(
     spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:

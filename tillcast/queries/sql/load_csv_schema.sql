@@ -4,7 +4,8 @@ WITH split AS (
                regexp_extract_all(line_text || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1),
                lambda field: nullif(nullif(
                    trim(regexp_replace(field, '^ *"(.*)" *$', '\1'), ' '), ''), 'null')
-           ) AS f
+           ) AS f,
+           regexp_full_match(line_text || ',', '( *("([^"]|"")*" *|[^ ",][^,]*)?,)*') AS whole
     FROM delivery_lines
     WHERE lower(file_name) LIKE '%.csv' AND line_no <> 1 AND trim(line_text, ' ') <> ''
 ), fitting AS (
@@ -14,7 +15,8 @@ WITH split AS (
            try_cast(regexp_extract(f[4], '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE) AS open_date,
            try_cast(f[5] AS DOUBLE) AS factor
     FROM split
-    WHERE len(f) = 5 AND (f[3] IS NULL OR days IS NOT NULL) AND (f[5] IS NULL OR factor IS NOT NULL)
+    WHERE whole AND len(f) = 5
+      AND (f[3] IS NULL OR days IS NOT NULL) AND (f[5] IS NULL OR factor IS NOT NULL)
 )
 SELECT line_id, fitting.line_id IS NULL AS malformed,
        repeat('0', 5 - length(loc)) || loc AS loc_num,

@@ -3,7 +3,8 @@ SELECT loc_num, date_forecast, month, capped_days,
        if(month = month_open, days_before_open - 1, 0) AS opening_cut,
        if(month = month_close, days_after_close, 0) AS closing_cut,
        CASE WHEN capped_days IS NOT NULL
-           THEN greatest(capped_days - project_cut - opening_cut - closing_cut, 0) END AS days
+           THEN greatest(capped_days::BIGINT - project_cut - opening_cut - closing_cut, 0)::INT
+       END AS days
 FROM ocl_cap
 JOIN location_enrich USING (loc_num, date_forecast)
 LEFT JOIN days_lost lost USING (loc_num, month)

@@ -1,15 +1,20 @@
 """Past forecasts against what then happened."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.execution import materialize, shuffled
-from tillcast.functions.dates import months_apart
-from tillcast.operators.calendar import known_actuals
+from tillcast.functions.dates import months_apart, selling_days_in_month
+from tillcast.operators.calendar import SHAPE, known_actuals, with_shape
 from tillcast.operators.conform import MONTH_KEY, REQUEST_KEY
 from tillcast.operators.guards import is_plausible_days, is_plausible_level
 from tillcast.operators.horizon import TIMELINE_KEY, months_out
-from tillcast.operators.medians import clamp_to_bracket, median_bracket, median_of_repeated
+from tillcast.operators.medians import (
+    clamp_to_bracket,
+    median_bracket,
+    median_of_counts,
+    median_of_repeated,
+)
 from tillcast.operators.rows import pack_months
 from tillcast.plans.forecast import ForecastPlan
 
@@ -78,6 +83,36 @@ def inflation_accuracy(plan: ForecastPlan) -> DataFrame:
     )
 
 
+def analogue_accuracy(actuals: DataFrame) -> DataFrame:
+    """How well each reported month was foretold by the previous month of its shape.
+
+    :func:`day_errors` flatters the method, because a past month is often its own analogue. Beside
+    the analogue's mean absolute error stands that of simply counting the days other than Sundays.
+    Both are worked out from each month's histogram of days.
+    """
+    counts = materialize(actuals.groupBy("month", "days").count())
+    earlier = Window.partitionBy(SHAPE).orderBy("month")
+    analogues = with_shape(median_of_counts(counts, ["month"], "days", "median_days")).select(
+        "month",
+        F.lag("month").over(earlier).alias("year_ref"),
+        F.lag("median_days").over(earlier).cast("int").alias("days_max"),
+    )
+
+    def mean_error(predicted: Column) -> Column:
+        return F.sum(F.abs(predicted - F.col("days")) * F.col("count")) / F.sum("count")
+
+    return (
+        counts.where(is_plausible_days())
+        .join(analogues.where(is_plausible_days("days_max")), "month")
+        .groupBy(analogues.columns)
+        .agg(
+            F.sum("count").alias("locations"),
+            mean_error(F.col("days_max")).alias("analogue_error"),
+            mean_error(selling_days_in_month("month")).alias("plain_error"),
+        )
+    )
+
+
 def opening_slippage(requests: DataFrame, actuals: DataFrame) -> DataFrame:
     """How much later than planned locations opened, by how many months ahead the plan was.
 

@@ -22,12 +22,13 @@ DELIVERY_KEY = ["file_name", "arrived_at"]
 OUTCOMES = ("loaded", "skipped", "malformed", "keyless", "unsupported")
 REJECTED_OUTCOMES = ("malformed", "keyless", "unsupported")
 
-_CSV_SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, "unparsed"))
-_CSV_OPTIONS = {
-    "columnNameOfCorruptRecord": "unparsed",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "true",
-}
+_CSV_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "true"}
+# Only lines of exactly five whole fields are passed to from_csv. It would accept a line that is
+# cut inside quotes, and fail the whole job on one with thousands of commas.
+_CSV_FIELD = r' *+(?:"(?:[^"]++|"")*+" *+|(?!")[^,]*+)'
+_CSV_LINE = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(FIELDS) - 1}}}\z"
+
 _JSON_SCHEMA = (
     "loc_num string, month string, days int, open_date string, "
     "inflation_factor_ending double, unparsed string"
@@ -48,11 +49,12 @@ def read_lines(lines: DataFrame) -> DataFrame:
     """
     kind = _line_format()
     is_skipped = _is_skipped(kind)
-    holds = F.when(~is_skipped, kind)
+    is_csv = ~is_skipped & (kind == "csv") & F.col("line_text").rlike(_CSV_LINE)
+    is_json = ~is_skipped & (kind == "json")
     parsed = lines.withColumns(
         {
-            "csv": F.when(holds == "csv", F.from_csv("line_text", _CSV_SCHEMA, _CSV_OPTIONS)),
-            "json": F.when(holds == "json", F.from_json("line_text", _JSON_SCHEMA, _JSON_OPTIONS)),
+            "csv": F.when(is_csv, F.from_csv("line_text", _CSV_SCHEMA, _CSV_OPTIONS)),
+            "json": F.when(is_json, F.from_json("line_text", _JSON_SCHEMA, _JSON_OPTIONS)),
         }
     ).withColumn("record", F.coalesce(_csv_record(F.col("csv")), _json_record(F.col("json"))))
     typed = parsed.withColumns(
@@ -125,14 +127,14 @@ def _json_record(fields: Column) -> Column:
     # from_json ignores whatever follows the first object, such as a second one after a lost
     # line break. Counting the line's values as array elements catches that.
     is_one_value = F.json_array_length(F.concat(F.lit("["), "line_text", F.lit("]"))) == 1
-    fits = is_one_value & F.col("line_text").rlike(r"\}\s*\z")
+    fits = fields["unparsed"].isNull() & is_one_value & F.col("line_text").rlike(r"\}\s*\z")
     return _record(fields, fits, fields["days"], fields["inflation_factor_ending"])
 
 
 def _record(fields: Column, fits: Column, days: Column, factor: Column) -> Column:
     """The fields of a well-formed line in a layout common to both formats, else null."""
     return F.when(
-        fields.isNotNull() & fields["unparsed"].isNull() & fits,
+        fields.isNotNull() & fits,
         F.struct(
             *(fields[name].alias(name) for name in ("loc_num", "month", "open_date")),
             days.alias("days"),

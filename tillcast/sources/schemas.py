@@ -32,6 +32,7 @@ RAW_SCHEMAS = {
         close_date=_TEXT,
         location_type_code=_TEXT,
         price_group=_TEXT,
+        months_predict=IntegerType(),
     ),
     "sales_monthly": _schema(
         loc_num=_TEXT,
@@ -54,8 +55,8 @@ RAW_SCHEMAS = {
     ),
 }
 
-# A history that is never restated needs no load time.
-OPTIONAL_COLUMNS = frozenset({"loaded_at"})
+# A history that is never restated needs no load time, and a request no horizon of its own.
+OPTIONAL_COLUMNS = frozenset({"loaded_at", "months_predict"})
 
 # Columns whose values may hold line breaks.
 FREE_TEXT_COLUMNS = frozenset({"price_group", "line_text"})

@@ -1,14 +1,16 @@
 """Reading a feed of files as a stream, and applying each batch to stored tables exactly once."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillcast.sources.files import csv_options
 from tillcast.sources.outputs import OutputFolder, Release
-from tillcast.sources.schemas import RAW_SCHEMAS
+from tillcast.sources.schemas import RAW_SCHEMAS, as_declared
 
 
 def read_feed(
@@ -18,14 +20,18 @@ def read_feed(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files arriving in a folder, as a stream with the declared schema of a raw input."""
+    """The files arriving in a folder, as a stream with the declared schema of a raw input.
+
+    CSV files must have the declared columns in order, and no ``months_predict``.
+    """
     schema = RAW_SCHEMAS[table]
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
-        reader = reader.options(**csv_options(schema))
+        header = StructType([field for field in schema if field.name != "months_predict"])
+        reader = reader.schema(header).options(**csv_options(header))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return as_declared(reader.load(folder), schema, folder)
 
 
 def apply_batches(
@@ -34,22 +40,25 @@ def apply_batches(
     """A writer, still to be given a trigger and started, that passes each batch to ``apply``.
 
     After a stop Spark repeats the last batch. Its number is published along with its writes, so a
-    batch that got that far is not applied twice. The stream's checkpoint is kept in the output
-    folder, because the numbers mean nothing without it.
+    batch that got that far is not applied twice. The numbers mean nothing without the stream's
+    checkpoint, so that is kept in the output folder, and a stream that has lost it fails.
     """
+    checkpoint = output.root.child(f"_checkpoints/{name}")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number <= output.latest().progress.get(name, -1):
+        tables, stream_id = output.latest(), json.loads(checkpoint.read_text("metadata"))["id"]
+        applied = tables.progress.get(name, {"stream_id": stream_id, "batch": -1})
+        if applied["stream_id"] != stream_id:
+            raise RuntimeError(f"{checkpoint.uri} isn't the checkpoint that made the stored tables")
+        if number <= applied["batch"]:
             # A stateful stream commits its state only when the batch is run through.
             batch.write.format("noop").mode("append").save()
             return
-        with output.update() as tables:
-            apply(batch, tables)
-            tables.progress[name] = number
+        apply(batch, tables)
+        tables.progress[name] = {"stream_id": stream_id, "batch": number}
+        tables.publish()
 
-    return stream.writeStream.foreachBatch(apply_once).option(
-        "checkpointLocation", output.root.path(f"_checkpoints/{name}")
-    )
+    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint.uri)
 
 
 @contextmanager
