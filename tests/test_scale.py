@@ -14,7 +14,7 @@ from tests.tables import frame, messy_chain, write_tables
 from tillcast import execution
 from tillcast.operators import medians
 from tillcast.operators.versions import history_versions
-from tillcast.queries import backtests, inputs, planning
+from tillcast.queries import backtests, inputs, planning, prices, quality
 from tillcast.sources.inputs import InputFolder
 
 
@@ -44,6 +44,19 @@ def test_columns_that_cannot_decide_a_restatement_are_not_read(spark, messy_fold
     assert "open_date" not in plan_of(inputs.known_actuals(spark, messy_folder))
 
 
+def test_anchor_months_are_picked_before_restatements_are_settled(spark, messy_folder, plan_of):
+    _, before_settling = plan_of(prices.inflation_anchor(spark, messy_folder)).split("partial_max")
+    assert "LeftSemi" in before_settling
+
+
+def test_coverage_alone_settles_no_restatements(spark, messy_folder, plan_of):
+    assert "loaded_at" not in plan_of(quality.uncovered_months(spark, messy_folder))
+
+
+def test_filters_do_not_parse_a_month_again(spark, messy_folder, plan_of):
+    assert plan_of(inputs.known_actuals(spark, messy_folder)).count("RLIKE") == 1
+
+
 def test_the_worst_locations_are_limited_before_their_shuffle(spark, messy_folder, plan_of):
     assert "20, Partial" in plan_of(backtests.backtest_worst_locations(spark, messy_folder))
 

@@ -25,7 +25,7 @@ MONDAY_TO_SATURDAY = week_of(range(6))
 
 def days_from_through(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The days from ``first`` through ``last``, which lie in the same month."""
-    return _bit(F.dayofmonth(last)) - _bit(F.dayofmonth(first) - 1)
+    return bit(F.dayofmonth(last)) - bit(F.dayofmonth(first) - 1)
 
 
 def count_on_weekdays(days: Column, month: ColumnOrName, week: Column | int) -> Column:
@@ -34,5 +34,6 @@ def count_on_weekdays(days: Column, month: ColumnOrName, week: Column | int) ->
     return F.bit_count(days.bitwiseAND(weeks))
 
 
-def _bit(position: Column) -> Column:
+def bit(position: Column) -> Column:
+    """A bigint in which only the bit at ``position`` is set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.rows import one_row
 from tillcast.sources.outputs import OutputFolder, Write
 
 RUN_LOG = "run_log"
@@ -103,7 +104,6 @@ def _seconds_since(began: float) -> float:
 
 def _append(output: OutputFolder, entry: dict) -> None:
     _logger.info(" ".join(f"{name}={value}" for name, value in entry.items()))
-    values = [F.lit(entry.get(name)).cast(kind).alias(name) for name, kind in _LOG_COLUMNS.items()]
-    row = output.spark.range(0, 1, numPartitions=1).select(values)
+    values = {name: F.lit(entry.get(name)).cast(kind) for name, kind in _LOG_COLUMNS.items()}
     with output.update() as tables:
-        tables.write(Write(RUN_LOG, row, append=True))
+        tables.write(Write(RUN_LOG, one_row(output.spark, **values), append=True))

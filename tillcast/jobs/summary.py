@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
 from tillcast.execution import materialize
-from tillcast.functions.dates import local_time
+from tillcast.functions.dates import local_time, months_apart
 from tillcast.jobs.monitoring import JobResult
 from tillcast.operators.calendar import known_actuals
 from tillcast.operators.conform import PRICED_HISTORY
+from tillcast.operators.rows import explode_range, one_row
 from tillcast.reports.history import monthly_summary
 from tillcast.sources.outputs import OutputFolder, Write
 
@@ -30,13 +31,14 @@ def update_monthly_summary(
     """
     read_until = loaded_before or _just_after_last_load(raw_history)
     seen = raw_history.where(F.coalesce(F.col("loaded_at") < local_time(read_until), F.lit(True)))
-    history = known_actuals(PRICED_HISTORY.conform(seen), config)
+    loads = known_actuals(PRICED_HISTORY.usable(seen), config)
     with output.update() as tables:
         done = tables.progress.get(SUMMARY_TABLE)
         if done is not None:
-            # Four-digit years allow 120,000 months. Spark applies the join before it settles
-            # restatements, so finished months are never shuffled.
-            history = history.join(F.broadcast(_stale_months(seen, **done)), "month", "left_semi")
+            # Four-digit years allow 120,000 months.
+            stale = F.broadcast(_stale_months(seen, config, **done))
+            loads = loads.join(stale, "month", "left_semi")
+        history = PRICED_HISTORY.winners(loads)
         summary = monthly_summary(history).withColumn("written_as_of", F.lit(config.as_of))
         summary = fresh = materialize(summary)
         if done is not None:
@@ -55,8 +57,12 @@ def _just_after_last_load(raw_history: DataFrame) -> datetime:
     return (last_load or datetime.min) + timedelta(microseconds=1)
 
 
-def _stale_months(raw_history: DataFrame, read_until: str, last_month: str) -> DataFrame:
+def _stale_months(
+    raw_history: DataFrame, config: ForecastConfig, read_until: str, last_month: str
+) -> DataFrame:
+    """The months of later loads, found without reading older files, and those reported since."""
     is_new_load = F.col("loaded_at") >= local_time(datetime.fromisoformat(read_until))
-    is_new_month = F.col("month") > date.fromisoformat(last_month)
-    usable = PRICED_HISTORY.usable(raw_history)
-    return usable.where(is_new_load | is_new_month).select("month").distinct()
+    restated = PRICED_HISTORY.usable(raw_history.where(is_new_load)).select("month")
+    done, known = F.lit(date.fromisoformat(last_month)), F.lit(config.last_known_month)
+    steps = explode_range(one_row(raw_history.sparkSession), "step", 1, months_apart(done, known))
+    return restated.union(steps.select(F.add_months(done, "step"))).distinct()

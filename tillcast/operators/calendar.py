@@ -72,6 +72,15 @@ def day_details(history: DataFrame, config: ForecastConfig) -> DataFrame:
     return analogues(monthly_median_days(known_actuals(history, config)))
 
 
+def covered_shapes(history: DataFrame, config: ForecastConfig) -> DataFrame:
+    """The rows of :func:`day_details` without days: enough to tell which months have an analogue.
+
+    That depends only on which months occur, so the history's restatements needn't be settled.
+    """
+    months = known_actuals(history, config).select("month").distinct()
+    return analogues(months.withColumn("median_days", F.lit(None).cast("double")))
+
+
 def analogues(medians: DataFrame) -> DataFrame:
     """For each shape, its latest month (``year_ref``) and that month's median (``days_max``).
 

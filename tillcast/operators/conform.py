@@ -48,23 +48,21 @@ class InputRules:
 
     def typed(self, raw: DataFrame, *extra: Column) -> DataFrame:
         """Every raw row with its values read, and ``extra`` expressions over the raw values."""
-        return raw.select(*(read(name).alias(name) for name, read in self.readers.items()), *extra)
+        return raw.select(*map(self._read, self.readers), *extra)
 
     def usable(self, raw: DataFrame) -> DataFrame:
         """The typed rows that break no rule, repeats included."""
-        return self.typed(raw).where(self._is_usable())
+        needed = self.key + self.required
+        # Spark pushes filters below a projection, and each would then parse its columns anew. It
+        # can't push them below stack(), which here gives back one row for one.
+        parsed_once = F.stack(F.lit(1), *map(self._read, needed)).alias(*needed)
+        others = [self._read(name) for name in self.readers if name not in needed]
+        rules = [*map(F.isnotnull, needed), *(~check() for check in self.checks.values())]
+        return raw.select(parsed_once, *others).where(reduce(and_, rules)).select(*self.readers)
 
     def conform(self, raw: DataFrame) -> DataFrame:
-        """One typed row per key."""
-        # Unusable rows are dropped after the aggregate. Spark would push an earlier filter
-        # below the parsing and so parse every key twice.
-        return (
-            self.typed(raw)
-            .groupBy(self.key)
-            .agg(self._winner(among=self._is_usable()))
-            .where(F.col("winner").isNotNull())
-            .select(self._winning_values())
-        )
+        """One typed row per key. Later filters on the key take effect before the shuffle."""
+        return self.winners(self.usable(raw))
 
     def winners(self, rows: DataFrame, **totals: Column) -> DataFrame:
         """One row per key among typed, usable rows, with further aggregates over each key."""
@@ -110,22 +108,19 @@ class InputRules:
         readers = {name: read for name, read in self.readers.items() if name in self.key + ranking}
         return replace(self, readers=readers, ranking=ranking)
 
-    def _is_usable(self) -> Column:
-        present = [F.isnotnull(name) for name in self.key + self.required]
-        return reduce(and_, present + [~check() for check in self.checks.values()])
+    def _read(self, name: str) -> Column:
+        return self.readers[name](name).alias(name)
 
     def _reason(self) -> Column:
         lacking = [F.when(F.isnull(name), f"no_{name}") for name in self.key + self.required]
         failing = [F.when(check(), reason) for reason, check in self.checks.items()]
         return F.coalesce(*lacking, *failing)
 
-    def _winner(self, among: Column | None = None) -> Column:
+    def _winner(self) -> Column:
         if self.keep == "greatest":
-            pick, rank = F.max, F.struct(*self.ranking)
-        else:
-            nulls_last = [part for name in self.ranking for part in (F.isnull(name), name)]
-            pick, rank = F.min, F.struct(*nulls_last)
-        return pick(rank if among is None else F.when(among, rank)).alias("winner")
+            return F.max(F.struct(*self.ranking)).alias("winner")
+        nulls_last = [part for name in self.ranking for part in (F.isnull(name), name)]
+        return F.min(F.struct(*nulls_last)).alias("winner")
 
     def _winning_values(self) -> list[str]:
         return [name if name in self.key else f"winner.{name}" for name in self.readers]

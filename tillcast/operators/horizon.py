@@ -68,6 +68,11 @@ def enrich_requests(requests: DataFrame, config: ForecastConfig) -> DataFrame:
     )
 
 
+def has_months() -> Column:
+    """Whether an enriched request's location is open in any month of its horizon."""
+    return F.col("first_out") <= F.col("last_out")
+
+
 def newest_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """Each location's greatest ``date_forecast``, with further ``columns`` of that request."""
     newest = F.max(F.struct("date_forecast", *columns)).alias("newest")

@@ -19,7 +19,7 @@ from tillcast.functions.dates import (
     selling_days_in_month,
 )
 from tillcast.operators.horizon import SPAN, along_timeline
-from tillcast.operators.rows import explode_range
+from tillcast.operators.rows import explode_range, one_row
 
 
 def with_own_anchor(requests: DataFrame, history: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -165,7 +165,7 @@ def with_price_level(months: DataFrame) -> DataFrame:
 
 def as_of_start(spark: SparkSession, config: ForecastConfig) -> DataFrame:
     """The as-of date as the one start date of a schedule."""
-    return spark.range(0, 1, numPartitions=1).select(F.lit(config.as_of).alias("start_date"))
+    return one_row(spark, start_date=F.lit(config.as_of))
 
 
 def inflation_schedule(start_dates: DataFrame, config: ForecastConfig) -> DataFrame:

@@ -3,13 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions import ColumnOrName, as_column
 from tillcast.operators.conform import MONTH_KEY
 
 
+def one_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """A single row of constants. Unlike ``createDataFrame`` it starts no Python workers."""
+    return spark.range(0, 1, numPartitions=1).select().withColumns(values)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

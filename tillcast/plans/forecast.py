@@ -27,7 +27,7 @@ from tillcast.execution import (
 )
 from tillcast.operators import days, factors, horizon, inflation
 from tillcast.operators.age import with_age
-from tillcast.operators.calendar import day_details
+from tillcast.operators.calendar import covered_shapes, day_details
 from tillcast.operators.closures import closure_months
 from tillcast.operators.rows import greatest_by_month, pack_months
 from tillcast.plans.inputs import Inputs, Part, read_inputs
@@ -56,15 +56,16 @@ class RunExtent:
     max_timeline_rows: int
     max_peer_groups: int
     max_forecast_rows: int
+    capped_requests: int
     month_range: tuple[Column, Column]
 
     @classmethod
     def measure(cls, requests: DataFrame) -> "RunExtent":
-        length = F.col("last_out") - F.col("first_out") + 1
-        measures = requests.where(length > 0).agg(
+        measures = requests.where(horizon.has_months()).agg(
             F.count_distinct("date_forecast") * (F.max("last_out") + 1),
             F.count_distinct("date_forecast", "location_type_code"),
-            F.sum(length),
+            F.sum(F.col("last_out") - F.col("first_out") + 1),
+            F.count_if(days.has_own_calendar()),
             F.unix_date(F.min(horizon.month_at("first_out"))),
             F.unix_date(F.max(horizon.month_at("last_out"))),
         )
@@ -79,7 +80,7 @@ class ForecastPlan:
     is lazy.
 
     Attributes:
-        inputs: The inputs, with the history stored if the run reads it more than once.
+        inputs: The inputs, with the history stored if the run forecasts selling days.
         requests: The enriched requests.
         extent: The size of the run.
         timeline: The months of each forecast date that have a calendar analogue, with its days.
@@ -107,7 +108,8 @@ class ForecastPlan:
             requests = inflation.with_imputed_anchor(requests, means, self.config)
         requests = self.by_location(requests)
         if Part.CAPS in self.parts:
-            capped = self.requests.where(days.has_own_calendar())
+            capped = self.requests.where(horizon.has_months() & days.has_own_calendar())
+            capped = broadcast_if_small(capped, self.extent.capped_requests)
             history = self.by_location(self.inputs.history.join(capped, "loc_num", "left_semi"))
             requests = days.with_own_year(requests, shuffled(days.own_years(history)))
         if self._planned is not None:
@@ -163,8 +165,8 @@ class ForecastPlan:
         return self.sized_like_timeline(timeline)
 
     def _take_history(self, inputs: Inputs) -> Inputs:
-        # Without caps and prices, the calendar is the history's only reader.
-        return inputs.with_stored_history() if self.parts & (Part.CAPS | Part.PRICES) else inputs
+        # Only selling days need all of the history conformed. Anchors need a few of its months.
+        return inputs.with_stored_history() if self.parts & Part.DAYS else inputs
 
     def _take_plans(self, inputs: Inputs) -> tuple[DataFrame, RunExtent, DataFrame | None]:
         """Measure the requests, and settle the closures and factors of the months they reach."""
@@ -177,7 +179,8 @@ class ForecastPlan:
         return requests, extent, materialize(greatest_by_month(*tables)) if tables else None
 
     def _build_timeline(self) -> DataFrame:
-        calendar = day_details(self.inputs.history, self.config)
+        make_calendar = day_details if self.parts & Part.DAYS else covered_shapes
+        calendar = make_calendar(self.inputs.history, self.config)
         return materialize(horizon.timeline(self.requests, calendar))
 
     def _anchor_requests(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillcast.config import ForecastConfig
 from tillcast.execution import fan_out, in_parallel, stage
-from tillcast.operators.calendar import day_details, known_actuals
+from tillcast.operators.calendar import covered_shapes, day_details, known_actuals
 from tillcast.operators.conform import (
     CANNIBALIZATION,
     DAYS_HISTORY,
@@ -79,6 +79,10 @@ def read_calendar(raw: RawInputs, config: ForecastConfig) -> DataFrame:
     return day_details(conformed(raw, DAYS_HISTORY), config)
 
 
+def read_covered_shapes(raw: RawInputs, config: ForecastConfig) -> DataFrame:
+    return covered_shapes(usable(raw, DAYS_HISTORY), config)
+
+
 def read_requests(raw: RawInputs, config: ForecastConfig) -> DataFrame:
     """The enriched requests, partitioned for being expanded into months."""
     return enrich_requests(fan_out(conformed(raw, REQUESTS), REQUEST_KEY), config)

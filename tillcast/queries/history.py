@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.config import ForecastConfig
-from tillcast.execution import stage
 from tillcast.operators.calendar import known_actuals
-from tillcast.operators.conform import DAYS_HISTORY, HISTORY, MONTH_KEY
-from tillcast.plans.inputs import read_actuals
+from tillcast.operators.conform import DAYS_HISTORY, HISTORY
+from tillcast.plans.inputs import read_actuals, usable
 from tillcast.queries import DEFAULT_CONFIG
 from tillcast.reports import history
 from tillcast.sources.inputs import InputFolder
@@ -16,9 +15,7 @@ def history_gaps(
     spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The runs of months missing from each location's reported history."""
-    raw = InputFolder(spark, folder).read(HISTORY.table)
-    months = stage(HISTORY.typed(raw).select(MONTH_KEY).distinct()).dropna()
-    return history.history_gaps(known_actuals(months, config))
+    return history.history_gaps(known_actuals(usable(InputFolder(spark, folder), HISTORY), config))
 
 
 def reporting_delays(

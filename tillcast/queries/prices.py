@@ -16,7 +16,7 @@ from tillcast.operators.conform import (
     REQUESTS,
 )
 from tillcast.plans.forecast import plan_from
-from tillcast.plans.inputs import Part, conformed, read_actuals, read_calendar
+from tillcast.plans.inputs import Part, conformed, read_actuals, read_covered_shapes
 from tillcast.queries import DEFAULT_CONFIG
 from tillcast.reports import prices
 from tillcast.sources.inputs import InputFolder
@@ -52,7 +52,7 @@ def inflation_curve(
     inputs = InputFolder(spark, folder)
     requests = horizon.enrich_requests(conformed(inputs, REQUESTS), config)
     curves = {"live_curve": Scope.FORECAST, "backtest_curve": Scope.BACKTEST}
-    return horizon.timeline(requests, read_calendar(inputs, config)).select(
+    return horizon.timeline(requests, read_covered_shapes(inputs, config)).select(
         "date_forecast",
         "month",
         "months_out",

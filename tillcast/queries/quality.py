@@ -14,7 +14,7 @@ from tillcast.operators.conform import (
 )
 from tillcast.operators.rows import union_all
 from tillcast.plans.forecast import plan_from
-from tillcast.plans.inputs import Part, conformed, read_calendar, read_requests
+from tillcast.plans.inputs import Part, conformed, read_calendar, read_covered_shapes, read_requests
 from tillcast.queries import DEFAULT_CONFIG
 from tillcast.sources.inputs import InputFolder
 
@@ -71,7 +71,7 @@ def uncovered_months(
     """The future months that drop out of the forecast for want of an analogue."""
     inputs = InputFolder(spark, folder)
     requests = horizon.enrich_requests(conformed(inputs, REQUESTS), config)
-    return guards.uncovered_months(requests, read_calendar(inputs, config))
+    return guards.uncovered_months(requests, read_covered_shapes(inputs, config))
 
 
 def unmatched_locations(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
-from tillcast.functions.dates import month_index, months_apart, report_date
+from tillcast.execution import fan_out, materialize
+from tillcast.functions.dates import month_at_index, report_date
+from tillcast.functions.day_sets import bit
 from tillcast.operators.calendar import SHAPE, with_shape
 from tillcast.operators.conform import HISTORY, MONTH_KEY
 from tillcast.operators.medians import median_of_counts
@@ -71,29 +73,44 @@ def daily_loads(raw_history: DataFrame, config: ForecastConfig) -> DataFrame:
     )
 
 
-def history_gaps(actuals: DataFrame) -> DataFrame:
-    """The runs of months missing from each location's history, which is read twice.
+def history_gaps(loads: DataFrame) -> DataFrame:
+    """The runs of months missing from each location's typed loads.
 
-    A gap is ``chain_wide`` if no location has any of its months.
+    A gap is ``chain_wide`` if no location has any of its months. Each task first reduces a
+    location's year to twelve bits, one per month, so only a small share of the rows is shuffled.
     """
-    previous = F.lag("month").over(Window.partitionBy("loc_num").orderBy("month"))
-    gaps = (
-        actuals.withColumn("previous", previous)
-        .select(
-            "loc_num",
-            F.add_months("previous", 1).alias("gap_start"),
-            F.add_months("month", -1).alias("gap_end"),
-            (months_apart("previous", "month") - 1).alias("missing_months"),
+    years = materialize(
+        loads.groupBy("loc_num", F.year("month").alias("year")).agg(
+            F.bit_or(bit(F.month("month"))).alias("months")
         )
-        .where(F.col("missing_months") > 0)
     )
+
+    def present_months(years: DataFrame) -> DataFrame:
+        return (
+            explode_range(years, "number", 1, 12)
+            .where(F.bit_get("months", "number") == 1)
+            .withColumn("index", F.col("year") * 12 + F.col("number"))
+        )
+
+    previous = F.lag("index").over(Window.partitionBy("loc_num").orderBy("index"))
+    gaps = present_months(fan_out(years, ["loc_num"])).select(
+        "loc_num", (previous + 1).alias("first"), (F.col("index") - 1).alias("last")
+    )
+    chain = years.groupBy("year").agg(F.bit_or("months").alias("months"))
     # Four-digit years allow 120,000 months.
-    reported = F.broadcast(actuals.groupBy(month_index("month").alias("index")).count())
+    reported = F.broadcast(present_months(chain))
     return (
-        explode_range(gaps, "index", month_index("gap_start"), month_index("gap_end"))
+        explode_range(gaps, "index", "first", "last")
         .join(reported, "index", "left")
-        .groupBy(gaps.columns)
-        .agg((F.count("count") == 0).alias("chain_wide"))
+        .groupBy(
+            "loc_num",
+            month_at_index(F.col("first")).alias("gap_start"),
+            month_at_index(F.col("last")).alias("gap_end"),
+        )
+        .agg(
+            F.count("*").cast("int").alias("missing_months"),
+            (F.count("year") == 0).alias("chain_wide"),
+        )
     )
 
 

@@ -31,29 +31,31 @@ def project_overruns(projects: DataFrame, actuals: DataFrame) -> DataFrame:
 
     A location is due to sell in the first month that has a week left after the planned reopening.
     The overrun is the run of reported months without a selling day that begins there. Projects
-    whose due month isn't reported are left out.
+    whose due month isn't reported are left out. Projects and months are swept together, backwards
+    in time, which spares the history the shuffle of a join.
     """
-    latest_first = Window.partitionBy("loc_num").orderBy(F.desc("month"))
-    position, overrun = F.col("position"), F.col("overrun")
-    next_selling = F.max(F.when(F.col("days") > 0, position).otherwise(0)).over(latest_first)
-    shut_runs = (
-        actuals.where(is_plausible_days())
-        .withColumn("position", F.row_number().over(latest_first))
-        .select(*MONTH_KEY, (position - next_selling).alias("overrun"))
-    )
     due = projects.groupBy(
         "loc_num",
         month_start(F.date_add("reopen", 7)).alias("month"),
         months_apart("shutdown", "reopen").alias("planned_months"),
     ).count()
+    # The default frame takes in all rows of the same month.
+    from_now_on = Window.partitionBy("loc_num").orderBy(F.desc("month"))
+    days, shut, overrun = F.col("days"), F.col("shut_months"), F.col("overrun")
+    shut_after_resuming = F.max(F.when(days > 0, shut).otherwise(0)).over(from_now_on)
+    next_reported = F.min(F.when(days.isNotNull(), F.col("month"))).over(from_now_on)
     return (
-        due.join(shut_runs, MONTH_KEY)
+        actuals.where(is_plausible_days())
+        .unionByName(due, allowMissingColumns=True)
+        .withColumn("shut_months", F.count_if(days == 0).over(from_now_on))
+        .withColumns({"overrun": shut - shut_after_resuming, "next_reported": next_reported})
+        .where(F.col("count").isNotNull() & (F.col("next_reported") == F.col("month")))
         .groupBy("planned_months")
         .agg(
             F.sum("count").alias("projects"),
             F.sum(F.when(overrun > 0, F.col("count")).otherwise(0)).alias("overrun_projects"),
             F.sum(overrun * F.col("count")).alias("overrun_months"),
-            F.max(overrun).alias("longest_overrun"),
+            F.max(overrun).cast("int").alias("longest_overrun"),
         )
     )
 

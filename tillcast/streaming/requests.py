@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.config import ForecastConfig, Scope
-from tillcast.execution import file_count, in_parallel, materialize, shuffled, stage
+from tillcast.execution import (
+    broadcast_if_small,
+    file_count,
+    in_parallel,
+    materialize,
+    shuffled,
+    stage,
+)
 from tillcast.operators import days, horizon
 from tillcast.operators.calendar import day_details
 from tillcast.operators.closures import closure_months
@@ -52,11 +59,13 @@ class Answerer:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """The months of stored, conformed requests, arranged for writing by forecast date."""
+        count = requests.count()
+        locations = broadcast_if_small(requests.select("loc_num"), count)
 
         def asked_for(facts: DataFrame) -> DataFrame:
-            return shuffled(facts.join(requests, "loc_num", "left_semi"))
+            return shuffled(facts.join(locations, "loc_num", "left_semi"))
 
-        tasks = file_count(requests.sparkSession, requests.count() * self._config.horizon_months)
+        tasks = file_count(requests.sparkSession, count * self._config.horizon_months)
         prepared = (
             horizon.enrich_requests(requests, self._config)
             .transform(days.with_own_year, asked_for(self._own_years))
