@@ -2,6 +2,7 @@
 
 import re
 import statistics
+import time
 from datetime import datetime, timedelta
 from random import Random
 from unittest import mock
@@ -100,6 +101,25 @@ def test_bracketing_keeps_the_median_and_little_else(spark):
     assert max(row[2] for row in found) <= 120
 
 
+def test_a_failing_step_cancels_the_jobs_beside_it(spark):
+    outcomes = []
+
+    def long_job():
+        try:
+            outcomes.append(spark.range(10**11).agg(F.max(F.xxhash64("id"))).collect())
+        except Exception as error:
+            outcomes.append(str(error))
+
+    def failing():
+        while not outcomes and not spark.sparkContext.statusTracker().getActiveJobsIds():
+            time.sleep(0.05)
+        raise FileNotFoundError
+
+    with pytest.raises(FileNotFoundError):
+        execution.in_parallel(spark, [long_job, failing])
+    assert "cancelled" in outcomes[0]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows
 from tests.tables import HEADER, frame, raw_frame
@@ -46,6 +47,15 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert inputs.read("sales_monthly").collect() == [("007", "2024-07-01", None, "a", 1.5, None)]
 
 
+@pytest.mark.parametrize(("note", "splittable"), [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_csv_files_are_split_unless_a_row_spans_lines(spark, tmp_path, note, splittable):
+    (tmp_path / "t.csv").write_text("days,price_group\n" + f" 26 ,{note}\n" * 500_000)
+    schema = StructType.fromDDL("days int, price_group string")
+    rows = load_file(spark, str(tmp_path), "t.csv", schema)
+    assert (rows.rdd.getNumPartitions() > 1) == splittable
+    assert rows.groupBy("days").count().collect() == [(26, 500_000)]
+
+
 def test_loading_errors_name_their_cause(spark, tmp_path):
     (tmp_path / "price_changes.csv").write_text("loc_num\n1\n")
     for name in ("cannibalization.csv", "cannibalization.json"):

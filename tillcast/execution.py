@@ -7,8 +7,9 @@ the executors that computed them.
 import math
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -84,10 +85,25 @@ def file_count(spark: SparkSession, rows: int) -> int:
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Submit independent steps to Spark at once and return their results in order."""
+    """Submit independent steps to Spark at once and return their results in order.
+
+    The first failure cancels the others' running jobs, so it is reported without waiting for them.
+    """
+    context, tag = spark.sparkContext, f"tillcast-{uuid.uuid4().hex}"
+
+    def run(step: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        try:
+            for step in as_completed(running):
+                step.result()
+        except BaseException:
+            context.cancelJobsWithTag(tag)
+            raise
+    return [step.result() for step in running]
 
 
 def _shared_folder(spark: SparkSession) -> Folder:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.execution import stage
+from tillcast.execution import broadcast_if_small, materialize, stage
 from tillcast.functions.dates import local_time
 from tillcast.jobs.monitoring import JobResult
 from tillcast.sources.deliveries import (
@@ -35,7 +35,7 @@ def ingest_deliveries(
         lines = lines.where(F.col("arrived_at") < local_time(arrived_before))
     with output.update() as tables:
         if tables.has(DELIVERIES):
-            lines = lines.join(tables.read(DELIVERIES), DELIVERY_KEY, "left_anti")
+            lines = _unrecorded(lines, tables.read(DELIVERIES))
         read = stage(read_lines(lines))
         tables.write(*line_writes(read), Write(DELIVERIES, delivery_outcomes(read), append=True))
     return line_result(read)
@@ -56,3 +56,12 @@ def line_result(read: DataFrame) -> JobResult:
         F.count_if(F.col("outcome").isin(*REJECTED_OUTCOMES)).alias("rows_rejected"),
     )
     return JobResult(accounts, loaded_lines(read))
+
+
+def _unrecorded(lines: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The lines of new deliveries. Those are found by key, so older text isn't read or shuffled."""
+    delivered = lines.select(DELIVERY_KEY).distinct()
+    new = materialize(delivered.join(recorded, DELIVERY_KEY, "left_anti"))
+    count, earliest = new.agg(F.count("*"), F.min("arrived_at")).first()
+    recent = lines.where(F.col("arrived_at") >= local_time(earliest or date.max))
+    return recent.join(broadcast_if_small(new, count), DELIVERY_KEY, "left_semi")

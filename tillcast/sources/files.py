@@ -1,6 +1,7 @@
 """Loading and saving tables in the format that their file extension names."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.sources.filesystem import Folder
@@ -57,24 +58,25 @@ def save_file(frame: DataFrame, folder: str, name: str) -> None:
     frame.write.options(**_WRITE_OPTIONS.get(kind, {})).save(path, kind)
 
 
-def csv_options(schema: StructType) -> dict[str, str | bool]:
-    """The options for reading CSV files whose header must agree with a schema."""
-    # Files whose rows may hold line breaks can't be split, so only tables with free text allow it.
-    may_span_lines = not FREE_TEXT_COLUMNS.isdisjoint(schema.names)
-    return CSV_DIALECT | {"enforceSchema": False, "multiLine": may_span_lines}
+def may_span_lines(schema: StructType) -> bool:
+    """Whether CSV rows may hold line breaks inside quotes."""
+    return not FREE_TEXT_COLUMNS.isdisjoint(schema.names)
 
 
 def _load_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    reader = spark.read.options(**CSV_DIALECT)
+    """A CSV file with inferred types, or as text if a schema is to be applied."""
+    # Spark can't split a file whose rows span lines, so it is told so only if some really do.
+    spans_lines = (schema is None or may_span_lines(schema)) and _has_open_quote(spark, path)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=spans_lines)
     if schema is None:
         return reader.csv(path, inferSchema=True)
+    # Every part must have this header. Spark calls an unnamed column by its position.
+    names = ["" if name == f"_c{n}" else name for n, name in enumerate(reader.csv(path).columns)]
+    header = StructType([StructField(name, StringType()) for name in names])
+    return reader.csv(path, header, enforceSchema=False)
 
-    def field(position: int, name: str) -> StructField:
-        if name in schema.names:
-            return schema[name]
-        # Spark calls an unnamed column, such as one of row numbers, by its position.
-        return StructField("" if name == f"_c{position}" else name, StringType())
 
-    # Spark matches a schema by position, so it is given one in the order of the header.
-    fields = [field(position, name) for position, name in enumerate(reader.csv(path).columns)]
-    return reader.options(**csv_options(schema)).csv(path, StructType(fields))
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Whether some line of a text file ends inside double quotes."""
+    is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(path).where(is_open).isEmpty()

@@ -6,9 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tillcast.sources.files import csv_options
+from tillcast.sources.files import CSV_DIALECT, may_span_lines
 from tillcast.sources.outputs import OutputFolder, Release
 from tillcast.sources.schemas import RAW_SCHEMAS, as_declared
 
@@ -27,8 +26,9 @@ def read_feed(
     schema = RAW_SCHEMAS[table]
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
-        header = StructType([field for field in schema if field.name != "months_predict"])
-        reader = reader.schema(header).options(**csv_options(header))
+        header = ", ".join(f"{name} string" for name in schema.names if name != "months_predict")
+        options = {**CSV_DIALECT, "enforceSchema": False, "multiLine": may_span_lines(schema)}
+        reader = reader.schema(header).options(**options)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return as_declared(reader.load(folder), schema, folder)
