@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, expected
-from tests.tables import messy_chain, write_rows
+from tests.tables import messy_chain, tidy_chain, write_rows, write_tables
 from tillcast.jobs.deliveries import DELIVERED_HISTORY, DELIVERY_QUARANTINE
 from tillcast.jobs.history import HISTORY_QUARANTINE, HISTORY_TABLE
 from tillcast.operators.conform import HISTORY, REQUESTS
@@ -128,3 +128,24 @@ def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark,
     copy = shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=without_checkpoint)
     with pytest.raises(StreamingQueryException, match="isn't the checkpoint"):
         start(copy)
+
+
+def test_a_displaced_request_loses_its_months_and_a_repeat_rewrites_nothing(
+    spark, output, tmp_path
+):
+    fixed = InputFolder(spark, write_tables(tmp_path / "fixed", **tidy_chain()))
+    answerer = requests.Answerer(fixed, DEFAULT_CONFIG)
+
+    def deliver(name, **closings):
+        dates = ("2026-09-20", "1990-01-01")
+        rows = [(location, *dates, closes, "STD", None) for location, closes in closings.items()]
+        write_rows(tmp_path / "feed" / f"{name}.parquet", REQUESTS.table, rows)
+        feed = read_feed(spark, str(tmp_path / "feed"), REQUESTS.table)
+        catch_up(requests.answer_requests(feed, output, answerer))
+        months = output.read(requests.ANSWERS).groupBy("loc_num").count()
+        return dict(months.collect()), output.latest().folders(requests.ANSWERS)
+
+    deliver("first", A=None, B=None, C=None)
+    months, folders = deliver("closings", A="2026-11-05", B="2020-01-01")
+    assert months == {"0000A": 3, "0000C": 120}
+    assert deliver("repeats", A="2026-11-05", B=None, C=None) == (months, folders)

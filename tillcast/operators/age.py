@@ -19,7 +19,7 @@ AGE_GROUPS = {
 def age_years(age: Column) -> Column:
     """An age in months as years with one decimal, halves going to the even digit."""
     # The same as bround(age / 12, 1), without its decimal arithmetic on every row.
-    return F.rint(age * 10 / 12) / 10
+    return F.rint(age * 10.0 / 12) / 10
 
 
 def age_group(years: Column) -> Column:

@@ -1,5 +1,8 @@
 """From the analogue's selling days to a location's own."""
 
+from functools import reduce
+from operator import sub
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +83,8 @@ def with_net_days(months: DataFrame) -> DataFrame:
         "opening_cut": F.when(opens, F.col("days_before_open") - 1).otherwise(0),
         "closing_cut": F.when(closes, F.col("days_after_close")).otherwise(0),
     }
-    left = F.col("capped_days").cast("bigint") - sum(F.col(name) for name in cuts)
+    # Doubles hold these exactly, and spare every row the overflow checks of integer arithmetic.
+    left = reduce(sub, map(F.col, cuts), F.col("capped_days").cast("double"))
     return months.withColumns(cuts).withColumn(
         "days", F.when(left < 0, 0).otherwise(left).try_cast("int")
     )

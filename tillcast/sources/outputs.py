@@ -184,7 +184,8 @@ def _surviving(before: list[str], write: Write) -> list[str]:
         return before
     if write.replacing is None:
         return []
-    return sorted(set(before) - set(_holding(before, write.replacing)))
+    replaced = set(_holding(before, write.replacing))
+    return [folder for folder in before if folder not in replaced]
 
 
 def _holding(folders: list[str], partitions: Partitions) -> list[str]:

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.config import ForecastConfig, Scope
@@ -85,13 +86,16 @@ def answer_requests(feed: DataFrame, output: OutputFolder, answerer: Answerer) -
 
     def apply(batch: DataFrame, tables: Release) -> None:
         with cached(REQUESTS.sift(batch)) as sifted:
-            winners, contested = _new_winners(REQUESTS.accepted(sifted), tables)
+            winners, displaced = _new_winners(REQUESTS.accepted(sifted), tables)
+            contested = dict(displaced.groupBy("date_forecast").count().collect())
+            displaced = broadcast_if_small(displaced, sum(contested.values()))
 
             def merged(table: str, rows: DataFrame) -> Write:
-                if contested:
-                    kept = tables.read(table, contested).join(winners, REQUEST_KEY, "left_anti")
-                    rows = rows.unionByName(kept.hint("rebalance", "date_forecast"))
-                return Write(table, rows, "date_forecast", replacing=contested, clustered=True)
+                dates = sorted(contested)
+                if dates:
+                    kept = tables.read(table, dates).join(displaced, REQUEST_KEY, "left_anti")
+                    rows = rows.unionByName(kept)
+                return Write(table, rows, "date_forecast", replacing=dates, clustered=True)
 
             tables.write(
                 merged(ANSWERS, answerer.answer(winners)),
@@ -102,10 +106,13 @@ def answer_requests(feed: DataFrame, output: OutputFolder, answerer: Answerer) -
     return apply_batches(feed, output, "request_stream", apply)
 
 
-def _new_winners(requests: DataFrame, tables: Release) -> tuple[DataFrame, list]:
-    """The requests that are new or beat a stored one, and the forecast dates of the latter."""
+def _new_winners(requests: DataFrame, tables: Release) -> tuple[DataFrame, DataFrame]:
+    """The requests that are new or beat a stored one, and the keys of the latter."""
     if not tables.has(ANSWERED_REQUESTS):
-        return requests, []
-    held = tables.read(ANSWERED_REQUESTS, partition_values(requests, "date_forecast"))
-    winners = materialize(REQUESTS.winners(held.unionByName(requests)).subtract(held))
-    return winners, partition_values(held.join(winners, REQUEST_KEY, "left_semi"), "date_forecast")
+        return requests, requests.select(REQUEST_KEY).where(F.lit(False))
+    values, held = F.struct(*REQUESTS.ranking), F.col("held")
+    stored = tables.read(ANSWERED_REQUESTS, partition_values(requests, "date_forecast"))
+    rivals = stored.withColumn("held", values).unionByName(requests, allowMissingColumns=True)
+    best = REQUESTS.winners(rivals, held=F.max(held))
+    winners = materialize(best.where(~values.eqNullSafe(held)))
+    return winners.drop("held"), winners.where(held.isNotNull()).select(REQUEST_KEY)
