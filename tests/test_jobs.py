@@ -178,6 +178,14 @@ def test_the_summary_redoes_only_new_and_restated_months(spark, output):
     assert totals == [(25, second), (20, first), (20, second)]
 
 
+def test_the_summary_notices_late_rows_that_have_no_load_time(spark, output):
+    for locations in ("1", "12"):
+        rows = [(location, "2026-01-01", 20, None, 1.0, None) for location in locations]
+        raw = raw_frame(spark, "sales_monthly", rows)
+        summary.update_monthly_summary(raw, output, DEFAULT_CONFIG)
+    assert output.read(summary.SUMMARY_TABLE).select("total_days").collect() == [(40,)]
+
+
 def test_a_backfill_resumes_and_redoes_single_dates(inputs, output):
     conformed = read_inputs(inputs)
 

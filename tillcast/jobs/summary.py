@@ -60,8 +60,12 @@ def _just_after_last_load(raw_history: DataFrame) -> datetime:
 def _stale_months(
     raw_history: DataFrame, config: ForecastConfig, read_until: str, last_month: str
 ) -> DataFrame:
-    """The months of later loads, found without reading older files, and those reported since."""
-    is_new_load = F.col("loaded_at") >= local_time(datetime.fromisoformat(read_until))
+    """The months of later loads, found without reading older files, and those reported since.
+
+    A row without a load time may have come at any time, so its month is always redone.
+    """
+    loaded_at = F.col("loaded_at")
+    is_new_load = loaded_at.isNull() | (loaded_at >= local_time(datetime.fromisoformat(read_until)))
     restated = PRICED_HISTORY.usable(raw_history.where(is_new_load)).select("month")
     done, known = F.lit(date.fromisoformat(last_month)), F.lit(config.last_known_month)
     steps = explode_range(one_row(raw_history.sparkSession), "step", 1, months_apart(done, known))
