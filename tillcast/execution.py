@@ -10,13 +10,14 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.sources.filesystem import Folder
+from tillcast.sources.filesystem import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
@@ -43,7 +44,7 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
     return _shared_folder(spark).temporary_child("tillcast")
 
@@ -113,7 +114,8 @@ def _shared_folder(spark: SparkSession) -> Folder:
         if uri is None:
             if context.master.split("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            uri = tempfile.mkdtemp(prefix="tillcast-")
+            local = Folder(spark, Path(tempfile.gettempdir()).as_uri())
+            uri = local.temporary_child("tillcast").uri
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(uri)
     return Folder(spark, uri)

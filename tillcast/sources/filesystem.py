@@ -39,20 +39,23 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         system, path = self._resolve(self.path(name))
         _, draft = self._resolve(self.path(f".{name}.{uuid.uuid4().hex}"))
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.path(name))
 
-    def temporary_child(self, prefix: str) -> "Folder":
+    def temporary_child(self, prefix: str) -> "TemporaryFolder":
         """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self.child(f"{prefix}-{uuid.uuid4().hex}")
+        folder = TemporaryFolder(self.spark, self.path(f"{prefix}-{uuid.uuid4().hex}"))
         system, path = self._resolve(folder.uri)
         system.mkdirs(path)
         system.deleteOnExit(path)
@@ -61,3 +64,12 @@ class Folder:
     def _resolve(self, uri: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A folder that :meth:`Folder.temporary_child` made in this run. Only these can be removed."""
+
+    def remove(self) -> None:
+        system, path = self._resolve(self.uri)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
