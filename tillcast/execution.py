@@ -63,6 +63,14 @@ def shuffled(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Let Spark split the hot keys of the join that brings totals back to the rows they came from.
+
+    It only does so if both sides are shuffled for the join, and totals by its key would not be.
+    """
+    return totals.hint("rebalance")
+
+
 def fan_out(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread rows that are about to be exploded over all shuffle partitions.
 
