@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -109,3 +110,16 @@ def in_order(rows) -> list[tuple]:
 
 def id_order(doc_id: int | None) -> float:
     return float("inf") if doc_id is None else doc_id
+
+
+def linked_groups(count: int, is_linked) -> list[tuple[int, set[int]]]:
+    """Each item's number of links and its component, from a test of every pair."""
+    links, groups = [0] * count, [{item} for item in range(count)]
+    for one, other in combinations(range(count), 2):
+        if is_linked(one, other):
+            links[one] += 1
+            links[other] += 1
+            if other not in groups[one]:
+                merged = groups[one] | groups[other]
+                groups = [merged if item in merged else group for item, group in enumerate(groups)]
+    return list(zip(links, groups))

@@ -1,5 +1,7 @@
 """Vectorised steps that the operators' tasks share."""
 
+from itertools import pairwise
+
 import numpy as np
 
 # The increment and the multipliers of the SplitMix64 generator.
@@ -78,6 +80,17 @@ def least_by(labels: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
+def distinct_in_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of consecutive runs as a sorted set, and the sizes of these sets."""
+    values, offsets = values.copy(), offsets_of(lengths)
+    for start, stop in pairwise(offsets.tolist()):
+        values[start:stop].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    return values[is_new[:-1]], sums(is_new[:-1], offsets)
+
+
 def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(values), bool)

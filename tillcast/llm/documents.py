@@ -27,6 +27,11 @@ def text_bytes() -> Column:
     return text_or_empty().cast("binary")
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that stand for the text among all texts of a corpus."""
+    return F.unhex(F.substring(F.sha2(text_bytes(), 256), 1, 32)).alias("digest")
+
+
 def valid_text() -> Column:
     """The text with U+FFFD in place of bytes that aren't UTF-8."""
     return F.make_valid_utf8(text_or_empty())

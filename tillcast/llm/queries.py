@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.bpe import encode_documents
+from tillcast.llm.documents import text_bytes
+from tillcast.llm.embedding_dedup import link_similar_vectors
+from tillcast.llm.jaccard_join import link_similar_documents
+from tillcast.llm.language_id import train_language_model
 from tillcast.llm.mixing import Mix, mix_sources
+from tillcast.llm.quality import judge_quality
 from tillcast.llm.sharding import shard_documents
 from tillcast.llm.substring_dedup import remove_repeated_passages
+from tillcast.llm.suffix_dedup import remove_repeated_bytes
+from tillcast.llm.token_counts import count_tokens
+from tillcast.llm.vocabulary import tokenizer_file
 from tillcast.sources.filesystem import Folder
 
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+ENCODING_TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 1024
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(Folder(spark, folder).path("documents.parquet"))
@@ -23,6 +36,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return production_mix(read_documents(spark, folder)).documents
 
 
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95, its component, and whether it is the one kept."""
+    embeddings = spark.read.parquet(Folder(spark, folder).path("embeddings.parquet"))
+    return link_similar_vectors(embeddings, threshold=0.95)
+
+
+def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it passes the fixed rules and the test for outliers."""
+    return judge_quality(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+    )
+
+
 def kd_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 40 shards of nearly equal bytes, by language, source and length."""
     dimensions = ["lang", "source", F.log1p("n_chars")]
@@ -43,3 +76,48 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(read_documents(spark, folder), window=50).select(
         "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256")
     )
+
+
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses in strings of 50 bytes seen earlier, and a digest of the rest."""
+    return remove_repeated_bytes(read_documents(spark, folder), length=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component and number of links, at 85% of shingles of four words in common."""
+    return link_similar_documents(read_documents(spark, folder), shingle_words=4, threshold=0.85)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows the context."""
+    return count_tokens(read_documents(spark, folder), tokenizer_file(COUNTING_TOKENIZER)).select(
+        "doc_id",
+        F.length(text_bytes()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    path = tokenizer_file(ENCODING_TOKENIZER)
+    return encode_documents(read_documents(spark, folder), path, decode=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, by a model from which a third of them was held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_documents(spark, folder).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = train_language_model(docs.where("not held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")

@@ -9,6 +9,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -108,11 +109,21 @@ def without_repeats(
             yield chunk if len(fresh) == len(chunk) else chunk.take(fresh)
 
 
+def concatenated(parts: Iterable[Columns]) -> Iterator[Columns]:
+    """Join many small outputs into one, if there are any."""
+    parts = list(parts)
+    if parts:
+        yield {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = pc.binary_length(batch[0]).fill_null(0).to_numpy().clip(_MIN_ROW_BYTES)
-        offsets = run_offsets(np.cumsum(sizes, dtype=np.int64) // chunk_bytes)
-        for start, stop in zip(offsets[:-1], offsets[1:]):
+        if batch[0].type in (pa.binary(), pa.string(), pa.large_binary(), pa.large_string()):
+            sizes = pc.binary_length(batch[0]).fill_null(0).to_numpy()
+        else:
+            sizes = np.full(len(batch), batch[0].nbytes // max(len(batch), 1))
+        offsets = run_offsets(np.cumsum(sizes.clip(_MIN_ROW_BYTES), dtype=np.int64) // chunk_bytes)
+        for start, stop in pairwise(offsets):
             yield batch.slice(start, stop - start)
 
 

@@ -56,6 +56,11 @@ class Texts:
         """The text in which each position of the buffer lies."""
         return np.searchsorted(self.offsets, positions, "right") - 1
 
+    def code_points(self) -> tuple[np.ndarray, np.ndarray]:
+        """The characters of texts in valid UTF-8, and each text's offset among them."""
+        wide = self.data.tobytes().decode().encode("utf-32-le")
+        return np.frombuffer(wide, "<u4"), offsets_of(sums(self.data & 0xC0 != 0x80, self.offsets))
+
     def is_space(self) -> np.ndarray:
         return (self.data == 0x20) | (self.data - np.uint8(0x09) <= 0x0D - 0x09)
 
