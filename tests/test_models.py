@@ -178,7 +178,7 @@ def test_proposed_reopenings_cover_held_out_ones(spark):
         location: shutdown + timedelta(days=int(typical[kind] * random.lognormvariate(0, 0.4)))
         for location, kind in kinds.items()
     }
-    hidden = {str(n): random.choice([None, date(2200, 1, 1)]) for n in range(200)}
+    hidden = dict.fromkeys(map(str, range(200)))
     projects = [(location, shutdown, hidden.get(location, day)) for location, day in reopen.items()]
     odd = [("unknown", shutdown, None)] * 2 + [(None, shutdown, None), ("300", None, None)]
     requests = [(location, ASKED, kind) for location, kind in kinds.items()]
@@ -197,6 +197,17 @@ def test_proposed_reopenings_cover_held_out_ones(spark):
     assert by_type < 0.6 * by_chain
 
 
+def test_a_project_with_no_end_in_sight_never_reopens_in_the_past(spark):
+    today, long_ago, endless = DEFAULT_CONFIG.as_of, date(2020, 1, 1), date(2200, 1, 1)
+    finished = [(str(days), long_ago, long_ago + timedelta(days)) for days in range(101)]
+    open_ended = [("recent", today - timedelta(60), endless), ("old", long_ago, endless)]
+    proposed = propose_reopenings(
+        frame(spark, finished + open_ended, PROJECTS), frame(spark, [], REQUESTS), DEFAULT_CONFIG
+    )
+    days_left = {row.loc_num: (row.proposed_reopen - today).days for row in proposed.collect()}
+    assert days_left == {"recent": 20, "old": 50}
+
+
 def test_sketched_median_days_have_the_right_rank(spark, messy_folder):
     months = rows_of("known_actuals", messy_folder).groupby("month").days
     analogues = set(rows_of("day_details", messy_folder).year_ref)

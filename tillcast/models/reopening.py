@@ -12,6 +12,7 @@ MIN_PROJECTS_PER_TYPE = 30
 
 # The proposal and an 80% range around it, as quantiles of past closure lengths.
 PROPOSALS = {"earliest_reopen": 0.1, "proposed_reopen": 0.5, "latest_reopen": 0.9}
+_GRID = [step / 200 for step in range(201)]
 
 
 def propose_reopenings(
@@ -23,13 +24,16 @@ def propose_reopenings(
     the projects finished by the as-of date: from those of the same location type if there are
     enough (``basis`` is ``type``), else from all (``chain``). The proposal is their median, which
     minimizes the expected error in days. With no finished project, nothing is proposed.
+
+    A project with no end in sight is known to be still shut, so only the longer closures count for
+    it. If it has outlasted them all, it is given a whole new closure from the as-of date.
     """
     types = newest_requests(requests, "location_type_code").drop("date_forecast")
     reopen = F.col("reopen")
     typed = materialize(
         projects.dropna(subset=["loc_num", "shutdown"])
-        .withColumn("reopen", F.when(reopen < FAR_FUTURE, reopen))
-        .distinct()
+        .groupBy("loc_num", "shutdown", F.when(reopen < FAR_FUTURE, reopen).alias("reopen"))
+        .agg(F.bool_or(reopen >= FAR_FUTURE).alias("is_endless"))
         .join(types, "loc_num", "left")
     )
     finished = typed.where(reopen.between(F.col("shutdown"), F.lit(config.as_of)))
@@ -38,10 +42,14 @@ def propose_reopenings(
         .agg(_lengths("type").alias("of_type"))
         .where(F.col("of_type.past_projects") >= MIN_PROJECTS_PER_TYPE)
     )
+    elapsed = F.when(F.col("is_endless"), F.datediff(F.lit(config.as_of), "shutdown")).otherwise(0)
+    longer = F.filter("learned.days", lambda length: length >= elapsed)
+    afresh = F.transform("learned.days", lambda length: length + elapsed)
     return (
         typed.where(reopen.isNull())
         .join(by_type, "location_type_code", "left")
         .withColumn("learned", F.coalesce("of_type", finished.agg(_lengths("chain")).scalar()))
+        .withColumn("lengths", F.when(F.size(longer) > 0, longer).otherwise(afresh))
         .select(
             "loc_num",
             "shutdown",
@@ -49,15 +57,19 @@ def propose_reopenings(
             "learned.basis",
             "learned.past_projects",
             *(
-                F.date_add("shutdown", F.col("learned.days")[position]).alias(name)
-                for position, name in enumerate(PROPOSALS)
+                F.date_add("shutdown", _quantile(F.col("lengths"), share)).alias(name)
+                for name, share in PROPOSALS.items()
             ),
         )
     )
 
 
+def _quantile(ordered: Column, share: float) -> Column:
+    return F.get(ordered, F.round(share * (F.size(ordered) - 1)).cast("int"))
+
+
 def _lengths(basis: str) -> Column:
-    quantiles = F.percentile_approx(F.datediff("reopen", "shutdown"), list(PROPOSALS.values()))
+    quantiles = F.percentile_approx(F.datediff("reopen", "shutdown"), _GRID)
     return F.struct(
         F.lit(basis).alias("basis"), F.count("*").alias("past_projects"), quantiles.alias("days")
     )

@@ -75,8 +75,9 @@ def predict_selling_days(actuals: DataFrame, projects: DataFrame, held_out_from:
 
 def _with_open_days(months: DataFrame, projects: DataFrame) -> DataFrame:
     """Add the set of days on which the location has opened and no project shuts it."""
+    within = tuple(months.agg(end("month")).scalar() for end in (F.min, F.max))
     closed = (
-        project_months(projects)
+        project_months(projects, within)
         .groupBy(MONTH_KEY)
         .agg(F.bit_or(days_from_through(*closed_interval())).alias("closed_days"))
     )

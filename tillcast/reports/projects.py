@@ -26,35 +26,61 @@ def closure_overlap(projects: DataFrame) -> DataFrame:
     )
 
 
+def merged_closures(projects: DataFrame) -> DataFrame:
+    """Each location's overlapping or adjoining projects as one, from ``shutdown`` to ``reopen``."""
+    in_order = Window.partitionBy("loc_num").orderBy("shutdown", "reopen")
+    shut_until = F.max("reopen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        projects.withColumn("after_gap", F.datediff("shutdown", shut_until) > 1)
+        .withColumn("closure", F.count_if("after_gap").over(in_order))
+        .groupBy("loc_num", "closure")
+        .agg(F.min("shutdown").alias("shutdown"), F.max("reopen").alias("reopen"))
+        .drop("closure")
+    )
+
+
 def project_overruns(projects: DataFrame, actuals: DataFrame) -> DataFrame:
     """How often and how long locations stayed shut beyond their projects, by planned length.
 
-    A location is due to sell in the first month that has a week left after the planned reopening.
-    The overrun is the run of reported months without a selling day that begins there. Projects
-    whose due month isn't reported are left out. Projects and months are swept together, backwards
-    in time, which spares the history the shuffle of a join.
+    Projects that overlap or adjoin count as one. A location is due to sell in the first month that
+    has a week left after the planned reopening. The overrun is the run of reported months without a
+    selling day that begins there, and ends before the month of the next planned shutdown. Projects
+    whose due month isn't reported, or has that shutdown, are left out.
     """
-    due = projects.groupBy(
-        "loc_num",
-        month_start(F.date_add("reopen", 7)).alias("month"),
+    next_shutdown = F.lead("shutdown").over(Window.partitionBy("loc_num").orderBy("shutdown"))
+    due = month_start(F.date_add("reopen", 7))
+    plan = F.struct(
+        due.alias("due"),
         months_apart("shutdown", "reopen").alias("planned_months"),
-    ).count()
-    # The default frame takes in all rows of the same month.
-    from_now_on = Window.partitionBy("loc_num").orderBy(F.desc("month"))
-    days, shut, overrun = F.col("days"), F.col("shut_months"), F.col("overrun")
-    shut_after_resuming = F.max(F.when(days > 0, shut).otherwise(0)).over(from_now_on)
-    next_reported = F.min(F.when(days.isNotNull(), F.col("month"))).over(from_now_on)
+        F.col("next_month"),
+    )
+    closures = (
+        merged_closures(projects)
+        .withColumn("next_month", month_start(next_shutdown))
+        .where(F.coalesce(due < F.col("next_month"), F.lit(True)))
+        .select("loc_num", due.alias("month"), plan.alias("plan"))
+    )
+    # Closures and months are swept together. The default frame takes in all rows of a month.
+    so_far = Window.partitionBy("loc_num").orderBy("month")
+    last_sold = F.max(F.when(F.col("days") > 0, F.col("month"))).over(so_far)
+    overrun = F.col("overrun")
     return (
         actuals.where(is_plausible_days())
-        .unionByName(due, allowMissingColumns=True)
-        .withColumn("shut_months", F.count_if(days == 0).over(from_now_on))
-        .withColumns({"overrun": shut - shut_after_resuming, "next_reported": next_reported})
-        .where(F.col("count").isNotNull() & (F.col("next_reported") == F.col("month")))
+        .unionByName(closures, allowMissingColumns=True)
+        .withColumns({"plan": F.max("plan").over(so_far), "last_sold": last_sold})
+        .select("loc_num", "month", "days", "last_sold", "plan.*")
+        .where("days is not null and due is not null and (next_month is null or month < next_month)")
+        .groupBy("loc_num", "due", "planned_months")
+        .agg(
+            F.min("month").alias("first_reported"),
+            F.count_if(F.expr("last_sold is null or last_sold < due")).alias("overrun"),
+        )
+        .where("first_reported = due")
         .groupBy("planned_months")
         .agg(
-            F.sum("count").alias("projects"),
-            F.sum(F.when(overrun > 0, F.col("count")).otherwise(0)).alias("overrun_projects"),
-            F.sum(overrun * F.col("count")).alias("overrun_months"),
+            F.count("*").alias("projects"),
+            F.count_if(overrun > 0).alias("overrun_projects"),
+            F.sum(overrun).alias("overrun_months"),
             F.max(overrun).cast("int").alias("longest_overrun"),
         )
     )
