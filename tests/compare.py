@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.execution import in_parallel
 from tillcast.queries.definitions import definition
+from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.schemas import RAW_SCHEMAS
 
 
@@ -59,6 +60,16 @@ def assert_matches_sql(
     in_parallel(spark, [partial(check, folder) for folder in folders])
 
 
+def stored_files(output: OutputFolder, table: str) -> set[str]:
+    """The data files of a stored table, by their paths within it."""
+    folder = Path(output.root.path(table))
+    return {str(file.relative_to(folder)) for file in folder.rglob("*.parquet")}
+
+
+def partitions_of(files: set[str]) -> set[str]:
+    return {file.rpartition("/")[0] for file in files}
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

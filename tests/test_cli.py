@@ -33,10 +33,11 @@ def test_a_stream_of_csv_files_takes_up_where_it_stopped(output, tmp_path, capsy
     feed.mkdir()
     lines = ["7,2026-07-01,26,,1.5,2026-08-03T09:00", "7,2026-07-01,25,,,2026-08-20T09:00"]
     for number, line in enumerate(lines):
-        (feed / f"{number}.csv").write_text(f"{HEADER},loaded_at\n{line}\n")
+        (feed / f"{number}.csv").write_text(f'{HEADER},loaded_at\n7,"cut on purpose\n{line}\n')
         assert main(["stream", "history", str(feed), output.root.uri, "--format", "csv"]) == 0
 
     stored = output.read("history").select("loc_num", "days", "inflation_factor_ending")
     assert stored.collect() == [("00007", 25, None)]
+    assert output.read("history_quarantine").where("reason = 'malformed'").count() == 2
     main(["table", output.root.uri])
     assert capsys.readouterr().out.split() == ["history", "history_quarantine"]

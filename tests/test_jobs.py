@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, expected, run_sql
+from tests.compare import assert_same_rows, expected, partitions_of, run_sql, stored_files
 from tests.tables import frame, messy_chain, raw_frame, tidy_chain, write_tables
 from tillcast.cli import main
 from tillcast.jobs import backfill, current, deliveries, history, monitoring, refresh, summary
@@ -23,22 +23,22 @@ from tillcast.plans.inputs import read_inputs
 from tillcast.queries import DEFAULT_CONFIG, jobs
 from tillcast.queries.definitions import definition, standalone
 from tillcast.sources.inputs import InputFolder
-from tillcast.sources.outputs import Release
+from tillcast.sources.outputs import Update
 
 AS_OF = ["--as-of", "2026-10-10"]
 
 
 @contextmanager
-def stopped_before_publishing(after_releases: int = 0):
+def stopped_before_publishing(after_updates: int = 0):
     """Let the block write its files, then stop it just before it would make them visible."""
-    publish, published = Release.publish, []
+    publish, published = Update.publish, []
 
-    def publish_or_stop(release):
-        if len(published) == after_releases:
+    def publish_or_stop(update):
+        if len(published) == after_updates:
             raise InterruptedError
-        published.append(publish(release))
+        published.append(publish(update))
 
-    with mock.patch.object(Release, "publish", publish_or_stop), pytest.raises(InterruptedError):
+    with mock.patch.object(Update, "publish", publish_or_stop), pytest.raises(InterruptedError):
         yield
 
 
@@ -61,7 +61,7 @@ def test_the_forecast_job_runs_from_csv_files(csv_folder, messy_folder, output):
     assert main(["forecast", csv_folder, output.root.uri, *AS_OF]) == 0
 
     assert_same_rows(output.read("forecast"), expected("forecast", messy_folder))
-    assert all("/date_forecast=" in folder for folder in output.latest().folders("forecast"))
+    assert all(file.startswith("date_forecast=") for file in stored_files(output, "forecast"))
     reported = output.read("forecast_violations").groupBy("rule_name").count()
     broken = expected("forecast_gate", messy_folder).to_pylist()
     assert dict(reported.collect()) == {rule["rule_name"]: rule["violations"] for rule in broken}
@@ -140,7 +140,7 @@ def test_each_delivery_is_ingested_once(inputs, output):
 
 def test_merges_can_be_split_reordered_stopped_and_repeated(inputs, output):
     history.store_history(inputs, output)
-    started = output.latest().folders(history.HISTORY_TABLE)
+    started = stored_files(output, history.HISTORY_TABLE)
     lines = inputs.read("delivery_lines")
     history.upsert_history(lines.where("line_id >= 90"), output)
     with stopped_before_publishing():
@@ -150,8 +150,7 @@ def test_merges_can_be_split_reordered_stopped_and_repeated(inputs, output):
 
     merged = output.read(history.HISTORY_TABLE).select(*HISTORY.readers, "change_kind")
     assert_same_rows(merged, expected("history_upsert", inputs.uri))
-    rewritten = set(started) - set(output.latest().folders(history.HISTORY_TABLE))
-    assert [folder.rpartition("/")[2] for folder in rewritten] == ["year=2026"]
+    assert partitions_of(started ^ stored_files(output, history.HISTORY_TABLE)) == {"year=2026"}
     quarantine = output.read(history.MERGE_QUARANTINE)
     assert 0 < quarantine.count() == quarantine.select("line_id").distinct().count()
 
@@ -189,19 +188,19 @@ def test_the_summary_notices_late_rows_that_have_no_load_time(spark, output):
 def test_a_backfill_resumes_and_redoes_single_dates(inputs, output):
     conformed = read_inputs(inputs)
 
-    def folders():
-        return set(output.latest().folders(backfill.ARCHIVE))
+    def files():
+        return stored_files(output, backfill.ARCHIVE)
 
-    with stopped_before_publishing(after_releases=1):
+    with stopped_before_publishing(after_updates=1):
         backfill.backfill(conformed, output, DEFAULT_CONFIG, dates_per_step=4)
     assert len(backfill.completed_dates(output)) == 4
-    first_step = folders()
+    first_step = files()
     backfill.backfill(conformed, output, DEFAULT_CONFIG)
-    complete = folders()
+    complete = files()
     assert first_step < complete
 
     backfill.backfill(conformed, output, DEFAULT_CONFIG, redo=[date(2024, 8, 15)])
-    assert [folder[-10:] for folder in complete - folders()] == ["2024-08-15"]
+    assert partitions_of(complete ^ files()) == {"date_forecast=2024-08-15"}
     assert_same_rows(output.read(backfill.ARCHIVE), expected("backtest_backfill", inputs.uri))
 
 

@@ -30,20 +30,35 @@ def test_the_realized_share_of_a_price_change_is_net_of_general_growth(spark):
     assert shares == {3: (1, pytest.approx(2 / 3)), 0: (1, None), None: (1, None)}
 
 
-def test_an_overrun_counts_the_reported_months_without_sales(spark):
-    days = [26, 0, 0, None, 0, 12, 0]
+@pytest.mark.parametrize(
+    ("projects", "days", "expected"),
+    [
+        # A week is left in January, which has sales.
+        ([("01-02", "01-24")], [6, 0], [(0, 1, 0, 0, 0)]),
+        # February, March and May are shut, and April isn't known.
+        ([("01-02", "01-25")], [1, 0, 0, None, 0, 12, 0], [(0, 1, 1, 3, 3)]),
+        # Two overlapping projects, and a reopening on plan.
+        ([("01-02", "02-10"), ("01-20", "06-05")], [1, 0, 0, 0, 0, 21], [(5, 1, 0, 0, 0)]),
+        # Adjoining projects are one, whose overrun is March.
+        ([("01-02", "01-31"), ("02-01", "02-28")], [1, 0, 0, 26], [(1, 1, 1, 1, 1)]),
+        # One long closure: February and March overrun the first project, and June the second.
+        (
+            [("01-02", "01-31"), ("04-01", "05-31")],
+            [1, 0, 0, 0, 0, 0, 26],
+            [(0, 1, 1, 2, 2), (1, 1, 1, 1, 1)],
+        ),
+        # The next project begins in the month in which the first was due.
+        ([("01-02", "02-03"), ("02-06", "03-31")], [1, 0, 0, 0, 9], [(1, 1, 1, 1, 1)]),
+    ],
+)
+def test_an_overrun_counts_only_unplanned_months_without_sales(spark, projects, days, expected):
+    planned = [("A", *(date.fromisoformat(f"2025-{day}") for day in ends)) for ends in projects]
     actuals = [("A", *row) for row in zip(months_from(date(2025, 1, 1), len(days)), days)]
-    projects = [
-        ("A", date(2025, 1, 2), date(2025, 1, 24)),
-        ("A", date(2025, 1, 30), date(2025, 2, 22)),
-        ("A", date(2025, 5, 1), date(2025, 7, 1)),
-        ("A", date(2025, 1, 1), date(2200, 1, 1)),
-    ]
     found = project_overruns(
-        frame(spark, projects, "loc_num string, shutdown date, reopen date"),
+        frame(spark, planned, "loc_num string, shutdown date, reopen date"),
         frame(spark, actuals, "loc_num string, month date, days int"),
     )
-    assert sorted(found.collect()) == [(0, 1, 0, 0, 0), (1, 1, 1, 2, 2), (2, 1, 1, 1, 1)]
+    assert sorted(found.collect()) == expected
 
 
 def test_planned_openings_are_set_against_the_latest_reported_one(spark):
@@ -51,7 +66,8 @@ def test_planned_openings_are_set_against_the_latest_reported_one(spark):
     requests = [
         ("A", asked, date(2025, 3, 1)),
         ("B", asked, date(2025, 3, 9)),
-        ("C", asked, date(2025, 3, 9)),
+        ("overdue", asked, date(2025, 3, 9)),
+        ("not yet due", asked, date(2026, 9, 1)),
         ("A", date(2025, 6, 20), date(2025, 3, 31)),
     ]
     actuals = [
@@ -63,8 +79,9 @@ def test_planned_openings_are_set_against_the_latest_reported_one(spark):
     found = opening_slippage(
         frame(spark, requests, "loc_num string, date_forecast date, open_date date"),
         frame(spark, actuals, "loc_num string, month date, open_date date"),
+        DEFAULT_CONFIG,
     )
-    assert found.collect() == [(2, 2, 1, 14.0, 30)]
+    assert found.collect() == [(2, 2, 1, 14.0, 30, 1)]
 
 
 def test_the_sales_effects_add_up_to_the_weighted_days(spark):

@@ -15,7 +15,7 @@ from tests.tables import frame, messy_chain, write_tables
 from tillcast import execution
 from tillcast.operators import medians
 from tillcast.operators.versions import history_versions
-from tillcast.queries import backtests, inputs, planning, prices, quality
+from tillcast.queries import backtests, days, inputs, planning, prices, quality
 from tillcast.sources.inputs import InputFolder
 
 
@@ -36,6 +36,17 @@ def test_forecast_months_are_neither_shuffled_nor_sorted(spark, messy_folder, pl
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("query", [prices.inflation_impute, quality.guard_days])
+def test_questions_about_requests_expand_only_their_spans(spark, messy_folder, plan_of, query):
+    expansions = re.findall(r"Generate explode.*months_out.*", plan_of(query(spark, messy_folder)))
+    assert expansions and not any("loc_num" in expansion for expansion in expansions)
+
+
+def test_analogue_months_are_picked_before_restatements_are_settled(spark, messy_folder, plan_of):
+    plan = plan_of(days.day_details(spark, messy_folder))
+    assert "LeftSemi" in plan.partition("partial_max(struct(loaded_at")[2]
+
+
 def test_restatements_are_reduced_before_the_only_shuffle(spark, messy_folder, plan_of):
     _, before_shuffle = plan_of(inputs.conform_history(spark, messy_folder)).split("Exchange")
     assert "partial_max" in before_shuffle
@@ -62,10 +73,12 @@ def test_the_worst_locations_are_limited_before_their_shuffle(spark, messy_folde
     assert "20, Partial" in plan_of(backtests.backtest_worst_locations(spark, messy_folder))
 
 
-def test_a_timeline_too_large_to_broadcast_is_shuffled(spark, messy_folder, plan_of, monkeypatch):
+def test_a_timeline_too_large_to_broadcast_joins_first(spark, messy_folder, plan_of, monkeypatch):
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 100)
     forecast = planning.forecast(spark, messy_folder)
-    assert not re.search(r"BroadcastHashJoin \[date_forecast", plan_of(forecast))
+    plan = plan_of(forecast)
+    assert not re.search(r"BroadcastHashJoin \[(date_forecast|day)", plan)
+    assert "Exchange" not in plan.partition("Generate inline")[0]
     assert_same_rows(forecast, expected("forecast", messy_folder))
 
 

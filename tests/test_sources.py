@@ -1,28 +1,24 @@
-"""Loading files, reading delivered lines and publishing tables."""
+"""Loading files and reading delivered lines."""
 
 import math
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows
 from tests.tables import HEADER, frame, raw_frame
-from tillcast.jobs.compaction import compact_tables
 from tillcast.sources.deliveries import FIELDS, read_lines
 from tillcast.sources.files import load_file, save_file
 from tillcast.sources.inference import column_kinds
 from tillcast.sources.inputs import InputFolder
-from tillcast.sources.outputs import Write
 
 
 @pytest.mark.parametrize("extension", ["csv", "PARQUET", "Json", "orc"])
 def test_awkward_values_survive_every_format(spark, tmp_path, extension):
     tables = {
         "sales_monthly": [
-            (" 007", "TBD", -1, None, math.nan, datetime(2026, 9, 6, 0, 30, 0, 123456)),
+            (" 007", "TBD", -1, "TBD\nask owner", math.nan, datetime(2026, 9, 6, 0, 30, 0, 123456)),
             ("#1", "2026-01-01", None, "null", -math.inf, datetime(2000, 1, 1)),
         ],
         "sales_days_future": [("1", "x", "y", None, "港区", 'was "T07", \\ and\na new line', 6)],
@@ -41,21 +37,12 @@ def test_csv_without_a_schema_is_inferred(spark, tmp_path):
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "export.csv").write_text(
         '"",inflation_factor_ending,open_date,note,days,month,loc_num\n'
-        "1,1.5,a,b,NA,2024-07-01,007\n"
+        "1,1.5,a,b,null,2024-07-01,007\n"
     )
     inputs = InputFolder(spark, str(tmp_path), {"sales_monthly": "export.csv"})
     assert inputs.read("sales_monthly").collect() == [("007", "2024-07-01", None, "a", 1.5, None)]
 
 
-@pytest.mark.parametrize(("note", "splittable"), [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_csv_files_are_split_unless_a_row_spans_lines(spark, tmp_path, note, splittable):
-    (tmp_path / "t.csv").write_text("days,price_group\n" + f" 26 ,{note}\n" * 500_000)
-    schema = StructType.fromDDL("days int, price_group string")
-    rows = load_file(spark, str(tmp_path), "t.csv", schema)
-    assert (rows.rdd.getNumPartitions() > 1) == splittable
-    assert rows.groupBy("days").count().collect() == [(26, 500_000)]
-
-
 def test_loading_errors_name_their_cause(spark, tmp_path):
     (tmp_path / "price_changes.csv").write_text("loc_num\n1\n")
     for name in ("cannibalization.csv", "cannibalization.json"):
@@ -101,6 +88,8 @@ def test_each_delivered_line_gets_its_outcome(spark):
         ("a.csv", 2, "7,07/2026,26,,1.5", "keyless", ("00007", None, 26, None, 1.5)),
         ("a.csv", 2, "7,2026-07-01,26,,1.5,", "malformed", nothing),
         ("a.csv", 2, "7,2026-07-01,26,", "malformed", nothing),
+        ("a.csv", 2, "7,2026-07-01,\t26,,", "malformed", nothing),
+        ("a.csv", 2, "7,\t2026-07-01,,,", "keyless", ("00007", *nothing[1:])),
         ("a.csv", 2, '7,2026-07-01,26,,"1,5"', "malformed", nothing),
         ("a.csv", 2, '7,2026-07-01,26,,"1', "malformed", nothing),
         ("a.csv", 2, '"7"8,2026-07-01,26,,1.5', "malformed", nothing),
@@ -125,84 +114,3 @@ def test_each_delivered_line_gets_its_outcome(spark):
     rows = [(n, case[0], datetime(2026, 11, 1), *case[1:3]) for n, case in enumerate(cases)]
     read = read_lines(raw_frame(spark, "delivery_lines", rows)).select("outcome", F.struct(*FIELDS))
     assert read.collect() == [case[3:] for case in cases]
-
-
-def yearly(spark, *rows):
-    return frame(spark, list(rows), "year int, note string")
-
-
-def test_writes_replace_append_and_replace_partitions(spark, output):
-    def after(*rows, **options):
-        with output.update() as tables:
-            tables.write(Write("notes", yearly(spark, *rows), "year", **options))
-        return sorted(output.read("notes").collect())
-
-    assert after() == []
-    assert after((1, "a"), (2, "a"), (3, "a")) == [(1, "a"), (2, "a"), (3, "a")]
-    assert after((2, "b"), append=True) == [(1, "a"), (2, "a"), (2, "b"), (3, "a")]
-    assert after((2, "c"), replacing=[2, 3]) == [(1, "a"), (2, "c")]
-    assert output.latest().read("notes", [2]).collect() == [(2, "c")]
-    assert after((4, "d")) == [(4, "d")]
-
-
-def test_readers_never_see_part_of_an_update(spark, output):
-    with output.update() as tables:
-        tables.write(Write("notes", yearly(spark, (1, "old"))))
-    with pytest.raises(RuntimeError), output.update() as tables:
-        tables.write(Write("notes", yearly(spark, (1, "new"))), Write("more", yearly(spark)))
-        tables.progress["done"] = True
-        raise RuntimeError("stopped")
-    assert output.read("notes").collect() == [(1, "old")]
-    assert not output.latest().has("more")
-    assert output.latest().progress == {}
-
-
-def test_replaced_files_stay_readable(spark, output):
-    with output.update() as tables:
-        tables.write(Write("notes", yearly(spark, (1, "old"))))
-    earlier, files = output.read("notes"), set(Path(output.root.uri).rglob("*"))
-    with output.update() as tables:
-        tables.write(Write("notes", yearly(spark, (1, "new"))))
-    assert earlier.collect() == [(1, "old")]
-    assert files < set(Path(output.root.uri).rglob("*"))
-
-
-def test_the_second_of_two_writers_fails(spark, output):
-    with pytest.raises(FileExistsError), output.update() as slow:
-        with output.update() as quick:
-            quick.write(Write("notes", yearly(spark, (1, "quick"))))
-        slow.write(Write("notes", yearly(spark, (1, "slow"))))
-    assert output.read("notes").collect() == [(1, "quick")]
-
-
-def test_compaction_rewrites_only_what_is_split(spark, output):
-    for rows in ([(1, "a"), (2, "a")], [(2, "b")], [(2, "c")]):
-        with output.update() as tables:
-            tables.write(
-                Write("notes", yearly(spark, *rows), "year", append=True),
-                Write("flat", yearly(spark, *rows), append=True),
-            )
-    before = output.latest()
-    compact_tables(output)
-
-    after = output.latest()
-    assert [len(after.folders(table)) for table in ("notes", "flat")] == [2, 1]
-    assert after.folders("notes")[0] == before.folders("notes")[0]
-    for table in after.names():
-        assert_same_rows(after.read(table), before.read(table))
-
-
-def test_unused_paths_cover_all_files_that_no_table_reads(spark, output):
-    for rows, replacing in [([(1, "a"), (2, "a")], None)] * 2 + [([(2, "b")], [2])]:
-        with output.update() as tables:
-            notes = yearly(spark, *rows)
-            tables.write(Write("notes", notes, "year", replacing), Write("flat", notes))
-    output.latest().write(Write("notes", yearly(spark, (3, "never published")), "year"))
-
-    def files(folders):
-        return {file for folder in folders for file in Path(folder).rglob("*.parquet")}
-
-    tables = output.latest()
-    used = files(folder for table in tables.names() for folder in tables.folders(table))
-    assert files(tables.unused_paths()) == files([output.root.uri]) - used
-    assert sum(path.endswith(".json") for path in tables.unused_paths()) == 2

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the batches, their order and restarts."""
 
+import itertools
 import shutil
+from datetime import date, datetime
 from functools import partial
 from unittest import mock
 
@@ -8,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, expected
+from tests.compare import assert_same_rows, expected, partitions_of, stored_files
 from tests.tables import messy_chain, tidy_chain, write_rows, write_tables
 from tillcast.jobs.deliveries import DELIVERED_HISTORY, DELIVERY_QUARANTINE
 from tillcast.jobs.history import HISTORY_QUARANTINE, HISTORY_TABLE
@@ -17,7 +19,7 @@ from tillcast.queries import DEFAULT_CONFIG
 from tillcast.reports.history import daily_loads, monthly_summary
 from tillcast.sources.deliveries import read_lines, rejected_lines
 from tillcast.sources.inputs import InputFolder
-from tillcast.sources.outputs import OutputFolder, Release
+from tillcast.sources.outputs import OutputFolder, Update
 from tillcast.streaming import history, requests
 from tillcast.streaming.batches import catch_up, read_feed
 from tillcast.streaming.deliveries import ingest_lines
@@ -36,12 +38,12 @@ def run_with_stops(spark, output, tmp_path):
         rows = messy_chain(seed=1)[table]
         for part in range(3):
             write_rows(tmp_path / "feed" / f"{part}.parquet", table, rows[part::3])
-        publish, script = Release.publish, iter(["publish", "stop", "publish and stop", "publish"])
+        publish, script = Update.publish, iter(["publish", "stop", "publish and stop", "publish"])
 
-        def scripted(release):
+        def scripted(update):
             step = next(script)
             if "publish" in step:
-                publish(release)
+                publish(update)
             if "stop" in step:
                 raise InterruptedError
 
@@ -49,7 +51,7 @@ def run_with_stops(spark, output, tmp_path):
             feed = read_feed(spark, str(tmp_path / "feed"), table, files_per_batch=1)
             catch_up(stream(feed, output))
 
-        with mock.patch.object(Release, "publish", scripted):
+        with mock.patch.object(Update, "publish", scripted):
             for _ in range(2):
                 with pytest.raises(StreamingQueryException, match="InterruptedError"):
                     start()
@@ -59,6 +61,59 @@ def run_with_stops(spark, output, tmp_path):
     return run
 
 
+@pytest.fixture
+def load(spark, output, tmp_path):
+    """Give a stream one more batch of history rows: location, month, days, level and load time."""
+    numbers = itertools.count()
+
+    def run(stream, *rows):
+        raw = [(*row[:3], None, row[3], datetime.fromisoformat(row[4])) for row in rows]
+        write_rows(tmp_path / "feed" / f"{next(numbers)}.parquet", HISTORY.table, raw)
+        catch_up(stream(read_feed(spark, str(tmp_path / "feed"), HISTORY.table), output))
+
+    return run
+
+
+def test_one_restated_row_corrects_its_month_and_leaves_the_others_alone(load, output):
+    usual = [(name, f"2026-0{n}-01", 20, 2.0, "2026-04-03") for name in "123456" for n in (1, 2, 3)]
+    load(history.maintain_monthly_totals, *usual)
+    files = stored_files(output, HISTORY_TABLE)
+    load(history.maintain_monthly_totals, ("01", "2026-02-11", None, 5.0, "2026-05-01"))
+    load(history.maintain_monthly_totals, ("2", "2026-02-01", 31, 9.0, "2026-03-01"))
+
+    assert partitions_of(files ^ stored_files(output, HISTORY_TABLE)) == {"month=2026-02-01"}
+    assert sorted(output.read(history.MONTHLY_TOTALS).drop("median_days").collect()) == [
+        (date(2026, 1, 1), 6, 6, 120, 2.0),
+        (date(2026, 2, 1), 6, 5, 100, 2.5),
+        (date(2026, 3, 1), 6, 6, 120, 2.0),
+    ]
+
+
+def test_states_are_appended_for_a_batch_and_folded_when_they_pile_up(load, output):
+    def after(*rows):
+        load(history.maintain_location_state, *rows)
+        state = history.location_state(output).select("loc_num", "total_days")
+        return output.read(history.LOCATION_STATES).count(), dict(state.collect())["00001"]
+
+    assert after(*((name, "2026-01-01", 20, 1.0, "2026-02-03") for name in "12")) == (2, 20)
+    files = stored_files(output, history.LOCATION_STATES)
+    assert after(("1", "2026-02-01", 5, 1.0, "2026-03-03")) == (3, 25)
+    assert after(("1", "2026-01-01", 10, 1.0, "2026-03-04")) == (4, 15)
+    assert files < stored_files(output, history.LOCATION_STATES)
+    assert after(("1", "2026-03-01", 1, 1.0, "2026-04-03")) == (2, 16)
+
+
+def test_loads_are_late_from_the_sixteenth_and_add_up_over_batches(load, output):
+    stream = partial(history.monitor_daily_loads, config=DEFAULT_CONFIG)
+    on_time = ("1", "2026-01-01", 26, 1.5, "2026-02-15T23:59")
+    load(stream, on_time, ("1", "2026-01-31", None, 1.5, "2026-02-16"))
+    load(stream, on_time, (None, "2025-01-01", None, None, "2026-02-16"))
+    assert sorted(output.read(history.DAILY_LOADS).collect()) == [
+        (date(2026, 2, 15), 2, 0, 0, 0),
+        (date(2026, 2, 16), 2, 1, 1, 1),
+    ]
+
+
 def test_delivered_lines_are_stored_or_quarantined_once(run_with_stops, inputs, output):
     run_with_stops("delivery_lines", ingest_lines)
     assert_same_rows(output.read(DELIVERED_HISTORY), expected("loaded_lines", inputs.uri))
@@ -94,7 +149,7 @@ def test_location_state_covers_the_twelve_latest_months(run_with_stops, inputs,
         span = (len(latest), latest[0].month, latest[-1].month)
         figures = (sum(days) if days else None, levels[-1] if levels else None)
         wanted.append((location, *span, *figures))
-    state = output.read(history.LOCATION_STATE).drop("months", "bucket")
+    state = history.location_state(output)
     assert sorted(state.collect()) == sorted(wanted)
 
 
@@ -111,7 +166,7 @@ def test_the_preferred_request_wins_whenever_it_arrives(run_with_stops, inputs,
     run_with_stops(REQUESTS.table, partial(requests.answer_requests, answerer=answerer))
 
     forecast = expected("forecast", inputs.uri).select(requests.ANSWER_COLUMNS)
-    assert_same_rows(output.read(requests.ANSWERS), forecast)
+    assert_same_rows(output.read(requests.ANSWERS).drop("bucket"), forecast)
     raw = inputs.read(REQUESTS.table)
     quarantined = output.read(requests.REQUEST_QUARANTINE).agg(F.sum("copies")).first()[0]
     assert quarantined == raw.count() - REQUESTS.usable(raw).count()
@@ -143,9 +198,11 @@ def test_a_displaced_request_loses_its_months_and_a_repeat_rewrites_nothing(
         feed = read_feed(spark, str(tmp_path / "feed"), REQUESTS.table)
         catch_up(requests.answer_requests(feed, output, answerer))
         months = output.read(requests.ANSWERS).groupBy("loc_num").count()
-        return dict(months.collect()), output.latest().folders(requests.ANSWERS)
-
-    deliver("first", A=None, B=None, C=None)
-    months, folders = deliver("closings", A="2026-11-05", B="2020-01-01")
-    assert months == {"0000A": 3, "0000C": 120}
-    assert deliver("repeats", A="2026-11-05", B=None, C=None) == (months, folders)
+        return dict(months.collect()), stored_files(output, requests.ANSWERS)
+
+    _, first_files = deliver("first", A=None, B=None, C=None, D=None)
+    _, files = deliver("closing", A="2026-11-05")
+    assert len(partitions_of(first_files ^ files)) == 1 < len(partitions_of(files))
+    months, files = deliver("closed", B="2020-01-01")
+    assert months == {"0000A": 3, "0000C": 120, "0000D": 120}
+    assert deliver("repeats", A="2026-11-05", B=None, C=None) == (months, files)

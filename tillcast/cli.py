@@ -18,24 +18,25 @@ from tillcast.config import ForecastConfig, Scope, with_assumptions
 from tillcast.jobs import history, refresh
 from tillcast.jobs.backfill import backfill
 from tillcast.jobs.catalog import load_tables
-from tillcast.jobs.compaction import compact_tables
 from tillcast.jobs.current import publish_current
 from tillcast.jobs.deliveries import ingest_deliveries
-from tillcast.jobs.forecast import run_forecast
+from tillcast.jobs.forecast import run_backtest_as_known, run_forecast
 from tillcast.jobs.monitoring import RUN_LOG, JobResult, flag_unusual_runs, run_logged
 from tillcast.jobs.prepare import prepare_inputs
+from tillcast.jobs.reconcile import reconcile
 from tillcast.jobs.summary import update_monthly_summary
 from tillcast.plans.forecast import ForecastPlan
 from tillcast.plans.inputs import read_inputs
 from tillcast.queries import all_queries
 from tillcast.session import build_session
-from tillcast.sources.files import FORMATS, save_file
+from tillcast.sources.files import FORMATS, load_file, save_file
 from tillcast.sources.inputs import InputFolder
 from tillcast.sources.outputs import OutputFolder
+from tillcast.sources.schemas import PRICE_CALENDAR_SCHEMA, Spellings
 from tillcast.streaming import history as history_streams
 from tillcast.streaming.batches import catch_up, read_feed
 from tillcast.streaming.deliveries import ingest_lines
-from tillcast.streaming.requests import Answerer, answer_requests
+from tillcast.streaming.requests import DEFAULT_BUCKETS, Answerer, answer_requests
 
 # The streams, each with the raw input that its feed delivers.
 STREAMS = {
@@ -72,7 +73,24 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _forecast(job: _Job) -> JobResult:
     """Store the forecast of every request."""
-    return run_forecast(job.inputs, job.output, job.config, job.args.strict)
+    spark, args, changes = job.inputs.spark, job.args, None
+    if args.price_calendar is not None:
+        file = _folder_and_name(args.price_calendar)
+        changes = load_file(spark, *file, PRICE_CALENDAR_SCHEMA, job.inputs.spellings, marked=True)
+    return run_forecast(
+        job.inputs,
+        job.output,
+        job.config,
+        args.strict,
+        store=args.store and OutputFolder(spark, args.store),
+        locations=args.locations,
+        price_calendar=changes,
+    )
+
+
+def _backtest_as_known(job: _Job) -> JobResult:
+    """Store each forecast date's backtest, from the history loaded before it."""
+    return run_backtest_as_known(job.inputs, job.output, job.config)
 
 
 def _prepare(job: _Job) -> JobResult:
@@ -95,6 +113,11 @@ def _store_history(job: _Job) -> JobResult:
     return history.store_history(job.inputs, job.output)
 
 
+def _store_calendar(job: _Job) -> JobResult:
+    """Store the calendar analogues of the stored history."""
+    return history.store_calendar(job.output, job.config)
+
+
 def _merge_history(job: _Job) -> JobResult:
     """Merge deliveries into the stored history."""
     return history.upsert_history(job.inputs.read("delivery_lines"), job.output)
@@ -133,10 +156,12 @@ def _publish_current(job: _Job) -> JobResult:
 
 _JOBS = {
     "forecast": _forecast,
+    "backtest-as-known": _backtest_as_known,
     "prepare": _prepare,
     "tables": _tables,
     "ingest": _ingest,
     "store-history": _store_history,
+    "store-calendar": _store_calendar,
     "merge-history": _merge_history,
     "versions": _versions,
     "summary": _summary,
@@ -162,8 +187,12 @@ def _parser() -> ArgumentParser:
         job.add_argument("inputs", help=_INPUTS_HELP)
         job.add_argument("output", help=_OUTPUT_HELP)
         _add_run_options(job)
-        _add_file_names(job)
-    jobs["forecast"].add_argument("--strict", action="store_true", help="enforce the stop rules")
+        _add_input_options(job)
+    forecast = jobs["forecast"]
+    forecast.add_argument("--strict", action="store_true", help="enforce the stop rules")
+    forecast.add_argument("--store", help="folder of a stored history and calendar to work from")
+    forecast.add_argument("--locations", nargs="+", metavar="NUMBER", help="forecast only these")
+    forecast.add_argument("--price-calendar", metavar="PATH", help="file of dated price changes")
     jobs["prepare"].set_defaults(scope=Scope.BACKTEST)
     jobs["tables"].add_argument("--database", default="tillcast", help="default: %(default)s")
     jobs["backfill"].add_argument(
@@ -177,8 +206,11 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--format", choices=FORMATS, default="parquet")
     stream.add_argument("--inputs", help="folder of the fixed inputs, for the requests stream")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    stream.add_argument(
+        "--buckets", type=int, default=DEFAULT_BUCKETS, help="of locations, for the requests stream"
+    )
     _add_run_options(stream)
-    _add_file_names(stream)
+    _add_input_options(stream)
 
     query = command("query", "Run a ready-made query.", _run_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
@@ -187,9 +219,12 @@ def _parser() -> ArgumentParser:
 
     table = command("table", "Read a stored table, or list them all.", _show_table)
     runs = command("runs", "Read the log of job runs, with unusual ones flagged.", _show_runs)
-    compact = command("compact", "Merge the small files that appends have left.", _compact)
-    unused = command("unused", "List the paths that no stored table needs.", _list_unused)
-    for sub in (table, runs, compact, unused):
+    recover = command("recover", "Finish the switch of a job that stopped during it.", _recover)
+    compare = command("reconcile", "Compare two stored forecasts.", _reconcile)
+    for side in ("old", "new"):
+        compare.add_argument(side, help="folder of a forecast table")
+    compare.add_argument("--tolerance", type=float, default=1e-9, help="default: %(default)s")
+    for sub in (table, runs, recover, compare):
         sub.add_argument("output", help=_OUTPUT_HELP)
     table.add_argument("name", nargs="?")
     for sub in (query, table, runs):
@@ -204,7 +239,7 @@ def _add_run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--assumptions", type=Path, metavar="TOML", help="file of other settings")
 
 
-def _add_file_names(parser: ArgumentParser) -> None:
+def _add_input_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--file",
         nargs=2,
@@ -213,6 +248,16 @@ def _add_file_names(parser: ArgumentParser) -> None:
         metavar=("TABLE", "NAME"),
         help="file of an input that isn't named after its table",
     )
+    parser.add_argument(
+        "--missing", action="append", default=[], metavar="TEXT", help="a spelling of null, as NA"
+    )
+    parser.add_argument(
+        "--date-layout", action="append", default=[], help="another layout of dates, as yyyy/MM/dd"
+    )
+
+
+def _spellings(args: Namespace) -> Spellings:
+    return Spellings(args.missing, args.date_layout)
 
 
 def _config(args: Namespace, base: ForecastConfig | None = None) -> ForecastConfig:
@@ -225,7 +270,7 @@ def _config(args: Namespace, base: ForecastConfig | None = None) -> ForecastConf
 
 
 def _run_job(name: str, spark: SparkSession, args: Namespace) -> int:
-    inputs = InputFolder(spark, args.inputs, dict(args.file))
+    inputs = InputFolder(spark, args.inputs, dict(args.file), _spellings(args))
     job = _Job(inputs, OutputFolder(spark, args.output), _config(args), args)
     if run_logged(job.output, name, partial(_JOBS[name], job)).refused:
         print(f"Refused; see the table {job.config.scope}_violations", file=sys.stderr)
@@ -242,12 +287,12 @@ def _run_stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream_writer(spark: SparkSession, args: Namespace) -> DataStreamWriter:
-    feed = read_feed(spark, args.feed, STREAMS[args.name], args.format)
+    feed = read_feed(spark, args.feed, STREAMS[args.name], args.format, spellings=_spellings(args))
     output, config = OutputFolder(spark, args.output), _config(args)
     if args.name == "requests":
         if args.inputs is None:
             raise SystemExit("The requests stream needs --inputs")
-        fixed = InputFolder(spark, args.inputs, dict(args.file))
+        fixed = InputFolder(spark, args.inputs, dict(args.file), _spellings(args))
         return answer_requests(feed, output, Answerer(fixed, config))
     writers = {
         "deliveries": ingest_lines,
@@ -268,7 +313,7 @@ def _run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _show_table(spark: SparkSession, args: Namespace) -> None:
-    tables = OutputFolder(spark, args.output).latest()
+    tables = OutputFolder(spark, args.output)
     if args.name is None:
         _print_lines(tables.names())
     else:
@@ -280,13 +325,14 @@ def _show_runs(spark: SparkSession, args: Namespace) -> None:
     _deliver(log.orderBy("started_at", ascending=False), args.save)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    output = OutputFolder(spark, args.output)
-    run_logged(output, "compact", partial(compact_tables, output))
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    OutputFolder(spark, args.output).finish_switch()
 
 
-def _list_unused(spark: SparkSession, args: Namespace) -> None:
-    _print_lines(OutputFolder(spark, args.output).latest().unused_paths())
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    old, new = map(spark.read.parquet, (args.old, args.new))
+    output = OutputFolder(spark, args.output)
+    run_logged(output, "reconcile", partial(reconcile, old, new, output, args.tolerance))
 
 
 def _print_lines(lines: Sequence[str]) -> None:
@@ -297,5 +343,9 @@ def _deliver(rows: DataFrame, path: str | None) -> None:
     if path is None:
         rows.show(truncate=60)
     else:
-        folder, slash, name = path.rpartition("/")
-        save_file(rows, folder + slash or ".", name)
+        save_file(rows, *_folder_and_name(path))
+
+
+def _folder_and_name(path: str) -> tuple[str, str]:
+    folder, slash, name = path.rpartition("/")
+    return folder + slash or ".", name

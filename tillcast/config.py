@@ -44,15 +44,17 @@ class PriceChange:
         effective: The first day of the new prices.
         notice_days: How long before that the change is known.
         hold_months: How long after it general inflation is held back.
+        realized_share: The part of this or any dated change that reaches the price level.
     """
 
     effective: date = date(2024, 7, 1)
     notice_days: int = 90
     hold_months: int = 5
+    realized_share: float = 1.0
 
-    @property
-    def announced(self) -> date:
-        return self.effective - timedelta(days=self.notice_days)
+    def __post_init__(self) -> None:
+        if not 0 <= self.realized_share <= 1:
+            raise ValueError(f"realized_share must lie from 0 through 1, not {self.realized_share}")
 
 
 @dataclass(frozen=True)

@@ -33,14 +33,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame now and keep it as Parquet, for large results read in several ways.
 
     Unlike a checkpoint, the copy lets each reader skip the columns and rows it doesn't need.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark).path("rows")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -49,9 +49,14 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return _shared_folder(spark).temporary_child("tillcast")
 
 
+def is_small(max_rows: int) -> bool:
+    """Whether a narrow frame of at most so many rows may be broadcast."""
+    return max_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     """Mark a narrow join side of at most ``max_rows`` rows for broadcast, or else for a shuffle."""
-    return F.broadcast(frame) if max_rows <= MAX_BROADCAST_ROWS else shuffled(frame)
+    return F.broadcast(frame) if is_small(max_rows) else shuffled(frame)
 
 
 def shuffled(frame: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tillcast.config import ForecastConfig, Scope
-from tillcast.jobs.forecast import forecast_write
+from tillcast.config import ForecastConfig
+from tillcast.jobs.forecast import archive_config, forecast_write
 from tillcast.jobs.monitoring import JobResult
 from tillcast.plans.forecast import ForecastPlan
 from tillcast.plans.inputs import Inputs
@@ -16,13 +16,8 @@ from tillcast.sources.outputs import OutputFolder, partition_values
 ARCHIVE = "backtest_archive"
 
 
-def archive_config(config: ForecastConfig) -> ForecastConfig:
-    """The settings under which no forecast date's backtest depends on another's requests."""
-    return replace(config, scope=Scope.BACKTEST, pool_dates=False)
-
-
 def completed_dates(output: OutputFolder) -> set[date]:
-    return set(map(date.fromisoformat, output.latest().progress.get(ARCHIVE, [])))
+    return set(map(date.fromisoformat, output.progress().get(ARCHIVE, [])))
 
 
 def backfill(
@@ -38,10 +33,11 @@ def backfill(
     Many dates are computed in one Spark job. Each step publishes its dates' partitions along with
     the record that they are complete, so a restart takes up with the step that was cut short.
     """
+    output.finish_switch()
     done = completed_dates(output)
     requested = partition_values(inputs.requests, "date_forecast")
     pending = sorted({day for day in requested if day < before and day not in done} | set(redo))
-    if not pending and output.latest().has(ARCHIVE):
+    if not pending and output.has(ARCHIVE):
         return JobResult()
 
     requests = inputs.requests.where(F.col("date_forecast").isin(pending))
@@ -52,7 +48,7 @@ def backfill(
         prepared = plan.checkpointed.where(F.col("date_forecast").isin(dates))
         write = forecast_write(ARCHIVE, plan, prepared)
         done.update(dates)
-        with output.update() as tables:
-            tables.write(replace(write, replacing=dates))
-            tables.progress[ARCHIVE] = sorted(day.isoformat() for day in done)
-    return JobResult(written=tables.read(ARCHIVE, pending))
+        with output.update() as update:
+            update.write(replace(write, replacing=dates))
+            update.progress[ARCHIVE] = sorted(day.isoformat() for day in done)
+    return JobResult(written=output.read(ARCHIVE).where(F.col("date_forecast").isin(pending)))

@@ -1,11 +1,13 @@
 """Turning the raw input files into typed tables that can be queried by name."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.jobs.history import with_year
 from tillcast.jobs.intake import REQUIRED_INPUTS, Intake
 from tillcast.jobs.monitoring import JobResult
 from tillcast.operators.conform import HISTORY
+from tillcast.operators.rows import union_all
 from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Write
 
@@ -15,18 +17,30 @@ def load_tables(inputs: RawInputs, output: OutputFolder, database: str) -> JobRe
 
     The history is partitioned by year. The result's accounts say what became of every raw row.
     """
-    intake = Intake(inputs, REQUIRED_INPUTS)
+    intake = Intake.read(inputs, REQUIRED_INPUTS)
     writes = [
-        Write(HISTORY.table, with_year(intake.accepted(HISTORY)), partition_by="year"),
-        *(Write(r.table, intake.accepted(r)) for r in REQUIRED_INPUTS if r is not HISTORY),
+        Write(HISTORY.table, with_year(intake.conformed(HISTORY)), ["year"]),
+        *(Write(r.table, intake.conformed(r)) for r in REQUIRED_INPUTS if r is not HISTORY),
         Write("input_quarantine", intake.quarantine()),
     ]
-    with output.update() as tables:
-        folders = tables.write(*writes)
-    output.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    for write, folder in zip(writes, folders):
-        _register(output.spark, f"{database}.{write.table}", write, folder)
-    return JobResult(intake.accounts(), output.spark.table(f"{database}.{HISTORY.table}"))
+    with output.update() as update:
+        update.write(*writes)
+    spark = output.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for write in writes:
+        _register(spark, f"{database}.{write.table}", write, output.root.path(write.table))
+
+    stored = union_all(
+        output.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("rows_stored"))
+        for table in (rules.table for rules in REQUIRED_INPUTS)
+    )
+    accounts = (
+        intake.accounts()
+        .join(stored, "table_name")
+        .withColumn("rows_superseded", F.expr("rows_read - rows_rejected - rows_stored"))
+        .select("table_name", "rows_read", "rows_rejected", "rows_superseded", "rows_stored")
+    )
+    return JobResult(accounts, spark.table(f"{database}.{HISTORY.table}"))
 
 
 def _register(spark: SparkSession, name: str, write: Write, folder: str) -> None:
@@ -35,7 +49,7 @@ def _register(spark: SparkSession, name: str, write: Write, folder: str) -> None
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and isn't an external table; choose another database")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    partitioning = f"PARTITIONED BY ({write.partition_by})" if write.partition_by else ""
+    partitioning = f"PARTITIONED BY ({', '.join(write.partition_by)})" if write.partition_by else ""
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
     columns = ", ".join(f"{column} {data_type}" for column, data_type in write.rows.dtypes)
     spark.sql(

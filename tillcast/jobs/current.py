@@ -23,9 +23,9 @@ def publish_current(plan: ForecastPlan, batch: DataFrame, output: OutputFolder)
     that they enter or leave are rewritten.
     """
     offered = newest_requests(batch).withColumnRenamed("date_forecast", "offered")
-    with output.update() as tables:
-        if tables.has(CURRENT_REQUESTS):
-            held = tables.read(CURRENT_REQUESTS).withColumnRenamed("date_forecast", "held")
+    with output.update() as update:
+        if output.has(CURRENT_REQUESTS):
+            held = output.read(CURRENT_REQUESTS).withColumnRenamed("date_forecast", "held")
             locations = stage(offered.join(held, "loc_num", "full"))
         else:
             locations = stage(offered.withColumn("held", F.lit(None).cast("date")))
@@ -35,11 +35,12 @@ def publish_current(plan: ForecastPlan, batch: DataFrame, output: OutputFolder)
 
         entering = plan.checkpointed.join(winners, REQUEST_KEY, "left_semi")
         rows = added = plan.months_by_date(entering).select(FORECAST_COLUMNS)
-        if tables.has(CURRENT_FORECAST):
-            staying = tables.read(CURRENT_FORECAST, dates).join(winners, "loc_num", "left_anti")
+        if output.has(CURRENT_FORECAST):
+            touched = output.read(CURRENT_FORECAST).where(F.col("date_forecast").isin(dates))
+            staying = touched.join(winners, "loc_num", "left_anti")
             rows = added.unionByName(staying.hint("rebalance", "date_forecast"))
-        tables.write(
-            Write(CURRENT_FORECAST, rows, "date_forecast", replacing=dates, clustered=True),
+        update.write(
+            Write(CURRENT_FORECAST, rows, ["date_forecast"], replacing=dates, clustered=True),
             Write(CURRENT_REQUESTS, locations.select(REQUEST_KEY)),
         )
     return JobResult(written=added)

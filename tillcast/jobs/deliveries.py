@@ -33,19 +33,19 @@ def ingest_deliveries(
     """
     if arrived_before is not None:
         lines = lines.where(F.col("arrived_at") < local_time(arrived_before))
-    with output.update() as tables:
-        if tables.has(DELIVERIES):
-            lines = _unrecorded(lines, tables.read(DELIVERIES))
+    with output.update() as update:
+        if output.has(DELIVERIES):
+            lines = _unrecorded(lines, output.read(DELIVERIES))
         read = stage(read_lines(lines))
-        tables.write(*line_writes(read), Write(DELIVERIES, delivery_outcomes(read), append=True))
+        update.write(*line_writes(read), Write.append(DELIVERIES, delivery_outcomes(read)))
     return line_result(read)
 
 
 def line_writes(read: DataFrame) -> list[Write]:
     """The appends of parsed lines to the raw table and to the quarantine."""
     return [
-        Write(DELIVERED_HISTORY, loaded_lines(read), partition_by="month", append=True),
-        Write(DELIVERY_QUARANTINE, rejected_lines(read), append=True),
+        Write.append(DELIVERED_HISTORY, loaded_lines(read), ["month"]),
+        Write.append(DELIVERY_QUARANTINE, rejected_lines(read)),
     ]
 
 

@@ -1,50 +1,110 @@
-"""The main job: from raw input files to a stored forecast."""
+"""The main job: from raw input files, or a stored history, to a stored forecast."""
+
+from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillcast.config import ForecastConfig
-from tillcast.jobs.intake import Intake
+from tillcast.config import ForecastConfig, Scope
+from tillcast.functions.values import location_key
+from tillcast.jobs.history import DAY_DETAILS, HISTORY_TABLE
+from tillcast.jobs.intake import PLAN_INPUTS, Intake, open_inputs, plan_inputs
 from tillcast.jobs.monitoring import JobResult
-from tillcast.operators.conform import PRICED_HISTORY, PROJECTS, REQUESTS
+from tillcast.operators.conform import PRICE_CALENDAR, PRICED_HISTORY, PROJECTS, REQUESTS
 from tillcast.operators.guards import rule_violations
-from tillcast.plans.forecast import FORECAST_COLUMNS, ForecastPlan
+from tillcast.plans.forecast import ForecastPlan
+from tillcast.plans.hindsight import without_hindsight
 from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Write
+from tillcast.sources.schemas import PRICE_CALENDAR_SCHEMA, as_declared
+
+BACKTEST_AS_KNOWN = "backtest_as_known"
 
 
 def run_forecast(
-    inputs: RawInputs, output: OutputFolder, config: ForecastConfig, strict: bool = False
+    inputs: RawInputs,
+    output: OutputFolder,
+    config: ForecastConfig,
+    strict: bool = False,
+    *,
+    store: OutputFolder | None = None,
+    locations: Collection[str] | None = None,
+    price_calendar: DataFrame | None = None,
 ) -> JobResult:
     """Store the forecast, partitioned by forecast date, as a table named after its scope.
 
     Beside it go ``<scope>_quarantine`` with the unusable input rows and ``<scope>_violations``
     with the rows that break a stop rule. If there are such rows, a ``strict`` run is refused: it
     stores those two tables and leaves an earlier forecast as it is.
+
+    Args:
+        store: Where the history and its calendar are stored. The raw history is then not read, and
+            the calendar stays as of the day it was made.
+        locations: Forecast as if only these locations had sent requests.
+        price_calendar: Raw rows of ``loc_num``, ``effective`` and ``inc``, any number per location,
+            in place of ``price_changes``. The forecast then has a ``price_multiplier`` too.
+    """
+    wanted = plan_inputs(inputs) if price_calendar is None else PLAN_INPUTS
+    marked = open_inputs(inputs, [*wanted, *([PRICED_HISTORY] if store is None else [])])
+    if price_calendar is not None:
+        marked[PRICE_CALENDAR] = as_declared(price_calendar, PRICE_CALENDAR_SCHEMA, "price_calendar")
+    keys = None if locations is None else [location_key(F.lit(name)) for name in locations]
+    if keys is not None:
+        marked[REQUESTS] = marked[REQUESTS].where(location_key("loc_num").isin(keys))
+
+    intake = Intake(marked)
+    if store is None:
+        conformed = intake.forecast_inputs()
+    else:
+        history = store.read(HISTORY_TABLE)
+        history = history if keys is None else history.where(F.col("loc_num").isin(keys))
+        conformed = replace(intake.forecast_inputs(history), calendar=store.read(DAY_DETAILS))
+    return _publish(str(config.scope), ForecastPlan(conformed, config), intake, output, strict)
+
+
+def run_backtest_as_known(
+    inputs: RawInputs, output: OutputFolder, config: ForecastConfig
+) -> JobResult:
+    """Store each forecast date's backtest as made on that day, from the history loaded before it.
+
+    Neither later loads nor other dates' requests change a date's rows. Projects, factors and price
+    changes have no load time and are taken whole. Quarantine and violations are stored as by
+    :func:`run_forecast`.
     """
-    intake = Intake.for_forecast(inputs, PRICED_HISTORY)
-    plan = ForecastPlan(intake.forecast_inputs(intake.accepted(PRICED_HISTORY)), config)
-    table = str(config.scope)
+    config = archive_config(config)
+    intake = Intake.read(inputs, [PRICED_HISTORY, *plan_inputs(inputs)])
+    plan = ForecastPlan(without_hindsight(intake.forecast_inputs(), config), config)
+    return _publish(BACKTEST_AS_KNOWN, plan, intake, output, strict=False)
+
+
+def archive_config(config: ForecastConfig) -> ForecastConfig:
+    """The settings under which no forecast date's backtest depends on another's requests."""
+    return replace(config, scope=Scope.BACKTEST, pool_dates=False)
+
+
+def forecast_write(table: str, plan: ForecastPlan, prepared: DataFrame | None = None) -> Write:
+    """The write of a plan's forecast, or of the part for some of its prepared requests."""
+    months = plan.months_by_date(plan.checkpointed if prepared is None else prepared)
+    return Write(table, months.select(plan.columns), ["date_forecast"], clustered=True)
+
+
+def _publish(
+    table: str, plan: ForecastPlan, intake: Intake, output: OutputFolder, strict: bool
+) -> JobResult:
     quarantine = Write(f"{table}_quarantine", intake.quarantine())
 
     def report(forecast: DataFrame) -> Write:
-        violations = rule_violations(intake.raw[REQUESTS], intake.raw[PROJECTS], forecast)
+        violations = rule_violations(intake.sifted[REQUESTS], intake.sifted[PROJECTS], forecast)
         return Write(f"{table}_violations", violations.hint("rebalance"))
 
-    with output.update() as tables:
+    with output.update() as update:
         if strict:
-            tables.write(report(plan.expand(plan.checkpointed)), quarantine)
-            if not tables.read(f"{table}_violations").isEmpty():
+            update.write(report(plan.expand(plan.checkpointed)), quarantine)
+            if not update.written(f"{table}_violations").isEmpty():
                 return JobResult(intake.accounts(), refused=True)
-            tables.write(forecast_write(table, plan))
-            stored = tables.read(table)
+            update.write(forecast_write(table, plan))
         else:
-            tables.write(forecast_write(table, plan), quarantine)
-            stored = tables.read(table)
-            tables.write(report(stored))
-        return JobResult(intake.accounts(), stored)
-
-
-def forecast_write(table: str, plan: ForecastPlan, prepared: DataFrame | None = None) -> Write:
-    """The write of a plan's forecast, or of the part for some of its prepared requests."""
-    months = plan.months_by_date(plan.checkpointed if prepared is None else prepared)
-    return Write(table, months.select(FORECAST_COLUMNS), "date_forecast", clustered=True)
+            update.write(forecast_write(table, plan), quarantine)
+            update.write(report(update.written(table)))
+    return JobResult(intake.accounts(), output.read(table))

@@ -1,4 +1,4 @@
-"""Keeping the conformed monthly history as a stored table, partitioned by year.
+"""Keeping the conformed monthly history as a stored table, partitioned by year or month.
 
 Each row also says how it compares with the table as it was first stored: ``change_kind`` is
 ``unchanged``, ``updated`` or ``inserted``, and an updated row keeps the ``replaced`` values. That
@@ -8,44 +8,59 @@ makes the comparison independent of the order and grouping of the merges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.execution import stage
+from tillcast.config import ForecastConfig
+from tillcast.execution import broadcast_if_small, stage
 from tillcast.jobs.deliveries import line_result
 from tillcast.jobs.intake import Intake
 from tillcast.jobs.monitoring import JobResult
-from tillcast.operators.conform import HISTORY, HISTORY_VALUES
+from tillcast.operators.calendar import day_details
+from tillcast.operators.conform import HISTORY, HISTORY_VALUES, MONTH_KEY
 from tillcast.operators.versions import history_versions
 from tillcast.sources.deliveries import loaded_lines, read_lines, rejected_lines
 from tillcast.sources.inputs import RawInputs
-from tillcast.sources.outputs import OutputFolder, Release, Write, partition_values
+from tillcast.sources.outputs import OutputFolder, Update, Write, is_one_of
 
 HISTORY_TABLE = "history"
+DAY_DETAILS = "day_details"
 HISTORY_QUARANTINE = "history_quarantine"
 MERGE_QUARANTINE = "merge_quarantine"
 VERSIONS_TABLE = "history_versions"
 
+# Up to this many stored rows for each new one, a merge arranges its partitions afresh.
+_REARRANGED_ROWS_PER_LOAD = 4
+
 
 def store_history(inputs: RawInputs, output: OutputFolder) -> JobResult:
     """Start the stored history afresh from the raw export."""
-    intake = Intake(inputs, [HISTORY])
-    with output.update() as tables:
-        tables.write(
-            starting_history(intake.accepted(HISTORY)),
+    intake = Intake.read(inputs, [HISTORY])
+    with output.update() as update:
+        update.write(
+            starting_history(intake.conformed(HISTORY)),
             Write(HISTORY_QUARANTINE, intake.quarantine()),
         )
-    return JobResult(intake.accounts(), intake.accepted(HISTORY))
+    return JobResult(intake.accounts(), output.read(HISTORY_TABLE))
+
+
+def store_calendar(output: OutputFolder, config: ForecastConfig) -> JobResult:
+    """Store the analogue table of the stored history. Forecasts can be made from the two."""
+    with output.update() as update:
+        update.write(Write(DAY_DETAILS, day_details(output.read(HISTORY_TABLE), config)))
+    return JobResult(written=output.read(DAY_DETAILS))
 
 
 def upsert_history(lines: DataFrame, output: OutputFolder) -> JobResult:
     """Merge delivered lines into the stored history. Merging them again changes nothing."""
-    with output.update() as tables:
-        return merge_deliveries(lines, tables)
+    read = stage(read_lines(lines))
+    with output.update() as update:
+        merge_deliveries(read, output, update)
+    return line_result(read)
 
 
 def store_versions(inputs: RawInputs, output: OutputFolder) -> JobResult:
     """Store every version of each location's month with the time it was current."""
-    with output.update() as tables:
-        tables.write(Write(VERSIONS_TABLE, history_versions(inputs.read(HISTORY.table))))
-        return JobResult(written=tables.read(VERSIONS_TABLE))
+    with output.update() as update:
+        update.write(Write(VERSIONS_TABLE, history_versions(inputs.read(HISTORY.table))))
+    return JobResult(written=output.read(VERSIONS_TABLE))
 
 
 def with_year(months: DataFrame) -> DataFrame:
@@ -53,34 +68,53 @@ def with_year(months: DataFrame) -> DataFrame:
 
 
 def starting_history(history: DataFrame) -> Write:
-    """The write that makes a conformed history the starting table."""
-    rows = _compared(history.withColumn("start", F.struct(*HISTORY_VALUES)))
-    return Write(HISTORY_TABLE, rows, partition_by="year")
+    """The write that makes a conformed history the starting table.
 
+    Its files are in the order of locations, so a reader of a few can skip most of each.
+    """
+    rows = _compared(history.withColumn("start", F.struct(*HISTORY_VALUES)))
+    arranged = rows.hint("rebalance", "year").sortWithinPartitions("year", "loc_num")
+    return Write(HISTORY_TABLE, arranged, ["year"], clustered=True)
 
-def merge_deliveries(lines: DataFrame, tables: Release) -> JobResult:
-    """Merge delivered lines, loaded at their arrival, and quarantine each unusable one once."""
-    read = stage(read_lines(lines))
-    rejected = rejected_lines(read)
-    if tables.has(MERGE_QUARANTINE):
-        rejected = rejected.join(tables.read(MERGE_QUARANTINE), "line_id", "left_anti")
-    changes = HISTORY.winners(loaded_lines(read).withColumnRenamed("arrived_at", "loaded_at"))
-    tables.write(merged_history(changes, tables), Write(MERGE_QUARANTINE, rejected, append=True))
-    return line_result(read)
 
+def merge_deliveries(read: DataFrame, output: OutputFolder, update: Update) -> list[int]:
+    """Merge parsed lines, loaded at their arrival, and return the years that this rewrites.
 
-def merged_history(changes: DataFrame, tables: Release) -> Write:
-    """The write that merges conformed rows into the history. Other years aren't even read."""
-    years = partition_values(changes, F.year("month"))
-    values, kind = F.struct(*HISTORY_VALUES), F.col("change_kind")
-    rows = changes.select(*HISTORY.readers, F.when(F.lit(False), values).alias("start"))
-    if tables.has(HISTORY_TABLE):
-        start = F.when(kind == "unchanged", values).otherwise(F.col("replaced"))
-        stored = tables.read(HISTORY_TABLE, years)
-        rows = stored.select(*HISTORY.readers, start.alias("start")).unionByName(rows)
-    # One shuffle both brings each key's two rows together and arranges the years for writing.
-    merged = HISTORY.winners(rows.repartitionByRange("month", "loc_num"), start=F.max("start"))
-    return Write(HISTORY_TABLE, _compared(merged), "year", replacing=years, clustered=True)
+    Each unusable line is quarantined once.
+    """
+    rejected = rejected_lines(read)
+    if output.has(MERGE_QUARANTINE):
+        rejected = rejected.join(output.read(MERGE_QUARANTINE), "line_id", "left_anti")
+    loads = loaded_lines(read).withColumnRenamed("arrived_at", "loaded_at")
+    merge = merged_history(loads, output, "year")
+    update.write(merge, Write.append(MERGE_QUARANTINE, rejected))
+    return list(merge.replacing)
+
+
+def merged_history(loads: DataFrame, output: OutputFolder, partition: str) -> Write:
+    """The write that merges stored or cached usable rows into the history.
+
+    Partitions without such a row aren't read. In the others, a small batch meets only the stored
+    rows with its keys, and the rest are copied to the new files without a shuffle.
+    """
+    sizes = dict(with_year(loads).groupBy(partition).count().collect())
+    values, count = F.struct(*HISTORY_VALUES), sum(sizes.values())
+    rivals = loads.select(*HISTORY.readers, F.when(F.lit(False), values).alias("start"))
+    unchallenged = None
+    if output.has(HISTORY_TABLE):
+        entries = output.root.child(HISTORY_TABLE).names()
+        if not all(name.startswith(("_", ".", f"{partition}=")) for name in entries):
+            raise ValueError(f"The history in {output.root.uri} isn't partitioned by {partition}")
+        stored = output.read(HISTORY_TABLE).where(is_one_of(partition, sizes))
+        if stored.count() > _REARRANGED_ROWS_PER_LOAD * count:
+            keys = broadcast_if_small(loads.select(MONTH_KEY).distinct(), count)
+            unchallenged = stored.join(keys, MONTH_KEY, "left_anti")
+            stored = stored.join(keys, MONTH_KEY, "left_semi")
+        start = F.when(F.col("change_kind") == "unchanged", values).otherwise(F.col("replaced"))
+        rivals = stored.select(*HISTORY.readers, start.alias("start")).unionByName(rivals)
+    rows = _compared(HISTORY.winners(rivals, start=F.max("start"))).hint("rebalance", partition)
+    rows = rows if unchallenged is None else rows.unionByName(unchallenged)
+    return Write(HISTORY_TABLE, rows, [partition], replacing=sorted(sizes), clustered=True)
 
 
 def _compared(history: DataFrame) -> DataFrame:

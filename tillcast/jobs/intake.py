@@ -1,6 +1,6 @@
 """Taking raw inputs into a job without losing track of a row."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,14 @@ from tillcast.execution import in_parallel, stage
 from tillcast.operators.conform import (
     CANNIBALIZATION,
     HISTORY,
+    PRICE_CALENDAR,
     PRICE_CHANGES,
+    PRICED_HISTORY,
     PROJECTS,
     REINVEST_FACTORS,
     REQUESTS,
     InputRules,
+    quarantined,
 )
 from tillcast.operators.factors import stack_factors
 from tillcast.operators.rows import union_all
@@ -25,59 +28,62 @@ PLAN_INPUTS = (REQUESTS, PROJECTS, CANNIBALIZATION, REINVEST_FACTORS)
 REQUIRED_INPUTS = (HISTORY, *PLAN_INPUTS)
 
 
+def open_inputs(source: RawInputs, inputs: Iterable[InputRules]) -> dict[InputRules, DataFrame]:
+    """The marked raw rows of each input. A missing file or column is reported before any work."""
+    steps = {rules: partial(source.read, rules.table, marked=True) for rules in inputs}
+    return dict(zip(steps, in_parallel(source.spark, steps.values())))
+
+
+def plan_inputs(source: RawInputs) -> list[InputRules]:
+    """What a forecast reads besides the history: requests, plans and any price changes."""
+    return [*PLAN_INPUTS, *([PRICE_CHANGES] if source.has(PRICE_CHANGES.table) else [])]
+
+
 class Intake:
-    """Raw inputs, each read once and split into conformed and quarantined rows."""
+    """Raw inputs, each parsed once and split into usable and quarantined rows.
 
-    def __init__(self, source: RawInputs, inputs: Iterable[InputRules]):
-        inputs = list(inputs)
-        # All files are opened first, so a missing file or column is reported before any work.
-        opened = in_parallel(source.spark, [partial(source.read, rules.table) for rules in inputs])
-        self.raw = dict(zip(inputs, opened))
-        sifted = in_parallel(source.spark, [partial(self._sift, rules) for rules in inputs])
-        self._sifted = dict(zip(inputs, sifted))
+    Nothing is shuffled for that. Competing rows are settled by whoever reads them, after its filters.
+    """
+
+    def __init__(self, marked: Mapping[InputRules, DataFrame]):
+        spark = next(iter(marked.values())).sparkSession
+        steps = [partial(stage, rules.sift(rows)) for rules, rows in marked.items()]
+        self.sifted = dict(zip(marked, in_parallel(spark, steps)))
 
     @classmethod
-    def for_forecast(cls, source: RawInputs, *others: InputRules) -> "Intake":
-        """The requests and plans of a forecast, any price changes, and ``others``."""
-        optional = [PRICE_CHANGES] if source.has(PRICE_CHANGES.table) else []
-        return cls(source, [*others, *PLAN_INPUTS, *optional])
+    def read(cls, source: RawInputs, inputs: Iterable[InputRules]) -> "Intake":
+        return cls(open_inputs(source, inputs))
+
+    def usable(self, rules: InputRules) -> DataFrame:
+        return rules.accepted(self.sifted[rules])
 
-    def accepted(self, rules: InputRules) -> DataFrame:
-        return rules.accepted(self._sifted[rules])
+    def conformed(self, rules: InputRules) -> DataFrame:
+        return rules.winners(self.usable(rules))
 
-    def forecast_inputs(self, history: DataFrame) -> Inputs:
-        """The conformed inputs, with a history that was taken in or is stored."""
+    def forecast_inputs(self, stored_history: DataFrame | None = None) -> Inputs:
+        """The inputs of a forecast, with the history that was taken in unless a stored one is given."""
+        loads = self.usable(PRICED_HISTORY) if stored_history is None else None
+        optional = (rules for rules in (PRICE_CHANGES, PRICE_CALENDAR) if rules in self.sifted)
         return Inputs(
-            requests=self.accepted(REQUESTS),
-            history=history,
-            projects=self.accepted(PROJECTS),
-            factors=stack_factors(self.accepted(CANNIBALIZATION), self.accepted(REINVEST_FACTORS)),
-            price_changes=self.accepted(PRICE_CHANGES) if PRICE_CHANGES in self.raw else None,
-            history_is_stored=True,
+            requests=self.conformed(REQUESTS),
+            history=stored_history if loads is None else PRICED_HISTORY.winners(loads),
+            loads=loads,
+            projects=self.usable(PROJECTS),
+            factors=stack_factors(self.usable(CANNIBALIZATION), self.usable(REINVEST_FACTORS)),
+            **{rules.table: self.conformed(rules) for rules in optional},
         )
 
     def quarantine(self) -> DataFrame:
         """Every distinct unusable row with its table, reason and number of copies."""
-        rejected = union_all(rules.rejected(rows) for rules, rows in self._sifted.items())
-        return rejected.hint("rebalance")
+        return quarantined(union_all(rules.rejected(rows) for rules, rows in self.sifted.items()))
 
     def accounts(self) -> DataFrame:
-        """Per input, its rows read and how they divide into rejected, superseded and stored."""
-        return union_all(_account(rules.table, rows) for rules, rows in self._sifted.items())
-
-    def _sift(self, rules: InputRules) -> DataFrame:
-        return stage(rules.sift(self.raw[rules]))
-
-
-def _account(table: str, sifted: DataFrame) -> DataFrame:
-    is_kept, copies = F.col("reason").isNull(), F.col("copies")
-    parts = {
-        "rows_read": copies,
-        "rows_rejected": F.when(~is_kept, copies),
-        "rows_superseded": F.when(is_kept, copies - 1),
-        "rows_stored": F.when(is_kept, 1),
-    }
-    return sifted.agg(
-        F.lit(table).alias("table_name"),
-        *(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in parts.items()),
-    )
+        """Per input, how many rows were read and how many of them rejected."""
+        return union_all(
+            sifted.agg(
+                F.lit(rules.table).alias("table_name"),
+                F.count("*").alias("rows_read"),
+                F.count("reason").alias("rows_rejected"),
+            )
+            for rules, sifted in self.sifted.items()
+        )

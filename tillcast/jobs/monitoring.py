@@ -105,5 +105,5 @@ def _seconds_since(began: float) -> float:
 def _append(output: OutputFolder, entry: dict) -> None:
     _logger.info(" ".join(f"{name}={value}" for name, value in entry.items()))
     values = {name: F.lit(entry.get(name)).cast(kind) for name, kind in _LOG_COLUMNS.items()}
-    with output.update() as tables:
-        tables.write(Write(RUN_LOG, one_row(output.spark, **values), append=True))
+    with output.update() as update:
+        update.write(Write.append(RUN_LOG, one_row(output.spark, **values)))

@@ -31,27 +31,26 @@ def prepare_inputs(inputs: RawInputs, output: OutputFolder, config: ForecastConf
     They hold the enriched history, the enriched requests, the project months, and the inflation
     schedule of the run's scope from its as-of date.
     """
-    intake = Intake(inputs, [HISTORY, REQUESTS, PROJECTS])
-    requests = enrich_requests(intake.accepted(REQUESTS), config)
+    intake = Intake.read(inputs, [HISTORY, REQUESTS, PROJECTS])
+    requests = enrich_requests(intake.conformed(REQUESTS), config)
     schedule = inflation_schedule(as_of_start(inputs.spark, config), config)
-    with output.update() as tables:
-        tables.write(
-            Write("prepared_history", enrich_dates(intake.accepted(HISTORY).drop("loaded_at"))),
+    with output.update() as update:
+        update.write(
+            Write("prepared_history", enrich_dates(intake.conformed(HISTORY).drop("loaded_at"))),
             Write("prepared_requests", requests.select(ENRICHED_COLUMNS)),
-            Write("prepared_project_months", project_months(intake.accepted(PROJECTS))),
+            Write("prepared_project_months", project_months(intake.conformed(PROJECTS))),
             Write("prepared_schedule", schedule.where(F.col("scope_name") == str(config.scope))),
             Write("prepared_quarantine", intake.quarantine()),
-            Write("missing_open_dates", missing_open_dates(intake.raw[REQUESTS])),
+            Write("missing_open_dates", missing_open_dates(intake.sifted[REQUESTS])),
         )
-        return JobResult(intake.accounts(), tables.read("prepared_history"))
+    return JobResult(intake.accounts(), output.read("prepared_history"))
 
 
 def prepared_summary(output: OutputFolder) -> DataFrame:
     """The rows, locations and range of dates of each stored dataset, year by year."""
-    tables = output.latest()
 
     def dated(dataset: str) -> DataFrame:
-        rows = tables.read(f"prepared_{dataset}")
+        rows = output.read(f"prepared_{dataset}")
         location = F.col("loc_num") if "loc_num" in rows.columns else F.lit(None).cast("string")
         return rows.select(
             F.lit(dataset).alias("dataset"),

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
-from tillcast.execution import shuffled
+from tillcast.execution import stage
 from tillcast.jobs.forecast import forecast_write
 from tillcast.jobs.history import HISTORY_TABLE, merge_deliveries, starting_history
-from tillcast.jobs.intake import Intake
+from tillcast.jobs.intake import Intake, plan_inputs
 from tillcast.jobs.monitoring import JobResult
-from tillcast.operators.conform import FORECAST_KEY, HISTORY, REQUEST_KEY
-from tillcast.operators.rows import pack_months
+from tillcast.operators.conform import HISTORY, REQUEST_KEY
 from tillcast.plans.forecast import FORECAST_COLUMNS, ForecastPlan
+from tillcast.sources.deliveries import read_lines
 from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Write
 
@@ -26,21 +26,21 @@ _PREVIOUS = {"previous_days": "days", "previous_inflation_factor": "inflation_fa
 
 def start_cycle(inputs: RawInputs, output: OutputFolder, config: ForecastConfig) -> JobResult:
     """Store the history and the forecast that :func:`refresh_forecast` carries on from."""
-    intake = Intake.for_forecast(inputs, HISTORY)
-    history = intake.accepted(HISTORY)
-    write = forecast_write(ROLLING_FORECAST, ForecastPlan(intake.forecast_inputs(history), config))
-    blanks = {
-        previous: F.lit(None).cast(write.rows.schema[name].dataType)
-        for previous, name in _PREVIOUS.items()
-    }
-    with output.update() as tables:
-        tables.write(
-            replace(write, rows=write.rows.withColumns(blanks)),
-            starting_history(history),
+    intake = Intake.read(inputs, [HISTORY, *plan_inputs(inputs)])
+    with output.update() as update:
+        update.write(
+            starting_history(intake.conformed(HISTORY)),
             Write(ROLLING_QUARANTINE, intake.quarantine()),
         )
-        tables.progress[ROLLING_FORECAST] = {"as_of": config.as_of.isoformat(), "refreshed": False}
-        return JobResult(intake.accounts(), tables.read(ROLLING_FORECAST))
+        plan = ForecastPlan(intake.forecast_inputs(update.written(HISTORY_TABLE)), config)
+        write = forecast_write(ROLLING_FORECAST, plan)
+        blanks = {
+            previous: F.lit(None).cast(write.rows.schema[name].dataType)
+            for previous, name in _PREVIOUS.items()
+        }
+        update.write(replace(write, rows=write.rows.withColumns(blanks)))
+        update.progress[ROLLING_FORECAST] = {"as_of": config.as_of.isoformat(), "refreshed": False}
+    return JobResult(intake.accounts(), output.read(ROLLING_FORECAST))
 
 
 def refresh_forecast(inputs: RawInputs, output: OutputFolder, config: ForecastConfig) -> JobResult:
@@ -50,27 +50,44 @@ def refresh_forecast(inputs: RawInputs, output: OutputFolder, config: ForecastCo
     others. Each row shows what it said before this as-of date; refreshing twice on one date keeps
     that comparison. History and forecast are published together.
     """
-    intake = Intake.for_forecast(inputs)
+    intake = Intake.read(inputs, plan_inputs(inputs))
+    lines = stage(read_lines(inputs.read("delivery_lines")))
     state = {"as_of": config.as_of.isoformat(), "refreshed": True}
-    with output.update() as tables:
-        stored = tables.read(ROLLING_FORECAST)
-        if tables.progress[ROLLING_FORECAST] != state:
+    with output.update() as update:
+        stored = output.read(ROLLING_FORECAST)
+        if update.progress[ROLLING_FORECAST] != state:
             stored = stored.withColumns({old: F.col(name) for old, name in _PREVIOUS.items()})
-        merge_deliveries(inputs.read("delivery_lines"), tables)
-        plan = ForecastPlan(intake.forecast_inputs(tables.read(HISTORY_TABLE)), config)
-        tables.write(
-            Write(ROLLING_FORECAST, _beside(plan, stored), "date_forecast", clustered=True),
+        years = merge_deliveries(lines, output, update)
+        untouched = output.read(HISTORY_TABLE).where(~F.col("year").isin(years))
+        history = untouched.unionByName(update.written(HISTORY_TABLE))
+        plan = ForecastPlan(intake.forecast_inputs(history), config)
+        update.write(
+            Write(ROLLING_FORECAST, _beside(plan, stored), ["date_forecast"], clustered=True),
             Write(ROLLING_QUARANTINE, intake.quarantine()),
         )
-        tables.progress[ROLLING_FORECAST] = state
-        return JobResult(intake.accounts(), tables.read(ROLLING_FORECAST))
+        update.progress[ROLLING_FORECAST] = state
+    return JobResult(intake.accounts(), output.read(ROLLING_FORECAST))
 
 
 def _beside(plan: ForecastPlan, stored: DataFrame) -> DataFrame:
-    """A plan's forecast with the previous values, which join each request before it is expanded."""
-    previous = pack_months(stored.select(*FORECAST_KEY, *_PREVIOUS), REQUEST_KEY, "by_month")
+    """A plan's forecast with the previous values, which meet each request before it is expanded.
+
+    One shuffle both brings the two together and arranges them for writing.
+    """
+    details = [name for name in plan.checkpointed.columns if name not in REQUEST_KEY]
+    requests = plan.checkpointed.select(*REQUEST_KEY, F.struct(*details).alias("request"))
+    months = stored.select(*REQUEST_KEY, F.struct("month", F.struct(*_PREVIOUS)).alias("entry"))
+    prepared = (
+        plan.by_date(requests.unionByName(months, allowMissingColumns=True))
+        .groupBy("date_forecast", "loc_num")
+        .agg(
+            F.first("request", ignorenulls=True).alias("request"),
+            F.map_from_entries(F.collect_list("entry")).alias("by_month"),
+        )
+        .select(*REQUEST_KEY, "request.*", "by_month")
+    )
     return (
-        plan.months_by_date(plan.prepared.join(shuffled(previous), REQUEST_KEY, "left"))
+        plan.expand(prepared)
         .withColumn("previous", F.try_element_at("by_month", "month"))
         .select(*FORECAST_COLUMNS, "previous.*")
     )

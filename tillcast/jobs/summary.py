@@ -32,8 +32,8 @@ def update_monthly_summary(
     read_until = loaded_before or _just_after_last_load(raw_history)
     seen = raw_history.where(F.coalesce(F.col("loaded_at") < local_time(read_until), F.lit(True)))
     loads = known_actuals(PRICED_HISTORY.usable(seen), config)
-    with output.update() as tables:
-        done = tables.progress.get(SUMMARY_TABLE)
+    with output.update() as update:
+        done = update.progress.get(SUMMARY_TABLE)
         if done is not None:
             # Four-digit years allow 120,000 months.
             stale = F.broadcast(_stale_months(seen, config, **done))
@@ -42,10 +42,10 @@ def update_monthly_summary(
         summary = monthly_summary(history).withColumn("written_as_of", F.lit(config.as_of))
         summary = fresh = materialize(summary)
         if done is not None:
-            kept = tables.read(SUMMARY_TABLE).join(fresh, "month", "left_anti")
+            kept = output.read(SUMMARY_TABLE).join(fresh, "month", "left_anti")
             summary = known_actuals(kept, config).unionByName(fresh)
-        tables.write(Write(SUMMARY_TABLE, summary))
-        tables.progress[SUMMARY_TABLE] = {
+        update.write(Write(SUMMARY_TABLE, summary))
+        update.progress[SUMMARY_TABLE] = {
             "read_until": read_until.isoformat(),
             "last_month": config.last_known_month.isoformat(),
         }

@@ -67,9 +67,17 @@ def monthly_median_days(history: DataFrame) -> DataFrame:
     return median_of_repeated(history, ["month"], "days", "median_days")
 
 
-def day_details(history: DataFrame, config: ForecastConfig) -> DataFrame:
-    """The analogue table of a conformed history; see :func:`analogues`."""
-    return analogues(monthly_median_days(known_actuals(history, config)))
+def day_details(
+    history: DataFrame, config: ForecastConfig, loads: DataFrame | None = None
+) -> DataFrame:
+    """The analogue table of a conformed history; see :func:`analogues`.
+
+    Only the analogue months are settled and counted. Which they are is read from ``loads``, the rows
+    before their restatements were settled, if the history isn't stored.
+    """
+    shapes = covered_shapes(history if loads is None else loads, config)
+    wanted = F.broadcast(shapes.select(F.col("year_ref").alias("month")))
+    return analogues(monthly_median_days(history.join(wanted, "month", "left_semi")))
 
 
 def covered_shapes(history: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -86,13 +94,14 @@ def analogues(medians: DataFrame) -> DataFrame:
 
     The last leap year to begin on a Wednesday was 2020, which left a hole in the history. Where
     such a shape has no month, a ``synthetic`` row takes the ordinary month with the same weekdays,
-    plus a day in February.
+    plus a day in February. Medians that have a ``date_forecast`` give one table for each.
     """
-    shaped = with_shape(medians)
+    shaped, dated = with_shape(medians), _dated(medians)
     uses = F.when(_mirrors_leap_wednesday("month"), F.lit([False, True])).otherwise(F.lit([False]))
     synthetic = F.col("synthetic")
     leap_day = (synthetic & (F.col("month_num") == 2)).cast("int")
     candidates = shaped.withColumn("synthetic", F.explode(uses)).select(
+        *dated,
         F.when(synthetic, "Wednesday").otherwise(F.col("jan1_day")).alias("jan1_day"),
         "month_num",
         (synthetic | F.col("leap_year")).alias("leap_year"),
@@ -101,9 +110,9 @@ def analogues(medians: DataFrame) -> DataFrame:
         synthetic,
     )
     return (
-        candidates.groupBy(SHAPE)
+        candidates.groupBy(*dated, *SHAPE)
         .agg(F.max(F.struct(~synthetic, "year_ref", "days_max", "synthetic")).alias("best"))
-        .select(*SHAPE, "best.year_ref", "best.days_max", "best.synthetic")
+        .select(*dated, *SHAPE, "best.year_ref", "best.days_max", "best.synthetic")
     )
 
 
@@ -120,11 +129,18 @@ def without_analogue(months: DataFrame, calendar: DataFrame) -> DataFrame:
 def _join_on_shape(months: DataFrame, calendar: DataFrame, how: str) -> DataFrame:
     calendar_shape = _shape_id(weekday_number("jan1_day"), F.col("month_num"), F.col("leap_year"))
     month_shape = _shape_id(jan1_weekday("month"), F.month("month"), is_leap_year("month"))
-    # There are 7 * 12 * 2 shapes, so the broadcast has at most 168 rows.
-    by_shape = F.broadcast(
-        calendar.select(calendar_shape.alias("shape"), "month_num", "year_ref", "days_max")
+    dated = _dated(calendar)
+    by_shape = calendar.select(
+        *dated, calendar_shape.alias("shape"), "month_num", "year_ref", "days_max"
     )
-    return months.withColumn("shape", month_shape).join(by_shape, "shape", how).drop("shape")
+    # There are 7 * 12 * 2 shapes, so one calendar has at most 168 rows.
+    by_shape = by_shape if dated else F.broadcast(by_shape)
+    shaped = months.withColumn("shape", month_shape)
+    return shaped.join(by_shape, [*dated, "shape"], how).drop("shape")
+
+
+def _dated(frame: DataFrame) -> list[str]:
+    return [name for name in frame.columns if name == "date_forecast"]
 
 
 def _shape_id(weekday: Column, month_num: Column, is_leap: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import clean_text, finite, location_key, parse_date, parse_month
+from tillcast.sources.schemas import MALFORMED
 
 # Stands for a closing that isn't known.
 FAR_FUTURE = date(2200, 1, 1)
@@ -72,30 +73,27 @@ class InputRules:
             .select(*self._winning_values(), *totals)
         )
 
-    def sift(self, raw: DataFrame) -> DataFrame:
-        """Conform and quarantine in one pass, accounting for every raw row.
+    def sift(self, marked: DataFrame) -> DataFrame:
+        """Type every raw row of a marked input, and say which are unusable, without a shuffle.
 
-        Conformed rows have a null ``reason``. Each distinct unusable row has its ``reason`` and
-        its ``raw_row`` as JSON. ``copies`` counts the raw rows behind either kind.
+        Those have a ``reason``, and a ``raw_row``: their text if malformed, else their JSON.
         """
-        is_unusable = F.col("reason").isNotNull()
+        raw_row = F.coalesce(MALFORMED, F.to_json("raw_row"))
         return (
-            self.typed(raw, F.struct("*").alias("raw_row"))
+            self.typed(marked, F.struct("*").alias("raw_row"), F.col(MALFORMED))
             .withColumn("reason", self._reason())
-            .withColumn("raw_row", F.when(is_unusable, F.to_json("raw_row")))
-            .groupBy(*self.key, "reason", "raw_row")
-            .agg(self._winner(), F.count("*").alias("copies"))
-            .select(*self._winning_values(), "reason", "raw_row", "copies")
+            .withColumn("raw_row", F.when(F.col("reason").isNotNull(), raw_row))
+            .drop(MALFORMED)
         )
 
     def accepted(self, sifted: DataFrame) -> DataFrame:
-        """The conformed rows among the result of :meth:`sift`."""
+        """The usable rows among the result of :meth:`sift`, repeats included."""
         return sifted.where(F.col("reason").isNull()).select(*self.readers)
 
     def rejected(self, sifted: DataFrame) -> DataFrame:
         """The unusable rows among the result of :meth:`sift`, alike for all inputs."""
         return sifted.where(F.col("reason").isNotNull()).select(
-            F.lit(self.table).alias("table_name"), "reason", "raw_row", "copies"
+            F.lit(self.table).alias("table_name"), "reason", "raw_row"
         )
 
     def through(self, column: str) -> "InputRules":
@@ -114,7 +112,7 @@ class InputRules:
     def _reason(self) -> Column:
         lacking = [F.when(F.isnull(name), f"no_{name}") for name in self.key + self.required]
         failing = [F.when(check(), reason) for reason, check in self.checks.items()]
-        return F.coalesce(*lacking, *failing)
+        return F.coalesce(F.when(F.isnotnull(MALFORMED), "malformed"), *lacking, *failing)
 
     def _winner(self) -> Column:
         if self.keep == "greatest":
@@ -126,6 +124,16 @@ class InputRules:
         return [name if name in self.key else f"winner.{name}" for name in self.readers]
 
 
+def quarantined(rejected: DataFrame) -> DataFrame:
+    """Each distinct rejected row with its number of ``copies``."""
+    return rejected.groupBy(rejected.columns).agg(F.count("*").alias("copies"))
+
+
+def history_owner(history: DataFrame) -> list[str]:
+    """Whose months a history has: each location's, or each request's own view of them."""
+    return REQUEST_KEY if "date_forecast" in history.columns else ["loc_num"]
+
+
 def is_reversed() -> Column:
     """Whether a typed project reopens before it shuts down."""
     return F.col("reopen") < F.col("shutdown")
@@ -148,6 +156,7 @@ REQUESTS = InputRules(
     },
     key=REQUEST_KEY,
     required=["open_date", "location_type_code"],
+    checks={"no_horizon": lambda: F.coalesce(F.col("months_predict") < 1, F.lit(False))},
     ranking=["open_date", "close_date", "location_type_code", "price_group", "months_predict"],
     keep="least",
 )
@@ -199,3 +208,11 @@ PRICE_CHANGES = InputRules(
     required=["inc"],
     ranking=["inc"],
 )
+
+PRICE_CALENDAR = InputRules(
+    table="price_calendar",
+    readers={"loc_num": location_key, "effective": parse_date, "inc": finite},
+    key=["loc_num", "effective"],
+    required=["inc"],
+    ranking=["inc"],
+)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.closures import closure_loss
+from tillcast.operators.conform import history_owner
 
 # The type of the locations that trade by a calendar of their own.
 OWN_CALENDAR_TYPE = "OCL"
@@ -19,7 +20,7 @@ def has_own_calendar() -> Column:
 
 def recent_months(history: DataFrame) -> DataFrame:
     """Each location's up to twelve latest conformed months, with ``recency`` from 1."""
-    latest_first = Window.partitionBy("loc_num").orderBy(F.desc("month"))
+    latest_first = Window.partitionBy(history_owner(history)).orderBy(F.desc("month"))
     return history.withColumn("recency", F.row_number().over(latest_first)).where(
         F.col("recency") <= RECENT_MONTHS
     )
@@ -45,18 +46,19 @@ def own_years(history: DataFrame) -> DataFrame:
         return F.array_max(F.filter("months", lambda month: month["number"] == number))["days"]
 
     month = F.struct(F.month("month").alias("number"), "month", "days")
+    owner = history_owner(history)
     return (
         recent_months(history)
-        .groupBy("loc_num")
+        .groupBy(owner)
         .agg(F.collect_list(month).alias("months"))
         .where(F.size("months") == RECENT_MONTHS)
-        .select("loc_num", F.transform(F.sequence(F.lit(1), F.lit(12)), days_in).alias("own_year"))
+        .select(*owner, F.transform(F.sequence(F.lit(1), F.lit(12)), days_in).alias("own_year"))
     )
 
 
 def with_own_year(requests: DataFrame, years: DataFrame) -> DataFrame:
     """Give the requests of the own-calendar type their location's row of :func:`own_years`."""
-    return requests.join(years, "loc_num", "left").withColumn(
+    return requests.join(years, history_owner(years), "left").withColumn(
         "own_year", F.when(has_own_calendar(), F.col("own_year"))
     )
 

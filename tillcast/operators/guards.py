@@ -8,11 +8,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.execution import splittable
 from tillcast.functions.dates import days_in_month
 from tillcast.functions.values import clean_text, location_key, parse_date
 from tillcast.operators.calendar import SHAPE, with_shape, without_analogue
 from tillcast.operators.conform import PROJECTS, REQUEST_KEY, REQUESTS, InputRules, is_reversed
-from tillcast.operators.horizon import requested_months
+from tillcast.operators.horizon import SPAN, horizon_days, requested_months
 from tillcast.operators.rows import union_all
 
 MAX_PRICE_LEVEL = 10
@@ -36,13 +37,14 @@ def is_plausible_level(column: str = "inflation_factor_ending") -> Column:
     return (F.col(column) > 0) & (F.col(column) <= MAX_PRICE_LEVEL)
 
 
-def missing_open_dates(raw_requests: DataFrame) -> DataFrame:
-    """The raw requests whose open date is ``missing`` or ``unreadable``, repeats included."""
-    reason = F.when(clean_text("raw_open_date").isNull(), "missing").otherwise("unreadable")
-    return (
-        REQUESTS.typed(raw_requests, F.col("open_date").alias("raw_open_date"))
-        .where(F.col("open_date").isNull())
-        .select(*REQUEST_KEY, "raw_open_date", reason.alias("reason"))
+def missing_open_dates(sifted_requests: DataFrame) -> DataFrame:
+    """The requests whose open date is ``missing`` or ``unreadable``, repeats included."""
+    written = F.from_json("raw_row", "open_date string")["open_date"]
+    is_missing = clean_text(written).isNull() & (F.col("reason") != "malformed")
+    return sifted_requests.where(F.col("open_date").isNull()).select(
+        *REQUEST_KEY,
+        written.alias("raw_open_date"),
+        F.when(is_missing, "missing").otherwise("unreadable").alias("reason"),
     )
 
 
@@ -98,9 +100,24 @@ def bad_inflation(months: DataFrame) -> DataFrame:
     )
 
 
-def missing_days(horizon_days: DataFrame) -> DataFrame:
-    """The forecast months whose analogue, ``year_ref``, has no days at any location."""
-    return horizon_days.where(F.col("days_max").isNull()).select(*REQUEST_KEY, "month", "year_ref")
+def may_have_bad_inflation(highest_curve: Column) -> Column:
+    """Whether an anchored request can have a month that :func:`bad_inflation` would report."""
+    change = 1 + F.abs(F.coalesce("inc", F.lit(0.0)))
+    ceiling = F.abs("anchor") * F.greatest(highest_curve, F.lit(1.0)) * change
+    return F.coalesce(ceiling > MAX_PRICE_LEVEL, F.lit(True))
+
+
+def missing_days(requests: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The months of enriched requests whose analogue, ``year_ref``, has no days at any location.
+
+    They are found once for all requests with the same span, so no other month is generated.
+    """
+    gaps = (
+        horizon_days(requests.select(SPAN).distinct(), calendar.where(F.isnull("days_max")))
+        .groupBy(SPAN)
+        .agg(F.collect_list(F.struct("month", "year_ref")).alias("gaps"))
+    )
+    return requests.join(splittable(gaps), SPAN).select(*REQUEST_KEY, F.inline("gaps"))
 
 
 def uncovered_months(requests: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -142,26 +159,24 @@ def unmatched_locations(raw_tables: Mapping[str, DataFrame], requests: DataFrame
     )
 
 
-def rule_violations(
-    raw_requests: DataFrame, raw_projects: DataFrame, forecast: DataFrame
-) -> DataFrame:
-    """One row for each stop rule that a raw input row or a forecast row breaks."""
-
-    def with_raw_row(rules: InputRules, raw: DataFrame) -> DataFrame:
-        return rules.typed(raw, F.struct(*rules.readers).alias("row"))
+def rule_violations(requests: DataFrame, projects: DataFrame, forecast: DataFrame) -> DataFrame:
+    """One row for each stop rule that a sifted input row or a forecast row breaks.
 
+    A malformed request has neither an open date nor a type.
+    """
+    figures = F.struct(*REQUEST_KEY, "month", "days", "inflation_factor")
     return union_all(
         [
             _violations(
-                with_raw_row(REQUESTS, raw_requests),
+                requests,
+                F.col("raw_row"),
                 missing_open_date=F.col("open_date").isNull(),
                 missing_type_code=F.col("location_type_code").isNull(),
             ),
-            _violations(with_raw_row(PROJECTS, raw_projects), reversed_project=is_reversed()),
+            _violations(projects, F.col("raw_row"), reversed_project=is_reversed()),
             _violations(
-                forecast.withColumn(
-                    "row", F.struct(*REQUEST_KEY, "month", "days", "inflation_factor")
-                ),
+                forecast,
+                F.to_json(figures, {"ignoreNullFields": "false"}),
                 missing_inflation=_lacks_inflation(),
                 inflation_too_high=_inflation_too_high(),
                 missing_days=F.col("days").isNull(),
@@ -182,9 +197,9 @@ def count_violations(violations: DataFrame) -> DataFrame:
     return violations.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def _violations(rows: DataFrame, **rules: Column) -> DataFrame:
-    as_json = F.to_json("row", {"ignoreNullFields": "false"}).alias("offending_row")
-    return _breaking(rows, "rule_name", **rules).select("rule_name", "loc_num", as_json)
+def _violations(rows: DataFrame, shown_as: Column, **rules: Column) -> DataFrame:
+    broken = _breaking(rows, "rule_name", **rules)
+    return broken.select("rule_name", "loc_num", shown_as.alias("offending_row"))
 
 
 def _breaking(rows: DataFrame, label: str, **rules: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
+from tillcast.execution import shuffled, splittable
 from tillcast.functions import ColumnOrName, as_column
 from tillcast.functions.dates import month_start, months_apart, selling_days
 from tillcast.operators.calendar import with_analogue
@@ -122,12 +123,25 @@ def timeline(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_analogue(requested_months(requests).drop("requests"), calendar)
 
 
-def along_timeline(requests: DataFrame, months: DataFrame) -> DataFrame:
-    """The rows of :func:`horizon_positions` that are ``months`` of a timeline, with its columns."""
+def along_timeline(requests: DataFrame, months: DataFrame, broadcast: bool) -> DataFrame:
+    """The rows of :func:`horizon_positions` that are ``months`` of a timeline, with its columns.
+
+    A timeline too large to ``broadcast`` is packed by forecast date and joined to the requests
+    before they are expanded. Either way the expanded rows aren't shuffled.
+    """
+    if not broadcast:
+        month = F.struct(*(name for name in months.columns if name != "date_forecast"))
+        packed = months.groupBy("date_forecast").agg(F.collect_list(month).alias("timeline"))
+        return (
+            requests.join(shuffled(splittable(packed)), "date_forecast")
+            .select(*requests.columns, F.inline("timeline"))
+            .where(F.col("months_out").between(F.col("first_out"), F.col("last_out")))
+        )
     # Spark packs two integers, unlike a date and an integer, into one key that is quick to find.
     day = F.unix_date("date_forecast")
+    by_day = F.broadcast(months.withColumn("day", day).drop("date_forecast"))
     return (
         horizon_positions(requests.withColumn("day", day))
-        .join(months.withColumn("day", day).drop("date_forecast"), ["day", "months_out"])
+        .join(by_day, ["day", "months_out"])
         .drop("day")
     )

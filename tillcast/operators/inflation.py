@@ -4,7 +4,7 @@ Everything that depends on the order of months is worked out once per forecast d
 row then needs only a lookup and two multiplications.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from tillcast.functions.dates import (
     selling_days,
     selling_days_in_month,
 )
-from tillcast.operators.horizon import SPAN, along_timeline
+from tillcast.operators.conform import history_owner
+from tillcast.operators.horizon import SPAN
 from tillcast.operators.rows import explode_range, one_row
 
 
@@ -29,25 +30,28 @@ def with_own_anchor(requests: DataFrame, history: DataFrame, config: ForecastCon
     )
     # Only these months of the history need shuffling. Four-digit years allow 120,000 of them.
     wanted = F.broadcast(dated.select("reported_month").distinct())
+    owner = history_owner(history)
     levels = history.select(
-        "loc_num",
+        *owner,
         F.col("month").alias("reported_month"),
         F.col("inflation_factor_ending").alias("own_anchor"),
     ).join(wanted, "reported_month", "left_semi")
-    return dated.join(levels, ["loc_num", "reported_month"], "left")
+    return dated.join(levels, [*owner, "reported_month"], "left")
 
 
-def peer_anchors(anchored: DataFrame, timeline: DataFrame, config: ForecastConfig) -> DataFrame:
+def peer_anchors(
+    anchored: DataFrame, months_of: Callable[[DataFrame], DataFrame], config: ForecastConfig
+) -> DataFrame:
     """The mean own anchor, ``peer_anchor``, of the requests of each type and reported month.
 
-    Each request weighs as much as the number of its months on the ``timeline``. Requests with the
-    same months are totalled first, so counting those costs nothing per location.
+    Each request weighs as much as the number of rows that ``months_of`` makes of it. Requests with
+    the same months are totalled first, so counting those costs nothing per location.
     """
     spans = anchored.groupBy(*SPAN, "reported_month", "location_type_code").agg(
         F.sum("own_anchor").alias("total"), F.count("own_anchor").alias("anchors")
     )
     return (
-        along_timeline(spans, timeline)
+        months_of(spans)
         .groupBy(_peers(config))
         .agg(F.try_divide(F.sum("total"), F.sum("anchors")).alias("peer_anchor"))
     )
@@ -130,25 +134,52 @@ def shifted_curve() -> Column:
     return F.when(is_within, F.col("held.curve")).otherwise(1.0)
 
 
-def in_price_window(config: ForecastConfig) -> Column:
-    """Whether the price change is announced on ``date_forecast`` but not yet in the actuals."""
+def in_price_window(config: ForecastConfig, effective: Column | None = None) -> Column:
+    """Whether a price change is announced on ``date_forecast`` but not yet in the actuals."""
     change, day = config.price_change, F.col("date_forecast")
-    return (day >= change.announced) & (
-        day < report_date(F.lit(change.effective), config.report_day)
-    )
+    effective = F.lit(change.effective) if effective is None else effective
+    is_announced = day >= F.date_sub(effective, change.notice_days)
+    return is_announced & (day < report_date(effective, config.report_day))
 
 
-def with_change_share(timeline: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Add ``change_share``: the part of the price change that a month gets, or null for none."""
-    effective = F.lit(config.price_change.effective)
+def realized_share(config: ForecastConfig, effective: Column) -> Column:
+    """The part of a price change that ``month`` gets, or null if the change comes later."""
     month, change_month = F.col("month"), month_start(effective)
     days_after = selling_days(effective, F.last_day(effective))
-    share = F.when(month > change_month, 1.0).when(
+    in_effect = F.when(month > change_month, 1.0).when(
         month == change_month, days_after / selling_days_in_month(change_month)
     )
+    return in_effect * config.price_change.realized_share
+
+
+def with_change_share(timeline: DataFrame, config: ForecastConfig) -> DataFrame:
+    """Add ``change_share``: the part of the price change that a month gets, or null for none."""
+    share = realized_share(config, F.lit(config.price_change.effective))
     return timeline.withColumn("change_share", F.when(in_price_window(config), share))
 
 
+def with_dated_changes(
+    requests: DataFrame, price_calendar: DataFrame, config: ForecastConfig
+) -> DataFrame:
+    """Add ``changes``: those of the location's conformed price changes that concern the request."""
+    change = F.struct("effective", "inc")
+    packed = price_calendar.groupBy("loc_num").agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    pending = F.filter("changes", lambda change: in_price_window(config, change["effective"]))
+    return requests.join(packed, "loc_num", "left").withColumn("changes", pending)
+
+
+def with_price_multiplier(months: DataFrame, config: ForecastConfig) -> DataFrame:
+    """Compound the request's ``changes`` into ``price_multiplier``, and apply it to the level."""
+
+    def compound(product: Column, change: Column) -> Column:
+        share = F.coalesce(realized_share(config, change["effective"]), F.lit(0.0))
+        return product * (1 + change["inc"] * share)
+
+    return months.withColumn(
+        "price_multiplier", F.coalesce(F.aggregate("changes", F.lit(1.0), compound), F.lit(1.0))
+    ).withColumn("inflation_factor", F.col("base_factor") * F.col("price_multiplier"))
+
+
 def with_price_level(months: DataFrame) -> DataFrame:
     """Add ``base_factor`` and, with the price change, ``inflation_factor`` to forecast months.
 

@@ -11,7 +11,7 @@ arithmetic is done before that, on one of two much smaller frames:
 """
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,15 @@ from tillcast.execution import (
     broadcast_if_small,
     file_count,
     in_parallel,
+    is_small,
     materialize,
     shuffled,
     task_count,
 )
+from tillcast.functions import as_column
 from tillcast.operators import days, factors, horizon, inflation
 from tillcast.operators.age import with_age
-from tillcast.operators.calendar import covered_shapes, day_details
+from tillcast.operators.calendar import covered_shapes, day_details, known_actuals
 from tillcast.operators.closures import closure_months
 from tillcast.operators.rows import greatest_by_month, pack_months
 from tillcast.plans.inputs import Inputs, Part, read_inputs
@@ -48,6 +50,9 @@ FORECAST_COLUMNS = [
     "age_group",
 ]
 
+# For sizing tasks: about how many months of history a report sets beside a request.
+_HISTORY_MONTHS = 360
+
 
 @dataclass(frozen=True)
 class RunExtent:
@@ -56,18 +61,23 @@ class RunExtent:
     max_timeline_rows: int
     max_peer_groups: int
     max_forecast_rows: int
+    requests: int
     capped_requests: int
     month_range: tuple[Column, Column]
 
     @classmethod
     def measure(cls, requests: DataFrame) -> "RunExtent":
-        measures = requests.where(horizon.has_months()).agg(
-            F.count_distinct("date_forecast") * (F.max("last_out") + 1),
+        def if_any(value: Column | str) -> Column:
+            return F.when(horizon.has_months(), as_column(value))
+
+        measures = requests.agg(
+            F.count_distinct("date_forecast") * (F.max(if_any("last_out")) + 1),
             F.count_distinct("date_forecast", "location_type_code"),
-            F.sum(F.col("last_out") - F.col("first_out") + 1),
+            F.sum(if_any(F.col("last_out") - F.col("first_out") + 1)),
+            F.count("*"),
             F.count_if(days.has_own_calendar()),
-            F.unix_date(F.min(horizon.month_at("first_out"))),
-            F.unix_date(F.max(horizon.month_at("last_out"))),
+            F.unix_date(F.min(if_any(horizon.month_at("first_out")))),
+            F.unix_date(F.max(if_any(horizon.month_at("last_out")))),
         )
         *sizes, first, last = (value or 0 for value in measures.first())
         return cls(*sizes, tuple(F.date_from_unix_date(F.lit(day)) for day in (first, last)))
@@ -76,37 +86,41 @@ class RunExtent:
 class ForecastPlan:
     """One forecast run over conformed inputs.
 
-    Creating it computes the timeline, the anchors and the planned closures and factors. The rest
-    is lazy.
+    Creating it computes the calendar, the timeline and the anchors. The rest is lazy.
 
     Attributes:
-        inputs: The inputs, with the history stored if the run forecasts selling days.
         requests: The enriched requests.
         extent: The size of the run.
         timeline: The months of each forecast date that have a calendar analogue, with its days.
     """
 
     def __init__(self, inputs: Inputs, config: ForecastConfig, parts: Part = Part.ALL):
+        self.inputs = inputs
         self.config = config
         self.parts = parts
         self.spark = inputs.requests.sparkSession
-        self.inputs, (self.requests, self.extent, self._planned) = in_parallel(
-            self.spark, [partial(self._take_history, inputs), partial(self._take_plans, inputs)]
-        )
-        self.timeline, self._anchored = in_parallel(
-            self.spark, [self._build_timeline, self._anchor_requests]
-        )
+        calendar, _ = in_parallel(self.spark, [self._take_calendar, self._take_requests])
+        self.timeline = materialize(horizon.timeline(self.requests, calendar))
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the forecast."""
+        has_calendar = self.inputs.price_calendar is not None
+        return [*FORECAST_COLUMNS, "price_multiplier"] if has_calendar else FORECAST_COLUMNS
+
+    @cached_property
+    def anchored(self) -> DataFrame:
+        """The requests with their ``anchor``, own or imputed, if the run forecasts prices."""
+        if Part.PRICES not in self.parts:
+            return self.requests
+        means = inflation.peer_anchors(self._own_anchors, self.along_timeline, self.config)
+        means = broadcast_if_small(means, self.extent.max_peer_groups)
+        return inflation.with_imputed_anchor(self._own_anchors, means, self.config)
 
     @cached_property
     def prepared(self) -> DataFrame:
         """The requests with all that :meth:`expand` needs, partitioned by location."""
-        requests = self._anchored
-        if Part.PRICES in self.parts:
-            timeline = self.sized_like_timeline(self.timeline)
-            means = inflation.peer_anchors(requests, timeline, self.config)
-            means = broadcast_if_small(means, self.extent.max_peer_groups)
-            requests = inflation.with_imputed_anchor(requests, means, self.config)
-        requests = self.by_location(requests)
+        requests = self.by_location(self.anchored)
         if Part.CAPS in self.parts:
             capped = self.requests.where(horizon.has_months() & days.has_own_calendar())
             capped = broadcast_if_small(capped, self.extent.capped_requests)
@@ -124,21 +138,44 @@ class ForecastPlan:
 
     def expand(self, prepared: DataFrame) -> DataFrame:
         """One row per prepared request and month, with every intermediate figure."""
-        return with_figures(horizon.along_timeline(prepared, self._lookup), self.config, self.parts)
+        return with_figures(self.along_timeline(prepared, self._lookup), self.config, self.parts)
+
+    def along_timeline(self, spans: DataFrame, timeline: DataFrame | None = None) -> DataFrame:
+        """Repeat rows for the months of their span that are on the timeline, or on one like it."""
+        months = self.timeline if timeline is None else timeline
+        return horizon.along_timeline(spans, months, is_small(self.extent.max_timeline_rows))
+
+    def having_months(self, requests: DataFrame) -> DataFrame:
+        """The requests that would expand into any row. Only their distinct spans are expanded."""
+        spans = self.along_timeline(self.requests.select(horizon.SPAN).distinct())
+        filled = broadcast_if_small(spans.select(horizon.SPAN).distinct(), self.extent.requests)
+        return requests.join(filled, horizon.SPAN, "left_semi")
+
+    def highest_curve(self) -> Column:
+        """The greatest factor by which inflation moves any anchor of the run."""
+        return self._lookup.agg(F.max("held.curve")).scalar()
+
+    def actuals(self) -> DataFrame:
+        """The reported months of the requested locations. No other's are settled or shuffled."""
+        locations = broadcast_if_small(self.requests.select("loc_num"), self.extent.requests)
+        return known_actuals(self.inputs.history, self.config).join(locations, "loc_num", "left_semi")
 
     def months(self) -> DataFrame:
         """All requests expanded. Grouping these rows by location or request needs no shuffle."""
         return self.expand(self.prepared)
 
     def months_by_date(self, prepared: DataFrame) -> DataFrame:
-        """Requests expanded for writing: a small forecast date gets one task, a large one many."""
-        order = ["date_forecast", "loc_num"]
+        """Stored prepared requests, expanded for writing."""
+        return self.expand(self.by_date(prepared).sortWithinPartitions("date_forecast", "loc_num"))
+
+    def by_date(self, stored: DataFrame) -> DataFrame:
+        """Partition rows of requests so that a small forecast date gets one task, a large one many."""
         tasks = file_count(self.spark, self.extent.max_forecast_rows)
-        return self.expand(prepared.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
+        return stored.repartitionByRange(tasks, "date_forecast", "loc_num")
 
     def forecast(self) -> DataFrame:
         """One row per location, forecast date and month."""
-        return self.months().select(FORECAST_COLUMNS)
+        return self.months().select(self.columns)
 
     def by_location(self, frame: DataFrame) -> DataFrame:
         """Partition conformed rows like ``prepared``, so that they join it where they are.
@@ -146,7 +183,8 @@ class ForecastPlan:
         The count is fixed because adaptive execution sees only the rows' size before expansion.
         A location's conformed rows are bounded by the calendar, so none of them is hot.
         """
-        return frame.repartition(task_count(self.spark, self.extent.max_forecast_rows), "loc_num")
+        rows = max(self.extent.max_forecast_rows, self.extent.requests * _HISTORY_MONTHS)
+        return frame.repartition(task_count(self.spark, rows), "loc_num")
 
     def sized_like_timeline(self, frame: DataFrame) -> DataFrame:
         """Choose how to join a frame that has at most one row per forecast date and month."""
@@ -162,34 +200,41 @@ class ForecastPlan:
             timeline = inflation.with_change_share(timeline, config)
         if Part.FACTORS in self.parts and config.scope == Scope.BACKTEST:
             timeline = factors.with_last_visible(timeline, config)
-        return self.sized_like_timeline(timeline)
-
-    def _take_history(self, inputs: Inputs) -> Inputs:
-        # Only selling days need all of the history conformed. Anchors need a few of its months.
-        return inputs.with_stored_history() if self.parts & Part.DAYS else inputs
+        return timeline
+
+    def _take_calendar(self) -> DataFrame:
+        history, loads = self.inputs.history, self.inputs.loads
+        if self.inputs.calendar is not None:
+            return self.inputs.calendar
+        if self.parts & Part.DAYS:
+            return materialize(day_details(history, self.config, loads))
+        return materialize(covered_shapes(history if loads is None else loads, self.config))
+
+    def _take_requests(self) -> None:
+        self.requests = materialize(horizon.enrich_requests(self.inputs.requests, self.config))
+        (self.extent, self._planned), self._own_anchors = in_parallel(
+            self.spark, [self._take_plans, self._take_anchors]
+        )
 
-    def _take_plans(self, inputs: Inputs) -> tuple[DataFrame, RunExtent, DataFrame | None]:
+    def _take_plans(self) -> tuple[RunExtent, DataFrame | None]:
         """Measure the requests, and settle the closures and factors of the months they reach."""
-        requests = materialize(horizon.enrich_requests(inputs.requests, self.config))
-        extent, tables = RunExtent.measure(requests), []
+        extent, tables = RunExtent.measure(self.requests), []
         if Part.CLOSURES in self.parts:
-            tables.append(closure_months(inputs.projects, extent.month_range))
+            tables.append(closure_months(self.inputs.projects, extent.month_range))
         if Part.FACTORS in self.parts:
-            tables.append(inputs.factors.where(F.col("month").between(*extent.month_range)))
-        return requests, extent, materialize(greatest_by_month(*tables)) if tables else None
+            tables.append(self.inputs.factors.where(F.col("month").between(*extent.month_range)))
+        return extent, greatest_by_month(*tables) if tables else None
 
-    def _build_timeline(self) -> DataFrame:
-        make_calendar = day_details if self.parts & Part.DAYS else covered_shapes
-        calendar = make_calendar(self.inputs.history, self.config)
-        return materialize(horizon.timeline(self.requests, calendar))
-
-    def _anchor_requests(self) -> DataFrame:
+    def _take_anchors(self) -> DataFrame | None:
         if Part.PRICES not in self.parts:
-            return self.requests
-        anchored = inflation.with_own_anchor(self.requests, self.inputs.history, self.config)
-        if self.inputs.price_changes is None:
+            return None
+        inputs = self.inputs
+        anchored = inflation.with_own_anchor(self.requests, inputs.history, self.config)
+        if inputs.price_calendar is not None:
+            anchored = inflation.with_dated_changes(anchored, inputs.price_calendar, self.config)
+        if inputs.price_changes is None:
             return materialize(anchored.withColumn("inc", F.lit(None).cast("double")))
-        return materialize(anchored.join(self.inputs.price_changes, "loc_num", "left"))
+        return materialize(anchored.join(inputs.price_changes, "loc_num", "left"))
 
 
 def make_forecast(
@@ -237,6 +282,8 @@ def with_figures(months: DataFrame, config: ForecastConfig, parts: Part) -> Data
         months = days.with_net_days(months)
     if Part.PRICES in parts:
         months = inflation.with_price_level(months)
+    if "changes" in months.columns:
+        months = inflation.with_price_multiplier(months, config)
     if Part.FACTORS in parts:
         months = months.withColumns(factors.factor_columns(config.scope))
     return with_age(months).withColumn("concept_code", F.col("location_type_code"))

@@ -1,13 +1,13 @@
 """The conformed tables that a forecast is made from."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import Flag, auto
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillcast.config import ForecastConfig
-from tillcast.execution import fan_out, in_parallel, stage
+from tillcast.execution import fan_out, in_parallel
 from tillcast.operators.calendar import covered_shapes, day_details, known_actuals
 from tillcast.operators.conform import (
     CANNIBALIZATION,
@@ -41,7 +41,11 @@ class Inputs:
     """Typed inputs without unusable rows. Only projects and factors may still repeat a key.
 
     Attributes:
-        history_is_stored: Whether reading the history again is a mere scan.
+        history: One row per location and month. Each reader picks the months or locations that it
+            needs, and Spark applies that choice before any restatements are settled.
+        loads: The rows from which the history is settled, if it isn't stored.
+        calendar: The analogue table, if it is stored.
+        price_calendar: Dated price changes, which take the place of ``price_changes``.
     """
 
     requests: DataFrame
@@ -49,13 +53,9 @@ class Inputs:
     projects: DataFrame | None = None
     factors: DataFrame | None = None
     price_changes: DataFrame | None = None
-    history_is_stored: bool = False
-
-    def with_stored_history(self) -> "Inputs":
-        """The same inputs with the raw history scanned and shuffled now, once for all readers."""
-        if self.history_is_stored:
-            return self
-        return replace(self, history=stage(self.history), history_is_stored=True)
+    loads: DataFrame | None = None
+    calendar: DataFrame | None = None
+    price_calendar: DataFrame | None = None
 
 
 def conformed(raw: RawInputs, rules: InputRules) -> DataFrame:
@@ -76,7 +76,8 @@ def read_actuals(raw: RawInputs, config: ForecastConfig, rules: InputRules) -> D
 
 
 def read_calendar(raw: RawInputs, config: ForecastConfig) -> DataFrame:
-    return day_details(conformed(raw, DAYS_HISTORY), config)
+    loads = usable(raw, DAYS_HISTORY)
+    return day_details(DAYS_HISTORY.winners(loads), config, loads)
 
 
 def read_covered_shapes(raw: RawInputs, config: ForecastConfig) -> DataFrame:
@@ -92,7 +93,7 @@ def read_inputs(raw: RawInputs, parts: Part = Part.ALL) -> Inputs:
     """Open the inputs that ``parts`` need. No rows are read yet."""
     history_rules = PRICED_HISTORY if Part.PRICES in parts else DAYS_HISTORY
     steps = {
-        "history": lambda: conformed(raw, history_rules).drop("loaded_at"),
+        "loads": partial(usable, raw, history_rules),
         "requests": partial(conformed, raw, REQUESTS),
     }
     if Part.CLOSURES in parts:
@@ -101,4 +102,5 @@ def read_inputs(raw: RawInputs, parts: Part = Part.ALL) -> Inputs:
         steps["factors"] = partial(usable_factors, raw)
     if Part.PRICES in parts and raw.has(PRICE_CHANGES.table):
         steps["price_changes"] = partial(conformed, raw, PRICE_CHANGES)
-    return Inputs(**dict(zip(steps, in_parallel(raw.spark, steps.values()))))
+    tables = dict(zip(steps, in_parallel(raw.spark, steps.values())))
+    return Inputs(history=history_rules.winners(tables["loads"]).drop("loaded_at"), **tables)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.config import ForecastConfig
-from tillcast.jobs.backfill import archive_config
+from tillcast.jobs.forecast import archive_config
 from tillcast.operators.conform import DAYS_HISTORY, HISTORY, PROJECTS, REQUESTS
 from tillcast.operators.versions import anchors_as_known
 from tillcast.plans.forecast import plan_from
@@ -58,7 +58,7 @@ def opening_slippage(
     """Planned against real opening dates, by how far ahead they were planned."""
     inputs = InputFolder(spark, folder)
     return accuracy.opening_slippage(
-        conformed(inputs, REQUESTS), read_actuals(inputs, config, HISTORY)
+        conformed(inputs, REQUESTS), read_actuals(inputs, config, HISTORY), config
     )
 
 

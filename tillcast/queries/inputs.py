@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.config import ForecastConfig
+from tillcast.jobs.intake import REQUIRED_INPUTS
 from tillcast.operators import calendar
 from tillcast.operators.conform import HISTORY, PRICED_HISTORY, PROJECTS, REQUESTS
 from tillcast.operators.horizon import with_horizon
 from tillcast.operators.rows import greatest_by_month
 from tillcast.plans.inputs import conformed, read_actuals, usable_factors
 from tillcast.queries import DEFAULT_CONFIG
+from tillcast.reports.profile import profile_inputs
 from tillcast.sources.deliveries import read_data_lines
 from tillcast.sources.inputs import InputFolder
 
 
+def input_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values, and which, each column of the five required inputs has once it is read."""
+    return profile_inputs(InputFolder(spark, folder), [rules.table for rules in REQUIRED_INPUTS])
+
+
 def load_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of delivered CSV files, typed, with those that don't fit marked."""
     return read_data_lines(InputFolder(spark, folder).read("delivery_lines"), "csv")

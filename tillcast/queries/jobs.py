@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
+from tillcast.execution import in_parallel
 from tillcast.jobs import backfill, current, deliveries, history, monitoring, refresh, summary
-from tillcast.jobs.forecast import run_forecast
+from tillcast.jobs.forecast import run_backtest_as_known, run_forecast
+from tillcast.jobs.reconcile import reconcile
 from tillcast.operators.conform import HISTORY
 from tillcast.operators.guards import count_violations
 from tillcast.plans.forecast import plan_from
@@ -33,7 +35,38 @@ def forecast_gate(
     output = OutputFolder.scratch(spark)
     run_forecast(InputFolder(spark, folder), output, config, strict=True)
     counts = count_violations(output.read(f"{config.scope}_violations"))
-    return counts.withColumn("published", F.lit(output.latest().has(config.scope)))
+    return counts.withColumn("published", F.lit(output.has(config.scope)))
+
+
+def forecast_from_store(
+    spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The forecast of a run that sees only the history and calendar that an earlier run stored."""
+    inputs, store = InputFolder(spark, folder), OutputFolder.scratch(spark)
+    history.store_history(inputs, store)
+    history.store_calendar(store, config)
+    return run_forecast(inputs, OutputFolder.scratch(spark), config, store=store).written
+
+
+def forecast_as_known(
+    spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each forecast date's backtest, made only from the history that was loaded before it."""
+    inputs, output = InputFolder(spark, folder), OutputFolder.scratch(spark)
+    return run_backtest_as_known(inputs, output, config).written
+
+
+def forecast_reconcile(
+    spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """What hindsight changes: the archive of backtests against those made without it."""
+
+    def archive() -> DataFrame:
+        inputs = read_inputs(InputFolder(spark, folder))
+        return backfill.backfill(inputs, OutputFolder.scratch(spark), config).written
+
+    old, new = in_parallel(spark, [archive, partial(forecast_as_known, spark, folder, config)])
+    return reconcile(old, new, OutputFolder.scratch(spark)).written
 
 
 def ingest_deliveries(
@@ -83,7 +116,7 @@ def backtest_backfill(
     pause_at: date = date(2025, 1, 1),
 ) -> DataFrame:
     """The archive of backtests, built up to the forecast date ``pause_at`` and then resumed."""
-    inputs = read_inputs(InputFolder(spark, folder)).with_stored_history()
+    inputs = read_inputs(InputFolder(spark, folder))
     output = OutputFolder.scratch(spark)
     backfill.backfill(inputs, output, config, before=pause_at)
     backfill.backfill(inputs, output, config)

@@ -40,9 +40,10 @@ def inflation_impute(
     spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The starting price level of each request that has months, filled in where it is missing."""
-    months = plan_from(spark, folder, config, Part.PRICES).months()
-    columns = ["reported_month", "concept_code", "anchor", "imputed"]
-    return months.select(*REQUEST_KEY, *columns).distinct()
+    plan = plan_from(spark, folder, config, Part.PRICES)
+    concept = F.col("location_type_code").alias("concept_code")
+    requests = plan.having_months(plan.anchored)
+    return requests.select(*REQUEST_KEY, "reported_month", concept, "anchor", "imputed")
 
 
 def inflation_curve(

@@ -14,14 +14,15 @@ from tillcast.operators.conform import (
 )
 from tillcast.operators.rows import union_all
 from tillcast.plans.forecast import plan_from
-from tillcast.plans.inputs import Part, conformed, read_calendar, read_covered_shapes, read_requests
+from tillcast.plans.inputs import Part, conformed, read_calendar, read_covered_shapes
 from tillcast.queries import DEFAULT_CONFIG
 from tillcast.sources.inputs import InputFolder
 
 
 def guard_open_date(spark: SparkSession, folder: str) -> DataFrame:
     """The raw requests that lack a usable open date."""
-    return guards.missing_open_dates(InputFolder(spark, folder).read(REQUESTS.table))
+    marked = InputFolder(spark, folder).read(REQUESTS.table, marked=True)
+    return guards.missing_open_dates(REQUESTS.sift(marked))
 
 
 def guard_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,9 @@ def guard_inflation(
     spark: SparkSession, folder: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The requests whose forecast price level is missing or above ten."""
-    return guards.bad_inflation(plan_from(spark, folder, config, Part.PRICES).months())
+    plan = plan_from(spark, folder, config, Part.PRICES)
+    suspects = plan.anchored.where(guards.may_have_bad_inflation(plan.highest_curve()))
+    return guards.bad_inflation(plan.expand(plan.by_location(suspects)))
 
 
 def guard_days(
@@ -51,9 +54,8 @@ def guard_days(
 ) -> DataFrame:
     """The forecast rows without selling days, with the history month that is to blame."""
     inputs = InputFolder(spark, folder)
-    return guards.missing_days(
-        horizon.horizon_days(read_requests(inputs, config), read_calendar(inputs, config))
-    )
+    requests = horizon.enrich_requests(conformed(inputs, REQUESTS), config)
+    return guards.missing_days(requests, read_calendar(inputs, config))
 
 
 def guard_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

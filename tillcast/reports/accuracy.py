@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.config import ForecastConfig
 from tillcast.execution import materialize, shuffled
 from tillcast.functions.dates import months_apart, selling_days_in_month
-from tillcast.operators.calendar import SHAPE, known_actuals, with_shape
+from tillcast.operators.calendar import SHAPE, with_shape
 from tillcast.operators.conform import MONTH_KEY, REQUEST_KEY
 from tillcast.operators.guards import is_plausible_days, is_plausible_level
 from tillcast.operators.horizon import TIMELINE_KEY, months_out
@@ -113,10 +114,11 @@ def analogue_accuracy(actuals: DataFrame) -> DataFrame:
     )
 
 
-def opening_slippage(requests: DataFrame, actuals: DataFrame) -> DataFrame:
+def opening_slippage(requests: DataFrame, actuals: DataFrame, config: ForecastConfig) -> DataFrame:
     """How much later than planned locations opened, by how many months ahead the plan was.
 
-    The real opening is the one given in the location's latest reported month that has any.
+    The real opening is the one given in the location's latest reported month that has any. Plans
+    for a reported month that have none are ``overdue_openings``; their slip isn't known yet.
     """
     opened = (
         actuals.where(F.col("open_date").isNotNull())
@@ -126,13 +128,15 @@ def opening_slippage(requests: DataFrame, actuals: DataFrame) -> DataFrame:
     slip = F.datediff("opened", "open_date")
     return (
         requests.where(F.col("open_date") > F.col("date_forecast"))
-        .join(opened, "loc_num")
+        .join(opened, "loc_num", "left")
+        .where(F.isnotnull("opened") | (F.trunc("open_date", "month") <= config.last_known_month))
         .groupBy(months_apart("date_forecast", "open_date").alias("months_ahead"))
         .agg(
-            F.count("*").alias("openings"),
+            F.count("opened").alias("openings"),
             F.count_if(slip > 0).alias("late_openings"),
             F.avg(slip).alias("mean_slip_days"),
             F.max(slip).alias("max_slip_days"),
+            F.count_if(F.isnull("opened")).alias("overdue_openings"),
         )
     )
 
@@ -143,7 +147,7 @@ def _beside_actual(plan: ForecastPlan, column: str) -> DataFrame:
     Later months aren't generated, and the history from before the run isn't shuffled.
     """
     in_range = F.col("month").between(*plan.extent.month_range)
-    actuals = known_actuals(plan.inputs.history, plan.config).where(in_range)
+    actuals = plan.actuals().where(in_range)
     packed = pack_months(plan.by_location(actuals.select(*MONTH_KEY, column)), ["loc_num"], "seen")
     last_reported = F.least("last_out", months_out(F.lit(plan.config.last_known_month)))
     requests = plan.prepared.join(shuffled(packed), "loc_num").withColumn("last_out", last_reported)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillcast.execution import shuffled
 from tillcast.functions.dates import reported_month
 from tillcast.operators.age import age_group, age_years
-from tillcast.operators.calendar import known_actuals
 from tillcast.operators.conform import MONTH_KEY, REQUEST_KEY
 from tillcast.operators.horizon import newest_requests
 from tillcast.plans.forecast import ForecastPlan
@@ -181,7 +180,7 @@ def actuals_and_forecast(plan: ForecastPlan) -> DataFrame:
     """One monthly series per location: its reported history, then its newest forecast."""
     newest = shuffled(newest_requests(plan.by_location(plan.requests)))
     actuals = (
-        plan.by_location(known_actuals(plan.inputs.history, plan.config))
+        plan.by_location(plan.actuals())
         .join(newest, "loc_num")
         .where(F.col("month") <= reported_month("date_forecast", plan.config.report_day))
         .withColumnRenamed("inflation_factor_ending", "inflation_factor")

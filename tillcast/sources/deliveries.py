@@ -16,19 +16,13 @@ from tillcast.functions.values import (
     parse_month,
     parse_number,
 )
+from tillcast.sources.csv import field_value, split_fields
 
 FIELDS = ("loc_num", "month", "days", "open_date", "inflation_factor_ending")
 DELIVERY_KEY = ["file_name", "arrived_at"]
 OUTCOMES = ("loaded", "skipped", "malformed", "keyless", "unsupported")
 REJECTED_OUTCOMES = ("malformed", "keyless", "unsupported")
 
-_CSV_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
-_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "true"}
-# Only lines of exactly five whole fields are passed to from_csv. It would accept a line that is
-# cut inside quotes, and fail the whole job on one with thousands of commas.
-_CSV_FIELD = r' *+(?:"(?:[^"]++|"")*+" *+|(?!")[^,]*+)'
-_CSV_LINE = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(FIELDS) - 1}}}\z"
-
 _JSON_SCHEMA = (
     "loc_num string, month string, days int, open_date string, "
     "inflation_factor_ending double, unparsed string"
@@ -49,11 +43,11 @@ def read_lines(lines: DataFrame) -> DataFrame:
     """
     kind = _line_format()
     is_skipped = _is_skipped(kind)
-    is_csv = ~is_skipped & (kind == "csv") & F.col("line_text").rlike(_CSV_LINE)
+    is_csv = ~is_skipped & (kind == "csv")
     is_json = ~is_skipped & (kind == "json")
     parsed = lines.withColumns(
         {
-            "csv": F.when(is_csv, F.from_csv("line_text", _CSV_SCHEMA, _CSV_OPTIONS)),
+            "csv": F.when(is_csv, split_fields("line_text", len(FIELDS))),
             "json": F.when(is_json, F.from_json("line_text", _JSON_SCHEMA, _JSON_OPTIONS)),
         }
     ).withColumn("record", F.coalesce(_csv_record(F.col("csv")), _json_record(F.col("json"))))
@@ -114,13 +108,14 @@ def _is_skipped(kind: Column) -> Column:
     return is_blank | ((kind == "csv") & (F.col("line_no") == 1))
 
 
-def _csv_record(fields: Column) -> Column:
+def _csv_record(written: Column) -> Column:
+    fields = {name: field_value(F.get(written, place)) for place, name in enumerate(FIELDS)}
     days = parse_integer(fields["days"])
     factor = parse_number(fields["inflation_factor_ending"])
     fits = (days.isNotNull() | clean_text(fields["days"]).isNull()) & (
         factor.isNotNull() | clean_text(fields["inflation_factor_ending"]).isNull()
     )
-    return _record(fields, fits, days, factor)
+    return _record(fields, written.isNotNull() & fits, days, factor)
 
 
 def _json_record(fields: Column) -> Column:
@@ -128,13 +123,14 @@ def _json_record(fields: Column) -> Column:
     # line break. Counting the line's values as array elements catches that.
     is_one_value = F.json_array_length(F.concat(F.lit("["), "line_text", F.lit("]"))) == 1
     fits = fields["unparsed"].isNull() & is_one_value & F.col("line_text").rlike(r"\}\s*\z")
-    return _record(fields, fits, fields["days"], fields["inflation_factor_ending"])
+    factor = fields["inflation_factor_ending"]
+    return _record(fields, fields.isNotNull() & fits, fields["days"], factor)
 
 
-def _record(fields: Column, fits: Column, days: Column, factor: Column) -> Column:
+def _record(fields: Column | dict, fits: Column, days: Column, factor: Column) -> Column:
     """The fields of a well-formed line in a layout common to both formats, else null."""
     return F.when(
-        fields.isNotNull() & fits,
+        fits,
         F.struct(
             *(fields[name].alias(name) for name in ("loc_num", "month", "open_date")),
             days.alias("days"),

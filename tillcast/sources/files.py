@@ -1,21 +1,22 @@
 """Loading and saving tables in the format that their file extension names."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from tillcast.sources.csv import read_csv
 from tillcast.sources.filesystem import Folder
-from tillcast.sources.schemas import FREE_TEXT_COLUMNS, as_declared
+from tillcast.sources.inference import with_inferred_types
+from tillcast.sources.schemas import MALFORMED, Spellings, as_declared
 
 FORMATS = ("csv", "parquet", "json", "orc")
+JSON_OPTIONS = {"columnNameOfCorruptRecord": MALFORMED}
 
-# A header line, and quotes inside quoted fields doubled as in RFC 4180.
-CSV_DIALECT = {"header": "true", "escape": '"'}
-
-# By default Spark's text writers cut timestamps to milliseconds, and its CSV writer trims text.
+# By default Spark's text writers cut timestamps to milliseconds, and its CSV writer trims text and
+# escapes quotes with a backslash.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_WRITE_OPTIONS = {"csv": CSV_DIALECT | _MICROSECONDS | _UNTRIMMED, "json": _MICROSECONDS}
+_RFC_4180 = {"header": "true", "escape": '"'}
+_WRITE_OPTIONS = {"csv": _RFC_4180 | _MICROSECONDS | _UNTRIMMED, "json": _MICROSECONDS}
 
 
 def file_format(name: str) -> str:
@@ -27,12 +28,18 @@ def file_format(name: str) -> str:
 
 
 def load_file(
-    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType | None = None,
+    spellings: Spellings = Spellings(),
+    marked: bool = False,
 ) -> DataFrame:
     """Load a file, or a folder of part files, from a local folder or URI.
 
-    A schema picks and types the file's columns by name. Without one Spark infers it, which for
-    CSV and JSON lines costs a pass over the data.
+    A schema picks and types the file's columns by name. Without one the types are inferred, which
+    for CSV and JSON lines costs a pass over the data. A row that is damaged, or has a value that
+    doesn't fit its type, stays as a row of nulls; ``marked`` adds its text as ``malformed_row``.
 
     Raises:
         ValueError: The extension is unknown, or the file lacks a column of the schema.
@@ -43,12 +50,14 @@ def load_file(
     if not source.has(name):
         raise FileNotFoundError(f"No such input file: {path}")
     if kind == "csv":
-        rows = _load_csv(spark, path, schema)
+        rows = read_csv(spark, path)
+        rows = with_inferred_types(rows, spellings) if schema is None else rows
     elif kind == "json":
-        rows = spark.read.json(path, schema)
+        rows = spark.read.json(path, schema and with_mark(schema), **JSON_OPTIONS)
     else:
         rows = spark.read.load(path, kind)
-    return rows if schema is None else as_declared(rows, schema, path)
+    rows = rows if schema is None else as_declared(rows, schema, path, spellings)
+    return rows if marked else rows.drop(MALFORMED)
 
 
 def save_file(frame: DataFrame, folder: str, name: str) -> None:
@@ -58,25 +67,6 @@ def save_file(frame: DataFrame, folder: str, name: str) -> None:
     frame.write.options(**_WRITE_OPTIONS.get(kind, {})).save(path, kind)
 
 
-def may_span_lines(schema: StructType) -> bool:
-    """Whether CSV rows may hold line breaks inside quotes."""
-    return not FREE_TEXT_COLUMNS.isdisjoint(schema.names)
-
-
-def _load_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    """A CSV file with inferred types, or as text if a schema is to be applied."""
-    # Spark can't split a file whose rows span lines, so it is told so only if some really do.
-    spans_lines = (schema is None or may_span_lines(schema)) and _has_open_quote(spark, path)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=spans_lines)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    # Every part must have this header. Spark calls an unnamed column by its position.
-    names = ["" if name == f"_c{n}" else name for n, name in enumerate(reader.csv(path).columns)]
-    header = StructType([StructField(name, StringType()) for name in names])
-    return reader.csv(path, header, enforceSchema=False)
-
-
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    """Whether some line of a text file ends inside double quotes."""
-    is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(path).where(is_open).isEmpty()
+def with_mark(schema: StructType) -> StructType:
+    """The schema with the column in which Spark's JSON reader leaves the lines it can't read."""
+    return StructType(list(schema)).add(MALFORMED, "string")

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,14 @@ class Folder:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.path(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. Nothing may have the new name yet."""
+        system, path = self._resolve(self.path(name))
+        _, target = self._resolve(self.path(new_name))
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(path, target):
+            raise OSError(f"Can't rename {self.path(name)} to {self.path(new_name)}")
+
     def temporary_child(self, prefix: str) -> "TemporaryFolder":
         """Make a uniquely named subfolder that is removed when the application ends."""
         folder = TemporaryFolder(self.spark, self.path(f"{prefix}-{uuid.uuid4().hex}"))
@@ -62,8 +71,13 @@ class Folder:
         return folder
 
     def _resolve(self, uri: str):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        system, make_path = self._hadoop
+        return system, make_path(uri)
+
+    @cached_property
+    def _hadoop(self):
+        make_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return make_path(self.uri).getFileSystem(self.spark._jsc.hadoopConfiguration()), make_path
 
 
 class TemporaryFolder(Folder):

@@ -4,15 +4,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import parse_date, parse_integer, parse_number
-from tillcast.sources.files import CSV_DIALECT
+from tillcast.sources.csv import column_named, read_csv
+from tillcast.sources.schemas import MALFORMED, Spellings
 
 # One bit for each kind that a value may fit, narrowest first.
 _KINDS = {"integer": 1, "double": 2, "date": 4}
+_TYPES = {"integer": "bigint", "double": "double", "date": "date", "string": "string"}
 
 
 def infer_csv_kinds(spark: SparkSession, path: str) -> DataFrame:
     """Profile a CSV file that has a header but no declared schema; see :func:`column_kinds`."""
-    return column_kinds(spark.read.options(**CSV_DIALECT).csv(path))
+    return column_kinds(read_csv(spark, path).drop(MALFORMED))
+
+
+def with_inferred_types(text: DataFrame, spellings: Spellings) -> DataFrame:
+    """Give each text column the type of its kind."""
+    names = [name for name in text.columns if name != MALFORMED]
+    as_dates = {name: spellings.standard(column_named(name), is_date=True) for name in names}
+    kinds = column_kinds(text.drop(MALFORMED).withColumns(as_dates)).collect()
+    return text.withColumns(
+        {
+            name: spellings.standard(column_named(name), kind == "date").try_cast(_TYPES[kind])
+            for name, kind, _ in kinds
+        }
+    )
 
 
 def column_kinds(text: DataFrame) -> DataFrame:
@@ -24,7 +39,7 @@ def column_kinds(text: DataFrame) -> DataFrame:
     """
     profiles = []
     for name in text.columns:
-        value = F.col(f"`{name.replace('`', '``')}`")
+        value = column_named(name)
         profiles.append(
             F.struct(
                 F.lit(name).alias("column_name"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.files import FORMATS, load_file
 from tillcast.sources.filesystem import Folder
-from tillcast.sources.schemas import RAW_SCHEMAS, as_declared
+from tillcast.sources.schemas import MALFORMED, RAW_SCHEMAS, Spellings, as_declared
 
 
 class RawInputs(Protocol):
@@ -18,29 +18,39 @@ class RawInputs(Protocol):
 
     def has(self, table: str) -> bool: ...
 
-    def read(self, table: str) -> DataFrame:
-        """The raw rows of an input, with its declared schema."""
+    def read(self, table: str, marked: bool = False) -> DataFrame:
+        """The raw rows of an input, with its declared schema.
+
+        A row that can't be read has only nulls; ``marked`` adds its text as ``malformed_row``.
+        """
 
 
 class InputFolder:
     """A folder of raw inputs, each named ``<table>.<extension>`` unless ``file_names`` differs."""
 
-    def __init__(self, spark: SparkSession, uri: str, file_names: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        uri: str,
+        file_names: Mapping[str, str] | None = None,
+        spellings: Spellings = Spellings(),
+    ):
         self.spark = spark
         self.uri = uri
+        self.spellings = spellings
         self._file_names = dict(file_names or {})
         _require_known(self._file_names)
 
     def has(self, table: str) -> bool:
         return bool(self._candidates(table))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, marked: bool = False) -> DataFrame:
         names = self._candidates(table)
         if not names:
             raise FileNotFoundError(f"No file {table}.({'|'.join(FORMATS)}) in {self.uri}")
         if len(names) > 1:
             raise ValueError(f"Several files hold {table} in {self.uri}: {', '.join(names)}")
-        return load_file(self.spark, self.uri, names[0], RAW_SCHEMAS[table])
+        return load_file(self.spark, self.uri, names[0], RAW_SCHEMAS[table], self.spellings, marked)
 
     @cached_property
     def _listing(self) -> list[str]:
@@ -64,10 +74,11 @@ class InputFrames:
     def has(self, table: str) -> bool:
         return self._tables.get(table) is not None
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, marked: bool = False) -> DataFrame:
         if not self.has(table):
             raise ValueError(f"The input {table} wasn't given")
-        return as_declared(self._tables[table], RAW_SCHEMAS[table], table)
+        rows = as_declared(self._tables[table], RAW_SCHEMAS[table], table)
+        return rows if marked else rows.drop(MALFORMED)
 
 
 def _require_known(tables: Iterable[str]) -> None:

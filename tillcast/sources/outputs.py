@@ -1,13 +1,14 @@
 """Storing a job's tables so that a stop at any moment does no harm.
 
-Each write goes to a new Parquet folder, ``<table>/write=<id>``. When all of a job's writes have
-succeeded, one small release file is added that names the folders now in use. Readers follow the
-latest release and therefore see all of a job's changes or none. Nothing is overwritten or deleted.
+A table is a plain Parquet folder that any reader can open. A job writes its new rows to ``_staging``
+and then switches them in by renames, together with a record of its progress. The renames are listed
+in one file first, so if the job stops among them, the next one finishes them before it begins.
+Whatever a switch replaces moves to ``_replaced``; nothing is deleted.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -16,14 +17,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillcast.execution import in_parallel, scratch_folder
 from tillcast.sources.filesystem import Folder
 
-Partitions = Sequence[date | int | str]
-
-_WRITE_PREFIX = "write="
+_PROGRESS, _SWITCH = "_progress.json", "_switch.json"
+# Where Parquet readers look for the columns of a partitioned table, even one without rows.
+_COLUMNS_FILE = "_common_metadata"
 
 
 @dataclass(frozen=True)
@@ -31,105 +31,22 @@ class Write:
     """New rows for one table.
 
     Attributes:
-        partition_by: A date or integer column by which the files are partitioned.
-        replacing: The partitions that the rows replace, if not the whole table.
-        append: Whether the rows replace nothing.
+        partition_by: The date or integer columns by which the files are partitioned.
+        replacing: The partitions that the rows replace, as values or tuples of values. Other rows
+            are appended. By default they replace the whole table.
         clustered: Whether each task already holds few partitions. If not, the rows are
             rebalanced first, so that small partitions get one file and large ones many tasks.
     """
 
     table: str
     rows: DataFrame
-    partition_by: str | None = None
-    replacing: Partitions | None = None
-    append: bool = False
+    partition_by: Sequence[str] = ()
+    replacing: Sequence[date | int | tuple] | None = None
     clustered: bool = False
 
-
-class Release:
-    """The tables of an output folder at one moment, and the writes that will make the next.
-
-    Attributes:
-        progress: Small JSON values, such as how far an input was read, kept with the tables.
-    """
-
-    def __init__(self, root: Folder):
-        self._root = root
-        self._history = root.child("_releases")
-        published = [name for name in self._history.names() if name.endswith(".json")]
-        latest = json.loads(self._history.read_text(published[-1])) if published else {}
-        self._superseded = published[:-1]
-        self._number: int = latest.get("number", 0)
-        self._tables: dict[str, dict[str, Any]] = latest.get("tables", {})
-        self.progress: dict[str, Any] = latest.get("progress", {})
-
-    def names(self) -> list[str]:
-        return sorted(self._tables)
-
-    def has(self, table: str) -> bool:
-        return table in self._tables
-
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold a table's rows."""
-        if not self.has(table):
-            raise FileNotFoundError(f"No table {table!r} is published in {self._root.uri}")
-        return [self._root.path(f"{table}/{name}") for name in self._tables[table]["folders"]]
-
-    def partitioning(self, table: str) -> tuple[str | None, list[str]]:
-        """A table's partition column, and that column's value in each of its folders."""
-        column = self._tables[table]["partition_by"]
-        return column, [_partition_of(folder) for folder in self.folders(table) if column]
-
-    def unused_paths(self) -> list[str]:
-        """What replaced or unfinished writes and earlier releases have left behind."""
-        paths = [self._history.path(name) for name in self._superseded]
-        for table in self.names():
-            folder, used = self._root.child(table), set(self._tables[table]["folders"])
-            partly_used = {name.partition("/")[0] for name in used} - used
-            parts = {name for name in folder.names() if name.startswith(_WRITE_PREFIX)}
-            for name in partly_used:
-                parts = parts - {name} | set(_partition_folders(folder, name))
-            paths += map(folder.path, sorted(parts - used))
-        return paths
-
-    def read(self, table: str, partitions: Partitions | None = None) -> DataFrame:
-        """A table's rows. Naming the wanted partitions saves listing the others' files."""
-        spark, folders = self._root.spark, self.folders(table)
-        if partitions is not None:
-            folders = _holding(folders, partitions)
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        if not folders:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return spark.range(0).select(blanks)
-        return (
-            spark.read.schema(StructType(list(schema)).add("write", "string"))
-            .option("basePath", self._root.path(table))
-            .parquet(*folders)
-            .select(schema.names)
-        )
-
-    def write(self, *writes: Write) -> list[str]:
-        """Run writes side by side and return the new folders. So far only this object sees them."""
-        names = [_WRITE_PREFIX + uuid.uuid4().hex for _ in writes]
-        targets = [self._root.path(f"{write.table}/{name}") for write, name in zip(writes, names)]
-        in_parallel(self._root.spark, [partial(_save, *pair) for pair in zip(writes, targets)])
-        for write, name in zip(writes, names):
-            folders = [name]
-            if write.partition_by is not None:
-                folders = _partition_folders(self._root.child(write.table), name)
-            before = self._tables.get(write.table, {}).get("folders", [])
-            self._tables[write.table] = {
-                "schema": write.rows.schema.jsonValue(),
-                "partition_by": write.partition_by,
-                "folders": _surviving(before, write) + folders,
-            }
-        return targets
-
-    def publish(self) -> None:
-        """Make the writes visible. It fails if another writer has published in the meantime."""
-        self._number += 1
-        content = {"number": self._number, "tables": self._tables, "progress": self.progress}
-        self._history.create_text(f"{self._number:010d}.json", json.dumps(content))
+    @classmethod
+    def append(cls, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> "Write":
+        return cls(table, rows, partition_by, replacing=())
 
 
 class OutputFolder:
@@ -144,50 +61,125 @@ class OutputFolder:
         """A new folder for a trial run. It lasts as long as the application."""
         return cls(spark, scratch_folder(spark).uri)
 
-    def latest(self) -> Release:
-        return Release(self.root)
+    def names(self) -> list[str]:
+        return [name for name in self.root.names() if name[0] not in "_."]
+
+    def has(self, table: str) -> bool:
+        return self.root.has(table)
 
     def read(self, table: str) -> DataFrame:
-        return self.latest().read(table)
+        """A table's rows; if a job stopped between its two renames, the new ones."""
+        if self.has(table):
+            return self.spark.read.parquet(self.root.path(table))
+        for source, target in self._pending_moves():
+            if target == table:
+                return self.spark.read.parquet(self.root.path(source))
+        raise FileNotFoundError(f"No table {table!r} is published in {self.root.uri}")
+
+    def progress(self) -> dict[str, Any]:
+        """Small JSON values, such as how far an input was read, that change with the tables."""
+        return json.loads(self.root.read_text(_PROGRESS)) if self.root.has(_PROGRESS) else {}
 
     @contextmanager
-    def update(self) -> Iterator[Release]:
+    def update(self) -> Iterator["Update"]:
         """Publish all writes of the block together, unless it raises."""
-        release = self.latest()
-        yield release
-        release.publish()
+        update = Update(self)
+        yield update
+        update.publish()
+
+    def finish_switch(self) -> None:
+        for source, target in self._pending_moves():
+            if not self.root.has(target):
+                self.root.move(source, target)
+
+    def _pending_moves(self) -> list[list[str]]:
+        return json.loads(self.root.read_text(_SWITCH)) if self.root.has(_SWITCH) else []
+
+
+class Update:
+    """Changes to an output folder's tables and ``progress`` that nobody sees until published."""
+
+    def __init__(self, output: OutputFolder):
+        output.finish_switch()
+        self.progress = output.progress()
+        self._output, self._root, self._id = output, output.root, uuid.uuid4().hex
+        self._staging = self._root.child(f"_staging/{self._id}")
+        self._writes: list[Write] = []
+
+    def write(self, *writes: Write) -> None:
+        """Run writes side by side. An update writes each table at most once."""
+        described = [write for write in writes if write.partition_by and self._is_whole(write)]
+        steps = [partial(self._save, write) for write in writes]
+        in_parallel(self._root.spark, steps + [partial(self._save_columns, one) for one in described])
+        for table in (write.table for write in described):
+            *_, empty_file = self._staging.child(f"_columns/{table}").names()
+            self._staging.move(f"_columns/{table}/{empty_file}", f"{table}/{_COLUMNS_FILE}")
+        self._writes += writes
+
+    def written(self, table: str) -> DataFrame:
+        """The rows that this update wrote to a table. They can be read until it is published."""
+        [schema] = [write.rows.schema for write in self._writes if write.table == table]
+        reader = self._root.spark.read.schema(schema)
+        return reader.parquet(self._staging.path(table)).select(schema.names)
+
+    def publish(self) -> None:
+        self._staging.create_text(_PROGRESS, json.dumps(self.progress))
+        moves = [move for write in self._writes for move in self._moves(write)]
+        moves += [*self._replace(_PROGRESS), self._retire(_SWITCH)]
+        self._root.create_text(_SWITCH, json.dumps(moves))
+        self._output.finish_switch()
+
+    def _save(self, write: Write) -> None:
+        rows = write.rows
+        if write.partition_by and not write.clustered:
+            rows = rows.hint("rebalance", *write.partition_by)
+        rows.write.parquet(self._staging.path(write.table), partitionBy=list(write.partition_by))
+
+    def _save_columns(self, write: Write) -> None:
+        write.rows.limit(0).write.parquet(self._staging.path(f"_columns/{write.table}"))
+
+    def _is_whole(self, write: Write) -> bool:
+        return write.replacing is None or not self._root.has(write.table)
+
+    def _moves(self, write: Write) -> Iterator[tuple[str, str]]:
+        if self._is_whole(write):
+            yield from self._replace(write.table)
+            return
+        replaced = set()
+        for values in write.replacing:
+            pairs = zip(write.partition_by, values if isinstance(values, tuple) else [values])
+            replaced.add("/".join([write.table, *(f"{name}={value}" for name, value in pairs)]))
+        for path in sorted(replaced):
+            yield from self._replace(path)
+        yield from self._add(write.table, replaced)
+
+    def _replace(self, path: str) -> Iterator[tuple[str, str]]:
+        if self._root.has(path):
+            yield self._retire(path)
+        if self._staging.has(path):
+            yield self._install(path)
+
+    def _add(self, folder: str, replaced: set[str]) -> Iterator[tuple[str, str]]:
+        for name in self._staging.child(folder).names():
+            path = f"{folder}/{name}"
+            if name[0] not in "_." and path not in replaced:
+                yield from self._add(path, replaced) if self._root.has(path) else [self._install(path)]
+
+    def _retire(self, path: str) -> tuple[str, str]:
+        return path, f"_replaced/{self._id}/{path}"
+
+    def _install(self, path: str) -> tuple[str, str]:
+        return f"_staging/{self._id}/{path}", path
+
+
+def is_one_of(columns: str | Sequence[str], partitions: Collection[date | int | tuple]) -> Column:
+    """Whether a row lies in one of the partitions. Spark then opens the files of no other."""
+    if isinstance(columns, str):
+        return is_one_of([columns], [(value,) for value in partitions])
+    names = ", ".join(f"'{'/'.join(map(str, values))}'" for values in partitions)
+    return F.expr(f"concat_ws('/', {', '.join(columns)}) IN ({names})") if names else F.lit(False)
 
 
 def partition_values(rows: DataFrame, value: Column | str) -> list[date | int]:
     """The distinct years, dates or buckets that rows fall in; more rows don't add to those."""
     return sorted(row[0] for row in rows.select(value).distinct().collect())
-
-
-def _save(write: Write, target: str) -> None:
-    rows = write.rows
-    if write.partition_by is not None and not write.clustered:
-        rows = rows.hint("rebalance", write.partition_by)
-    rows.write.parquet(target, partitionBy=write.partition_by)
-
-
-def _partition_folders(table: Folder, write: str) -> list[str]:
-    return [f"{write}/{entry}" for entry in table.child(write).names() if "=" in entry]
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _surviving(before: list[str], write: Write) -> list[str]:
-    """The folders of a table that stay in use after a write."""
-    if write.append:
-        return before
-    if write.replacing is None:
-        return []
-    replaced = set(_holding(before, write.replacing))
-    return [folder for folder in before if folder not in replaced]
-
-
-def _holding(folders: list[str], partitions: Partitions) -> list[str]:
-    values = set(map(str, partitions))
-    return [folder for folder in folders if _partition_of(folder) in values]

@@ -4,6 +4,12 @@ Location numbers and dates are read as text: inference would drop leading zeros,
 unreadable date would change the type of its whole column.
 """
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -17,6 +23,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tillcast.functions.values import clean_text, parse_integer, parse_number
+
 _TEXT = StringType()
 
 
@@ -55,15 +63,57 @@ RAW_SCHEMAS = {
     ),
 }
 
+PRICE_CALENDAR_SCHEMA = _schema(loc_num=_TEXT, effective=_TEXT, inc=DoubleType())
+
 # A history that is never restated needs no load time, and a request no horizon of its own.
 OPTIONAL_COLUMNS = frozenset({"loaded_at", "months_predict"})
 
-# Columns whose values may hold line breaks.
-FREE_TEXT_COLUMNS = frozenset({"price_group", "line_text"})
+DATE_COLUMNS = frozenset(
+    {"date_forecast", "open_date", "close_date", "month", "shutdown", "reopen", "effective"}
+)
+
+# The column with the text of a row that couldn't be read. The row's other columns are then null.
+MALFORMED = "malformed_row"
+
+_DATE_PARTS = {"yyyy": r"(?<year>\d{4})", "MM": r"(?<month>\d\d)", "dd": r"(?<day>\d\d)"}
+
+
+@dataclass(frozen=True)
+class Spellings:
+    """How an export writes values, besides the ways that are always understood.
 
+    Attributes:
+        missing: Texts that stand for a missing value, such as ``NA``. Case matters.
+        date_layouts: Layouts of dates, made of ``yyyy``, ``MM``, ``dd`` and separators.
+    """
+
+    missing: Sequence[str] = ()
+    date_layouts: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        for layout in self.date_layouts:
+            if sorted(re.findall(r"yyyy|MM|dd|\w", layout)) != sorted(_DATE_PARTS):
+                raise ValueError(f"The date layout {layout!r} needs yyyy, MM and dd, once each")
+
+    def standard(self, text: Column, is_date: bool = False) -> Column:
+        """The text with null for a missing value, and a date as ``yyyy-MM-dd``."""
+        rewritten = []
+        for layout in self.date_layouts if is_date else ():
+            parts = re.sub("|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], re.escape(layout))
+            pattern = rf"^ *{parts} *\z"
+            as_usual = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+            rewritten.append(F.when(text.rlike(pattern), as_usual))
+        value = F.coalesce(*rewritten, text) if rewritten else text
+        return F.when(~F.trim(text).isin(*self.missing), value) if self.missing else value
 
-def as_declared(rows: DataFrame, schema: StructType, origin: str) -> DataFrame:
-    """The schema's columns, picked by name. Rows that are typed already are read like text ones.
+
+def as_declared(
+    rows: DataFrame, schema: StructType, origin: str, spellings: Spellings = Spellings()
+) -> DataFrame:
+    """The schema's columns, picked by name, and ``malformed_row``.
+
+    A row is malformed if it comes marked as such or has a value that doesn't fit its type. Rows that
+    are typed already are read like text ones.
 
     Raises:
         ValueError: A column that isn't optional is absent.
@@ -71,17 +121,39 @@ def as_declared(rows: DataFrame, schema: StructType, origin: str) -> DataFrame:
     types = dict(rows.dtypes)
     if missing := [name for name in schema.names if name not in {*types, *OPTIONAL_COLUMNS}]:
         raise ValueError(f"{origin} lacks the column(s) {', '.join(missing)}")
+    values, misfits = {}, []
+    for field in schema:
+        values[field.name], given = _declared(field, types.get(field.name), spellings)
+        if given is not None:
+            misfits.append(values[field.name].isNull() & given.isNotNull())
+
+    marks = [F.col(MALFORMED)] if MALFORMED in types else []
+    if misfits:
+        as_given = F.to_json(F.struct(*(name for name in schema.names if name in types)))
+        marks.append(F.when(reduce(or_, misfits), as_given))
+    typed = rows.select(
+        *(value.alias(name) for name, value in values.items()),
+        F.coalesce(*marks, F.lit(None).cast(_TEXT)).alias(MALFORMED),
+    )
+    blanked = {name: F.when(F.isnull(MALFORMED), F.col(name)) for name in values}
+    return typed.withColumns(blanked) if marks else typed
+
 
-    def declared(field: StructField) -> Column | str:
-        found = types.get(field.name)
-        if found == field.dataType.simpleString():
-            return field.name
-        if found is None:
-            value = F.lit(None)
-        elif found.startswith("timestamp") and field.dataType == _TEXT:
-            value = F.to_date(field.name)
-        else:
-            value = F.col(field.name)
-        return value.try_cast(field.dataType).alias(field.name)
-
-    return rows.select([declared(field) for field in schema])
+def _declared(
+    field: StructField, found: str | None, spellings: Spellings
+) -> tuple[Column, Column | None]:
+    """A column in its declared type, and what it was made from if that can fail."""
+    value, wanted = F.col(field.name), field.dataType.simpleString()
+    if found is None:
+        return F.lit(None).cast(wanted), None
+    if found == "string":
+        value = spellings.standard(value, field.name in DATE_COLUMNS)
+    if found == wanted:
+        return value, None
+    if wanted == "string":
+        return (F.to_date(value) if found.startswith("timestamp") else value).cast(wanted), None
+    if found != "string":
+        return value.try_cast(wanted), value
+    if wanted in ("int", "bigint"):
+        return parse_integer(value, wanted), clean_text(value)
+    return parse_number(value) if wanted == "double" else value.try_cast(wanted), clean_text(value)

@@ -3,13 +3,37 @@
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillcast.sources.files import CSV_DIALECT, may_span_lines
-from tillcast.sources.outputs import OutputFolder, Release
-from tillcast.sources.schemas import RAW_SCHEMAS, as_declared
+from tillcast.sources.csv import read_csv
+from tillcast.sources.files import JSON_OPTIONS, with_mark
+from tillcast.sources.outputs import OutputFolder, Update
+from tillcast.sources.schemas import RAW_SCHEMAS, Spellings, as_declared
+
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream of the raw rows of an input, or of the paths of CSV files that hold them."""
+
+    stream: DataFrame
+    table: str
+    spellings: Spellings = Spellings()
+    lists_csv_files: bool = False
+
+    def rows(self, batch: DataFrame) -> DataFrame:
+        """A batch of the stream as marked rows with the input's declared schema."""
+        schema = RAW_SCHEMAS[self.table]
+        if self.lists_csv_files:
+            paths = [file.path for file in batch.where("length > 0").collect()]
+            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            batch = read_csv(batch.sparkSession, paths) if paths else batch.select(blanks).limit(0)
+        return as_declared(batch, schema, self.table, self.spellings)
 
 
 def read_feed(
@@ -18,24 +42,23 @@ def read_feed(
     table: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
-) -> DataFrame:
-    """The files arriving in a folder, as a stream with the declared schema of a raw input.
-
-    CSV files must have the declared columns in order, and no ``months_predict``.
-    """
-    schema = RAW_SCHEMAS[table]
-    reader = spark.readStream.format(file_format).schema(schema)
-    if file_format == "csv":
-        header = ", ".join(f"{name} string" for name in schema.names if name != "months_predict")
-        options = {**CSV_DIALECT, "enforceSchema": False, "multiLine": may_span_lines(schema)}
-        reader = reader.schema(header).options(**options)
+    spellings: Spellings = Spellings(),
+) -> Feed:
+    """The files of a raw input that arrive in a folder. They are read just as a job reads them."""
+    reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return as_declared(reader.load(folder), schema, folder)
+    if file_format == "csv":
+        files = reader.load(folder, "binaryFile", _FILE_LISTING).select("path", "length")
+        return Feed(files, table, spellings, lists_csv_files=True)
+    if file_format == "json":
+        rows = reader.json(folder, with_mark(RAW_SCHEMAS[table]), **JSON_OPTIONS)
+        return Feed(rows, table, spellings)
+    return Feed(reader.load(folder, file_format, RAW_SCHEMAS[table]), table, spellings)
 
 
 def apply_batches(
-    stream: DataFrame, output: OutputFolder, name: str, apply: Callable[[DataFrame, Release], None]
+    feed: Feed, output: OutputFolder, name: str, apply: Callable[[DataFrame, Update], None]
 ) -> DataStreamWriter:
     """A writer, still to be given a trigger and started, that passes each batch to ``apply``.
 
@@ -46,19 +69,17 @@ def apply_batches(
     checkpoint = output.root.child(f"_checkpoints/{name}")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        tables, stream_id = output.latest(), json.loads(checkpoint.read_text("metadata"))["id"]
-        applied = tables.progress.get(name, {"stream_id": stream_id, "batch": -1})
+        update, stream_id = Update(output), json.loads(checkpoint.read_text("metadata"))["id"]
+        applied = update.progress.get(name, {"stream_id": stream_id, "batch": -1})
         if applied["stream_id"] != stream_id:
             raise RuntimeError(f"{checkpoint.uri} isn't the checkpoint that made the stored tables")
-        if number <= applied["batch"]:
-            # A stateful stream commits its state only when the batch is run through.
-            batch.write.format("noop").mode("append").save()
-            return
-        apply(batch, tables)
-        tables.progress[name] = {"stream_id": stream_id, "batch": number}
-        tables.publish()
-
-    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint.uri)
+        if number > applied["batch"]:
+            apply(feed.rows(batch), update)
+            update.progress[name] = {"stream_id": stream_id, "batch": number}
+            update.publish()
+
+    writer = feed.stream.writeStream.foreachBatch(apply_once)
+    return writer.option("checkpointLocation", checkpoint.uri)
 
 
 @contextmanager

@@ -5,15 +5,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.jobs.deliveries import line_writes
 from tillcast.sources.deliveries import read_lines
-from tillcast.sources.outputs import OutputFolder, Release
-from tillcast.streaming.batches import apply_batches, cached
+from tillcast.sources.outputs import OutputFolder, Update
+from tillcast.streaming.batches import Feed, apply_batches, cached
 
 
-def ingest_lines(lines: DataFrame, output: OutputFolder) -> DataStreamWriter:
+def ingest_lines(lines: Feed, output: OutputFolder) -> DataStreamWriter:
     """Append a stream of delivered lines to the typed raw table, or to the quarantine."""
 
-    def apply(batch: DataFrame, tables: Release) -> None:
+    def apply(batch: DataFrame, update: Update) -> None:
         with cached(read_lines(batch)) as read:
-            tables.write(*line_writes(read))
+            update.write(*line_writes(read))
 
     return apply_batches(lines, output, "delivery_stream", apply)

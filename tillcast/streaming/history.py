@@ -1,107 +1,133 @@
 """Tables kept current from the stream of history loads and restatements."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.config import ForecastConfig
-from tillcast.jobs.history import HISTORY_QUARANTINE, HISTORY_TABLE, merged_history
+from tillcast.execution import broadcast_if_small
+from tillcast.jobs.history import DAY_DETAILS, HISTORY_QUARANTINE, HISTORY_TABLE, merged_history
 from tillcast.operators.calendar import analogues, known_actuals
-from tillcast.operators.conform import HISTORY, PRICED_HISTORY
+from tillcast.operators.conform import HISTORY, PRICED_HISTORY, quarantined
 from tillcast.operators.days import recent_months
 from tillcast.reports.history import daily_loads, monthly_summary
-from tillcast.sources.outputs import OutputFolder, Release, Write, partition_values
-from tillcast.streaming.batches import apply_batches, cached
+from tillcast.sources.outputs import OutputFolder, Update, Write, is_one_of
+from tillcast.streaming.batches import Feed, apply_batches, cached
 
 MONTHLY_TOTALS = "monthly_totals"
-DAY_DETAILS = "day_details"
-LOCATION_STATE = "location_state"
+LOCATION_STATES = "location_states"
 DAILY_LOADS = "daily_loads"
 
+_MAX_UNFOLDED_BATCHES = 100
 
-def maintain_history(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Merge each batch into the stored history, rewriting only its years."""
-    return _merge_batches(feed, output, lambda tables, years: None)
 
+def maintain_history(feed: Feed, output: OutputFolder) -> DataStreamWriter:
+    """Merge each batch into the stored history, rewriting only the months that it has rows for."""
+    return _merge_batches(feed, output, lambda update, months: None)
 
-def maintain_monthly_totals(feed: DataFrame, output: OutputFolder) -> DataStreamWriter:
+
+def maintain_monthly_totals(feed: Feed, output: OutputFolder) -> DataStreamWriter:
     """As :func:`maintain_history`, and keep the chain's ``monthly_totals`` in step with it."""
-    return _merge_batches(feed, output, _update_totals)
+    return _merge_batches(feed, output, lambda update, months: _total(output, update, months))
 
 
 def maintain_day_details(
-    feed: DataFrame, output: OutputFolder, config: ForecastConfig
+    feed: Feed, output: OutputFolder, config: ForecastConfig
 ) -> DataStreamWriter:
     """As :func:`maintain_monthly_totals`, and derive the analogue table from their medians."""
 
-    def update(tables: Release, years: Sequence[int]) -> None:
-        _update_totals(tables, years)
-        medians = known_actuals(tables.read(MONTHLY_TOTALS), config)
-        tables.write(Write(DAY_DETAILS, analogues(medians)))
+    def derive(update: Update, months: Sequence[date]) -> None:
+        _total(output, update, months)
+        medians = known_actuals(update.written(MONTHLY_TOTALS), config)
+        update.write(Write(DAY_DETAILS, analogues(medians)))
 
-    return _merge_batches(feed, output, update)
+    return _merge_batches(feed, output, derive)
 
 
-def maintain_location_state(
-    feed: DataFrame, output: OutputFolder, buckets: int = 16
-) -> DataStreamWriter:
-    """Keep each location's twelve latest months and their summary, in hash buckets.
+def maintain_location_state(feed: Feed, output: OutputFolder) -> DataStreamWriter:
+    """Keep each location's twelve latest months and their summary; see :func:`location_state`.
 
     A month that has dropped out of the twelve can never return, so they are all the state there
-    is. A batch rewrites only the buckets of its locations; their number is fixed by the first run.
+    is. A batch appends a new ``version`` for its own locations only. When those rows have come to
+    outnumber the rest, or after a hundred batches, the older versions are folded away.
     """
 
-    def apply(batch: DataFrame, tables: Release) -> None:
-        count = tables.progress.setdefault(f"{LOCATION_STATE}_buckets", buckets)
-        bucket = F.pmod(F.hash("loc_num"), F.lit(count))
+    def apply(batch: DataFrame, update: Update) -> None:
+        log = update.progress.setdefault(LOCATION_STATES, {"version": 0, "batches": 0, "rows": 0})
+        stored = output.read(LOCATION_STATES) if output.has(LOCATION_STATES) else None
         with cached(PRICED_HISTORY.conform(batch)) as months:
-            touched = partition_values(months, bucket)
-            if tables.has(LOCATION_STATE):
-                held = tables.read(LOCATION_STATE, touched).select("loc_num", F.inline("months"))
+            locations = months.select("loc_num").distinct()
+            count = locations.count()
+            if stored is not None:
+                held = stored.join(broadcast_if_small(locations, count), "loc_num", "left_semi")
+                held = _newest(held).select("loc_num", F.inline("months"))
                 months = PRICED_HISTORY.winners(held.unionByName(months).repartition("loc_num"))
-            state = _location_state(months).withColumn("bucket", bucket)
-            tables.write(Write(LOCATION_STATE, state, "bucket", replacing=touched))
+            states = _summarize(months).withColumn("version", F.lit(log["version"]).cast("long"))
+            log.update(version=log["version"] + 1, batches=log["batches"] + 1, rows=log["rows"] + count)
+            if stored is None:
+                write = Write(LOCATION_STATES, states)
+            elif log["batches"] > _MAX_UNFOLDED_BATCHES or 2 * log["rows"] > stored.count() + count:
+                write = Write(LOCATION_STATES, _newest(stored.unionByName(states)))
+            else:
+                write = Write.append(LOCATION_STATES, states)
+            if write.replacing is None:
+                log.update(batches=0, rows=0)
+            update.write(write)
 
     return apply_batches(feed, output, "location_state_stream", apply)
 
 
+def location_state(output: OutputFolder) -> DataFrame:
+    """Each location's current state: its stored row with the greatest ``version``."""
+    return _newest(output.read(LOCATION_STATES).drop("months")).drop("version")
+
+
 def monitor_daily_loads(
-    feed: DataFrame, output: OutputFolder, config: ForecastConfig
+    feed: Feed, output: OutputFolder, config: ForecastConfig
 ) -> DataStreamWriter:
-    """Keep the feed's daily counts. Spark holds them as the stream's state, one row per day."""
+    """Add each batch's counts to the stored ones, which have one row per day."""
 
-    def apply(counts: DataFrame, tables: Release) -> None:
-        tables.write(Write(DAILY_LOADS, counts))
+    def apply(batch: DataFrame, update: Update) -> None:
+        counts = daily_loads(batch, config)
+        if output.has(DAILY_LOADS):
+            day, *figures = counts.columns
+            both = counts.unionByName(output.read(DAILY_LOADS))
+            counts = both.groupBy(day).agg(*(F.sum(name).alias(name) for name in figures))
+        update.write(Write(DAILY_LOADS, counts))
 
-    writer = apply_batches(daily_loads(feed, config), output, "daily_loads_stream", apply)
-    return writer.outputMode("complete")
+    return apply_batches(feed, output, "daily_loads_stream", apply)
 
 
 def _merge_batches(
-    feed: DataFrame, output: OutputFolder, then: Callable[[Release, Sequence[int]], None]
+    feed: Feed, output: OutputFolder, then: Callable[[Update, Sequence[date]], None]
 ) -> DataStreamWriter:
-    def apply(batch: DataFrame, tables: Release) -> None:
+    def apply(batch: DataFrame, update: Update) -> None:
         with cached(HISTORY.sift(batch)) as sifted:
-            merge = merged_history(HISTORY.accepted(sifted), tables)
-            tables.write(merge, Write(HISTORY_QUARANTINE, HISTORY.rejected(sifted), append=True))
-        then(tables, merge.replacing)
+            merge = merged_history(HISTORY.accepted(sifted), output, "month")
+            rejected = quarantined(HISTORY.rejected(sifted))
+            update.write(merge, Write.append(HISTORY_QUARANTINE, rejected))
+        then(update, merge.replacing)
 
     return apply_batches(feed, output, "history_stream", apply)
 
 
-def _update_totals(tables: Release, years: Sequence[int]) -> None:
-    """Total the rewritten years again, which takes back whatever their restated rows had added."""
-    if tables.has(MONTHLY_TOTALS):
-        kept = tables.read(MONTHLY_TOTALS).where(~F.year("month").isin(*years))
-        totals = monthly_summary(tables.read(HISTORY_TABLE, years)).unionByName(kept)
-    else:
-        totals = monthly_summary(tables.read(HISTORY_TABLE))
-    tables.write(Write(MONTHLY_TOTALS, totals))
+def _total(output: OutputFolder, update: Update, months: Sequence[date]) -> None:
+    """Total the rewritten months again, which takes back whatever their restated rows had added."""
+    totals = monthly_summary(update.written(HISTORY_TABLE))
+    if output.has(MONTHLY_TOTALS):
+        totals = totals.unionByName(output.read(MONTHLY_TOTALS).where(~is_one_of("month", months)))
+    update.write(Write(MONTHLY_TOTALS, totals))
+
+
+def _newest(states: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*states.columns), "version").alias("newest")
+    return states.groupBy("loc_num").agg(newest).select("newest.*")
 
 
-def _location_state(history: DataFrame) -> DataFrame:
+def _summarize(history: DataFrame) -> DataFrame:
     level = F.col("inflation_factor_ending")
     return (
         recent_months(history)

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,101 +18,126 @@ from tillcast.execution import (
 from tillcast.operators import days, horizon
 from tillcast.operators.calendar import day_details
 from tillcast.operators.closures import closure_months
-from tillcast.operators.conform import DAYS_HISTORY, PROJECTS, REQUEST_KEY, REQUESTS
+from tillcast.operators.conform import DAYS_HISTORY, PROJECTS, REQUEST_KEY, REQUESTS, quarantined
 from tillcast.operators.factors import FACTORS
 from tillcast.operators.rows import greatest_by_month
 from tillcast.plans.forecast import pack_plans, with_figures
 from tillcast.plans.inputs import Part, conformed, usable_factors
 from tillcast.sources.inputs import RawInputs
-from tillcast.sources.outputs import OutputFolder, Release, Write, partition_values
-from tillcast.streaming.batches import apply_batches, cached
+from tillcast.sources.outputs import OutputFolder, Update, Write, is_one_of
+from tillcast.streaming.batches import Feed, apply_batches, cached
 
 ANSWERS = "answers"
 ANSWERED_REQUESTS = "answered_requests"
 REQUEST_QUARANTINE = "request_quarantine"
 
 ANSWER_COLUMNS = [*REQUEST_KEY, "month", "days", *FACTORS, "age", "age_group"]
+DEFAULT_BUCKETS = 8
 
 # Prices are left out, because they depend on the other requests of a run.
 _PARTS = Part.DAYS | Part.FACTORS
+_PARTITION = ["date_forecast", "bucket"]
 
 
 class Answerer:
     """The parts of a live forecast that can be given for each request on its own.
 
     Creating it reduces the history, projects and factors to the analogue calendar and one row per
-    location, so that no batch reads them again.
+    location, so that no batch reads them again. Those rows and the answers are kept in ``buckets``
+    by location, and a batch opens only its own. Allow one for every few thousand locations.
     """
 
-    def __init__(self, fixed: RawInputs, config: ForecastConfig):
+    def __init__(self, fixed: RawInputs, config: ForecastConfig, buckets: int = DEFAULT_BUCKETS):
         history = stage(conformed(fixed, DAYS_HISTORY).drop("loaded_at"))
         closures = closure_months(conformed(fixed, PROJECTS))
         planned = greatest_by_month(closures, usable_factors(fixed))
+        self.buckets = buckets
         self._config = replace(config, scope=Scope.FORECAST)
+
+        def in_buckets(facts: DataFrame) -> DataFrame:
+            bucketed = facts.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+            return stage(bucketed, ["bucket"])
+
         self._calendar, self._own_years, self._plans = in_parallel(
             fixed.spark,
             [
                 lambda: materialize(day_details(history, config)),
-                lambda: stage(days.own_years(history)),
-                lambda: stage(pack_plans(planned)),
+                lambda: in_buckets(days.own_years(history)),
+                lambda: in_buckets(pack_plans(planned)),
             ],
         )
 
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("loc_num"), F.lit(self.buckets)).cast("int")
+
     def answer(self, requests: DataFrame) -> DataFrame:
-        """The months of stored, conformed requests, arranged for writing by forecast date."""
-        count = requests.count()
+        """The months of conformed requests that have their ``bucket``, arranged for writing."""
+        sizes = dict(requests.groupBy("bucket").count().collect())
+        count = sum(sizes.values())
         locations = broadcast_if_small(requests.select("loc_num"), count)
 
         def asked_for(facts: DataFrame) -> DataFrame:
-            return shuffled(facts.join(locations, "loc_num", "left_semi"))
+            nearby = facts.where(is_one_of("bucket", sizes)).drop("bucket")
+            return shuffled(nearby.join(locations, "loc_num", "left_semi"))
 
         tasks = file_count(requests.sparkSession, count * self._config.horizon_months)
         prepared = (
             horizon.enrich_requests(requests, self._config)
             .transform(days.with_own_year, asked_for(self._own_years))
             .join(asked_for(self._plans), "loc_num", "left")
-            .repartitionByRange(tasks, "date_forecast", "loc_num")
+            .repartitionByRange(tasks, *_PARTITION, "loc_num")
         )
         months = horizon.horizon_days(prepared, self._calendar)
-        return with_figures(months, self._config, _PARTS).select(ANSWER_COLUMNS)
+        return with_figures(months, self._config, _PARTS).select(*ANSWER_COLUMNS, "bucket")
 
 
-def answer_requests(feed: DataFrame, output: OutputFolder, answerer: Answerer) -> DataStreamWriter:
-    """Keep the ``answers`` to a stream of raw requests, partitioned by forecast date.
+def answer_requests(feed: Feed, output: OutputFolder, answerer: Answerer) -> DataStreamWriter:
+    """Keep the ``answers`` to a stream of raw requests, partitioned by forecast date and bucket.
 
     Answers to new requests are appended. A request that comes again competes with the stored one,
-    and only if it wins is that forecast date rewritten, without the loser's months.
+    and only if it wins is its partition rewritten, without the loser's months.
     """
 
-    def apply(batch: DataFrame, tables: Release) -> None:
-        with cached(REQUESTS.sift(batch)) as sifted:
-            winners, displaced = _new_winners(REQUESTS.accepted(sifted), tables)
-            contested = dict(displaced.groupBy("date_forecast").count().collect())
-            displaced = broadcast_if_small(displaced, sum(contested.values()))
-
-            def merged(table: str, rows: DataFrame) -> Write:
-                dates = sorted(contested)
-                if dates:
-                    kept = tables.read(table, dates).join(displaced, REQUEST_KEY, "left_anti")
-                    rows = rows.unionByName(kept)
-                return Write(table, rows, "date_forecast", replacing=dates, clustered=True)
-
-            tables.write(
-                merged(ANSWERS, answerer.answer(winners)),
-                merged(ANSWERED_REQUESTS, winners.hint("rebalance", "date_forecast")),
-                Write(REQUEST_QUARANTINE, REQUESTS.rejected(sifted), append=True),
+    def apply(batch: DataFrame, update: Update) -> None:
+        if update.progress.setdefault(f"{ANSWERS}_buckets", answerer.buckets) != answerer.buckets:
+            raise ValueError("The number of buckets can't change once answers are stored")
+        with (
+            cached(REQUESTS.sift(batch)) as sifted,
+            cached(_new_winners(REQUESTS.accepted(sifted), output, answerer.bucket())) as winners,
+        ):
+            displaced = winners.where("displaces")
+            contested = dict(displaced.groupBy(F.struct(*_PARTITION)).count().collect())
+            losers = broadcast_if_small(displaced.select(REQUEST_KEY), sum(contested.values()))
+
+            def merged(table: str, rows: DataFrame, partition: list[str]) -> Write:
+                replaced = sorted({tuple(found[name] for name in partition) for found in contested})
+                if replaced:
+                    stored = output.read(table).where(is_one_of(partition, replaced))
+                    rows = rows.unionByName(stored.join(losers, REQUEST_KEY, "left_anti"))
+                return Write(table, rows, partition, replacing=replaced, clustered=True)
+
+            requests = winners.drop("displaces")
+            update.write(
+                merged(ANSWERS, answerer.answer(requests), _PARTITION),
+                merged(ANSWERED_REQUESTS, requests.hint("rebalance", "bucket"), ["bucket"]),
+                Write.append(REQUEST_QUARANTINE, quarantined(REQUESTS.rejected(sifted))),
             )
 
     return apply_batches(feed, output, "request_stream", apply)
 
 
-def _new_winners(requests: DataFrame, tables: Release) -> tuple[DataFrame, DataFrame]:
-    """The requests that are new or beat a stored one, and the keys of the latter."""
-    if not tables.has(ANSWERED_REQUESTS):
-        return requests, requests.select(REQUEST_KEY).where(F.lit(False))
+def _new_winners(requests: DataFrame, output: OutputFolder, bucket: Column) -> DataFrame:
+    """The usable requests that are new or beat a stored one, which they then ``displace``."""
     values, held = F.struct(*REQUESTS.ranking), F.col("held")
-    stored = tables.read(ANSWERED_REQUESTS, partition_values(requests, "date_forecast"))
-    rivals = stored.withColumn("held", values).unionByName(requests, allowMissingColumns=True)
-    best = REQUESTS.winners(rivals, held=F.max(held))
-    winners = materialize(best.where(~values.eqNullSafe(held)))
-    return winners.drop("held"), winners.where(held.isNotNull()).select(REQUEST_KEY)
+    rivals = requests.withColumn("held", F.when(F.lit(False), values))
+    if output.has(ANSWERED_REQUESTS):
+        sizes = dict(requests.groupBy(bucket).count().collect())
+        keys = broadcast_if_small(requests.select(REQUEST_KEY).distinct(), sum(sizes.values()))
+        stored = output.read(ANSWERED_REQUESTS).where(is_one_of("bucket", sizes)).drop("bucket")
+        rivals = rivals.unionByName(stored.join(keys, REQUEST_KEY, "left_semi").withColumn("held", values))
+    return (
+        REQUESTS.winners(rivals, held=F.max(held))
+        .where(~values.eqNullSafe(held))
+        .withColumns({"displaces": held.isNotNull(), "bucket": bucket})
+        .drop("held")
+    )
