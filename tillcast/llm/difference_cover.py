@@ -16,10 +16,12 @@ Symbols, ranks and records are rows of big-endian bytes, whose order is that of
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -223,27 +225,49 @@ class _MergeOrder:
 _Order = _DirectOrder | _MergeOrder
 
 
+@dataclass(frozen=True)
 class _Request:
-    """A block's distinct records in the order of their buckets, and each position's slot among them.
+    """Which distinct record each of a block's positions has, and each such record's bucket.
 
-    It is worked out again when the answers arrive, so no position has to travel.
+    Records travel in the order of their buckets, and answers come back in it. The request goes along
+    as a memo, which compresses to about a byte per record, so no position has to travel.
     """
 
-    def __init__(self, block: Block, order: _Order, splitters: np.ndarray):
-        self.positions = order.positions(block)
-        self.slots = self.buckets = np.zeros(0, np.int64)
-        if len(self.positions):
-            records = order.records(block, self.positions)
-            width, buffers = records.shape[1], [None, pa.py_buffer(records)]
-            kinds, kind_of = distinct(pa.Array.from_buffers(pa.binary(width), len(records), buffers))
-            records = np.frombuffer(kinds.buffers()[1], np.uint8, width * len(kinds))
-            records = records.reshape(-1, width)
-            buckets = order.locate(records, splitters.reshape(-1, width))
-            by_bucket = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-            slots = np.empty(len(records), np.int64)
-            slots[by_bucket] = np.arange(len(records))
-            self.records = _windows(records, by_bucket, 1)
-            self.buckets, self.slots = buckets[by_bucket], slots[kind_of]
+    positions: np.ndarray
+    kinds: np.ndarray
+    buckets: np.ndarray
+
+    @classmethod
+    def make(cls, block: Block, order: _Order, splitters: np.ndarray) -> tuple["_Request", np.ndarray]:
+        positions = order.positions(block)
+        records = order.records(block, positions)
+        width, buffers = records.shape[1], [None, pa.py_buffer(records.ravel())]
+        different, kinds = distinct(pa.Array.from_buffers(pa.binary(width), len(records), buffers))
+        records = np.frombuffer(different.buffers()[1] or b"", np.uint8, width * len(different))
+        records = records.reshape(-1, width)
+        request = cls(positions, kinds, order.locate(records, splitters.reshape(-1, width)))
+        return request, _windows(records, request.by_bucket, 1)
+
+    @classmethod
+    def recall(cls, block: Block, order: _Order, memo: bytes) -> "_Request":
+        positions, numbers = order.positions(block), np.frombuffer(zstandard.decompress(memo), np.int32)
+        return cls(positions, np.cumsum(numbers[: len(positions)]), numbers[len(positions) :])
+
+    def memo(self) -> bytes:
+        numbers = np.concatenate([np.diff(self.kinds, prepend=0), self.buckets], dtype=np.int32)
+        return zstandard.compress(numbers.tobytes(), 1)
+
+    @cached_property
+    def by_bucket(self) -> np.ndarray:
+        narrow = self.buckets.astype(np.min_scalar_type(self.buckets.max(initial=0)))
+        return np.argsort(narrow, kind="stable")
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """The place of each position's record among those that travel."""
+        places = np.empty(len(self.buckets), np.int64)
+        places[self.by_bucket] = np.arange(len(places))
+        return places[self.kinds]
 
 
 class _Sorter:
@@ -293,27 +317,33 @@ class _Sorter:
 
         def send(chunks) -> Iterator[Columns]:
             for block in _rows(chunks):
-                request = _Request(block, order, splitters.value)
-                if len(request.positions):
-                    runs = arrays.run_offsets(request.buckets)
-                    yield {
-                        "bucket": request.buckets[runs[:-1]],
-                        "block": np.full(len(runs) - 1, block["block"]),
-                        "count": np.diff(runs),
-                        "records": _pack_rows(request.records, runs),
-                        **({"notes": pack(note(block, request), runs)} if note else {}),
-                    }
+                request, records = _Request.make(block, order, splitters.value)
+                targets, sender = request.buckets[request.by_bucket], np.array([block["block"]])
+                runs = arrays.run_offsets(targets)
+                yield {
+                    "bucket": targets[runs[:-1]],
+                    "block": sender.repeat(len(runs) - 1),
+                    "count": np.diff(runs),
+                    "records": _pack_rows(records, runs),
+                    **({"notes": pack(note(block, request), runs)} if note else {}),
+                }
+                # A negative bucket hands the memo back as it is, ahead of the answers.
+                relay = -1 - arrays.bucket_of(sender, buckets).astype(int)
+                yield {"bucket": relay, "block": sender, "records": [request.memo()]}
 
         def rank(parcels: pa.Table) -> Iterator[Columns]:
-            offsets = arrays.offsets_of(parcels["count"].to_numpy())
-            records = unpack(parcels["records"], np.uint8)[0].reshape(offsets[-1], -1)
-            answers = _pack_rows(answer(order.rank(records), parcels), offsets)
+            answers = parcels["records"]
+            if parcels["bucket"][0].as_py() >= 0:
+                offsets = arrays.offsets_of(parcels["count"].to_numpy())
+                records = unpack(parcels["records"], np.uint8)[0].reshape(offsets[-1], -1)
+                answers = _pack_rows(answer(order.rank(records), parcels), offsets)
             yield {"block": parcels["block"], "bucket": parcels["bucket"], "answers": answers}
 
         def receive(chunks) -> Iterator[Columns]:
             for block in _rows(chunks):
-                answers = np.frombuffer(b"".join(block["answers"] or []), np.uint8)
-                yield absorb(block, _Request(block, order, splitters.value), answers)
+                memo, *answers = block["answers"]
+                request = _Request.recall(block, order, memo)
+                yield absorb(block, request, np.frombuffer(b"".join(answers), np.uint8))
 
         parcel = "bucket int, block long, count int, records binary, notes binary"
         reply = "block long, bucket int, answers binary"
@@ -324,7 +354,7 @@ class _Sorter:
             .groupBy("block")
             .agg(in_order.alias("answers"))
         )
-        answered = blocks.repartition(buckets, "block").join(shuffled(replies), "block", "left")
+        answered = blocks.repartition(buckets, "block").join(shuffled(replies), "block")
         return map_chunks(answered.select(*blocks.columns, "answers"), receive, schema)
 
     def _suffixes(self, level: _Level) -> float:

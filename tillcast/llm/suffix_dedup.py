@@ -3,8 +3,8 @@
 Equal strings begin neighbouring suffixes, which :mod:`tillcast.llm.difference_cover` sorts and
 compares. Sorting costs tens of bytes per suffix, so the array leaves out those that provably have
 no equal neighbour from another text. Equal strings have the same anchor, the least hash among their
-substrings of half the length, and a suffix whose anchor no other text has can't begin a repeat.
-A text enters once, for the first document that has it; later copies lose all their bytes.
+substrings of two thirds the length, and a suffix whose anchor no other text has can't begin a
+repeat. A text enters once, for the first document that has it; later copies lose all their bytes.
 """
 
 from collections.abc import Iterator
@@ -52,7 +52,7 @@ def remove_repeated_bytes(
         size = F.length(text_bytes()).alias("stop")
         rows = workspace.stage(docs.select(*row_key(), text_digest(), size).where(f"stop >= {length}"))
         firsts = workspace.stage(rows.groupBy("digest").agg(F.min("doc").alias("first")))
-        n_anchors = 4 * (rows.agg(F.sum("stop")).first()[0] or 0) / (length + 3)
+        n_anchors = 6 * (rows.agg(F.sum("stop")).first()[0] or 0) / (length + 6)
         shared = workspace.stage(
             shared_keys(docs, lambda texts: _Anchors(texts, length).sets(), n_anchors, hot_count)
         )
@@ -91,18 +91,20 @@ class _Anchors:
     """The runs of consecutive suffixes that have the same anchor in their first ``length`` bytes."""
 
     def __init__(self, texts: Texts, length: int):
-        words, eights = length // 16, texts.eights()[:-1]
+        words, eights = length // 12, texts.eights()[:-1]
         if words:
             width, grams = 8 * words, arrays.gram_hashes(eights, words, step=8)
         else:
-            width = (length + 1) // 2
+            width = max(1, 2 * length // 3)
             grams = arrays.mix(eights << np.uint64(64 - 8 * width))
         anchors = arrays.sliding_min(grams, length - width + 1)
-        long = np.flatnonzero(texts.lengths >= length)
-        firsts, ends = texts.offsets[long], texts.offsets[long + 1] - length + 1
-        edges = np.union1d(arrays.run_offsets(anchors), np.append(firsts, ends))
-        rows = texts.holding(edges[:-1])
-        fits = edges[:-1] + length <= texts.offsets[rows + 1]
+        ends = np.maximum(texts.offsets[1:] - length + 1, texts.offsets[:-1])
+        is_edge = np.zeros(len(texts.data) + 1, bool)
+        is_edge[1 : len(anchors)] = anchors[1:] != anchors[:-1]
+        is_edge[texts.offsets] = is_edge[ends] = True
+        edges = np.flatnonzero(is_edge)
+        rows = arrays.owners(np.diff(np.searchsorted(edges, texts.offsets)))
+        fits = edges[:-1] < ends[rows]
         self.starts, self.stops, self.rows = edges[:-1][fits], edges[1:][fits], rows[fits]
         self.keys, self._n_texts = anchors[self.starts], len(texts)
 
