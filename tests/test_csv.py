@@ -72,7 +72,9 @@ def test_short_overlong_and_mistyped_rows_are_quarantined(take_in):
 
 
 def test_json_lines_that_do_not_fit_are_quarantined_too(take_in):
-    lines = [f'{{"loc_num":"1","month":"2026-01-01","days":{days}' for days in ("26}", '"n/a"}', "2")]
+    lines = [
+        f'{{"loc_num":"1","month":"2026-01-01","days":{days}' for days in ("26}", '"n/a"}', "2")
+    ]
     stored, quarantined = take_in(HISTORY, *lines, extension="json")
     assert stored.count() == 1
     assert sorted(quarantined) == [("malformed", line) for line in lines[1:]]
@@ -100,9 +102,13 @@ def test_line_breaks_and_quotes_in_any_column_read_back(spark, tmp_path, monkeyp
 
 @pytest.mark.parametrize("note", ['"a, ""b"""', '12" subs', '"a\nb"'])
 def test_files_are_split_whatever_their_quotes(spark, tmp_path, note):
-    lines = [f" 26 ,{note if number % 7 == 0 else 'a plain note' * 9}\n" for number in range(100_000)]
+    lines = [
+        f" 26 ,{note if number % 7 == 0 else 'a plain note' * 9}\n" for number in range(100_000)
+    ]
     (tmp_path / "t.csv").write_text("days,price_group\n" + "".join(lines))
-    rows = load_file(spark, str(tmp_path), "t.csv", StructType.fromDDL("days int, price_group string"))
+    rows = load_file(
+        spark, str(tmp_path), "t.csv", StructType.fromDDL("days int, price_group string")
+    )
     tasks = rows.selectExpr("days", "spark_partition_id() as task").groupBy("days", "task").count()
     counts = [count for days, _, count in tasks.collect() if days == 26]
     assert sum(counts) == rows.count() == 100_000 and max(counts) < 60_000

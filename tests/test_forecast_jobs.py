@@ -28,7 +28,9 @@ def test_a_store_serves_some_locations_without_the_raw_history(messy_folder, out
     options += [location.lstrip("0") for location in chosen]
     assert main(["forecast", messy_folder, output.root.uri, *AS_OF, *options]) == 0
 
-    asked = [row for row in tables["sales_days_future"] if (row[0] or "").strip().zfill(5) in chosen]
+    asked = [
+        row for row in tables["sales_days_future"] if (row[0] or "").strip().zfill(5) in chosen
+    ]
     alone = write_tables(tmp_path / "alone", **tables | {"sales_days_future": asked})
     assert_same_rows(output.read("forecast"), expected("forecast", alone))
 
@@ -62,10 +64,25 @@ def test_one_dated_change_in_full_gives_the_usual_forecast(spark, messy_folder,
 
 def test_dated_changes_compound_in_their_realized_share(output, tmp_path):
     inputs = write_tables(tmp_path / "inputs", **tidy_chain())
-    changes = ["1,2026-08-31,9", "1,2026-10-01,0.2", "1,2026-11-16,0.4", "1,2026-12-20,9", "2,soon,9"]
-    (tmp_path / "changes.csv").write_text("\n".join(["loc_num,effective,inc", *changes, changes[1]]))
-    (tmp_path / "plan.toml").write_text("horizon_months = 4\n[price_change]\nrealized_share = 0.5\n")
-    options = ["--price-calendar", tmp_path / "changes.csv", "--assumptions", tmp_path / "plan.toml"]
+    changes = [
+        "1,2026-08-31,9",
+        "1,2026-10-01,0.2",
+        "1,2026-11-16,0.4",
+        "1,2026-12-20,9",
+        "2,soon,9",
+    ]
+    (tmp_path / "changes.csv").write_text(
+        "\n".join(["loc_num,effective,inc", *changes, changes[1]])
+    )
+    (tmp_path / "plan.toml").write_text(
+        "horizon_months = 4\n[price_change]\nrealized_share = 0.5\n"
+    )
+    options = [
+        "--price-calendar",
+        tmp_path / "changes.csv",
+        "--assumptions",
+        tmp_path / "plan.toml",
+    ]
     assert main(["forecast", inputs, output.root.uri, *AS_OF, *map(str, options)]) == 0
 
     # The first change is in the actuals and the last isn't announced. Of November's 25 selling
@@ -83,7 +100,8 @@ def test_a_reconciliation_lists_and_counts_what_differs(spark, output):
     day = date(2026, 1, 1)
 
     def forecast(*rows):
-        return frame(spark, rows, "loc_num string, days int, gocf double, age_group string").selectExpr(
+        schema = "loc_num string, days int, gocf double, age_group string"
+        return frame(spark, rows, schema).selectExpr(
             "*",
             *(f"date '{day}' as {name}" for name in ("date_forecast", "month")),
             *(f"1d as {name}" for name in ("inflation_factor", "reinvestment_factor", "age_years")),
@@ -91,12 +109,16 @@ def test_a_reconciliation_lists_and_counts_what_differs(spark, output):
             "12 as age",
         )
 
-    old = forecast(("a", 26, 0.1, "<1"), ("b", None, None, "x"), ("c", 20, 0.0, None), ("d", 1, 0.0, ""))
+    old = forecast(
+        ("a", 26, 0.1, "<1"), ("b", None, None, "x"), ("c", 20, 0.0, None), ("d", 1, 0.0, "")
+    )
     new = forecast(("a", 23, 0.1 + 1e-12, "<1"), ("b", None, 0.0, "X"), ("c", 21, 0.0, None))
     counts = {row[1]: row[2:] for row in reconcile.reconcile(old, new, output).written.collect()}
     differences = {"days": (2, 3), "gocf": (1, None), "age_group": (1, None)}
     assert len(counts) == 9
-    assert all(found == (3, 1, 0, *differences.get(name, (0, None))) for name, found in counts.items())
+    assert all(
+        found == (3, 1, 0, *differences.get(name, (0, None))) for name, found in counts.items()
+    )
     assert output.read(reconcile.UNMATCHED_ROWS).collect() == [("d", day, day, "old")]
     values = output.read(reconcile.DIFFERING_VALUES).drop("date_forecast", "month")
     assert sorted(values.collect()) == [

@@ -1,7 +1,7 @@
 """Reports over one small chain, against figures worked out by hand.
 
-Five locations sold on 26 days at a price level of 1.5 in every month, but for the few changes below,
-so every analogue has 26 days. Forecasts run for three months, and prices grow by 1% in each.
+Five locations sold on 26 days at a price level of 1.5 in every month, but for the few changes
+below, so every analogue has 26 days. Forecasts run for three months, and prices grow by 1% in each.
 """
 
 from dataclasses import replace
@@ -21,7 +21,7 @@ CONFIG = replace(
     DEFAULT_CONFIG, horizon_months=3, inflation=InflationPath(RATE, RATE, RATE, LONG_AGO, LONG_AGO)
 )
 FIRST, SECOND = date(2025, 3, 20), date(2025, 4, 20)
-JAN, FEB, MAR, APR, MAY, JUN = months_from(date(2025, 1, 1), 6)
+JAN, FEB, MAR, APR, MAY = months_from(date(2025, 1, 1), 5)
 MEAN_GROWTH = (1.01 + 1.01**2 + 1.01**3) / 3
 
 
@@ -50,7 +50,10 @@ def folder(tmp_path_factory) -> str:
             ("2", str(FIRST), "1990-01-01", "null", "DRV", None),
             ("1", str(SECOND), "1990-01-01", "2025-05-30", "STD", None),
         ],
-        reinvestment_projects=[("2", "2025-04-07", "2025-04-10"), ("2", "2025-04-09", "2025-04-14")],
+        reinvestment_projects=[
+            ("2", "2025-04-07", "2025-04-10"),
+            ("2", "2025-04-09", "2025-04-14"),
+        ],
         cannibalization=[("1", str(MAR), -0.03), ("1", str(MAY), -0.06)],
     )
 

@@ -293,7 +293,7 @@ def _stream_writer(spark: SparkSession, args: Namespace) -> DataStreamWriter:
         if args.inputs is None:
             raise SystemExit("The requests stream needs --inputs")
         fixed = InputFolder(spark, args.inputs, dict(args.file), _spellings(args))
-        return answer_requests(feed, output, Answerer(fixed, config))
+        return answer_requests(feed, output, Answerer(fixed, config, args.buckets))
     writers = {
         "deliveries": ingest_lines,
         "history": history_streams.maintain_history,

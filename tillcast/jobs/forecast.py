@@ -48,7 +48,9 @@ def run_forecast(
     wanted = plan_inputs(inputs) if price_calendar is None else PLAN_INPUTS
     marked = open_inputs(inputs, [*wanted, *([PRICED_HISTORY] if store is None else [])])
     if price_calendar is not None:
-        marked[PRICE_CALENDAR] = as_declared(price_calendar, PRICE_CALENDAR_SCHEMA, "price_calendar")
+        marked[PRICE_CALENDAR] = as_declared(
+            price_calendar, PRICE_CALENDAR_SCHEMA, "price_calendar"
+        )
     keys = None if locations is None else [location_key(F.lit(name)) for name in locations]
     if keys is not None:
         marked[REQUESTS] = marked[REQUESTS].where(location_key("loc_num").isin(keys))

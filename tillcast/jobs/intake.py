@@ -42,7 +42,8 @@ def plan_inputs(source: RawInputs) -> list[InputRules]:
 class Intake:
     """Raw inputs, each parsed once and split into usable and quarantined rows.
 
-    Nothing is shuffled for that. Competing rows are settled by whoever reads them, after its filters.
+    Nothing is shuffled for that. Competing rows are settled by whoever reads them, after its
+    filters.
     """
 
     def __init__(self, marked: Mapping[InputRules, DataFrame]):
@@ -61,7 +62,7 @@ class Intake:
         return rules.winners(self.usable(rules))
 
     def forecast_inputs(self, stored_history: DataFrame | None = None) -> Inputs:
-        """The inputs of a forecast, with the history that was taken in unless a stored one is given."""
+        """The inputs of a forecast, with the history that was taken in, or a stored one."""
         loads = self.usable(PRICED_HISTORY) if stored_history is None else None
         optional = (rules for rules in (PRICE_CHANGES, PRICE_CALENDAR) if rules in self.sifted)
         return Inputs(

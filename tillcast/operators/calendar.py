@@ -72,8 +72,8 @@ def day_details(
 ) -> DataFrame:
     """The analogue table of a conformed history; see :func:`analogues`.
 
-    Only the analogue months are settled and counted. Which they are is read from ``loads``, the rows
-    before their restatements were settled, if the history isn't stored.
+    Only the analogue months are settled and counted. Which they are is read from ``loads``, the
+    rows before their restatements were settled, if the history isn't stored.
     """
     shapes = covered_shapes(history if loads is None else loads, config)
     wanted = F.broadcast(shapes.select(F.col("year_ref").alias("month")))

@@ -163,7 +163,9 @@ def with_dated_changes(
 ) -> DataFrame:
     """Add ``changes``: those of the location's conformed price changes that concern the request."""
     change = F.struct("effective", "inc")
-    packed = price_calendar.groupBy("loc_num").agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    packed = price_calendar.groupBy("loc_num").agg(
+        F.sort_array(F.collect_list(change)).alias("changes")
+    )
     pending = F.filter("changes", lambda change: in_price_window(config, change["effective"]))
     return requests.join(packed, "loc_num", "left").withColumn("changes", pending)
 

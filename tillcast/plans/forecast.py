@@ -158,7 +158,8 @@ class ForecastPlan:
     def actuals(self) -> DataFrame:
         """The reported months of the requested locations. No other's are settled or shuffled."""
         locations = broadcast_if_small(self.requests.select("loc_num"), self.extent.requests)
-        return known_actuals(self.inputs.history, self.config).join(locations, "loc_num", "left_semi")
+        reported = known_actuals(self.inputs.history, self.config)
+        return reported.join(locations, "loc_num", "left_semi")
 
     def months(self) -> DataFrame:
         """All requests expanded. Grouping these rows by location or request needs no shuffle."""
@@ -169,7 +170,7 @@ class ForecastPlan:
         return self.expand(self.by_date(prepared).sortWithinPartitions("date_forecast", "loc_num"))
 
     def by_date(self, stored: DataFrame) -> DataFrame:
-        """Partition rows of requests so that a small forecast date gets one task, a large one many."""
+        """Partition by request, so that a small forecast date gets one task, a large one many."""
         tasks = file_count(self.spark, self.extent.max_forecast_rows)
         return stored.repartitionByRange(tasks, "date_forecast", "loc_num")
 

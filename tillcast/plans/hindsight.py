@@ -43,7 +43,10 @@ def without_hindsight(inputs: Inputs, config: ForecastConfig) -> Inputs:
 def _versions(loads: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Loads between two dates are settled first, so a month has at most one version per date."""
     rules = replace(
-        PRICED_HISTORY, key=[*MONTH_KEY, "since"], readers={**PRICED_HISTORY.readers, "since": F.col}
+        PRICED_HISTORY, key=[*MONTH_KEY, "since"], readers={
+            **PRICED_HISTORY.readers,
+            "since": F.col,
+        }
     )
     visible = loads.withColumn("since", _dates_passed(dates)).where(F.col("since") < len(dates))
     until = F.lead("since", default=len(dates)).over(Window.partitionBy(MONTH_KEY).orderBy("since"))
@@ -69,7 +72,9 @@ def _calendars(versions: DataFrame, dates: Column, config: ForecastConfig) -> Da
         .groupBy("date_forecast", "month", "days")
         .agg(F.sum("count").alias("count"))
     )
-    return analogues(median_of_counts(histograms, ["date_forecast", "month"], "days", "median_days"))
+    return analogues(
+        median_of_counts(histograms, ["date_forecast", "month"], "days", "median_days")
+    )
 
 
 def _needed_months(

@@ -18,8 +18,8 @@ _KINDS = {"text": "string", "day": "date", "number": "double"}
 def profile_inputs(inputs: RawInputs, tables: Iterable[str]) -> DataFrame:
     """For each required column of the tables: its rows, values, distinct values and their range.
 
-    Faulty and repeated rows count, and no default is filled in. All columns are counted in one pass,
-    in which each task sends only its distinct values.
+    Faulty and repeated rows count, and no default is filled in. All columns are counted in one
+    pass, in which each task sends only its distinct values.
     """
     cells = in_parallel(inputs.spark, [partial(_cells, inputs, table) for table in tables])
     is_filled = F.isnotnull("text") | F.isnotnull("day") | F.isnotnull("number")
@@ -59,5 +59,7 @@ def _cell(name: str, data_type: str) -> Column:
         read = {"text": location_key(name) if name == "loc_num" else clean_text(name)}
     else:
         read = {"number": finite(F.col(name).cast("double"))}
-    values = (read.get(kind, F.lit(None)).cast(wanted).alias(kind) for kind, wanted in _KINDS.items())
+    values = (
+        read.get(kind, F.lit(None)).cast(wanted).alias(kind) for kind, wanted in _KINDS.items()
+    )
     return F.struct(F.lit(name).alias("column_name"), *values)

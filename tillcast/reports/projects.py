@@ -69,7 +69,8 @@ def project_overruns(projects: DataFrame, actuals: DataFrame) -> DataFrame:
         .unionByName(closures, allowMissingColumns=True)
         .withColumns({"plan": F.max("plan").over(so_far), "last_sold": last_sold})
         .select("loc_num", "month", "days", "last_sold", "plan.*")
-        .where("days is not null and due is not null and (next_month is null or month < next_month)")
+        .dropna(subset=["days", "due"])
+        .where("next_month is null or month < next_month")
         .groupBy("loc_num", "due", "planned_months")
         .agg(
             F.min("month").alias("first_reported"),

@@ -28,9 +28,9 @@ _PLACE = ["file", "line_no"]
 def read_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The rows of files that share a header, as text. Blank lines and unnamed columns are left out.
 
-    A line that is part of no row with the header's number of fields becomes a row of nulls, with its
-    text in the column ``malformed_row``. So does a line that ends inside quotes, unless the lines
-    after it close them and complete the row, and aren't mostly whole rows themselves.
+    A line that is part of no row with the header's number of fields becomes a row of nulls, with
+    its text in the column ``malformed_row``. So does a line that ends inside quotes, unless the
+    lines after it close them and complete the row, and aren't mostly whole rows themselves.
 
     Raises:
         ValueError: There is no header, or a file has another than the first.
@@ -128,7 +128,8 @@ def _numbered(lines: DataFrame) -> DataFrame:
 def _without_headers(lines: DataFrame, header: str) -> DataFrame:
     first = F.min(F.struct("line_no", _row_text().alias("text"))).alias("first")
     headers = stage(lines.where(~_is_blank()).groupBy("file").agg(first).select("file", "first.*"))
-    count, other = headers.agg(F.count("*"), F.min(F.when(F.col("text") != header, F.col("file")))).first()
+    deviating = F.when(F.col("text") != header, F.col("file"))
+    count, other = headers.agg(F.count("*"), F.min(deviating)).first()
     if other is not None:
         raise ValueError(f"{other} doesn't begin with the header {header}")
     return lines.join(broadcast_if_small(headers, count), _PLACE, "left_anti")
@@ -166,7 +167,7 @@ def _join_lines(lines: DataFrame, n_fields: int) -> DataFrame:
 
 
 def _read_in_order(spans: DataFrame) -> DataFrame:
-    """The first lines of those overlapping spans that a reader from the top of the file would take."""
+    """The first lines of those overlapping spans that a reader from the top would take."""
 
     def take(taken: Column, span: Column) -> Column:
         is_free = span["first"] > F.element_at(taken, -1)["last"]

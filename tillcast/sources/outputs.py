@@ -1,9 +1,9 @@
 """Storing a job's tables so that a stop at any moment does no harm.
 
-A table is a plain Parquet folder that any reader can open. A job writes its new rows to ``_staging``
-and then switches them in by renames, together with a record of its progress. The renames are listed
-in one file first, so if the job stops among them, the next one finishes them before it begins.
-Whatever a switch replaces moves to ``_replaced``; nothing is deleted.
+A table is a plain Parquet folder that any reader can open. A job writes its new rows to
+``_staging`` and then switches them in by renames, together with a record of its progress. The
+renames are listed in one file first, so if the job stops among them, the next one finishes them
+before it begins. Whatever a switch replaces moves to ``_replaced``; nothing is deleted.
 """
 
 import json
@@ -110,7 +110,8 @@ class Update:
         """Run writes side by side. An update writes each table at most once."""
         described = [write for write in writes if write.partition_by and self._is_whole(write)]
         steps = [partial(self._save, write) for write in writes]
-        in_parallel(self._root.spark, steps + [partial(self._save_columns, one) for one in described])
+        steps += [partial(self._save_columns, write) for write in described]
+        in_parallel(self._root.spark, steps)
         for table in (write.table for write in described):
             *_, empty_file = self._staging.child(f"_columns/{table}").names()
             self._staging.move(f"_columns/{table}/{empty_file}", f"{table}/{_COLUMNS_FILE}")
@@ -162,8 +163,9 @@ class Update:
     def _add(self, folder: str, replaced: set[str]) -> Iterator[tuple[str, str]]:
         for name in self._staging.child(folder).names():
             path = f"{folder}/{name}"
-            if name[0] not in "_." and path not in replaced:
-                yield from self._add(path, replaced) if self._root.has(path) else [self._install(path)]
+            if name[0] in "_." or path in replaced:
+                continue
+            yield from self._add(path, replaced) if self._root.has(path) else [self._install(path)]
 
     def _retire(self, path: str) -> tuple[str, str]:
         return path, f"_replaced/{self._id}/{path}"

@@ -99,7 +99,9 @@ class Spellings:
         """The text with null for a missing value, and a date as ``yyyy-MM-dd``."""
         rewritten = []
         for layout in self.date_layouts if is_date else ():
-            parts = re.sub("|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], re.escape(layout))
+            parts = re.sub(
+                "|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], re.escape(layout)
+            )
             pattern = rf"^ *{parts} *\z"
             as_usual = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
             rewritten.append(F.when(text.rlike(pattern), as_usual))
@@ -112,8 +114,8 @@ def as_declared(
 ) -> DataFrame:
     """The schema's columns, picked by name, and ``malformed_row``.
 
-    A row is malformed if it comes marked as such or has a value that doesn't fit its type. Rows that
-    are typed already are read like text ones.
+    A row is malformed if it comes marked as such or has a value that doesn't fit its type. Rows
+    that are typed already are read like text ones.
 
     Raises:
         ValueError: A column that isn't optional is absent.

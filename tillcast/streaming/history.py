@@ -66,7 +66,9 @@ def maintain_location_state(feed: Feed, output: OutputFolder) -> DataStreamWrite
                 held = _newest(held).select("loc_num", F.inline("months"))
                 months = PRICED_HISTORY.winners(held.unionByName(months).repartition("loc_num"))
             states = _summarize(months).withColumn("version", F.lit(log["version"]).cast("long"))
-            log.update(version=log["version"] + 1, batches=log["batches"] + 1, rows=log["rows"] + count)
+            log["version"] += 1
+            log["batches"] += 1
+            log["rows"] += count
             if stored is None:
                 write = Write(LOCATION_STATES, states)
             elif log["batches"] > _MAX_UNFOLDED_BATCHES or 2 * log["rows"] > stored.count() + count:

@@ -134,7 +134,8 @@ def _new_winners(requests: DataFrame, output: OutputFolder, bucket: Column) -> D
         sizes = dict(requests.groupBy(bucket).count().collect())
         keys = broadcast_if_small(requests.select(REQUEST_KEY).distinct(), sum(sizes.values()))
         stored = output.read(ANSWERED_REQUESTS).where(is_one_of("bucket", sizes)).drop("bucket")
-        rivals = rivals.unionByName(stored.join(keys, REQUEST_KEY, "left_semi").withColumn("held", values))
+        challenged = stored.join(keys, REQUEST_KEY, "left_semi")
+        rivals = rivals.unionByName(challenged.withColumn("held", values))
     return (
         REQUESTS.winners(rivals, held=F.max(held))
         .where(~values.eqNullSafe(held))
