@@ -6,6 +6,7 @@ import numpy as np
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_32 = np.uint32(GOLDEN >> np.uint64(32))
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -33,7 +34,7 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after another."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
@@ -97,10 +98,10 @@ def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
-def gram_hashes(hashes: np.ndarray, width: int, step: int = 1) -> np.ndarray:
-    """For each position, a hash of ``width`` hashes from there on, ``step`` apart."""
+def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each position, a hash of the ``width`` hashes from there on."""
     combined = hashes.copy()
-    for shift in range(step, width * step, step):
+    for shift in range(1, width):
         combined *= GOLDEN
         combined[:-shift] += hashes[shift:]
     return mix(combined)

@@ -31,8 +31,11 @@ from tillcast.llm.tasks import Columns, bucket_count, map_chunks, map_groups
 from tillcast.llm.texts import distinct, pack, unpack
 from tillcast.llm.workspace import Workspace
 
-# Each fragment's ``lengths`` and ``priorities`` are packed as 64-bit integers.
-BLOCK = "text binary, lengths binary, priorities binary"
+# For each fragment, packed as 64-bit integers: its length with the gap after it, that gap, and its
+# priority.
+BLOCK = "text binary, lengths binary, gaps binary, priorities binary"
+# Positions this far apart are treated alike by the first two levels.
+SAMPLING_PERIOD = 9
 # This bounds the splitters that are broadcast to 8 MB, and their sample to 16 times that.
 MAX_BUCKETS = 1 << 18
 _SAMPLES_PER_BUCKET = 16
@@ -55,14 +58,14 @@ def find_repeats(
     """Find the suffixes whose first ``depth`` bytes also begin one with a lower priority number.
 
     ``blocks`` has a unique ``block`` number and the columns of ``BLOCK``, with about ``n_bytes`` of
-    text. ``report`` turns a block's row and a flag for each of its positions into output.
+    text. ``report`` turns a block's other columns and a flag for each position into output.
     """
+    described = [name for name in blocks.columns if name != "text"]
     sorter = _Sorter(workspace, n_bytes, suffixes_per_bucket)
     blocks, order = sorter.prepare(blocks, _Level(0, depth))
 
     def priorities(block: Block, request: _Request) -> np.ndarray:
-        lengths, values = (np.frombuffer(block[name], np.int64) for name in ("lengths", "priorities"))
-        return np.repeat(values, lengths)[request.positions]
+        return np.repeat(_numbers(block, "priorities"), _numbers(block, "lengths"))[request.positions]
 
     def lowest(block: Block, request: _Request) -> np.ndarray:
         return arrays.least_by(request.slots, priorities(block, request))
@@ -78,11 +81,11 @@ def find_repeats(
 
     def flag(block: Block, request: _Request, beaten: np.ndarray) -> Columns:
         own, slots = priorities(block, request), request.slots
-        repeated = np.zeros(len(block["text"]), bool)
+        repeated = np.zeros(order.level.length(block), bool)
         repeated[request.positions] = (beaten[slots] > 0) | (arrays.least_by(slots, own)[slots] < own)
         return report(block, repeated)
 
-    return sorter.sort(blocks, order, compare_neighbours, flag, schema, lowest)
+    return sorter.sort(blocks, order, compare_neighbours, flag, described, schema, lowest)
 
 
 @dataclass(frozen=True)
@@ -98,15 +101,15 @@ class _Level:
 
     def room(self, block: Block) -> np.ndarray:
         """For each position, how many symbols are left in its fragment."""
-        lengths = np.frombuffer(block["lengths"], np.int64)
-        ends = np.cumsum(lengths, dtype=np.int32)
-        room = np.repeat(ends, lengths) - np.arange(ends[-1], dtype=np.int32)
+        lengths = _numbers(block, "lengths")
+        ends = (np.cumsum(lengths) - _numbers(block, "gaps")).astype(np.int32)
+        room = np.repeat(ends, lengths) - np.arange(lengths.sum(), dtype=np.int32)
         for _ in range(self.number):
             room = _sampled(room) // 3
         return room
 
     def length(self, block: Block) -> int:
-        length = len(block["text"])
+        length = int(_numbers(block, "lengths").sum())
         for _ in range(self.number):
             length = 2 * length // 3
         return length
@@ -304,13 +307,23 @@ class _Sorter:
             return {name: [block[name]] for name, _ in kept} | {column: [named.tobytes()]}
 
         schema = ", ".join(f"{name} {kind}" for name, kind in [*kept, (column, "binary")])
-        return self._workspace.stage(self.sort(blocks, order, names, store, schema), replacing=blocks)
-
-    def sort(self, blocks: DataFrame, order: _Order, answer, absorb, schema, note=None) -> DataFrame:
+        named = self.sort(blocks, order, names, store, [name for name, _ in kept], schema)
+        return self._workspace.stage(named, replacing=blocks)
+
+    def sort(
+        self,
+        blocks: DataFrame,
+        order: _Order,
+        answer: Callable[[np.ndarray, pa.Table], np.ndarray],
+        absorb: Callable[[Block, _Request, np.ndarray], Columns],
+        columns: list[str],
+        schema: str,
+        note: Callable[[Block, _Request], np.ndarray] | None = None,
+    ) -> DataFrame:
         """Rank the records of all blocks, and hand each block the answers to its own.
 
         ``note`` adds a value to each record of a request, ``answer`` turns a bucket's ranks into a
-        row of bytes per record, and ``absorb`` makes the output of a block from those bytes.
+        row of bytes per record, and ``absorb`` makes a block's output from those and its ``columns``.
         """
         buckets = self._buckets(blocks, order.level)
         splitters = self._splitters(blocks, order, buckets)
@@ -354,8 +367,8 @@ class _Sorter:
             .groupBy("block")
             .agg(in_order.alias("answers"))
         )
-        answered = blocks.repartition(buckets, "block").join(shuffled(replies), "block")
-        return map_chunks(answered.select(*blocks.columns, "answers"), receive, schema)
+        waiting = blocks.select(columns).repartition(buckets, "block")
+        return map_chunks(waiting.join(shuffled(replies), "block"), receive, schema)
 
     def _suffixes(self, level: _Level) -> float:
         return self._n_bytes * (2 / 3) ** level.number
@@ -383,6 +396,10 @@ class _Sorter:
         return blocks.sparkSession.sparkContext.broadcast(splitters)
 
 
+def _numbers(block: Block, column: str) -> np.ndarray:
+    return np.frombuffer(block[column], np.int64)
+
+
 def _rank_bytes(buckets: int) -> int:
     return 4 + (buckets.bit_length() + 7) // 8
 
@@ -417,4 +434,5 @@ def _pack_rows(rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for chunk in chunks:
-        yield from chunk.to_pylist()
+        for row in range(len(chunk)):
+            yield from chunk.slice(row, 1).to_pylist()

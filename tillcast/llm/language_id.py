@@ -28,7 +28,6 @@ MAX_WEIGHTS = 1 << 25
 _TRAINING_TASKS = 8
 _CALIBRATION_FOLDS = 5
 _CHUNK_BYTES = 1 << 18
-_MULTIPLIER = np.uint32(arrays.GOLDEN >> np.uint64(32))
 
 
 @dataclass(frozen=True)
@@ -139,7 +138,7 @@ def _gram_counts(texts: Texts, max_gram: int, n_features: int) -> tuple[np.ndarr
     rows, hashes, keys = row_keys[:-1].repeat(lengths), np.zeros(len(characters), np.uint32), []
     for extra in range(min(max_gram, len(characters))):
         fitting = len(characters) - extra
-        hashes = (hashes[:fitting] ^ hashes[:fitting] >> 15 ^ characters[extra:]) * _MULTIPLIER
+        hashes = (hashes[:fitting] ^ hashes[:fitting] >> 15 ^ characters[extra:]) * arrays.GOLDEN_32
         keys.append((rows[:fitting] | hashes >> 32 - bits)[rows[:fitting] == rows[extra:]])
     keys = np.sort(np.concatenate(keys or [rows]))
     runs = arrays.run_offsets(keys)

@@ -2,9 +2,9 @@
 
 Equal strings begin neighbouring suffixes, which :mod:`tillcast.llm.difference_cover` sorts and
 compares. Sorting costs tens of bytes per suffix, so the array leaves out those that provably have
-no equal neighbour from another text. Equal strings have the same anchor, the least hash among their
-substrings of two thirds the length, and a suffix whose anchor no other text has can't begin a
-repeat. A text enters once, for the first document that has it; later copies lose all their bytes.
+no equal neighbour from another text: the suffixes whose prefix holds an anchor, a shorter substring
+chosen by its content alone, that no other text has. A text enters once, for the first document that
+has it; later copies lose all their bytes.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast.execution import shuffled
 from tillcast.llm import arrays
-from tillcast.llm.difference_cover import BLOCK, Block, find_repeats
+from tillcast.llm.difference_cover import BLOCK, SAMPLING_PERIOD, Block, find_repeats
 from tillcast.llm.documents import ROW_KEY, row_key, text_bytes, text_digest, with_match
 from tillcast.llm.sharing import shared_keys
 from tillcast.llm.spans import SPANS, collect_spans, flags_to_spans, spans_to_flags
@@ -88,28 +88,48 @@ def remove_repeated_bytes(
 
 
 class _Anchors:
-    """The runs of consecutive suffixes that have the same anchor in their first ``length`` bytes."""
+    """Substrings of about two thirds of ``length``, at least one in every string of that length.
+
+    They are closed syncmers (Edgar, 2021): the least hash among their first few runs of four bytes
+    is that of the first or last run. If a substring is an anchor anywhere, it is one everywhere.
+    """
 
     def __init__(self, texts: Texts, length: int):
-        words, eights = length // 12, texts.eights()[:-1]
-        if words:
-            width, grams = 8 * words, arrays.gram_hashes(eights, words, step=8)
-        else:
-            width = max(1, 2 * length // 3)
-            grams = arrays.mix(eights << np.uint64(64 - 8 * width))
-        anchors = arrays.sliding_min(grams, length - width + 1)
-        ends = np.maximum(texts.offsets[1:] - length + 1, texts.offsets[:-1])
-        is_edge = np.zeros(len(texts.data) + 1, bool)
-        is_edge[1 : len(anchors)] = anchors[1:] != anchors[:-1]
-        is_edge[texts.offsets] = is_edge[ends] = True
-        edges = np.flatnonzero(is_edge)
-        rows = arrays.owners(np.diff(np.searchsorted(edges, texts.offsets)))
-        fits = edges[:-1] < ends[rows]
-        self.starts, self.stops, self.rows = edges[:-1][fits], edges[1:][fits], rows[fits]
-        self.keys, self._n_texts = anchors[self.starts], len(texts)
+        self.width, self._texts = 8 * (length // 12) or max(1, 2 * length // 3), texts
+        eights, chosen = texts.eights(), np.ones(len(texts.data), bool)
+        if (span := min(length - self.width + 1, self.width - 4)) > 0:
+            hashes = eights[:-1].astype(np.uint32) * arrays.GOLDEN_32
+            least = arrays.sliding_min(hashes, span + 1)
+            chosen = (hashes[:-span] == least) | (hashes[span:] == least)
+        starts = np.flatnonzero(chosen)
+        ends = texts.offsets[1:].repeat(np.diff(np.searchsorted(starts, texts.offsets)))
+        self.starts = starts[starts + self.width <= ends]
+        self.keys = np.zeros(len(self.starts), np.uint64)
+        for done in range(0, self.width, 8):
+            surplus_bits = np.uint64(8 * max(0, done + 8 - self.width))
+            self.keys = arrays.mix(self.keys ^ eights[done:][self.starts] << surplus_bits)
 
     def sets(self) -> tuple[np.ndarray, np.ndarray]:
-        return arrays.distinct_in_runs(self.keys, np.bincount(self.rows, minlength=self._n_texts))
+        counts = np.diff(np.searchsorted(self.starts, self._texts.offsets))
+        return arrays.distinct_in_runs(self.keys, counts)
+
+    def stretches(self, shared_keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and stops of the stretches of ``length`` or more that hold only shared anchors."""
+        private, offsets = self.starts[~arrays.is_among(self.keys, shared_keys)], self._texts.offsets
+        starts = np.sort(np.append(private + 1, offsets[:-1]), kind="stable")
+        stops = np.sort(np.append(private + self.width - 1, offsets[1:]), kind="stable")
+        starts, stops = starts[stops - starts >= length], stops[stops - starts >= length]
+        pieces = (stops - starts - length) // _SUFFIXES_PER_FRAGMENT + 1
+        starts = starts.repeat(pieces) + _SUFFIXES_PER_FRAGMENT * arrays.ranges(0, pieces)
+        return starts, np.minimum(stops.repeat(pieces), starts + _SUFFIXES_PER_FRAGMENT + length - 1)
+
+    def least_in(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Where the anchor with the least key begins in each stretch."""
+        firsts = np.searchsorted(self.starts, starts)
+        counts = np.searchsorted(self.starts, stops - self.width, "right") - firsts
+        inside, offsets = arrays.ranges(firsts, counts), arrays.offsets_of(counts)[:-1]
+        ranked = self.keys[inside].view(np.int64) >> 32 << 32 | inside
+        return self.starts[np.minimum.reduceat(ranked, offsets) & 0xFFFFFFFF]
 
 
 def _fragments(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
@@ -119,34 +139,38 @@ def _fragments(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
         for chunk in without_repeats(chunks, ["digest"]):
             texts = Texts.of(chunk["text"])
             anchors, (keys, key_offsets) = _Anchors(texts, length), unpack(chunk["keys"], np.uint64)
-            chosen = arrays.is_among(anchors.keys, np.sort(keys))
-            suffixes = arrays.covered(anchors.starts[chosen], anchors.stops[chosen], len(texts.data))
-            breaks = np.append(texts.offsets, np.arange(0, len(suffixes), _SUFFIXES_PER_FRAGMENT))
-            starts, stops = arrays.true_runs(suffixes, breaks)
+            starts, stops = anchors.stretches(np.sort(keys), length)
             rows = texts.holding(starts)
             yield {
-                "text": texts.cut(starts, stops + length - 1),
+                "text": texts.cut(starts, stops),
                 "digest": chunk["digest"].take(rows),
                 "first": chunk["first"].take(rows),
                 "start": starts - texts.offsets[rows],
+                "phase": anchors.least_in(starts, stops) - starts,
                 "least_anchor": keys[key_offsets[rows]].view(np.int64),
             }
 
     texts = docs.select(text_bytes().alias("text"), text_digest(), row_key()[0].alias("first"))
     wanted = texts.join(shuffled(shared), ["digest", "first"]).select(*texts.columns, "keys")
-    schema = "text binary, digest binary, first long, start long, least_anchor long"
+    schema = "text binary, digest binary, first long, start long, phase long, least_anchor long"
     return map_chunks(wanted, cut, schema)
 
 
 def _blocks(fragments: DataFrame, n_bytes: int, block_bytes: int) -> DataFrame:
-    """Pack fragments into blocks. Similar texts go side by side, so their records travel once."""
+    """Pack fragments into blocks.
+
+    Similar texts go side by side, and gaps bring the fragments' least anchors into step. Equal
+    passages are then sampled at the same places and give equal records, which travel once.
+    """
 
     def fill(chunks) -> Iterator[Columns]:
         for chunk in chunks:
             texts = Texts.of(chunk["text"])
+            gaps = (-np.diff(chunk["phase"].to_numpy(), append=0) - texts.lengths) % SAMPLING_PERIOD
             columns = {
-                "text": texts.data,
-                "lengths": texts.lengths,
+                "text": np.insert(texts.data, texts.offsets[1:].repeat(gaps), 0),
+                "lengths": texts.lengths + gaps,
+                "gaps": gaps,
                 "priorities": chunk["first"].to_numpy(),
                 "starts": chunk["start"].to_numpy(),
                 "digests": Texts.of(chunk["digest"]).data,
