@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillcast.execution import splittable
 from tillcast.llm.documents import ROW_KEY, row_key, text_bytes
 from tillcast.llm.ordering import cell_count, hash_cell, with_total_before
 from tillcast.llm.workspace import Workspace, keep
@@ -161,8 +162,8 @@ def _as_points(rows: DataFrame, extent: Row, group_bytes: float) -> DataFrame:
 
     keys = [key(index, *ends) for index, ends in enumerate(zip(extent.lows, extent.highs))]
     return (
-        rows.join(groups, "variant", "left")
-        .withColumn("draw", F.xxhash64(*ROW_KEY, repeat))
+        rows.withColumn("draw", F.xxhash64(*ROW_KEY, repeat))
+        .join(splittable(groups), "variant", "left")
         .withColumns({"keys": F.array(*keys), "shard": F.lit(0)})
         .drop("coordinates", "leader", "whole")
     )
