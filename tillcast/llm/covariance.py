@@ -63,7 +63,7 @@ def squared_distance(point: Column, centre: Column, whitening: Column) -> Column
 
 
 def robust_estimates(
-    points: DataFrame, floors: Sequence[float], workspace: Workspace, block_rows: int = 1 << 15
+    points: DataFrame, floors: Sequence[float], workspace: Workspace, block_rows: int = 2048
 ) -> DataFrame:
     """The ``centre`` and ``whitening`` matrix of each ``group`` of a table's ``point`` arrays.
 

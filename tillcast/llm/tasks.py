@@ -90,7 +90,8 @@ def map_groups(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(as_batch, function(pa.Table.from_batches(list(batches))))
 
-    spread = frame.repartition(tasks, *keys) if tasks else frame
+    # Left to itself, Spark would keep a partitioning by only some keys, however uneven.
+    spread = frame.repartition(tasks, *keys) if tasks else frame.repartition(*keys)
     return spread.groupBy(*keys).applyInArrow(apply, schema)
 
 
