@@ -6,6 +6,8 @@ stage's tasks at most. Null and wordless texts leave at the first stage, but eve
 them, as it does null ids, repeated rows, further columns and an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillcast.llm.queries import ENCODING_TOKENIZER, production_mix, read_docume
 from tillcast.llm.substring_dedup import remove_repeated_passages
 from tillcast.llm.vocabulary import tokenizer_file
 from tillcast.llm.workspace import Workspace, keep
+from tillcast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 50 words that an earlier document has, and drop the documents that this empties."""
+    """Cut runs of 50 words that an earlier document has, and drop the documents left empty."""
     wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     cut = remove_repeated_passages(wrapped, window=50).where("n_removed = 0 or n_removed < n_words")
     changed = F.col("n_removed") > 0
@@ -46,8 +49,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``n_tokens`` and ``token_ids``, little-endian 32-bit integers."""
-    return encode_documents(docs, tokenizer_file(ENCODING_TOKENIZER)).drop("text")
+    """Replace each text by its ``n_tokens`` and ``token_ids``, little-endian 32-bit integers.
+
+    ``decoded_sha256`` is the digest of what they decode to, by which a loader can verify its
+    reading.
+    """
+    encoded = encode_documents(docs, tokenizer_file(ENCODING_TOKENIZER), decode=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
 
 
 STAGES = [
@@ -55,7 +63,7 @@ STAGES = [
     ("jaccard_join", keep_one_of_similar),
     ("substring_dedup", cut_repeated_passages),
     ("source_mix", mix),
-    ("bpe_encoding", tokenise),
+    ("bpe_round_trip", tokenise),
 ]
 
 
@@ -67,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = staged = workspace.stage(stage(spark, docs, sf_dir), replacing=staged)
         return keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("inputs", help="folder or URI that holds documents.parquet")
+    parser.add_argument("output", help="new folder or URI for the result")
+    args = parser.parse_args()
+    run(build_session(), args.inputs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -33,7 +33,8 @@ def brute_force(rows, width, threshold):
 
     def is_linked(one, other):
         common = len(sets[one] & sets[other])
-        return common and common >= Fraction(threshold) * (len(sets[one]) + len(sets[other]) - common)
+        union = len(sets[one]) + len(sets[other]) - common
+        return common and common >= Fraction(threshold) * union
 
     for row, own, (links, group) in zip(rows, sets, linked_groups(len(rows), is_linked)):
         yield row[0], len(own), min((rows[member][0] for member in group), key=id_order), links
@@ -46,13 +47,18 @@ def families():
     for _ in range(30):
         chain.append(edited(rng, chain[-1], 1))
     crowd = [edited(rng, centre, rng.randint(1, 4)) for _ in range(60)]
-    texts = [*crowd, *chain, long, edited(rng, long, 40), "One  TWO", "one\ntwo", "two one", "É", "é"]
+    short = ["One  TWO", "one\ntwo", "two one", "É", "é"]
+    texts = [*crowd, *chain, long, edited(rng, long, 40), *short]
     return list(zip(rng.sample(range(2000, 3000), len(texts)), texts))
 
 
 @pytest.mark.parametrize(
     "width, threshold, settings",
-    [(4, "0.85", {}), (5, "0.8", {"group_size": 4, "hot_count": 20}), (2, "0.3", {"group_size": 9})],
+    [
+        (4, "0.85", {}),
+        (5, "0.8", {"group_size": 4, "hot_count": 20}),
+        (2, "0.3", {"group_size": 9}),
+    ],
 )
 def test_links_and_components_equal_brute_force(spark, width, threshold, settings):
     rows = repetitive_rows() + families() + odd_rows()

@@ -56,7 +56,9 @@ def test_quotas_are_those_of_handing_out_blocks_one_by_one(mix):
     sizes = dict(tuples(mix.documents, "source", "source_size"))
     seats, won, quotas = round(sum(targets.values()) / 32), Counter(), Counter()
     for seat in range(seats):
-        bidders = [name for name in sorted(targets, key=source_order) if won[name] * 32 < 2 * sizes[name]]
+        bidders = [
+            name for name in sorted(targets, key=source_order) if won[name] * 32 < 2 * sizes[name]
+        ]
         winner = max(bidders, key=lambda name: targets[name] / (2 * won[name] + 1))
         won[winner] += 1
         quotas[seat * 5 // seats, winner] += 1

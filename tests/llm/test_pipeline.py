@@ -15,7 +15,8 @@ from tillcast.llm.workspace import Workspace
 
 def planted_texts() -> dict[int, str]:
     rng = random.Random(9)
-    texts, passage = {doc_id: prose(rng, rng.randint(150, 300)) for doc_id in range(130)}, prose(rng, 70)
+    texts = {doc_id: prose(rng, rng.randint(150, 300)) for doc_id in range(130)}
+    passage = prose(rng, 70)
     return texts | {
         200: texts[0],
         201: edited(rng, texts[1], 1),
@@ -36,7 +37,8 @@ def test_planted_cases_are_caught_and_clean_documents_are_left_alone(spark, tmp_
     texts[205] = texts[205].partition(" second ")[0] + " second "
     for row in rows:
         assert row.n_chars == len(texts[row.doc_id])
-        assert "".join(row.decoded.replace("</w>", "").split()) == "".join(texts[row.doc_id].split())
+        tokens = row.decoded.replace("</w>", "").split()
+        assert "".join(tokens) == "".join(texts[row.doc_id].split())
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])

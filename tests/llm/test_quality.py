@@ -33,7 +33,9 @@ def brute_force(doc_id, text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeats = {start + step for start, run in enumerate(windows) if seen[run] > 1 for step in range(8)}
+    repeats = {
+        start + step for start, run in enumerate(windows) if seen[run] > 1 for step in range(8)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * len(repeats) > 30 * len(words)
     duplicates = len(lines) - len(set(lines))
@@ -43,7 +45,13 @@ def brute_force(doc_id, text):
 def test_counts_and_fixed_rules_equal_brute_force(spark):
     twelve = "a b c d e f g h i j k l "
     filler = " ".join(f"w{number}" for number in range(56))
-    texts = ["a\n \n \na\na\r\n<é>\n<é>", 2 * twelve + filler, 2 * twelve + filler[:-4], twelve, twelve]
+    texts = [
+        "a\n \n \na\na\r\n<é>\n<é>",
+        2 * twelve + filler,
+        2 * twelve + filler[:-4],
+        twelve,
+        twelve,
+    ]
     rows = [*repetitive_rows(count=60), *odd_rows(), *enumerate(texts, 2000)]
     verdicts = judge_quality(with_clashing_columns(as_documents(spark, rows)))
     expected = [brute_force(*row[:2]) for row in rows]
@@ -54,7 +62,8 @@ def test_counts_and_fixed_rules_equal_brute_force(spark):
 
 def test_junk_is_rejected_by_the_standards_of_its_own_source(spark):
     rng, rows, junk = random.Random(4), [], set()
-    for doc_id, source in enumerate(["web"] * 250 + ["tables"] * 120 + [None] * 120 + ["rare"] * 12):
+    sources = ["web"] * 250 + ["tables"] * 120 + [None] * 120 + ["rare"] * 12
+    for doc_id, source in enumerate(sources):
         text = prose(rng, rng.randint(60, 400))
         if source == "tables":
             text = JUNK[1](text)
@@ -66,14 +75,17 @@ def test_junk_is_rejected_by_the_standards_of_its_own_source(spark):
     docs = with_clashing_columns(as_documents(spark, [*rows, *flood, rows[1], (2000, None)]))
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == sorted([1, *set(range(len(rows))) - junk])
+    clean = set(range(len(rows))) - junk
+    assert sorted(row.doc_id for row in kept.collect()) == sorted([1, *clean])
 
 
 def test_estimates_ignore_two_fifths_of_outliers_in_a_group_of_many_blocks(spark):
     random, scatter = np.random.default_rng(0), np.array([[4.0, 1.5], [1.5, 1.0]])
     inliers = random.multivariate_normal([1, -2], scatter, 6_000)
     points = np.vstack([inliers, random.normal([-15, 25], 3, (4_000, 2))])
-    table = spark.createDataFrame(pa.table({"group": ["a"] * len(points), "point": points.tolist()}))
+    table = spark.createDataFrame(
+        pa.table({"group": ["a"] * len(points), "point": points.tolist()})
+    )
     with Workspace(spark) as workspace:
         model = robust_estimates(table, [0.001, 0.001], workspace, block_rows=500).first()
     assert model.centre == pytest.approx([1, -2], abs=0.1)

@@ -45,7 +45,9 @@ def test_removals_equal_brute_force_even_if_every_suffix_is_sorted(spark, settin
     assert_equals_brute_force(spark, rows, 50, **settings)
 
 
-@pytest.mark.parametrize("length, letters", [(3, "abcdefghijklmné"), (7, "ab\0"), (61, "a" * 14 + "b")])
+@pytest.mark.parametrize(
+    "length, letters", [(3, "abcdefghijklmné"), (7, "ab\0"), (61, "a" * 14 + "b")]
+)
 def test_every_depth_of_recursion_orders_texts_of_few_letters(spark, length, letters):
     rng = random.Random(length)
     rows = [(doc_id, "".join(rng.choices(letters, k=rng.randint(0, 300)))) for doc_id in range(60)]

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import as_documents, in_order, odd_rows, repetitive_rows, tuples, with_clashing_columns
+from tests.llm.corpus import (
+    as_documents,
+    in_order,
+    odd_rows,
+    repetitive_rows,
+    tuples,
+    with_clashing_columns,
+)
 from tillcast.llm.bpe import Codec, decode_documents, encode_documents
 from tillcast.llm.hash_table import HashTable
 from tillcast.llm.queries import COUNTING_TOKENIZER, ENCODING_TOKENIZER
@@ -22,7 +29,7 @@ from tillcast.llm.vocabulary import Vocabulary, tokenizer_file
 PIECES = [
     *"'s 't 're 've 'm 'll 'd 'S ' '' s r e l 7 42 ½ ٣ . ?! </w> Σ ΑΣ İ ß ǅ 中文 한 😀 <| |>".split(),
     *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> é ́ ᄀ ᅡ \U00016e40".split(),
-    *" \t\n\r\x0b\x0c\x1c\x00\x85\xa0  ​　",
+    *" \t\n\r\x0b\x0c\x1c\x00\x85\xa0  ​　",
     "  ",
     "hello",
 ]
@@ -83,9 +90,11 @@ def test_most_pairs_of_bytes_are_certain_cuts(codec):
 @pytest.mark.parametrize("limits", [{}, {"table_entries": 5, "cache_entries": 2}])
 def test_counts_equal_the_library_whatever_the_table_and_cache_hold(spark, limits):
     path = tokenizer_file(COUNTING_TOKENIZER)
-    library, docs = Tokenizer.from_file(path), with_clashing_columns(as_documents(spark, tricky_rows()))
+    library = Tokenizer.from_file(path)
+    docs = with_clashing_columns(as_documents(spark, tricky_rows()))
     assert tuples(count_tokens(docs, path, **limits), "doc_id", "n_tokens") == in_order(
-        (row[0], len(library.encode(row[1] or "", add_special_tokens=False))) for row in tricky_rows()
+        (doc_id, len(library.encode(text or "", add_special_tokens=False)))
+        for doc_id, text, *_ in tricky_rows()
     )
 
 

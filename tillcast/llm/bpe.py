@@ -1,4 +1,4 @@
-"""BPE encoding by forced-boundary splitting, and decoding, with the ``tokenizers`` library's results.
+"""BPE encoding by forced-boundary splitting, and decoding, as the ``tokenizers`` library does.
 
 Two bytes that are neighbours in no token of the vocabulary can never be merged, so a cut between
 them is certain. Pre-tokens are cut at all such pairs, the fragments are encoded independently, and
@@ -28,7 +28,7 @@ _GONE = -1
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, *, decode: bool = False) -> DataFrame:
-    """Add each whole text's ``n_tokens`` and ``token_ids``, packed as little-endian 32-bit integers.
+    """Add each whole text's ``n_tokens`` and ``token_ids``, as little-endian 32-bit integers.
 
     No special tokens are added, and the string of one in a text becomes that token. Null and empty
     texts have no tokens, and bytes that aren't UTF-8 are read as U+FFFD. With ``decode``, the same
@@ -48,8 +48,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, decode: bool = Fal
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the text ``decoded`` from packed ``token_ids``, special tokens included.
 
-    A tokenizer without a decoder gives its tokens as they are spelt, joined by spaces. Null ids give
-    an empty text, unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD.
+    A tokenizer without a decoder gives its tokens as they are spelt, joined by spaces. Null ids
+    give an empty text, unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
     codec = encoded.sparkSession.sparkContext.broadcast(Codec(Vocabulary(tokenizer_path)))
     return add_columns(
@@ -65,8 +65,8 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         config = vocabulary.config()
-        ids, suffix = config["model"]["vocab"], config["model"]["end_of_word_suffix"] or ""
-        decoder = config["decoder"] and config["decoder"]["type"]
+        model, decoder = config["model"], config["decoder"] and config["decoder"]["type"]
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         if decoder not in (None, "ByteLevel"):
             raise ValueError(f"The decoder {decoder} is not supported")
         as_bytes = str.maketrans(byte_symbols(), bytes(range(256)).decode("latin-1"))
@@ -82,9 +82,9 @@ class Codec:
         self.joinable[stems.data[lefts], stems.data[lefts + 1]] = True
 
         # A merge's priority falls with its place in the list. Priority 0 means no merge.
-        listed = (pair.split(" ") if isinstance(pair, str) else pair for pair in config["model"]["merges"])
-        merges = np.array([[ids[a], ids[b], ids[a + b]] for a, b in listed], np.int32).reshape(-1, 3)
-        left, right, merged = merges[::-1].T
+        listed = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merges = np.array([[ids[a], ids[b], ids[a + b]] for a, b in listed], np.int32)
+        left, right, merged = merges.reshape(-1, 3)[::-1].T
         keys, places = np.unique(_pair_keys(left, right), return_index=True)
         self._priorities = HashTable(keys, places.astype(np.int32) + 1)
         self._merged = np.append(np.int32(_GONE), merged)
@@ -145,7 +145,7 @@ class Codec:
         return pc.replace_with_mask(plain, is_wide, pa.array(wide, words.type))
 
     def _encode_pre_tokens(self, pre_tokens: Texts) -> np.ndarray:
-        """An entry per byte: each fragment's ids, with ``_GONE`` for the symbols that were merged."""
+        """An entry per byte: each fragment's ids, then ``_GONE`` for the symbols merged away."""
         data, ends = pre_tokens.data, pre_tokens.offsets[1:] - 1
         ids = self._byte_ids[0, data]
         ids[ends] = self._byte_ids[1, data[ends]]
@@ -207,7 +207,8 @@ class Codec:
             priorities[at] = priorities[gone] = 0
             for left in (before[at], at):
                 if left >= 0 and after[left] < end:
-                    priorities[left] = self._priorities.get(symbols[left] << 32 | symbols[after[left]])
+                    pair = symbols[left] << 32 | symbols[after[left]]
+                    priorities[left] = self._priorities.get(pair)
                     if priorities[left]:
                         heapq.heappush(heap, (-priorities[left], left))
         ids[:] = symbols

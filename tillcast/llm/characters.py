@@ -20,7 +20,9 @@ class Kind(IntEnum):
 def kinds() -> np.ndarray:
     """Each code point's :class:`Kind`. Letters are ``UPPER`` or, in any other case, ``LETTER``."""
     by_initial = {"L": Kind.LETTER, "M": Kind.MARK, "N": Kind.NUMBER}
-    categories = np.array(list(map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))), "S2")
+    categories = np.array(
+        list(map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))), "S2"
+    )
     table, initials = np.zeros(len(categories), np.uint8), categories.astype("S1")
     for initial, kind in by_initial.items():
         table[initials == initial.encode()] = kind

@@ -92,5 +92,7 @@ def _parents(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node with a lesser neighbour has any other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) as (node, is_child)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_child").alias("child"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.max("is_child").alias("child")
+    )
     return degrees.where("child and degree > 1").count() == 0

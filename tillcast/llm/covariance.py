@@ -1,8 +1,9 @@
 """Minimum covariance determinant estimates for any number of groups of any size.
 
 The estimate is the mean and covariance of that half of a group's points whose covariance has the
-least determinant, so up to half of the points may be outliers. It is found as in FAST-MCD (Rousseeuw
-and Van Driessen, 1999), by concentration steps: keep the half nearest to the estimate, and refit.
+least determinant, so up to half of the points may be outliers. It is found as in FAST-MCD
+(Rousseeuw and Van Driessen, 1999), by concentration steps: keep the half nearest to the estimate,
+and refit.
 
 Groups are cut into blocks. Each block concentrates from several starts, and the best block's result
 starts the steps over the whole group. In those, blocks report only the moments of their points by
@@ -33,7 +34,7 @@ _MODEL = "group string, log_det double, centre array<double>, whitening array<ar
 
 
 def chi_square_share(value: float, freedom: int) -> float:
-    """The chi-square distribution function, by the power series of the incomplete gamma function."""
+    """The chi-square distribution function, by the series of the incomplete gamma function."""
     shape, half = freedom / 2, value / 2
     term = total = math.exp(shape * math.log(half) - half - math.lgamma(shape + 1))
     while term > 1e-17 * total or shape < half:
@@ -56,7 +57,9 @@ def squared_distance(point: Column, centre: Column, whitening: Column) -> Column
     """The squared Mahalanobis distance from an estimate of :func:`robust_estimates`."""
 
     def dot(one: Column, other: Column) -> Column:
-        return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        return F.aggregate(
+            F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+        )
 
     offset = F.zip_with(point, centre, lambda a, b: a - b)
     return F.aggregate(whitening, F.lit(0.0), lambda total, row: total + dot(row, offset) ** 2)
@@ -81,7 +84,9 @@ def robust_estimates(
         rows = rows[np.lexsort(rows.T)]
         yield _best_start(rows, ridge).row(block["group"][0].as_py()) | {"points": [rows.tobytes()]}
 
-    blocks = workspace.stage(map_groups(dealt, ["group", "block"], start, f"points binary, {_MODEL}"))
+    blocks = workspace.stage(
+        map_groups(dealt, ["group", "block"], start, f"points binary, {_MODEL}")
+    )
     best = F.min(F.struct("log_det", "centre", "whitening")).alias("best")
     models = blocks.groupBy("group").agg(best).select("group", "best.*")
     for _ in range(_MAX_STEPS):

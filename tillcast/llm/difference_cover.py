@@ -14,7 +14,7 @@ keys and get back ranks. However often a passage repeats, a block thus sends it
 Symbols, ranks and records are rows of big-endian bytes, whose order is that of their values.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -65,7 +65,7 @@ def find_repeats(
     blocks, order = sorter.prepare(blocks, _Level(0, depth))
 
     def priorities(block: Block, request: _Request) -> np.ndarray:
-        return np.repeat(_numbers(block, "priorities"), _numbers(block, "lengths"))[request.positions]
+        return _numbers(block, "priorities").repeat(_numbers(block, "lengths"))[request.positions]
 
     def lowest(block: Block, request: _Request) -> np.ndarray:
         return arrays.least_by(request.slots, priorities(block, request))
@@ -76,13 +76,15 @@ def find_repeats(
         suffix_array = np.argsort(ranks)
         runs = arrays.run_offsets(ranks[suffix_array])
         ordered, beaten = claims[suffix_array], np.empty(len(claims), bool)
-        beaten[suffix_array] = np.minimum.reduceat(ordered, runs[:-1]).repeat(np.diff(runs)) < ordered
+        best = np.minimum.reduceat(ordered, runs[:-1])
+        beaten[suffix_array] = best.repeat(np.diff(runs)) < ordered
         return beaten.view(np.uint8)[:, None]
 
     def flag(block: Block, request: _Request, beaten: np.ndarray) -> Columns:
         own, slots = priorities(block, request), request.slots
         repeated = np.zeros(order.level.length(block), bool)
-        repeated[request.positions] = (beaten[slots] > 0) | (arrays.least_by(slots, own)[slots] < own)
+        beaten_in_block = arrays.least_by(slots, own)[slots] < own
+        repeated[request.positions] = (beaten[slots] > 0) | beaten_in_block
         return report(block, repeated)
 
     return sorter.sort(blocks, order, compare_neighbours, flag, described, schema, lowest)
@@ -232,8 +234,8 @@ _Order = _DirectOrder | _MergeOrder
 class _Request:
     """Which distinct record each of a block's positions has, and each such record's bucket.
 
-    Records travel in the order of their buckets, and answers come back in it. The request goes along
-    as a memo, which compresses to about a byte per record, so no position has to travel.
+    Records travel in the order of their buckets, and answers come back in it. The request goes
+    along as a memo, which compresses to about a byte per record, so no position has to travel.
     """
 
     positions: np.ndarray
@@ -241,7 +243,9 @@ class _Request:
     buckets: np.ndarray
 
     @classmethod
-    def make(cls, block: Block, order: _Order, splitters: np.ndarray) -> tuple["_Request", np.ndarray]:
+    def make(
+        cls, block: Block, order: _Order, splitters: np.ndarray
+    ) -> tuple["_Request", np.ndarray]:
         positions = order.positions(block)
         records = order.records(block, positions)
         width, buffers = records.shape[1], [None, pa.py_buffer(records.ravel())]
@@ -253,7 +257,8 @@ class _Request:
 
     @classmethod
     def recall(cls, block: Block, order: _Order, memo: bytes) -> "_Request":
-        positions, numbers = order.positions(block), np.frombuffer(zstandard.decompress(memo), np.int32)
+        positions = order.positions(block)
+        numbers = np.frombuffer(zstandard.decompress(memo), np.int32)
         return cls(positions, np.cumsum(numbers[: len(positions)]), numbers[len(positions) :])
 
     def memo(self) -> bytes:
@@ -278,7 +283,7 @@ class _Sorter:
         self._workspace, self._n_bytes, self._per_bucket = workspace, n_bytes, suffixes_per_bucket
 
     def prepare(self, blocks: DataFrame, level: _Level) -> tuple[DataFrame, _Order]:
-        """Store with the blocks what the order of a level's suffixes needs, and return that order."""
+        """Store with the blocks what the order of a level's suffixes needs, and return it."""
         if level.depth <= _MAX_DIRECT_DEPTH:
             return blocks, _DirectOrder(level)
         below, rank_bytes = level.below, _rank_bytes(self._buckets(blocks, _Level(0, 0)))
@@ -291,7 +296,9 @@ class _Sorter:
         symbol_bytes = 3**level.number if level.number < 2 else rank_bytes
         return blocks, _MergeOrder(level, symbol_bytes, rank_bytes)
 
-    def _name(self, blocks: DataFrame, order: _Order, column: str, width: int, spent=()) -> DataFrame:
+    def _name(
+        self, blocks: DataFrame, order: _Order, column: str, width: int, spent: Sequence[str] = ()
+    ) -> DataFrame:
         """Store a name for each record: its bucket and its rank there, which keeps their order."""
         kept = [(name, kind) for name, kind in blocks.dtypes if name not in spent]
 
@@ -323,7 +330,8 @@ class _Sorter:
         """Rank the records of all blocks, and hand each block the answers to its own.
 
         ``note`` adds a value to each record of a request, ``answer`` turns a bucket's ranks into a
-        row of bytes per record, and ``absorb`` makes a block's output from those and its ``columns``.
+        row of bytes per record, and ``absorb`` makes a block's output from those and its
+        ``columns``.
         """
         buckets = self._buckets(blocks, order.level)
         splitters = self._splitters(blocks, order, buckets)

@@ -4,10 +4,10 @@ Each distinct vector is scaled to unit length and rounded to int8, and keeps the
 rounding error. By the Cauchy-Schwarz inequality, the cosine of two vectors exceeds the product of
 their rounded forms by at most ``e1 + e2 + e1 * e2``.
 
-The int8 codes are dealt into blocks, and each pair of blocks is multiplied as one tile. A tile names
-only the vectors of those pairs whose bound reaches the threshold. Just these are then fetched in
-double precision, and their pairs recomputed. No link is missed, and the price is that the number of
-tiles grows with the square of the number of distinct vectors.
+The int8 codes are dealt into blocks, and each pair of blocks is multiplied as one tile. A tile
+names only the vectors of those pairs whose bound reaches the threshold. Just these are then fetched
+in double precision, and their pairs recomputed. No link is missed, and the price is that the number
+of tiles grows with the square of the number of distinct vectors.
 """
 
 import math
@@ -94,7 +94,7 @@ def _usable(chunk: pa.RecordBatch) -> Columns:
 
 
 def _screen_tiles(classes: DataFrame, threshold: float, block_bytes: int) -> tuple[DataFrame, int]:
-    """The nodes of each tile that may have a link in it, and a number of tasks to suit the tiles."""
+    """The nodes of each tile that may have a link in it, and a fitting number of tasks."""
     min_blocks = math.ceil(2 * math.sqrt(classes.sparkSession.sparkContext.defaultParallelism))
     sized = classes.withColumn("dimension", F.expr("cast(length(vector) div 8 as int)"))
     code_bytes = F.count("*") * (F.col("dimension") + _code_type(0).itemsize)
@@ -113,7 +113,8 @@ def _screen_tiles(classes: DataFrame, threshold: float, block_bytes: int) -> tup
         for block in (row for chunk in chunks for row in chunk.to_pylist()):
             for other in range(block["blocks"]):
                 low, high = sorted([block["block"], other])
-                yield {name: [value] for name, value in (block | {"low": low, "high": high}).items()}
+                side = block | {"low": low, "high": high}
+                yield {name: [value] for name, value in side.items()}
 
     def screen(tile: pa.Table) -> Iterator[Columns]:
         dimension, low, high = (tile[name][0].as_py() for name in _TILE)
@@ -137,7 +138,9 @@ def _screen_tiles(classes: DataFrame, threshold: float, block_bytes: int) -> tup
     )
     block = "dimension int, block long"
     tile = f"{block}, low long, high long"
-    blocks = map_groups(dealt, ["dimension", "block"], quantise, f"codes binary, {block}, blocks long")
+    blocks = map_groups(
+        dealt, ["dimension", "block"], quantise, f"codes binary, {block}, blocks long"
+    )
     sides = map_chunks(blocks, deal, f"codes binary, {tile}")
     return map_groups(sides, _TILE, screen, f"node long, {tile}", tasks), tasks
 
@@ -165,7 +168,9 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 
 def _code_type(dimension: int) -> np.dtype:
-    return np.dtype([("node", "i8"), ("scale", "f8"), ("error", "f8"), ("code", "i1", (dimension,))])
+    return np.dtype(
+        [("node", "i8"), ("scale", "f8"), ("error", "f8"), ("code", "i1", (dimension,))]
+    )
 
 
 def _quantise(vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -186,7 +191,8 @@ def _possible_pairs(
     for first_column in range(0, len(right), _ROWS_PER_PRODUCT):
         across = right[first_column : first_column + _ROWS_PER_PRODUCT]
         factors, worst = across["code"].astype(exact).T, across["error"].max()
-        for first_row in range(0, first_column + 1 if left is right else len(left), _ROWS_PER_PRODUCT):
+        n_rows = first_column + 1 if left is right else len(left)
+        for first_row in range(0, n_rows, _ROWS_PER_PRODUCT):
             down = left[first_row : first_row + _ROWS_PER_PRODUCT]
             products = down["code"].astype(exact) @ factors
             products *= across["scale"].astype(exact)
@@ -196,7 +202,8 @@ def _possible_pairs(
             bounds += _margin(down["error"][hopeful, None], across["error"])
             rows, columns = np.nonzero(bounds >= threshold)
             rows, columns = first_row + hopeful[rows], first_column + columns
-            yield (rows[rows < columns], columns[rows < columns]) if left is right else (rows, columns)
+            wanted = (rows < columns) | (left is not right)
+            yield rows[wanted], columns[wanted]
 
 
 def _margin(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ _CHUNK_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class Training:
-    """The classifier learns from about ``max_examples`` different texts, shared among the languages.
+    """The classifier learns from about ``max_examples`` different texts, shared among languages.
 
     A language with fewer than its share gives all it has. Document frequencies come from all rows.
     ``rate`` and ``smoothing`` are FTRL's alpha and beta, ``l1`` and ``l2`` the elastic net.
@@ -104,7 +104,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     )
     sizes = dict(labelled.groupBy("lang").count().take(MAX_WEIGHTS // n_features + 1))
     if len(sizes) * n_features > MAX_WEIGHTS:
-        raise ValueError(f"Over {len(sizes) - 1} languages need fewer than {training.hash_bits} bits")
+        raise ValueError(
+            f"Over {len(sizes) - 1} languages need fewer than {training.hash_bits} bits"
+        )
     weights = np.zeros((n_features, len(sizes)), np.float32)
     idf = _inverse_frequencies(labelled, sum(sizes.values()), training.max_gram, n_features)
     model = LanguageModel(tuple(sorted(sizes)), training.max_gram, idf, weights)
@@ -184,8 +186,8 @@ def _examples(
     firsts = sample.groupBy("label").agg(F.min("draw").alias("first"))
     calibrates = F.expr(f"draw > first and pmod(draw, {_CALIBRATION_FOLDS}) = 0")
     sample = sample.join(F.broadcast(firsts), "label").withColumn("calibrates", calibrates)
-    schema = "features binary, values binary"
-    return add_columns(sample, {"text": F.col("text")}, vectorise, schema, _CHUNK_BYTES).drop("text")
+    inputs, schema = {"text": F.col("text")}, "features binary, values binary"
+    return add_columns(sample, inputs, vectorise, schema, _CHUNK_BYTES).drop("text")
 
 
 def _learn(examples: DataFrame, weights: np.ndarray, training: Training) -> np.ndarray:

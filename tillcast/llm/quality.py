@@ -55,7 +55,8 @@ class QualityRules:
 
     A language and source with fewer than ``min_texts`` different texts that pass the fixed rules is
     judged by its language, such a language by the corpus, and such a corpus by those rules alone.
-    The statistics of short texts scatter more, so a squared distance counts half at ``noisy_words``.
+    The statistics of short texts scatter more, so a squared distance counts half at
+    ``noisy_words``.
     """
 
     min_words: int = 20
@@ -71,7 +72,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Words are the runs of characters other than ASCII white space. ``word_chars`` counts their code
     points, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words``
     the words in runs of eight that the text has twice or more. A text with too few words or too
-    many such repeats is ``base_failed``, has no distance and isn't kept; so are null and empty ones.
+    many such repeats is ``base_failed``, has no distance and isn't kept; so are null and empty
+    ones.
 
     A null language or source is one of its own. Repeated rows get the same verdict, and copies of a
     text count once in the estimates. A distance equal to the limit is kept.
@@ -137,7 +139,7 @@ def _groups() -> Column:
 
 
 def _peer_groups(passed: DataFrame, min_texts: int) -> DataFrame:
-    """For each language and source, its ``own`` name and the narrowest ``group`` of enough texts."""
+    """Per language and source, its ``own`` name and the narrowest ``group`` of enough texts."""
     sizes = (
         passed.select(F.explode("groups").alias("group"), "variant")
         .groupBy("group")
@@ -170,7 +172,7 @@ def _count(chunk: pa.RecordBatch) -> Columns:
     stutters[1:] = hashes[1:] == hashes[:-1]
 
     lines = texts.runs(texts.data != ord("\n"))
-    worded = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.stops)
+    worded = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.stops)
     rows = arrays.owners(np.diff(lines.offsets))[worded]
     line_hashes = texts.hashes(lines.starts[worded], lines.stops[worded]) ^ salts[rows]
     n_lines = np.bincount(rows, minlength=len(texts))

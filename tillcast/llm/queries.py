@@ -71,7 +71,7 @@ def kd_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses in runs of 50 words seen earlier, and a digest of the other words."""
+    """What each document loses in runs of 50 words seen earlier, and a digest of the rest."""
     spaced = F.trim(F.regexp_replace("kept_text", r"[\t-\r]\s*| \s+", " "))
     return remove_repeated_passages(read_documents(spark, folder), window=50).select(
         "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256")
@@ -118,6 +118,6 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, by a model from which a third of them was held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    docs = read_documents(spark, folder).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_documents(spark, folder).withColumn("held_out", held_out)
     model = train_language_model(docs.where("not held_out"))
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")

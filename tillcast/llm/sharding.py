@@ -111,7 +111,9 @@ def shard_documents(
         cells = points.withColumn("cell", hash_cell(F.col("draw"), cell_count(points)))
         order = ["draw", *ROW_KEY]
         placed = with_total_before(cells, "slot", F.lit(1), ["shard"], order)
-        return Sharding(splits, keep(placed.select("doc_id", "size", "text_crc32", "shard", "slot")))
+        return Sharding(
+            splits, keep(placed.select("doc_id", "size", "text_crc32", "shard", "slot"))
+        )
 
 
 def _measure(docs: DataFrame, dimensions: Sequence[Column | str]) -> DataFrame:

@@ -38,4 +38,5 @@ def hot_keys(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray], min_count:
         .limit(MAX_HOT_KEYS)
         .toArrow()
     )
-    return docs.sparkSession.sparkContext.broadcast(np.sort(found["key"].to_numpy().view(np.uint64)))
+    keys = np.sort(found["key"].to_numpy().view(np.uint64))
+    return docs.sparkSession.sparkContext.broadcast(keys)

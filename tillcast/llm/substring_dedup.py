@@ -38,7 +38,9 @@ _MINIMISER_WORDS = 4
 _PACKED_BYTES_PER_BYTE = 3
 _SEND_CHUNK_BYTES = 4 << 20
 # Where a super-k-mer was found, and its length in bytes.
-_PLACE = np.dtype([("key", "u8"), ("doc", "i8"), ("variant", "i8"), ("start", "i4"), ("size", "i4")])
+_PLACE = np.dtype(
+    [("key", "u8"), ("doc", "i8"), ("variant", "i8"), ("start", "i4"), ("size", "i4")]
+)
 _PARCEL = "bucket int, places binary, strings binary"
 _SPAN = "doc long, variant long, start int, stop int"
 
@@ -149,7 +151,9 @@ class _Bucket:
 
     def __init__(self, parcels: pa.Table, window: int, hot: np.ndarray):
         places, _ = unpack(parcels["places"], _PLACE)
-        data = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["strings"].to_pylist()))
+        data = b"".join(
+            map(zstandard.ZstdDecompressor().decompress, parcels["strings"].to_pylist())
+        )
         strings = Texts(np.frombuffer(data, np.uint8), arrays.offsets_of(places["size"])).to_arrow()
 
         # A super-k-mer that is alone with its minimiser has no window in common with another.

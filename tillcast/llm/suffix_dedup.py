@@ -50,7 +50,9 @@ def remove_repeated_bytes(
         raise ValueError("A repeat needs at least one byte")
     with Workspace(docs.sparkSession) as workspace:
         size = F.length(text_bytes()).alias("stop")
-        rows = workspace.stage(docs.select(*row_key(), text_digest(), size).where(f"stop >= {length}"))
+        rows = workspace.stage(
+            docs.select(*row_key(), text_digest(), size).where(f"stop >= {length}")
+        )
         firsts = workspace.stage(rows.groupBy("digest").agg(F.min("doc").alias("first")))
         n_anchors = 6 * (rows.agg(F.sum("stop")).first()[0] or 0) / (length + 6)
         shared = workspace.stage(
@@ -73,7 +75,9 @@ def remove_repeated_bytes(
         spans = keep(
             rows.join(firsts, "digest")
             .join(found, "digest", "left")
-            .withColumn("spans", F.when(F.expr("doc > first"), everything).otherwise(F.col("spans")))
+            .withColumn(
+                "spans", F.when(F.expr("doc > first"), everything).otherwise(F.col("spans"))
+            )
             .where("spans is not null")
             .select(*ROW_KEY, "spans")
             .dropDuplicates(list(ROW_KEY))
@@ -114,14 +118,16 @@ class _Anchors:
         return arrays.distinct_in_runs(self.keys, counts)
 
     def stretches(self, shared_keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and stops of the stretches of ``length`` or more that hold only shared anchors."""
-        private, offsets = self.starts[~arrays.is_among(self.keys, shared_keys)], self._texts.offsets
+        """Where the stretches of ``length`` or more with only shared anchors start and stop."""
+        offsets = self._texts.offsets
+        private = self.starts[~arrays.is_among(self.keys, shared_keys)]
         starts = np.sort(np.append(private + 1, offsets[:-1]), kind="stable")
         stops = np.sort(np.append(private + self.width - 1, offsets[1:]), kind="stable")
         starts, stops = starts[stops - starts >= length], stops[stops - starts >= length]
         pieces = (stops - starts - length) // _SUFFIXES_PER_FRAGMENT + 1
         starts = starts.repeat(pieces) + _SUFFIXES_PER_FRAGMENT * arrays.ranges(0, pieces)
-        return starts, np.minimum(stops.repeat(pieces), starts + _SUFFIXES_PER_FRAGMENT + length - 1)
+        furthest = starts + _SUFFIXES_PER_FRAGMENT + length - 1
+        return starts, np.minimum(stops.repeat(pieces), furthest)
 
     def least_in(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Where the anchor with the least key begins in each stretch."""

@@ -6,6 +6,7 @@ The functions take Arrow data and give their output as a dict of arrays, by colu
 import io
 import math
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -157,7 +158,7 @@ def _ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _modules(resources.files(_PACKAGE), _PACKAGE):
                 archive.writestr(name, source)
-        folder, name = scratch_folder(spark), f"{_PACKAGE}-modules.zip"
+        folder, name = scratch_folder(spark), f"{_PACKAGE}-{uuid.uuid4().hex}.zip"
         folder.create_file(name, content.getvalue())
         context.addPyFile(folder.path(name))
         _shipped_to.add(context.applicationId)
@@ -167,5 +168,5 @@ def _modules(folder, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
             yield from _modules(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
+        elif entry.name.endswith((".py", ".sql")):
             yield f"{path}/{entry.name}", entry.read_bytes()

@@ -34,8 +34,9 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens``: how many tokens the ``tokenizers`` library makes of each whole text.
 
-    No special tokens are added, and the string of one in a text counts as that token. Null and empty
-    texts have none, and bytes that aren't UTF-8 count as U+FFFD. The tokenizer must not normalise.
+    No special tokens are added, and the string of one in a text counts as that token. Null and
+    empty texts have none, and bytes that aren't UTF-8 count as U+FFFD. The tokenizer must not
+    normalise.
 
     The table has up to ``table_entries``, at 18 to 36 bytes each, and is filled from about
     ``sample_documents`` random texts. Neither it nor the cache affects a count, only its speed.
@@ -44,7 +45,9 @@ def count_tokens(
     if vocabulary.normalizers:
         raise ValueError("This tokenizer normalises texts; take their counts from encode_documents")
     frequent = _frequent_lengths(docs, vocabulary, table_entries, sample_documents)
-    counter = docs.sparkSession.sparkContext.broadcast(_Counter(vocabulary, frequent, cache_entries))
+    counter = docs.sparkSession.sparkContext.broadcast(
+        _Counter(vocabulary, frequent, cache_entries)
+    )
     return add_columns(
         docs,
         {"text": valid_text()},

@@ -33,7 +33,9 @@ def byte_symbols() -> str:
     """The character for each byte in a vocabulary: itself if printable, else one from U+0100 on."""
     substitutes = map(chr, range(256, 512))
     characters = map(chr, range(256))
-    return "".join(one if one.isprintable() and one != " " else next(substitutes) for one in characters)
+    return "".join(
+        one if one.isprintable() and one != " " else next(substitutes) for one in characters
+    )
 
 
 class Vocabulary:
@@ -79,7 +81,7 @@ class Vocabulary:
         return Tokenizer.from_str(self._source)
 
     def isolate_specials(self, texts: Texts) -> tuple[Texts, np.ndarray]:
-        """Cut texts into segments at the strings of special tokens, and say which segments they are."""
+        """Cut texts into segments at the strings of special tokens, and say which those are."""
         data, found = texts.data.tobytes(), []
         if any(special in data for special in self.specials):
             longest_first = sorted(self.specials, key=len, reverse=True)
@@ -91,7 +93,7 @@ class Vocabulary:
         return Texts(texts.data, offsets), np.searchsorted(offsets, spans[:, 0])
 
     def pre_tokens(self, texts: Texts) -> Words:
-        """What the tokenizer's pattern matches, found from the classes of neighbouring characters."""
+        """What the tokenizer's pattern matches, found from the classes of adjoining characters."""
         data, classes = texts.data, _classes(texts.data)
         walls = np.zeros(len(data) + 1, bool)
         walls[texts.offsets] = True
