@@ -11,13 +11,12 @@ length needs, and ends the recursion after a few levels. Each level
 The text lies in blocks of whole fragments, one block per row, and no suffix reaches beyond its
 fragment. Every sort is a sample sort: blocks send their distinct records to buckets of consecutive
 keys and get back ranks. However often a passage repeats, a block thus sends it at most three times.
-Symbols, ranks and records are rows of big-endian bytes, whose order is that of their values.
+Symbols, ranks and records are big-endian bytes, whose order is that of their values.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,9 @@ from pyspark.sql import functions as F
 
 from tillcast.execution import shuffled
 from tillcast.llm import arrays
+from tillcast.llm.records import Records
 from tillcast.llm.tasks import Columns, bucket_count, map_chunks, map_groups
-from tillcast.llm.texts import distinct, pack, unpack
+from tillcast.llm.texts import pack, unpack
 from tillcast.llm.workspace import Workspace
 
 # For each fragment, packed as 64-bit integers: its length with the gap after it, that gap, and its
@@ -39,6 +39,10 @@ SAMPLING_PERIOD = 9
 # This bounds the splitters that are broadcast to 8 MB, and their sample to 16 times that.
 MAX_BUCKETS = 1 << 18
 _SAMPLES_PER_BUCKET = 16
+_SAMPLED_BLOCK_SHARE, _MIN_SAMPLED_BYTES = 0.1, 32 << 20
+# Buckets are small, so that they are sorted within the processor's cache.
+_BUCKETS_PER_TASK = 12
+_RANK_BITS = 28
 _MAX_DIRECT_DEPTH = 4
 # The steps from a position to the sampled ones, by its remainder modulo 3.
 _STEPS = ((1, 2), (0, 1), (0, 2))
@@ -78,7 +82,7 @@ def find_repeats(
         ordered, beaten = claims[suffix_array], np.empty(len(claims), bool)
         best = np.minimum.reduceat(ordered, runs[:-1])
         beaten[suffix_array] = best.repeat(np.diff(runs)) < ordered
-        return beaten.view(np.uint8)[:, None]
+        return beaten
 
     def flag(block: Block, request: _Request, beaten: np.ndarray) -> Columns:
         own, slots = priorities(block, request), request.slots
@@ -116,18 +120,24 @@ class _Level:
             length = 2 * length // 3
         return length
 
-    def symbols(self, block: Block) -> np.ndarray:
-        """Three bytes are narrower than a rank and in the same order, so they name themselves."""
+    def symbols(self, block: Block, length: int) -> Records:
+        """The ``length`` symbols from each position on.
+
+        Three bytes are narrower than a rank and in the same order, so they name themselves.
+        """
         if self.number > 1:
-            return self.stored(block, "symbols")
-        text = np.frombuffer(block["text"] + bytes(2), np.uint8)[:, None]
-        return _windows(text, _sampled(np.arange(len(text) - 2)), 3) if self.number else text[:-2]
+            return self.stored(block, "symbols", length)
+        if self.number == 0:
+            return Records.of(block["text"], 1, length)
+        text, size = block["text"] + bytes(2), len(block["text"])
+        return Records.of(text[1:][: (size + 1) // 3 * 3] + text[2:][: size // 3 * 3], 3, length)
 
     def column(self, name: str) -> str:
         return f"{name}_{self.number}"
 
-    def stored(self, block: Block, name: str) -> np.ndarray:
-        return np.frombuffer(block[self.column(name)], np.uint8).reshape(self.length(block), -1)
+    def stored(self, block: Block, name: str, length: int = 1) -> Records:
+        data = block[self.column(name)]
+        return Records.of(data, len(data) // self.length(block), length)
 
 
 @dataclass(frozen=True)
@@ -143,16 +153,16 @@ class _DirectOrder:
             fits[::3] = False
         return np.flatnonzero(fits)
 
-    def records(self, block: Block, positions: np.ndarray) -> np.ndarray:
-        return _windows(self.level.symbols(block), positions, self.level.depth)
+    def records(self, block: Block, positions: np.ndarray) -> Records:
+        return self.level.symbols(block, self.level.depth)[positions]
 
-    def locate(self, records: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+    def locate(self, records: Records, splitters: Records) -> np.ndarray:
         """How many splitters come before each record."""
-        return np.searchsorted(np.sort(_keys(splitters)), _keys(records))
+        return np.searchsorted(np.sort(splitters.keys()), records.keys())
 
-    def rank(self, records: np.ndarray) -> np.ndarray:
+    def rank(self, records: Records) -> np.ndarray:
         """Numbers in the order of the records, equal where the suffixes begin alike."""
-        return np.unique(_keys(records), return_inverse=True)[1]
+        return np.unique(records.keys(), return_inverse=True)[1]
 
 
 @dataclass(frozen=True)
@@ -170,61 +180,62 @@ class _MergeOrder:
     def positions(self, block: Block) -> np.ndarray:
         return _DirectOrder(self.level).positions(block)
 
-    def records(self, block: Block, positions: np.ndarray) -> np.ndarray:
-        symbols, ranks = self.level.symbols(block), self.level.below.stored(block, "ranks")
-        triples, remainders = np.divmod(positions, 3)
-        second_half = (len(symbols) + 1) // 3
-        near = triples + (remainders == 2) * second_half
-        far = np.where(remainders == 2, triples + 1, triples + second_half)
-        ranked = 3 * self.level.below.depth
-        parts = [
-            remainders.astype(np.uint8)[:, None],
-            _windows(symbols, positions, 2),
-            _windows(ranks, near, 1),
-            _windows(ranks, far, 1),
-            _windows(symbols, positions + ranked, self.level.depth - ranked),
+    def records(self, block: Block, positions: np.ndarray) -> Records:
+        level, triples = self.level, positions // 3
+        remainders, ranks = positions - 3 * triples, level.below.stored(block, "ranks")
+        # The level below has the positions with remainder 1 in its first half, and 2 in its second.
+        half, ranked = (level.length(block) + 1) // 3, 3 * level.below.depth
+        fields = [
+            Records.of(bytes(range(3)), 1)[remainders],
+            level.symbols(block, 2)[positions],
+            ranks[triples + np.array([0, 0, half])[remainders]],
+            ranks[triples + np.array([half, half, 1])[remainders]],
+            level.symbols(block, level.depth - ranked)[positions + ranked],
         ]
-        return np.hstack(parts)
-
-    def locate(self, records: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-        before = np.zeros(len(records), np.int64)
-        for own in range(3):
-            members = np.flatnonzero(records[:, 0] == own)
-            chosen = _windows(records, members, 1)
-            keys = {step: self._keys_at(chosen, own, step) for step in _STEPS[own]}
-            for other in range(3):
-                step = _common_step(own, other)
-                bounds = np.sort(self._keys_at(splitters[splitters[:, 0] == other], other, step))
-                before[members] += np.searchsorted(bounds, keys[step])
+        return Records.join(fields)
+
+    def locate(self, records: Records, splitters: Records) -> np.ndarray:
+        before, (members, keys) = np.zeros(len(records), np.int64), self._keys(records)
+        _, bounds = self._keys(splitters)
+        for (own, step), sought in keys.items():
+            others = [other for other in range(3) if _common_step(own, other) == step]
+            among = np.sort(np.concatenate([bounds[other, step] for other in others]))
+            before[members[own]] += np.searchsorted(among, sought)
         return before
 
-    def rank(self, records: np.ndarray) -> np.ndarray:
+    def rank(self, records: Records) -> np.ndarray:
         """Merge the three remainders pair by pair, and add up the lesser records of each."""
-        members = [np.flatnonzero(records[:, 0] == remainder) for remainder in range(3)]
-        chosen = [_windows(records, among, 1) for among in members]
-        lesser = np.zeros((3, len(records)), np.int32)
-        for pair in combinations(range(3), 2):
-            step = _common_step(*pair)
-            keys = np.concatenate([self._keys_at(chosen[one], one, step) for one in pair])
-            order = np.argsort(keys)
-            runs = arrays.run_offsets(keys[order])
-            of_first = arrays.offsets_of(order < len(members[pair[0]]))[runs[:-1]]
-            merged = np.concatenate([members[one] for one in pair])[order]
-            lesser[pair[0], merged] = of_first.repeat(np.diff(runs))
-            lesser[pair[1], merged] = (runs[:-1] - of_first).repeat(np.diff(runs))
-        return lesser.sum(axis=0)
-
-    def _keys_at(self, records: np.ndarray, remainder: int, step: int) -> np.ndarray:
-        """The symbols before a step, the rank there, and the symbols beyond that rank's reach."""
-        ranks_at = 1 + 2 * self.symbol_bytes
-        rank_at = ranks_at + _STEPS[remainder].index(step) * self.rank_bytes
-        rest_at = ranks_at + 2 * self.rank_bytes + step * self.symbol_bytes
-        parts = [
-            records[:, 1 : 1 + step * self.symbol_bytes],
-            records[:, rank_at : rank_at + self.rank_bytes],
-            records[:, rest_at:],
-        ]
-        return _keys(np.hstack(parts))
+        ranks, (members, keys) = np.zeros(len(records), np.int64), self._keys(records)
+        for own, other in ((0, 1), (1, 2), (2, 0)):
+            step = _common_step(own, other)
+            both = np.concatenate([keys[own, step], keys[other, step]])
+            order = np.argsort(both)
+            runs, is_own = arrays.run_offsets(both[order]), order < len(members[own])
+            lesser = runs[:-1].repeat(np.diff(runs))
+            # A record's own remainder is counted only in the pair that it leads.
+            counted = np.empty(len(both), np.int64)
+            counted[order] = np.where(is_own, lesser, arrays.offsets_of(is_own)[lesser])
+            ranks[np.concatenate([members[own], members[other]])] += counted
+        return ranks
+
+    def _keys(self, records: Records) -> tuple[list[np.ndarray], dict[tuple[int, int], np.ndarray]]:
+        """The rows with each remainder, and their keys by remainder and step.
+
+        A key is the symbols before the step, the rank there, and the symbols beyond its reach.
+        """
+        remainders, size, keys = records.words[0] >> 56, self.symbol_bytes, {}
+        members = [np.flatnonzero(remainders == remainder) for remainder in range(3)]
+        for remainder, rows in enumerate(members):
+            chosen = records[rows]
+            for which, step in enumerate(_STEPS[remainder]):
+                rest = 1 + 2 * size + 2 * self.rank_bytes + step * size
+                fields = [
+                    chosen.field(1, step * size),
+                    chosen.field(1 + 2 * size + which * self.rank_bytes, self.rank_bytes),
+                    chosen.field(rest, records.width - rest),
+                ]
+                keys[remainder, step] = Records.join(fields).keys()
+        return members, keys
 
 
 _Order = _DirectOrder | _MergeOrder
@@ -244,16 +255,15 @@ class _Request:
 
     @classmethod
     def make(
-        cls, block: Block, order: _Order, splitters: np.ndarray
-    ) -> tuple["_Request", np.ndarray]:
+        cls, block: Block, order: _Order, splitters: bytes
+    ) -> tuple["_Request", Records]:
         positions = order.positions(block)
         records = order.records(block, positions)
-        width, buffers = records.shape[1], [None, pa.py_buffer(records.ravel())]
-        different, kinds = distinct(pa.Array.from_buffers(pa.binary(width), len(records), buffers))
-        records = np.frombuffer(different.buffers()[1] or b"", np.uint8, width * len(different))
-        records = records.reshape(-1, width)
-        request = cls(positions, kinds, order.locate(records, splitters.reshape(-1, width)))
-        return request, _windows(records, request.by_bucket, 1)
+        rows, kinds = records.distinct()
+        different = records[rows]
+        buckets = order.locate(different, Records.of(splitters, records.width))
+        request = cls(positions, kinds, buckets)
+        return request, different[request.by_bucket]
 
     @classmethod
     def recall(cls, block: Block, order: _Order, memo: bytes) -> "_Request":
@@ -303,8 +313,10 @@ class _Sorter:
         kept = [(name, kind) for name, kind in blocks.dtypes if name not in spent]
 
         def names(ranks: np.ndarray, parcels: pa.Table) -> np.ndarray:
-            named = (parcels["bucket"][0].as_py() << 32 | ranks.astype(np.int64)).astype(">u8")
-            return named.view(np.uint8).reshape(-1, 8)[:, -width:]
+            if ranks.max() >> _RANK_BITS:
+                raise OverflowError("A bucket has too many suffixes to name")
+            named = parcels["bucket"][0].as_py() << _RANK_BITS | ranks.astype(np.uint64)
+            return Records([named << 64 - 8 * width], width).cells()
 
         def store(block: Block, request: _Request, answers: np.ndarray) -> Columns:
             named = np.zeros(order.level.length(block), f"V{width}")
@@ -330,10 +342,11 @@ class _Sorter:
         """Rank the records of all blocks, and hand each block the answers to its own.
 
         ``note`` adds a value to each record of a request, ``answer`` turns a bucket's ranks into a
-        row of bytes per record, and ``absorb`` makes a block's output from those and its
+        value per record, and ``absorb`` makes a block's output from those and its
         ``columns``.
         """
         buckets = self._buckets(blocks, order.level)
+        tasks = bucket_count(blocks.sparkSession, buckets, _BUCKETS_PER_TASK)
         splitters = self._splitters(blocks, order, buckets)
 
         def send(chunks) -> Iterator[Columns]:
@@ -345,19 +358,19 @@ class _Sorter:
                     "bucket": targets[runs[:-1]],
                     "block": sender.repeat(len(runs) - 1),
                     "count": np.diff(runs),
-                    "records": _pack_rows(records, runs),
+                    "records": pack(records.cells(), runs),
                     **({"notes": pack(note(block, request), runs)} if note else {}),
                 }
                 # A negative bucket hands the memo back as it is, ahead of the answers.
-                relay = -1 - arrays.bucket_of(sender, buckets).astype(int)
+                relay = -1 - arrays.bucket_of(sender, tasks).astype(int)
                 yield {"bucket": relay, "block": sender, "records": [request.memo()]}
 
         def rank(parcels: pa.Table) -> Iterator[Columns]:
             answers = parcels["records"]
             if parcels["bucket"][0].as_py() >= 0:
                 offsets = arrays.offsets_of(parcels["count"].to_numpy())
-                records = unpack(parcels["records"], np.uint8)[0].reshape(offsets[-1], -1)
-                answers = _pack_rows(answer(order.rank(records), parcels), offsets)
+                records = _unpack_records(parcels["records"], offsets[-1])
+                answers = pack(answer(order.rank(records), parcels), offsets)
             yield {"block": parcels["block"], "bucket": parcels["bucket"], "answers": answers}
 
         def receive(chunks) -> Iterator[Columns]:
@@ -370,12 +383,12 @@ class _Sorter:
         reply = "block long, bucket int, answers binary"
         in_order = F.sort_array(F.collect_list(F.struct("bucket", "answers")))["answers"]
         replies = (
-            map_groups(map_chunks(blocks, send, parcel), ["bucket"], rank, reply, buckets)
-            .repartition(buckets, "block")
+            map_groups(map_chunks(blocks, send, parcel), ["bucket"], rank, reply, tasks)
+            .repartition(tasks, "block")
             .groupBy("block")
             .agg(in_order.alias("answers"))
         )
-        waiting = blocks.select(columns).repartition(buckets, "block")
+        waiting = blocks.select(columns).repartition(tasks, "block")
         return map_chunks(waiting.join(shuffled(replies), "block"), receive, schema)
 
     def _suffixes(self, level: _Level) -> float:
@@ -386,21 +399,22 @@ class _Sorter:
         return min(wanted, MAX_BUCKETS)
 
     def _splitters(self, blocks: DataFrame, order: _Order, buckets: int):
-        rate = min(1.0, _SAMPLES_PER_BUCKET * buckets / max(self._suffixes(order.level), 1))
+        share = min(1.0, max(_SAMPLED_BLOCK_SHARE, _MIN_SAMPLED_BYTES / max(self._n_bytes, 1)))
+        rate = min(1.0, _SAMPLES_PER_BUCKET * buckets / max(share * self._suffixes(order.level), 1))
 
         def draw(chunks) -> Iterator[Columns]:
             for block in _rows(chunks):
                 positions, random = order.positions(block), np.random.default_rng(block["block"])
                 if count := random.binomial(len(positions), rate):
                     drawn = order.records(block, random.choice(positions, count))
-                    yield {"record": _pack_rows(drawn, np.arange(count + 1))}
+                    yield {"record": pack(drawn.cells(), np.arange(count + 1))}
 
-        drawn = map_chunks(blocks, draw, "record binary").toArrow()["record"]
-        splitters = unpack(drawn, np.uint8)[0]
+        drawn = map_chunks(blocks.sample(share, seed=0), draw, "record binary").toArrow()["record"]
+        splitters = b""
         if len(drawn):
-            sample = splitters.reshape(len(drawn), -1)
-            picks = np.unique(np.arange(1, buckets) * len(sample) // buckets)
-            splitters = sample[np.argsort(order.rank(sample))[picks]]
+            sample = _unpack_records(drawn, len(drawn))
+            picks = np.unique(np.arange(1, buckets) * len(drawn) // buckets)
+            splitters = sample[np.argsort(order.rank(sample))[picks]].cells().tobytes()
         return blocks.sparkSession.sparkContext.broadcast(splitters)
 
 
@@ -409,7 +423,7 @@ def _numbers(block: Block, column: str) -> np.ndarray:
 
 
 def _rank_bytes(buckets: int) -> int:
-    return 4 + (buckets.bit_length() + 7) // 8
+    return (buckets.bit_length() + _RANK_BITS + 7) // 8
 
 
 def _common_step(one: int, other: int) -> int:
@@ -420,24 +434,9 @@ def _sampled(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[1::3], values[2::3]])
 
 
-def _windows(symbols: np.ndarray, positions: np.ndarray, count: int) -> np.ndarray:
-    """The bytes of ``count`` symbols from each position on, as one row."""
-    size, starts = symbols.shape[1], max(len(symbols) - count + 1, 0)
-    windows = np.ndarray(starts, f"V{count * size}", np.ascontiguousarray(symbols), strides=(size,))
-    return windows[positions].view(np.uint8).reshape(-1, count * size)
-
-
-def _keys(rows: np.ndarray) -> np.ndarray:
-    """Rows of bytes as values that numpy sorts in the same order, integers if they fit."""
-    if rows.shape[1] > 8:
-        return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()
-    padded = np.zeros((len(rows), 8), np.uint8)
-    padded[:, : rows.shape[1]] = rows
-    return padded.view(">u8").ravel().astype(np.uint64)
-
-
-def _pack_rows(rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pack(rows.ravel(), offsets * rows.shape[1])
+def _unpack_records(column: pa.ChunkedArray, count: int) -> Records:
+    data, _ = unpack(column, np.uint8)
+    return Records.of(data, len(data) // int(count))
 
 
 def _rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[Block]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.execution import shuffled
+from tillcast.execution import shuffled, splittable
 from tillcast.llm import arrays
 from tillcast.llm.difference_cover import BLOCK, SAMPLING_PERIOD, Block, find_repeats
 from tillcast.llm.documents import ROW_KEY, row_key, text_bytes, text_digest, with_match
@@ -25,15 +25,15 @@ from tillcast.llm.texts import Texts, pack, unpack
 from tillcast.llm.workspace import Workspace, keep
 
 _SUFFIXES_PER_FRAGMENT = 1 << 16
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 8
 
 
 def remove_repeated_bytes(
     docs: DataFrame,
     length: int = 50,
     *,
-    block_bytes: int = 1 << 20,
-    suffixes_per_bucket: int = 1 << 21,
+    block_bytes: int = 1 << 19,
+    suffixes_per_bucket: int = 1 << 18,
     hot_count: int = 4096,
 ) -> DataFrame:
     """Remove each byte in a string of ``length`` bytes that a document with a smaller id also has.
@@ -59,7 +59,7 @@ def remove_repeated_bytes(
             shared_keys(docs, lambda texts: _Anchors(texts, length).sets(), n_anchors, hot_count)
         )
         fragments = workspace.stage(_fragments(docs, shared.join(firsts, "digest"), length), shared)
-        n_bytes = fragments.agg(F.sum(F.length("text"))).first()[0] or 0
+        n_bytes = fragments.agg(F.sum("size")).first()[0] or 0
         blocks = workspace.stage(_blocks(fragments, n_bytes, block_bytes), replacing=fragments)
         repeats = find_repeats(
             blocks,
@@ -73,8 +73,7 @@ def remove_repeated_bytes(
         found = workspace.stage(repeats.groupBy("digest").agg(collect_spans()))
         everything = F.array(F.struct(F.lit(0).alias("start"), "stop"))
         spans = keep(
-            rows.join(firsts, "digest")
-            .join(found, "digest", "left")
+            rows.join(splittable(firsts.join(found, "digest", "left")), "digest")
             .withColumn(
                 "spans", F.when(F.expr("doc > first"), everything).otherwise(F.col("spans"))
             )
@@ -152,14 +151,15 @@ def _fragments(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 "digest": chunk["digest"].take(rows),
                 "first": chunk["first"].take(rows),
                 "start": starts - texts.offsets[rows],
+                "size": stops - starts,
                 "phase": anchors.least_in(starts, stops) - starts,
                 "least_anchor": keys[key_offsets[rows]].view(np.int64),
             }
 
     texts = docs.select(text_bytes().alias("text"), text_digest(), row_key()[0].alias("first"))
     wanted = texts.join(shuffled(shared), ["digest", "first"]).select(*texts.columns, "keys")
-    schema = "text binary, digest binary, first long, start long, phase long, least_anchor long"
-    return map_chunks(wanted, cut, schema)
+    numbers = "first long, start long, size long, phase long, least_anchor long"
+    return map_chunks(wanted, cut, f"text binary, digest binary, {numbers}")
 
 
 def _blocks(fragments: DataFrame, n_bytes: int, block_bytes: int) -> DataFrame:
