@@ -68,10 +68,12 @@ def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def covered(starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
     """Which of ``length`` positions lie in at least one of the ranges."""
-    depth = np.zeros(length + 1, np.int32)
-    np.add.at(depth, starts, np.int32(1))
-    np.subtract.at(depth, stops, np.int32(1))
-    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+    starts, stops = np.sort(starts), np.sort(stops)
+    # A gap opens wherever all ranges that have begun have ended before the next begins.
+    gap_starts, gap_stops = np.append(0, stops), np.append(starts, length)
+    is_gap = gap_starts <= gap_stops
+    edges = np.column_stack([gap_starts[is_gap], gap_stops[is_gap]]).ravel()
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
 
 
 def least_by(labels: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ keys and get back ranks. However often a passage repeats, a block thus sends it
 Symbols, ranks and records are big-endian bytes, whose order is that of their values.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,7 +22,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.execution import shuffled
@@ -39,10 +40,10 @@ SAMPLING_PERIOD = 9
 # This bounds the splitters that are broadcast to 8 MB, and their sample to 16 times that.
 MAX_BUCKETS = 1 << 18
 _SAMPLES_PER_BUCKET = 16
-_SAMPLED_BLOCK_SHARE, _MIN_SAMPLED_BYTES = 0.1, 32 << 20
+# With that many samples, the chance of a bucket this many times the mean is under 1e-80.
+_MAX_IMBALANCE = 16
 # Buckets are small, so that they are sorted within the processor's cache.
 _BUCKETS_PER_TASK = 12
-_RANK_BITS = 28
 _MAX_DIRECT_DEPTH = 4
 # The steps from a position to the sampled ones, by its remainder modulo 3.
 _STEPS = ((1, 2), (0, 1), (0, 2))
@@ -65,7 +66,7 @@ def find_repeats(
     text. ``report`` turns a block's other columns and a flag for each position into output.
     """
     described = [name for name in blocks.columns if name != "text"]
-    sorter = _Sorter(workspace, n_bytes, suffixes_per_bucket)
+    sorter = _Sorter(blocks.sparkSession, workspace, n_bytes, suffixes_per_bucket)
     blocks, order = sorter.prepare(blocks, _Level(0, depth))
 
     def priorities(block: Block, request: _Request) -> np.ndarray:
@@ -162,7 +163,7 @@ class _DirectOrder:
 
     def rank(self, records: Records) -> np.ndarray:
         """Numbers in the order of the records, equal where the suffixes begin alike."""
-        return np.unique(records.keys(), return_inverse=True)[1]
+        return np.unique(records.without_common_prefix().keys(), return_inverse=True)[1]
 
 
 @dataclass(frozen=True)
@@ -254,9 +255,7 @@ class _Request:
     buckets: np.ndarray
 
     @classmethod
-    def make(
-        cls, block: Block, order: _Order, splitters: bytes
-    ) -> tuple["_Request", Records]:
+    def make(cls, block: Block, order: _Order, splitters: bytes) -> tuple["_Request", Records]:
         positions = order.positions(block)
         records = order.records(block, positions)
         rows, kinds = records.distinct()
@@ -289,41 +288,49 @@ class _Request:
 
 
 class _Sorter:
-    def __init__(self, workspace: Workspace, n_bytes: int, suffixes_per_bucket: int):
-        self._workspace, self._n_bytes, self._per_bucket = workspace, n_bytes, suffixes_per_bucket
+    def __init__(self, spark: SparkSession, workspace: Workspace, n_bytes: int, per_bucket: int):
+        self._spark, self._workspace = spark, workspace
+        self._n_bytes, self._per_bucket = n_bytes, per_bucket
+        largest_named = _Level(1, 0)
+        buckets = self._buckets(largest_named)
+        mean = max(per_bucket, math.ceil(self._suffixes(largest_named) / buckets))
+        self._name_bytes = ((_MAX_IMBALANCE * mean * buckets).bit_length() + 7) // 8
+        self._names_per_bucket = 256**self._name_bytes // buckets
 
     def prepare(self, blocks: DataFrame, level: _Level) -> tuple[DataFrame, _Order]:
         """Store with the blocks what the order of a level's suffixes needs, and return it."""
         if level.depth <= _MAX_DIRECT_DEPTH:
             return blocks, _DirectOrder(level)
-        below, rank_bytes = level.below, _rank_bytes(self._buckets(blocks, _Level(0, 0)))
+        below, rank_bytes = level.below, self._name_bytes
         if level.number > 0:
             triples = _DirectOrder(_Level(level.number, 3), only_sampled=True)
-            blocks = self._name(blocks, triples, below.column("symbols"), rank_bytes)
+            blocks = self._name(blocks, triples, below.column("symbols"))
         blocks, order = self.prepare(blocks, below)
         spent = [below.column("symbols"), below.below.column("ranks")]
-        blocks = self._name(blocks, order, below.column("ranks"), rank_bytes, spent)
+        blocks = self._name(blocks, order, below.column("ranks"), spent)
         symbol_bytes = 3**level.number if level.number < 2 else rank_bytes
         return blocks, _MergeOrder(level, symbol_bytes, rank_bytes)
 
     def _name(
-        self, blocks: DataFrame, order: _Order, column: str, width: int, spent: Sequence[str] = ()
+        self, blocks: DataFrame, order: _Order, column: str, spent: Sequence[str] = ()
     ) -> DataFrame:
         """Store a name for each record: its bucket and its rank there, which keeps their order."""
         kept = [(name, kind) for name, kind in blocks.dtypes if name not in spent]
+        width, room = self._name_bytes, self._names_per_bucket
 
         def names(ranks: np.ndarray, parcels: pa.Table) -> np.ndarray:
-            if ranks.max() >> _RANK_BITS:
+            if ranks.max() >= room:
                 raise OverflowError("A bucket has too many suffixes to name")
-            named = parcels["bucket"][0].as_py() << _RANK_BITS | ranks.astype(np.uint64)
+            named = parcels["bucket"][0].as_py() * room + ranks.astype(np.uint64)
             return Records([named << 64 - 8 * width], width).cells()
 
         def store(block: Block, request: _Request, answers: np.ndarray) -> Columns:
-            named = np.zeros(order.level.length(block), f"V{width}")
-            named[request.positions] = answers.view(named.dtype)[request.slots]
+            named = np.zeros(order.level.length(block), np.uint64)
+            [named[request.positions]] = Records.of(answers, width)[request.slots].words
             if column != order.level.column("ranks"):
                 named = _sampled(named)
-            return {name: [block[name]] for name, _ in kept} | {column: [named.tobytes()]}
+            packed = Records([named], width).cells().tobytes()
+            return {name: [block[name]] for name, _ in kept} | {column: [packed]}
 
         schema = ", ".join(f"{name} {kind}" for name, kind in [*kept, (column, "binary")])
         named = self.sort(blocks, order, names, store, [name for name, _ in kept], schema)
@@ -342,11 +349,10 @@ class _Sorter:
         """Rank the records of all blocks, and hand each block the answers to its own.
 
         ``note`` adds a value to each record of a request, ``answer`` turns a bucket's ranks into a
-        value per record, and ``absorb`` makes a block's output from those and its
-        ``columns``.
+        value per record, and ``absorb`` makes a block's output from those and its ``columns``.
         """
-        buckets = self._buckets(blocks, order.level)
-        tasks = bucket_count(blocks.sparkSession, buckets, _BUCKETS_PER_TASK)
+        buckets = self._buckets(order.level)
+        tasks = bucket_count(self._spark, buckets, _BUCKETS_PER_TASK)
         splitters = self._splitters(blocks, order, buckets)
 
         def send(chunks) -> Iterator[Columns]:
@@ -394,13 +400,11 @@ class _Sorter:
     def _suffixes(self, level: _Level) -> float:
         return self._n_bytes * (2 / 3) ** level.number
 
-    def _buckets(self, blocks: DataFrame, level: _Level) -> int:
-        wanted = bucket_count(blocks.sparkSession, self._suffixes(level), self._per_bucket)
-        return min(wanted, MAX_BUCKETS)
+    def _buckets(self, level: _Level) -> int:
+        return min(bucket_count(self._spark, self._suffixes(level), self._per_bucket), MAX_BUCKETS)
 
     def _splitters(self, blocks: DataFrame, order: _Order, buckets: int):
-        share = min(1.0, max(_SAMPLED_BLOCK_SHARE, _MIN_SAMPLED_BYTES / max(self._n_bytes, 1)))
-        rate = min(1.0, _SAMPLES_PER_BUCKET * buckets / max(share * self._suffixes(order.level), 1))
+        rate = min(1.0, _SAMPLES_PER_BUCKET * buckets / max(self._suffixes(order.level), 1))
 
         def draw(chunks) -> Iterator[Columns]:
             for block in _rows(chunks):
@@ -409,23 +413,19 @@ class _Sorter:
                     drawn = order.records(block, random.choice(positions, count))
                     yield {"record": pack(drawn.cells(), np.arange(count + 1))}
 
-        drawn = map_chunks(blocks.sample(share, seed=0), draw, "record binary").toArrow()["record"]
+        drawn = map_chunks(blocks, draw, "record binary").toArrow()["record"]
         splitters = b""
         if len(drawn):
             sample = _unpack_records(drawn, len(drawn))
             picks = np.unique(np.arange(1, buckets) * len(drawn) // buckets)
             splitters = sample[np.argsort(order.rank(sample))[picks]].cells().tobytes()
-        return blocks.sparkSession.sparkContext.broadcast(splitters)
+        return self._spark.sparkContext.broadcast(splitters)
 
 
 def _numbers(block: Block, column: str) -> np.ndarray:
     return np.frombuffer(block[column], np.int64)
 
 
-def _rank_bytes(buckets: int) -> int:
-    return (buckets.bit_length() + _RANK_BITS + 7) // 8
-
-
 def _common_step(one: int, other: int) -> int:
     return min(set(_STEPS[one]) & set(_STEPS[other]))
 

@@ -53,9 +53,15 @@ class Records:
             word |= following >> 64 - skipped
         return Records._trimmed(words, width)
 
+    def without_common_prefix(self) -> "Records":
+        """The same order in fewer bytes. Up to seven that all records begin with are dropped."""
+        differing = int(self.words[0].min() ^ self.words[0].max())
+        common = min((64 - differing.bit_length()) // 8, 7, self.width - 1)
+        return self.field(common, self.width - common)
+
     def cells(self) -> np.ndarray:
         """Each record as one value of its bytes."""
-        rows = np.column_stack(self.words).astype(">u8")
+        rows = np.stack(self.words, axis=1, dtype=">u8")
         return np.ndarray(len(self), f"V{self.width}", rows, strides=(8 * len(self.words),)).copy()
 
     def keys(self) -> np.ndarray:

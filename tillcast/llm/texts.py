@@ -82,7 +82,9 @@ class Texts:
         return pa.array(pieces, pa.large_binary())
 
     def without(self, flags: np.ndarray) -> "Texts":
-        return Texts(self.data[~flags], offsets_of(self.lengths - sums(flags, self.offsets)))
+        kept = self.runs(~flags)
+        pieces = Texts.of(self.cut(kept.starts, kept.stops))
+        return Texts(pieces.data, pieces.offsets[kept.offsets])
 
     def eights(self) -> np.ndarray:
         """The eight bytes from each position on as an integer, with zeros past the buffer's end."""
