@@ -24,6 +24,7 @@ from tillcast.execution import (
     is_small,
     materialize,
     shuffled,
+    splittable,
     task_count,
 )
 from tillcast.functions import as_column
@@ -59,7 +60,6 @@ class RunExtent:
     """Measured bounds on the size of a run, on which its broadcasts and task counts rest."""
 
     max_timeline_rows: int
-    max_peer_groups: int
     max_forecast_rows: int
     requests: int
     capped_requests: int
@@ -70,9 +70,9 @@ class RunExtent:
         def if_any(value: Column | str) -> Column:
             return F.when(horizon.has_months(), as_column(value))
 
+        # The calendar bounds the set of dates, and gathering it saves a shuffle.
         measures = requests.agg(
-            F.count_distinct("date_forecast") * (F.max(if_any("last_out")) + 1),
-            F.count_distinct("date_forecast", "location_type_code"),
+            F.size(F.collect_set("date_forecast")).cast("long") * (F.max(if_any("last_out")) + 1),
             F.sum(if_any(F.col("last_out") - F.col("first_out") + 1)),
             F.count("*"),
             F.count_if(days.has_own_calendar()),
@@ -114,7 +114,7 @@ class ForecastPlan:
         if Part.PRICES not in self.parts:
             return self.requests
         means = inflation.peer_anchors(self._own_anchors, self.along_timeline, self.config)
-        means = broadcast_if_small(means, self.extent.max_peer_groups)
+        means = F.broadcast(means) if is_small(self.extent.requests) else splittable(means)
         return inflation.with_imputed_anchor(self._own_anchors, means, self.config)
 
     @cached_property

@@ -123,22 +123,25 @@ def as_declared(
     types = dict(rows.dtypes)
     if missing := [name for name in schema.names if name not in {*types, *OPTIONAL_COLUMNS}]:
         raise ValueError(f"{origin} lacks the column(s) {', '.join(missing)}")
-    values, misfits = {}, []
+    values, given = {}, {}
     for field in schema:
-        values[field.name], given = _declared(field, types.get(field.name), spellings)
-        if given is not None:
-            misfits.append(values[field.name].isNull() & given.isNotNull())
+        values[field.name], source = _declared(field, types.get(field.name), spellings)
+        if source is not None:
+            given[field.name] = source.isNotNull()
 
     marks = [F.col(MALFORMED)] if MALFORMED in types else []
-    if misfits:
-        as_given = F.to_json(F.struct(*(name for name in schema.names if name in types)))
-        marks.append(F.when(reduce(or_, misfits), as_given))
     typed = rows.select(
         *(value.alias(name) for name, value in values.items()),
-        F.coalesce(*marks, F.lit(None).cast(_TEXT)).alias(MALFORMED),
+        *(was_given.alias(f"has_{name}") for name, was_given in given.items()),
+        F.struct(*(name for name in schema.names if name in types)).alias("as_given"),
+        *marks,
     )
+    if given:
+        misfits = (F.col(f"has_{name}") & F.isnull(name) for name in given)
+        marks.append(F.when(reduce(or_, misfits), F.to_json("as_given")))
+    marked = typed.select(*values, F.coalesce(*marks, F.lit(None).cast(_TEXT)).alias(MALFORMED))
     blanked = {name: F.when(F.isnull(MALFORMED), F.col(name)) for name in values}
-    return typed.withColumns(blanked) if marks else typed
+    return marked.withColumns(blanked) if marks else marked
 
 
 def _declared(
