@@ -55,7 +55,7 @@ def label_classes(classes: DataFrame, tallies: DataFrame, workspace: Workspace)
         .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
+    leaders = splittable(rooted.groupBy("root").agg(F.min("first").alias("leader")))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     return rooted.join(leaders, "root").select("digest", n_links.alias("n_links"), "leader")
 
