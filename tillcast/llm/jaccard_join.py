@@ -88,14 +88,15 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text only one stays, even if they have no words.
     """
-    key = unused_name()
+    keys = [unused_name() for _ in ROW_KEY]
     leaders = (
         _label(docs, shingle_words, threshold, group_size, hot_count)
         .where("doc = leader.doc and variant = leader.variant")
-        .select(F.struct(*ROW_KEY).alias(key))
+        .select(*ROW_KEY)
+        .toDF(*keys)
     )
-    keyed = docs.withColumn(key, F.struct(*row_key()))
-    return keyed.join(shuffled(leaders), key, "left_semi").dropDuplicates([key]).drop(key)
+    keyed = docs.withColumns(dict(zip(keys, row_key())))
+    return keyed.join(shuffled(leaders), keys, "left_semi").dropDuplicates(keys).drop(*keys)
 
 
 def _label(

@@ -84,23 +84,21 @@ class Mix:
         Texts stay whole: the two documents of a source at which its blocks begin and end are
         rounded to the nearest number of copies. Documents without words are left out.
         """
-        key, copies, rows, repeat = (unused_name() for _ in range(4))
+        *keys, copies, rows, repeat = (unused_name() for _ in range(6))
         wanted = (
             self.layout.where("size > 0")
-            .groupBy(F.struct(*ROW_KEY, "source").alias(key))
-            .agg(
-                F.sum(F.round(F.expr("taken / size")).cast("long")).alias(copies),
-                F.count("*").alias(rows),
-            )
+            .groupBy(*ROW_KEY, F.xxhash64("source"))
+            .agg(F.sum(F.round(F.expr("taken / size")).cast("long")), F.count("*"))
+            .toDF(*keys, copies, rows)
         )
         # Repeated rows share out the copies that they have won together.
         share = F.expr(f"cast(({copies} + {repeat} - 1) div {rows} as int)")
         return (
-            docs.withColumn(key, F.struct(*row_key(), _source()))
-            .join(shuffled(wanted), key)
-            .withColumn(repeat, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+            docs.withColumns(dict(zip(keys, [*row_key(), F.xxhash64(_source())])))
+            .join(shuffled(wanted), keys)
+            .withColumn(repeat, F.row_number().over(Window.partitionBy(keys).orderBy(keys)))
             .withColumn(repeat, F.explode(F.array_repeat(F.lit(0), share)))
-            .drop(key, copies, rows, repeat)
+            .drop(*keys, copies, rows, repeat)
         )
 
 
