@@ -7,7 +7,7 @@ single windows of 50 words would move fifty times. In the bucket, sorting brings
 together by their words; hashes only choose the bucket.
 
 The super-k-mers of a hot minimiser are salted over all buckets. Only the windows that come first in
-their bucket go on, each by its own hash, to meet their equals in a second round.
+their bucket go on, each by its own hash, to meet their equals in a second pass.
 """
 
 from collections.abc import Iterator
@@ -86,23 +86,23 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int, hot_count:
             salts *= arrays.is_among(found.minimisers, hot.value)
             yield _parcels(places, found.strings, found.minimisers ^ salts, buckets)
 
-    def first_round(parcels: pa.Table) -> Iterator[Columns]:
+    def first_pass(parcels: pa.Table) -> Iterator[Columns]:
         bucket = _Bucket(parcels, window, hot.value)
         yield bucket.repeated_spans()
         for places, strings in bucket.first_hot_windows():
             yield _parcels(places, strings, places["key"], buckets)
 
-    def second_round(parcels: pa.Table) -> Iterator[Columns]:
+    def second_pass(parcels: pa.Table) -> Iterator[Columns]:
         yield _Bucket(parcels, window, np.zeros(0, np.uint64)).repeated_spans()
 
     with Workspace(spark) as workspace:
         texts = docs.select(text_bytes().alias("text"), *row_key())
         sent = map_chunks(texts, send, _PARCEL, _SEND_CHUNK_BYTES)
         judged = workspace.stage(
-            map_groups(sent, ["bucket"], first_round, f"{_SPAN}, {_PARCEL}", buckets)
+            map_groups(sent, ["bucket"], first_pass, f"{_SPAN}, {_PARCEL}", buckets)
         )
         passed_on = judged.where("bucket is not null").select(*sent.columns)
-        late = map_groups(passed_on, ["bucket"], second_round, _SPAN, buckets)
+        late = map_groups(passed_on, ["bucket"], second_pass, _SPAN, buckets)
         spans = judged.where("bucket is null").select(*late.columns).unionByName(late)
         return keep(spans.groupBy(*ROW_KEY).agg(collect_spans()))
 
