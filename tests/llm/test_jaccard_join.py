@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tillcast.llm import jaccard_join
 from tillcast.llm.components import connected_components
 from tillcast.llm.jaccard_join import drop_near_duplicates, link_similar_documents
 from tillcast.llm.workspace import Workspace
@@ -67,6 +68,33 @@ def test_links_and_components_equal_brute_force(spark, width, threshold, setting
     assert tuples(found, "*") == in_order(brute_force(rows, width, threshold))
 
 
+def test_crowds_with_fringes_copies_and_a_common_passage_equal_brute_force(spark):
+    rng = random.Random(3)
+    passage = prose(rng, 40)
+    centres = [f"{prose(rng, 160)} {passage}" for _ in range(2)]
+    centres.append(edited(rng, centres[0], 3))
+    texts = [edited(rng, centre, rng.randint(0, 5)) for centre in centres for _ in range(90)]
+    rows = list(enumerate(texts + texts[::7]))
+    found = link_similar_documents(as_documents(spark, rows), 4, 0.85, group_size=16)
+    assert tuples(found, "*") == in_order(brute_force(rows, 4, "0.85"))
+
+
+def test_no_group_of_a_tight_crowd_is_opened(spark, monkeypatch):
+    opened, candidates = [], jaccard_join._candidate_groups
+
+    def recorded(groups):
+        opened.append(candidates(groups).count())
+        return candidates(groups)
+
+    monkeypatch.setattr(jaccard_join, "_candidate_groups", recorded)
+    rng = random.Random(4)
+    centre = prose(rng, 200)
+    rows = [(doc_id, edited(rng, centre, 1)) for doc_id in range(600)]
+    found = link_similar_documents(as_documents(spark, rows), group_size=8)
+    assert tuples(found, "component_id", "n_links") == [(0, 599)] * 600
+    assert opened == [0]
+
+
 def test_a_similarity_that_equals_the_threshold_links(spark):
     def text(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))

@@ -7,9 +7,11 @@ not be opened for it.
 1. Equal texts become one class. Shingles of a single text can be in no overlap and are left out of
    the matrix, and so are the texts that have too few others.
 2. Texts with the same least shingle hash form a group. Large ones are cut to a bounded size.
-3. Similar texts have one of their rarest shingles in common. Joining those columns of the matrix
+3. Where near copies overflow a group, those that provably all link are a clique and get groups of
+   their own. Their links are counted, and these groups are never opened for each other.
+4. Similar texts have one of their rarest shingles in common. Joining those columns of the matrix
    gives the groups whose texts are queries for each other; all other bounds fail unseen.
-4. Each query is bounded against the other group's union. Only if it qualifies is the group opened
+5. Each query is bounded against the other group's union. Only if it qualifies is the group opened
    and the overlaps counted, by a matrix product.
 """
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillcast.execution import shuffled, splittable
 from tillcast.llm import arrays
+from tillcast.llm.cliques import find_cliques
 from tillcast.llm.components import TALLY, LinkTally, label_classes
 from tillcast.llm.documents import ROW_KEY, row_key, text_bytes, text_digest, unused_name
 from tillcast.llm.sharing import shared_keys
@@ -125,8 +128,11 @@ def _label(
             shared_keys(docs, lambda texts: _shingles(texts, width), expected, hot_count)
         )
         sets = workspace.stage(_linkable(shared, classes, ratio), replacing=shared)
-        groups = workspace.stage(_form_groups(sets, ratio, group_size), replacing=sets)
-        labels = label_classes(classes, _open_groups(groups, ratio), workspace)
+        crowds = workspace.stage(_crowds(sets, "least", group_size))
+        cliques = find_cliques(sets, crowds, ratio, workspace)
+        groups = workspace.stage(_form_groups(sets, cliques, ratio, group_size), replacing=sets)
+        certain = cliques.withColumnRenamed("clique", "root")
+        labels = label_classes(classes, _open_groups(groups, ratio).unionByName(certain), workspace)
         return keep(
             members.join(labels, "digest", "left").withColumns(
                 {"leader": F.coalesce("leader", itself), "n_links": F.coalesce("n_links", F.lit(0))}
@@ -159,15 +165,24 @@ def _linkable(shared: DataFrame, classes: DataFrame, ratio: Fraction) -> DataFra
     )
 
 
-def _form_groups(sets: DataFrame, ratio: Fraction, group_size: int) -> DataFrame:
-    """One row per group: its ``id``, the fields of ``_GROUP``, and its members' ``rare`` tokens."""
+def _crowds(sets: DataFrame, key: str, group_size: int) -> DataFrame:
+    """The values of a key whose ``texts`` overflow a group, and how many ``parts`` they fill."""
+    load = F.greatest(F.count("*") / group_size, F.sum("n_shared") / _SHINGLES_PER_GROUP)
+    sizes = sets.groupBy(key).agg(F.count("*").alias("texts"), F.ceil(load).alias("parts"))
+    return sizes.where("parts > 1")
+
+
+def _form_groups(
+    sets: DataFrame, cliques: DataFrame, ratio: Fraction, group_size: int
+) -> DataFrame:
+    """One row per group: ``id``, any ``clique``, its members' ``rare`` tokens, and ``_GROUP``."""
     total = sets.agg(F.sum("n_shared")).first()[0] or 0
     buckets = bucket_count(sets.sparkSession, total, _SHINGLES_PER_TASK)
-    load = F.greatest(F.count("*") / group_size, F.sum("n_shared") / _SHINGLES_PER_GROUP)
-    crowded = sets.groupBy("least").agg(F.ceil(load).alias("parts")).where("parts > 1")
+    family = F.nvl2("clique", F.xxhash64("clique"), F.xxhash64("least"))
+    sets = sets.join(cliques.drop("links"), "node", "left").withColumn("family", family)
     labelled = (
-        sets.join(splittable(crowded), "least", "left")
-        .withColumn("label", F.xxhash64("least", F.pmod(F.xxhash64("node"), "parts")))
+        sets.join(splittable(_crowds(sets, "family", group_size)), "family", "left")
+        .withColumn("label", F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")))
         .withColumn("bucket", F.pmod("label", F.lit(buckets)))
     )
 
@@ -177,7 +192,8 @@ def _form_groups(sets: DataFrame, ratio: Fraction, group_size: int) -> DataFrame
         groups = [_build_group(table[start:stop], ratio) for start, stop in runs]
         yield {name: [group[name] for group in groups] for name in groups[0]}
 
-    schema = ", ".join(["id long", "rare array<long>", *(f"{name} binary" for name in _GROUP)])
+    packed = ", ".join(f"{name} binary" for name in _GROUP)
+    schema = f"id long, clique long, rare array<long>, {packed}"
     return map_groups(labelled, ["bucket"], build, schema, buckets)
 
 
@@ -193,19 +209,31 @@ def _build_group(members: pa.Table, ratio: Fraction) -> dict:
     tokens, places = np.unique(keys, return_inverse=True)
     fields = zip(_GROUP.items(), (nodes, copies, sizes, tokens, lengths, places))
     packed = {name: values.astype(dtype).tobytes() for (name, dtype), values in fields}
-    return {"id": nodes.min(), "rare": rare.view(np.int64), **packed}
+    clique = members["clique"][0].as_py()
+    return {"id": nodes.min(), "clique": clique, "rare": rare.view(np.int64), **packed}
 
 
-def _open_groups(groups: DataFrame, ratio: Fraction) -> DataFrame:
-    columns = groups.select("id", F.explode("rare").alias("token"))
-    pairs = (
-        columns.toDF("low", "token")
-        .join(shuffled(columns.toDF("high", "token")), "token")
-        .where("low < high")
+def _candidate_groups(groups: DataFrame) -> DataFrame:
+    """The groups ``low`` and ``high`` that share a rare token, unless they are of one clique.
+
+    A token first meets each clique as a whole, so the pairs within one never arise. Cliques sort
+    last, which spares their large groups a shuffle for every partner.
+    """
+    side = F.coalesce("clique", F.bitwise_not("id")).alias("side")
+    columns = groups.select("id", side, F.explode("rare").alias("token"))
+    return (
+        shuffled(columns.toDF("low", "own_side", "token"))
+        .join(shuffled(columns.drop("id").distinct()), "token")
+        .where("own_side < side")
+        .join(shuffled(columns.withColumnRenamed("id", "high")), ["side", "token"])
         .select("low", "high")
         .distinct()
-        .union(groups.where("length(nodes) > 8").select("id", "id"))
+        .union(groups.where("clique is null and length(nodes) > 8").select("id", "id"))
     )
+
+
+def _open_groups(groups: DataFrame, ratio: Fraction) -> DataFrame:
+    pairs = _candidate_groups(groups)
     for end in ("low", "high"):
         stored = groups.select(F.col("id").alias(end), F.struct(*_GROUP).alias(f"{end}_group"))
         pairs = pairs.join(shuffled(stored), end)
