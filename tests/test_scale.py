@@ -36,6 +36,16 @@ def test_forecast_months_are_neither_shuffled_nor_sorted(spark, messy_folder, pl
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_a_forecast_takes_fewer_than_forty_spark_jobs(spark, sample_folder):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "counted")
+    try:
+        planning.forecast(spark, sample_folder).write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("counted")) < 40
+
+
 @pytest.mark.parametrize("query", [prices.inflation_impute, quality.guard_days])
 def test_questions_about_requests_expand_only_their_spans(spark, messy_folder, plan_of, query):
     expansions = re.findall(r"Generate explode.*months_out.*", plan_of(query(spark, messy_folder)))

@@ -77,7 +77,9 @@ def day_details(
     """
     shapes = covered_shapes(history if loads is None else loads, config)
     wanted = F.broadcast(shapes.select(F.col("year_ref").alias("month")))
-    return analogues(monthly_median_days(history.join(wanted, "month", "left_semi")))
+    medians = monthly_median_days(history.join(wanted, "month", "left_semi"))
+    # The histograms of at most 168 months aren't worth a further shuffle.
+    return analogues(medians.coalesce(1))
 
 
 def covered_shapes(history: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -85,7 +87,8 @@ def covered_shapes(history: DataFrame, config: ForecastConfig) -> DataFrame:
 
     That depends only on which months occur, so the history's restatements needn't be settled.
     """
-    months = known_actuals(history, config).select("month").distinct()
+    # The calendar bounds the set of months, and gathering it saves a shuffle.
+    months = known_actuals(history, config).agg(F.explode(F.collect_set("month")).alias("month"))
     return analogues(months.withColumn("median_days", F.lit(None).cast("double")))
 
 

@@ -23,19 +23,32 @@ from tillcast.operators.horizon import SPAN
 from tillcast.operators.rows import explode_range, one_row
 
 
-def with_own_anchor(requests: DataFrame, history: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Add each request's ``reported_month`` and ``own_anchor``, the price level at its end."""
+def with_own_anchor(
+    requests: DataFrame,
+    history: DataFrame,
+    config: ForecastConfig,
+    reported_months: Sequence[int] | None = None,
+) -> DataFrame:
+    """Add each request's ``reported_month`` and ``own_anchor``, the price level at its end.
+
+    Only the reported months of the history are shuffled. A caller that knows them can give them,
+    as days since 1970, which spares a pass over the requests.
+    """
     dated = requests.withColumn(
         "reported_month", reported_month("date_forecast", config.report_day)
     )
-    # Only these months of the history need shuffling. Four-digit years allow 120,000 of them.
-    wanted = F.broadcast(dated.select("reported_month").distinct())
     owner = history_owner(history)
     levels = history.select(
         *owner,
         F.col("month").alias("reported_month"),
         F.col("inflation_factor_ending").alias("own_anchor"),
-    ).join(wanted, "reported_month", "left_semi")
+    )
+    if reported_months is None:
+        # Four-digit years allow 120,000 months.
+        wanted = F.broadcast(dated.select("reported_month").distinct())
+        levels = levels.join(wanted, "reported_month", "left_semi")
+    else:
+        levels = levels.where(F.unix_date("reported_month").isin(list(reported_months)))
     return dated.join(levels, [*owner, "reported_month"], "left")
 
 

@@ -11,7 +11,7 @@ arithmetic is done before that, on one of two much smaller frames:
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from tillcast.execution import (
     task_count,
 )
 from tillcast.functions import as_column
+from tillcast.functions.dates import reported_month
 from tillcast.operators import days, factors, horizon, inflation
 from tillcast.operators.age import with_age
 from tillcast.operators.calendar import covered_shapes, day_details, known_actuals
@@ -64,13 +65,14 @@ class RunExtent:
     requests: int
     capped_requests: int
     month_range: tuple[Column, Column]
+    reported_months: list[int]
 
     @classmethod
-    def measure(cls, requests: DataFrame) -> "RunExtent":
+    def measure(cls, requests: DataFrame, config: ForecastConfig) -> "RunExtent":
         def if_any(value: Column | str) -> Column:
             return F.when(horizon.has_months(), as_column(value))
 
-        # The calendar bounds the set of dates, and gathering it saves a shuffle.
+        # The calendar bounds the sets of dates, and gathering them saves shuffles.
         measures = requests.agg(
             F.size(F.collect_set("date_forecast")).cast("long") * (F.max(if_any("last_out")) + 1),
             F.sum(if_any(F.col("last_out") - F.col("first_out") + 1)),
@@ -78,9 +80,12 @@ class RunExtent:
             F.count_if(days.has_own_calendar()),
             F.unix_date(F.min(if_any(horizon.month_at("first_out")))),
             F.unix_date(F.max(if_any(horizon.month_at("last_out")))),
+            F.collect_set(F.unix_date(reported_month("date_forecast", config.report_day))),
         )
-        *sizes, first, last = (value or 0 for value in measures.first())
-        return cls(*sizes, tuple(F.date_from_unix_date(F.lit(day)) for day in (first, last)))
+        *numbers, reported = measures.first()
+        *sizes, first, last = (value or 0 for value in numbers)
+        month_range = tuple(F.date_from_unix_date(F.lit(day)) for day in (first, last))
+        return cls(*sizes, month_range, sorted(reported))
 
 
 class ForecastPlan:
@@ -99,8 +104,9 @@ class ForecastPlan:
         self.config = config
         self.parts = parts
         self.spark = inputs.requests.sparkSession
-        calendar, _ = in_parallel(self.spark, [self._take_calendar, self._take_requests])
-        self.timeline = materialize(horizon.timeline(self.requests, calendar))
+        self.requests, calendar = in_parallel(self.spark, [self._take_requests, self._calendar])
+        timeline = partial(materialize, horizon.timeline(self.requests, calendar))
+        self.timeline, _ = in_parallel(self.spark, [timeline, self._take_locations])
 
     @property
     def columns(self) -> list[str]:
@@ -195,6 +201,9 @@ class ForecastPlan:
     def _lookup(self) -> DataFrame:
         """The timeline with everything else that depends only on forecast date and month."""
         timeline, config = self.timeline, self.config
+        if is_small(self.extent.max_timeline_rows):
+            # It is about to be broadcast, and in one partition its windows need no shuffle.
+            timeline = timeline.coalesce(1)
         if Part.PRICES in self.parts:
             rate = inflation.scope_rate(config.inflation, config.scope)
             timeline = inflation.with_held_curve(inflation.with_shift(timeline, config), rate)
@@ -203,34 +212,37 @@ class ForecastPlan:
             timeline = factors.with_last_visible(timeline, config)
         return timeline
 
-    def _take_calendar(self) -> DataFrame:
+    def _calendar(self) -> DataFrame:
         history, loads = self.inputs.history, self.inputs.loads
         if self.inputs.calendar is not None:
             return self.inputs.calendar
         if self.parts & Part.DAYS:
-            return materialize(day_details(history, self.config, loads))
-        return materialize(covered_shapes(history if loads is None else loads, self.config))
+            return day_details(history, self.config, loads)
+        return covered_shapes(history if loads is None else loads, self.config)
 
-    def _take_requests(self) -> None:
-        self.requests = materialize(horizon.enrich_requests(self.inputs.requests, self.config))
-        (self.extent, self._planned), self._own_anchors = in_parallel(
+    def _take_requests(self) -> DataFrame:
+        return materialize(horizon.enrich_requests(self.inputs.requests, self.config))
+
+    def _take_locations(self) -> None:
+        """Measure the requests, and fetch what their locations have in the months they reach."""
+        self.extent = RunExtent.measure(self.requests, self.config)
+        self._planned, self._own_anchors = in_parallel(
             self.spark, [self._take_plans, self._take_anchors]
         )
 
-    def _take_plans(self) -> tuple[RunExtent, DataFrame | None]:
-        """Measure the requests, and settle the closures and factors of the months they reach."""
-        extent, tables = RunExtent.measure(self.requests), []
+    def _take_plans(self) -> DataFrame | None:
+        extent, tables = self.extent, []
         if Part.CLOSURES in self.parts:
             tables.append(closure_months(self.inputs.projects, extent.month_range))
         if Part.FACTORS in self.parts:
             tables.append(self.inputs.factors.where(F.col("month").between(*extent.month_range)))
-        return extent, greatest_by_month(*tables) if tables else None
+        return greatest_by_month(*tables) if tables else None
 
     def _take_anchors(self) -> DataFrame | None:
         if Part.PRICES not in self.parts:
             return None
-        inputs = self.inputs
-        anchored = inflation.with_own_anchor(self.requests, inputs.history, self.config)
+        inputs, months = self.inputs, self.extent.reported_months
+        anchored = inflation.with_own_anchor(self.requests, inputs.history, self.config, months)
         if inputs.price_calendar is not None:
             anchored = inflation.with_dated_changes(anchored, inputs.price_calendar, self.config)
         if inputs.price_changes is None:
