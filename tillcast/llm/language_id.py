@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 # The weights that are broadcast take four bytes each, and the training state eight.
 MAX_WEIGHTS = 1 << 25
 _TRAINING_TASKS = 8
+_VALUES_PER_BLOCK = 1 << 16
 _CALIBRATION_FOLDS = 5
 _CHUNK_BYTES = 1 << 18
 
@@ -191,27 +192,36 @@ def _examples(
 
 
 def _learn(examples: DataFrame, weights: np.ndarray, training: Training) -> np.ndarray:
-    """The state holds each weight's adjusted sum of gradients, and their sum of squares."""
+    """The state holds each weight's adjusted sum of gradients, and their sum of squares.
+
+    The tasks' changes are averaged block by block, so no process ever holds those of all tasks.
+    """
     state = np.zeros((len(weights), 2, weights.shape[1]), np.float32)
     shares = examples.withColumn("share", F.pmod("draw", F.lit(_TRAINING_TASKS)))
     for epoch in range(training.epochs):
         shared = examples.sparkSession.sparkContext.broadcast(state)
 
         def run_through(share: pa.Table) -> Iterator[Columns]:
-            after = _ftrl_epoch(share, shared.value.copy(), training, epoch)
-            touched = np.flatnonzero((after != shared.value).any(axis=(1, 2)))
-            change = after[touched] - shared.value[touched]
-            yield {"share": share["share"][:1], "at": [touched.tobytes()], "by": [change.tobytes()]}
-
-        schema = "share long, at binary, by binary"
-        changes = map_groups(shares, ["share"], run_through, schema, _TRAINING_TASKS).collect()
+            change = _ftrl_epoch(share, shared.value.copy(), training, epoch) - shared.value
+            for start in range(0, change.size, _VALUES_PER_BLOCK):
+                block = change.ravel()[start : start + _VALUES_PER_BLOCK]
+                yield {"share": share["share"][:1], "start": [start], "change": [block.tobytes()]}
+
+        schema = "start long, change binary"
+        own = map_groups(shares, ["share"], run_through, f"share long, {schema}", _TRAINING_TASKS)
+        averaged = map_groups(own, ["start"], _average, schema).collect()
         shared.destroy()
-        for _, touched, change in sorted(changes):
-            change = np.frombuffer(change, np.float32).reshape(-1, *state.shape[1:])
-            state[np.frombuffer(touched, np.int64)] += change / len(changes)
+        for start, change in averaged:
+            state.ravel()[start : start + _VALUES_PER_BLOCK] += np.frombuffer(change, np.float32)
     return _proximal_weights(state[:, 0], np.sqrt(state[:, 1]), training)
 
 
+def _average(block: pa.Table) -> Iterator[Columns]:
+    changes, _ = unpack(block.sort_by("share")["change"], np.float32)
+    mean = changes.reshape(len(block), -1).mean(axis=0)
+    yield {"start": block["start"][:1], "change": [mean.tobytes()]}
+
+
 def _ftrl_epoch(share: pa.Table, state: np.ndarray, training: Training, epoch: int) -> np.ndarray:
     (features, offsets), (values, _) = _unpack_vectors(share)
     labels, spans = share["label"].to_numpy(), list(pairwise(offsets.tolist()))
