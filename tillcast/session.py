@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rows reach the writer grouped by partition value, so it needn't sort them again.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A table has a few hundred months at most, and listing those isn't worth a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # One forecast generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
