@@ -23,6 +23,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
 MIN_ROWS_PER_FILE = 50_000
 MAX_ROWS_PER_TASK = 10_000_000
+# So many forecast rows are sorted in a few hundred megabytes, without a spill.
+MAX_SORTED_ROWS = 2_000_000
+MAX_ROWS_PER_PIECE = 100_000
+HOT_KEY_ROWS = 50_000
+
+_SAMPLES_PER_HOT_KEY = 50
 
 _checkpoint_folder_lock = threading.Lock()
 
@@ -33,17 +39,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(frame: DataFrame, partition_by: Sequence[str] = (), **options: str | int) -> DataFrame:
     """Compute a frame now and keep it as Parquet, for large results read in several ways.
 
     Unlike a checkpoint, the copy lets each reader skip the columns and rows it doesn't need.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark).path("rows")
-    frame.write.parquet(path, partitionBy=list(partition_by))
+    frame.write.options(**options).parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_in_pieces(frame: DataFrame) -> DataFrame:
+    """As :func:`stage`, for narrow rows that their readers will sort.
+
+    Spark fills a reading task by bytes, and those can hold any number of well compressed rows. But
+    by default it gives a task no more than 32 files, so short files bound the rows of a task.
+    """
+    return stage(frame, compression="zstd", maxRecordsPerFile=MAX_ROWS_PER_PIECE)
+
+
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
     return _shared_folder(spark).temporary_child("tillcast")
@@ -76,6 +91,18 @@ def splittable(totals: DataFrame) -> DataFrame:
     return totals.hint("rebalance")
 
 
+def hot_keys(frame: DataFrame, key: str, max_rows: int) -> DataFrame | None:
+    """A join side of the keys that a sample shows to be frequent; None if there are too few rows.
+
+    It may miss a key near the threshold, so it can guide how work is spread but never a result.
+    """
+    if max_rows <= HOT_KEY_ROWS:
+        return None
+    counts = frame.sample(_SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS, seed=0).groupBy(key).count()
+    hot = materialize(counts.where(F.col("count") >= _SAMPLES_PER_HOT_KEY).select(key))
+    return broadcast_if_small(hot, max_rows // HOT_KEY_ROWS)
+
+
 def fan_out(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread rows that are about to be exploded over all shuffle partitions.
 
@@ -93,9 +120,14 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def sorting_task_count(spark: SparkSession, rows: int) -> int:
+    """As :func:`task_count`, for tasks that hold all their rows at once in order to sort them."""
+    return max(task_count(spark, rows), math.ceil(rows / MAX_SORTED_ROWS))
+
+
 def file_count(spark: SparkSession, rows: int) -> int:
-    """As :func:`task_count`, but few enough tasks that none writes a tiny file."""
-    return max(1, min(task_count(spark, rows), rows // MIN_ROWS_PER_FILE))
+    """How many tasks should write a partitioned table: each may sort, none makes a tiny file."""
+    return max(1, min(sorting_task_count(spark, rows), rows // MIN_ROWS_PER_FILE))
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -15,6 +15,7 @@ from tillcast.jobs.intake import Intake
 from tillcast.jobs.monitoring import JobResult
 from tillcast.operators.calendar import day_details
 from tillcast.operators.conform import HISTORY, HISTORY_VALUES, MONTH_KEY
+from tillcast.operators.settling import settle_by_period, with_year
 from tillcast.operators.versions import history_versions
 from tillcast.sources.deliveries import loaded_lines, read_lines, rejected_lines
 from tillcast.sources.inputs import RawInputs
@@ -35,7 +36,7 @@ def store_history(inputs: RawInputs, output: OutputFolder) -> JobResult:
     intake = Intake.read(inputs, [HISTORY])
     with output.update() as update:
         update.write(
-            starting_history(intake.conformed(HISTORY)),
+            starting_history(intake.usable(HISTORY)),
             Write(HISTORY_QUARANTINE, intake.quarantine()),
         )
     return JobResult(intake.accounts(), output.read(HISTORY_TABLE))
@@ -63,17 +64,13 @@ def store_versions(inputs: RawInputs, output: OutputFolder) -> JobResult:
     return JobResult(written=output.read(VERSIONS_TABLE))
 
 
-def with_year(months: DataFrame) -> DataFrame:
-    return months.withColumn("year", F.year("month"))
-
-
-def starting_history(history: DataFrame) -> Write:
-    """The write that makes a conformed history the starting table.
+def starting_history(loads: DataFrame) -> Write:
+    """The write that makes the history of stored usable rows the starting table.
 
     Its files are in the order of locations, so a reader of a few can skip most of each.
     """
-    rows = _compared(history.withColumn("start", F.struct(*HISTORY_VALUES)))
-    arranged = rows.hint("rebalance", "year").sortWithinPartitions("year", "loc_num")
+    rows = _compared(settle_by_period(loads).withColumn("start", F.struct(*HISTORY_VALUES)))
+    arranged = rows.sortWithinPartitions("year", "loc_num")
     return Write(HISTORY_TABLE, arranged, ["year"], clustered=True)
 
 

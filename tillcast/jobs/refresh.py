@@ -12,6 +12,7 @@ from tillcast.jobs.history import HISTORY_TABLE, merge_deliveries, starting_hist
 from tillcast.jobs.intake import Intake, plan_inputs
 from tillcast.jobs.monitoring import JobResult
 from tillcast.operators.conform import HISTORY, REQUEST_KEY
+from tillcast.operators.runs import pack_runs
 from tillcast.plans.forecast import FORECAST_COLUMNS, ForecastPlan
 from tillcast.sources.deliveries import read_lines
 from tillcast.sources.inputs import RawInputs
@@ -29,7 +30,7 @@ def start_cycle(inputs: RawInputs, output: OutputFolder, config: ForecastConfig)
     intake = Intake.read(inputs, [HISTORY, *plan_inputs(inputs)])
     with output.update() as update:
         update.write(
-            starting_history(intake.conformed(HISTORY)),
+            starting_history(intake.usable(HISTORY)),
             Write(ROLLING_QUARANTINE, intake.quarantine()),
         )
         plan = ForecastPlan(intake.forecast_inputs(update.written(HISTORY_TABLE)), config)
@@ -72,22 +73,29 @@ def refresh_forecast(inputs: RawInputs, output: OutputFolder, config: ForecastCo
 def _beside(plan: ForecastPlan, stored: DataFrame) -> DataFrame:
     """A plan's forecast with the previous values, which meet each request before it is expanded.
 
-    One shuffle both brings the two together and arranges them for writing.
+    One shuffle both brings the two together and arranges them for writing. The stored months cross
+    it packed by request.
     """
     details = [name for name in plan.checkpointed.columns if name not in REQUEST_KEY]
     requests = plan.checkpointed.select(*REQUEST_KEY, F.struct(*details).alias("request"))
-    months = stored.select(*REQUEST_KEY, F.struct("month", F.struct(*_PREVIOUS)).alias("entry"))
+    runs = pack_runs(stored.select(*REQUEST_KEY, "month", *_PREVIOUS), REQUEST_KEY)
+    months = runs.select(*REQUEST_KEY, F.struct("month", *_PREVIOUS).alias("run"))
     prepared = (
         plan.by_date(requests.unionByName(months, allowMissingColumns=True))
         .groupBy("date_forecast", "loc_num")
         .agg(
             F.first("request", ignorenulls=True).alias("request"),
-            F.map_from_entries(F.collect_list("entry")).alias("by_month"),
+            F.collect_list("run").alias("runs"),
+        )
+        .select(
+            *REQUEST_KEY,
+            "request.*",
+            F.flatten("runs.month").alias("previous_months"),
+            *(F.flatten(f"runs.{name}").alias(name) for name in _PREVIOUS),
         )
-        .select(*REQUEST_KEY, "request.*", "by_month")
     )
     return (
         plan.expand(prepared)
-        .withColumn("previous", F.try_element_at("by_month", "month"))
-        .select(*FORECAST_COLUMNS, "previous.*")
+        .withColumn("place", F.array_position("previous_months", F.col("month")).cast("int") - 1)
+        .select(*FORECAST_COLUMNS, *(F.get(name, "place").alias(name) for name in _PREVIOUS))
     )

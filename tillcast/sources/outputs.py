@@ -134,7 +134,8 @@ class Update:
         rows = write.rows
         if write.partition_by and not write.clustered:
             rows = rows.hint("rebalance", *write.partition_by)
-        rows.write.parquet(self._staging.path(write.table), partitionBy=list(write.partition_by))
+        path = self._staging.path(write.table)
+        rows.write.parquet(path, partitionBy=list(write.partition_by), compression="zstd")
 
     def _save_columns(self, write: Write) -> None:
         write.rows.limit(0).write.parquet(self._staging.path(f"_columns/{write.table}"))
