@@ -81,3 +81,29 @@ def test_previous_values_cross_the_shuffle_packed(spark, tidy, plan_of):
     refreshed = refresh._beside(plan, stored)
     assert "MapInArrow" in plan_of(refreshed).partition("Exchange")[2]
     assert_same_rows(refreshed, wanted)
+
+
+def test_forecasts_meet_by_request_with_gaps_repeats_and_nulls(spark, output, written_plans):
+    day, (jan, feb, mar, apr) = date(2026, 1, 1), months_from(date(2026, 1, 1), 4)
+
+    def forecast(*rows):
+        return frame(spark, rows, "loc_num string, month date, age int, days int").selectExpr(
+            "*",
+            f"date '{day}' as date_forecast",
+            *(f"1d as {name}" for name in ("inflation_factor", "reinvestment_factor", "gocf")),
+            *(f"'STD' as {name}" for name in ("concept_code", "location_type_code")),
+            "0.2d as age_years",
+            "'<1' as age_group",
+        )
+
+    both = [(None, jan, 2, 26), ("a", mar, 3, 26), ("b", jan, 2, 26), ("b", feb, 3, 26)]
+    old = forecast(*both, *[("a", jan, 1, 26)] * 2, ("a", feb, 2, 24), ("c", jan, 2, 26))
+    new = forecast(("a", apr, 4, 26), *both, ("b", feb, 9, 26), ("a", feb, 2, None))
+    counts = reconcile.reconcile(old.coalesce(1), new.coalesce(2), output).written
+    assert {row[2:5] for row in counts.collect()} == {(5, 4, 2)}
+    assert sorted(output.read(reconcile.DIFFERING_VALUES).drop("date_forecast").collect()) == [
+        ("a", feb, "days", "24", None, None),
+        ("b", feb, "age", "3", "9", 6),
+    ]
+    by_row = ", ".join(rf"{name}#\d+" for name in FORECAST_KEY)
+    assert not any(re.search(rf"hashpartitioning\({by_row}", plan) for plan in written_plans)

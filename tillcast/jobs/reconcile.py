@@ -1,11 +1,21 @@
-"""Comparing two forecasts row by row and column by column, as before one replaces the other."""
+"""Comparing two forecasts row by row and column by column, as before one replaces the other.
+
+The forecasts meet request by request, with the months of each packed into arrays. Only what is
+unmatched or differs becomes rows again.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.execution import stage
+from tillcast.execution import shuffled, sorting_task_count, stage
+from tillcast.functions.dates import months_apart
 from tillcast.jobs.monitoring import JobResult
-from tillcast.operators.conform import FORECAST_KEY
+from tillcast.operators.age import age_group, age_years
+from tillcast.operators.conform import FORECAST_KEY, REQUEST_KEY
+from tillcast.operators.rows import union_all
+from tillcast.operators.runs import merge_runs, pack_runs
 from tillcast.plans.forecast import FORECAST_COLUMNS
 from tillcast.sources.outputs import OutputFolder, Write
 
@@ -14,6 +24,7 @@ UNMATCHED_ROWS = "unmatched_rows"
 DIFFERING_VALUES = "differing_values"
 
 _COMPARED = [name for name in FORECAST_COLUMNS if name not in FORECAST_KEY]
+_OTHER_SIDE = {"old": "new", "new": "old"}
 
 
 def reconcile(
@@ -24,35 +35,119 @@ def reconcile(
     Two nulls are equal, and a null differs from any value. Numbers differ if they are more than
     ``tolerance`` apart. The counts are by forecast date and column.
     """
-    types = dict(old.dtypes)
-    differences = [_difference(name, types[name] == "string", tolerance) for name in _COMPARED]
-    old_side, new_side = (
-        rows.select(*FORECAST_KEY, F.struct(*_COMPARED).alias(side))
-        for side, rows in (("old", old), ("new", new))
-    )
-    compared = stage(
-        old_side.join(new_side, FORECAST_KEY, "full")
-        .withColumn("side", F.when(F.isnull("new"), "old").when(F.isnull("old"), "new"))
-        .select(*FORECAST_KEY, "side", *differences)
-    )
-    differing = (
-        compared.unpivot(FORECAST_KEY, _COMPARED, "column_name", "values")
-        .where(F.isnotnull("values"))
-        .select(*FORECAST_KEY, "column_name", "values.*")
+    sides = {"old": old, "new": new}
+    tasks = sorting_task_count(output.spark, old.count() + new.count())
+    matches = stage(
+        _requests(sides, [], tasks, "full").select(
+            *REQUEST_KEY,
+            F.array_size(_matching_places()).alias("common"),
+            *(_months_only_in(side).alias(f"{side}_only") for side in sides),
+        )
     )
-    unmatched = compared.where(F.isnotnull("side")).select(*FORECAST_KEY, "side")
     with output.update() as update:
         update.write(
-            Write(UNMATCHED_ROWS, unmatched),
-            Write(DIFFERING_VALUES, differing),
-            Write(RECONCILIATION, _counts(compared)),
+            Write(UNMATCHED_ROWS, _unmatched(sides, matches)),
+            Write(DIFFERING_VALUES, _differing(sides, tasks, tolerance)),
         )
+        counts = _counts(matches, update.written(UNMATCHED_ROWS), update.written(DIFFERING_VALUES))
+        update.write(Write(RECONCILIATION, counts))
     return JobResult(written=output.read(RECONCILIATION))
 
 
+def _requests(sides: dict[str, DataFrame], names: Sequence[str], tasks: int, how: str) -> DataFrame:
+    """A row per request, whose ``old`` and ``new`` hold arrays of the months and named columns."""
+    old, new = (
+        _packed(rows, names, tasks).select(*REQUEST_KEY, F.struct("month", *names).alias(side))
+        for side, rows in sides.items()
+    )
+    return old.join(shuffled(new), REQUEST_KEY, how)
+
+
+def _packed(rows: DataFrame, names: Sequence[str], tasks: int) -> DataFrame:
+    """A row of arrays per request. Those that equal :func:`_usual` needn't cross the shuffle."""
+    runs = pack_runs(rows.dropna(subset=FORECAST_KEY).select(*FORECAST_KEY, *names), REQUEST_KEY)
+    usual = {name: _usual(name).try_cast(kind) for name, kind in runs.dtypes if name in names}
+    firsts = {f"first_{name}": F.get(name, 0) for name in names}
+    unusual = {name: F.when(~usual[name].eqNullSafe(F.col(name)), F.col(name)) for name in names}
+    runs = runs.withColumns(firsts).withColumns(unusual).repartition(tasks, *REQUEST_KEY)
+    for name in names:
+        runs = runs.withColumn(name, F.coalesce(name, usual[name]))
+    return merge_runs(runs.drop(*firsts), REQUEST_KEY)
+
+
+def _usual(name: str) -> Column:
+    """A column's values in a run if they only age with the months, or else stay as they began."""
+    first, months = F.col(f"first_{name}"), F.col("month")
+    if name == "age":
+        age = first.try_cast("long")
+        return F.transform(months, lambda month: F.try_add(age, months_apart(months[0], month)))
+    if name == "age_years":
+        return F.transform("age", lambda age: age_years(age.try_cast("double")))
+    if name == "age_group":
+        return F.transform("age_years", lambda years: age_group(years.try_cast("double")))
+    return F.array_repeat(first, F.size(months))
+
+
+def _matching_places() -> Column:
+    """For each pair of a request's old and new rows of one month, their places in the arrays."""
+    old, new = F.col("old.month"), F.col("new.month")
+
+    def pair(old_place: Column, new_place: Column) -> Column:
+        return F.struct(old_place.alias("old_place"), new_place.cast("int").alias("new_place"))
+
+    def with_all(month: Column, place: Column) -> Column:
+        return F.array_compact(
+            F.transform(new, lambda other, found: F.when(other == month, pair(place, found)))
+        )
+
+    def with_first(month: Column, place: Column) -> Column:
+        return pair(place, F.array_position(new, month) - 1)
+
+    return (
+        F.when(F.size(F.array_distinct(new)) < F.size(new), F.flatten(F.transform(old, with_all)))
+        .when(old == new, F.transform(old, lambda _, place: pair(place, place)))
+        .otherwise(F.filter(F.transform(old, with_first), lambda found: found["new_place"] >= 0))
+    )
+
+
+def _months_only_in(side: str) -> Column:
+    own, other = F.col(side)["month"], F.col(_OTHER_SIDE[side])["month"]
+    return (
+        F.when(other.isNull(), own)
+        .when(F.size(F.array_distinct(own)) == F.size(own), F.array_except(own, other))
+        .otherwise(F.filter(own, lambda month: ~F.array_contains(other, month)))
+    )
+
+
+def _unmatched(sides: dict[str, DataFrame], matches: DataFrame) -> DataFrame:
+    """The keys that only one side has. A key with a null matches nothing."""
+    lacks_key = " or ".join(f"{name} is null" for name in FORECAST_KEY)
+    return union_all(
+        matches.select(*REQUEST_KEY, F.explode(f"{side}_only").alias("month"))
+        .unionByName(rows.where(lacks_key).select(FORECAST_KEY))
+        .withColumn("side", F.lit(side))
+        for side, rows in sides.items()
+    )
+
+
+def _differing(sides: dict[str, DataFrame], tasks: int, tolerance: float) -> DataFrame:
+    types = dict(sides["old"].dtypes)
+    differences = [_difference(name, types[name] == "string", tolerance) for name in _COMPARED]
+    return (
+        _requests(sides, _COMPARED, tasks, "inner")
+        .withColumn("places", _matching_places())
+        # For a plain inline(), Spark would work out the places again to drop empty arrays first.
+        .select(*REQUEST_KEY, *sides, F.inline_outer("places"))
+        .select(*REQUEST_KEY, F.get("old.month", "old_place").alias("month"), *differences)
+        .unpivot(FORECAST_KEY, _COMPARED, "column_name", "values")
+        .where(F.isnotnull("values"))
+        .select(*FORECAST_KEY, "column_name", "values.*")
+    )
+
+
 def _difference(name: str, is_text: bool, tolerance: float) -> Column:
     """Both values of a matched row's column and how far apart they are, or null if they agree."""
-    old, new = F.col("old")[name], F.col("new")[name]
+    old, new = F.get(f"old.{name}", "old_place"), F.get(f"new.{name}", "new_place")
     apart = F.lit(None).cast("double") if is_text else F.abs(old.cast("double") - new)
     differs = ~old.eqNullSafe(new) & F.coalesce(apart > tolerance, F.lit(True))
     values = F.struct(
@@ -60,20 +155,22 @@ def _difference(name: str, is_text: bool, tolerance: float) -> Column:
         new.cast("string").alias("new_value"),
         apart.alias("difference"),
     )
-    return F.when(F.isnull("side") & differs, values).alias(name)
-
-
-def _counts(compared: DataFrame) -> DataFrame:
-    side = F.col("side")
-    rows = {"common": side.isNull(), "old_only": side == "old", "new_only": side == "new"}
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(F.count_if(holds).alias(f"{kind}_rows") for kind, holds in rows.items()),
-            F.count(name).alias("differing_rows"),
-            F.max(F.col(name)["difference"]).alias("max_difference"),
+    return F.when(differs, values).alias(name)
+
+
+def _counts(matches: DataFrame, unmatched: DataFrame, differing: DataFrame) -> DataFrame:
+    rows = (
+        matches.select("date_forecast", "common")
+        .unionByName(unmatched.select("date_forecast", "side"), allowMissingColumns=True)
+        .groupBy("date_forecast")
+        .agg(
+            F.coalesce(F.sum("common"), F.lit(0)).alias("common_rows"),
+            *(F.count_if(F.col("side") == side).alias(f"{side}_only_rows") for side in _OTHER_SIDE),
         )
-        for name in _COMPARED
-    ]
-    by_date = compared.groupBy("date_forecast").agg(F.array(*columns).alias("columns"))
-    return by_date.select("date_forecast", F.inline("columns"))
+    )
+    key = ["date_forecast", "column_name"]
+    values = differing.groupBy(key).agg(
+        F.count("*").alias("differing_rows"), F.max("difference").alias("max_difference")
+    )
+    by_column = rows.withColumn("column_name", F.explode(F.lit(_COMPARED)))
+    return by_column.join(values, key, "left").fillna({"differing_rows": 0})

@@ -33,6 +33,7 @@ from tillcast.operators import days, factors, horizon, inflation
 from tillcast.operators.age import with_age
 from tillcast.operators.calendar import covered_shapes, day_details, known_actuals
 from tillcast.operators.closures import closure_months
+from tillcast.operators.conform import DAYS_HISTORY
 from tillcast.operators.rows import greatest_by_month, pack_months
 from tillcast.plans.inputs import Inputs, Part, read_inputs
 from tillcast.sources.inputs import InputFolder, InputFrames
@@ -217,6 +218,8 @@ class ForecastPlan:
         if self.inputs.calendar is not None:
             return self.inputs.calendar
         if self.parts & Part.DAYS:
+            # Price levels can't decide a month's days, so they stay out of the shuffle.
+            history = history if loads is None else DAYS_HISTORY.winners(loads)
             return day_details(history, self.config, loads)
         return covered_shapes(history if loads is None else loads, self.config)
 
