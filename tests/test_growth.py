@@ -107,3 +107,14 @@ def test_forecasts_meet_by_request_with_gaps_repeats_and_nulls(spark, output, wr
     ]
     by_row = ", ".join(rf"{name}#\d+" for name in FORECAST_KEY)
     assert not any(re.search(rf"hashpartitioning\({by_row}", plan) for plan in written_plans)
+
+
+def test_no_task_has_to_sort_more_than_two_million_rows(spark):
+    for rows in (10**7, 10**8, 10**9):
+        assert rows / execution.file_count(spark, rows) <= 2_000_000
+
+
+def test_inputs_are_taken_in_as_short_files(tidy, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_ROWS_PER_PIECE", 100)
+    sifted = Intake.read(tidy, [HISTORY]).sifted[HISTORY]
+    assert (sifted.count(), len(sifted.inputFiles())) == (688, 7)

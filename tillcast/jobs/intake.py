@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.execution import in_parallel, stage
+from tillcast.execution import in_parallel, stage_in_pieces
 from tillcast.operators.conform import (
     CANNIBALIZATION,
     HISTORY,
@@ -48,7 +48,7 @@ class Intake:
 
     def __init__(self, marked: Mapping[InputRules, DataFrame]):
         spark = next(iter(marked.values())).sparkSession
-        steps = [partial(stage, rules.sift(rows)) for rules, rows in marked.items()]
+        steps = [partial(stage_in_pieces, rules.sift(rows)) for rules, rows in marked.items()]
         self.sifted = dict(zip(marked, in_parallel(spark, steps)))
 
     @classmethod
