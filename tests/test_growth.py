@@ -118,3 +118,27 @@ def test_inputs_are_taken_in_as_short_files(tidy, monkeypatch):
     monkeypatch.setattr(execution, "MAX_ROWS_PER_PIECE", 100)
     sifted = Intake.read(tidy, [HISTORY]).sifted[HISTORY]
     assert (sifted.count(), len(sifted.inputFiles())) == (688, 7)
+
+
+@pytest.mark.parametrize("name", ["history.csv", "history.Json"])
+def test_compressed_text_loads_the_same_rows(spark, tidy, tmp_path, name):
+    raw = tidy.read(HISTORY.table)
+    save_file(raw, str(tmp_path), name, compress=True)
+    assert {file.suffix for file in (tmp_path / name).glob("part-*")} == {".gz"}
+    assert_same_rows(load_file(spark, str(tmp_path), name, raw.schema), raw)
+
+
+def test_control_totals_shuffle_no_row_per_location_and_month(spark, plan_of):
+    months = [None, date(1, 1, 1), date(9999, 12, 1), *months_from(date(2010, 1, 1), 130)]
+    loaded = datetime(2026, 1, 1)
+    rows = [
+        (location, str(month), 2, None, 1.5, loaded)
+        for n, month in enumerate(months)
+        for location in [None, "1", "01", "2"][: n % 4 + 1]
+    ]
+    totals = raw_month_totals(raw_frame(spark, HISTORY.table, rows))
+    assert not re.search(r"hashpartitioning\(month#\d+, loc_num", plan_of(totals))
+    assert {row[0]: row[1:] for row in totals.collect()} == {
+        month: (n % 4 + 1, [0, 1, 1, 2][n % 4], 2 * (n % 4 + 1), 1.5, loaded)
+        for n, month in enumerate(months)
+    }

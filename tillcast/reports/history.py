@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
 from tillcast.execution import fan_out, materialize
-from tillcast.functions.dates import month_at_index, report_date
+from tillcast.functions.dates import month_at_index, month_index, report_date
 from tillcast.functions.day_sets import bit
 from tillcast.operators.calendar import SHAPE, with_shape
 from tillcast.operators.conform import HISTORY, MONTH_KEY
@@ -39,18 +39,40 @@ def monthly_summary(history: DataFrame) -> DataFrame:
 
 
 def raw_month_totals(raw_history: DataFrame) -> DataFrame:
-    """Control totals of a raw history by month, for checking that a copy of it is faithful."""
-    return (
+    """Control totals of a raw history by month, for checking that a copy of it is faithful.
+
+    Counting distinct locations would shuffle nearly every row. Instead, the pass that totals the
+    months also notes each location's months as bits, 64 to a block, and those are counted.
+    """
+    # No real month has the index 0.
+    index, block = F.coalesce(month_index("month"), F.lit(0)), F.col("block")
+    groups = (
         HISTORY.typed(raw_history)
-        .groupBy("month")
+        .withColumn("number", index)
+        .withColumn("block", F.shiftright("number", 6))
+        .withColumn("bit", bit(F.col("number") % 64))
+        .groupingSets([["number"], ["loc_num", "block"]], "number", "loc_num", "block")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("loc_num").alias("locations"),
             F.sum("days").alias("total_days"),
             F.max("inflation_factor_ending").alias("max_factor"),
             F.max("loaded_at").alias("last_loaded_at"),
+            F.bit_or("bit").alias("bits"),
         )
     )
+    noted = F.filter(
+        F.sequence(block * 64, block * 64 + 63), lambda number: F.getbit("bits", number % 64) == 1
+    )
+    row_count, *totals = (
+        F.max(F.when(block.isNull(), F.col(name))).alias(name)
+        for name in ("row_count", "total_days", "max_factor", "last_loaded_at")
+    )
+    return (
+        groups.withColumn("month", F.explode(F.coalesce(noted, F.array("number"))))
+        .groupBy("month")
+        .agg(row_count, F.count("loc_num").alias("locations"), *totals)
+        .withColumn("month", F.when(F.col("month") > 0, month_at_index(F.col("month"))))
+    )
 
 
 def daily_loads(raw_history: DataFrame, config: ForecastConfig) -> DataFrame:

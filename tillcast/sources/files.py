@@ -18,6 +18,11 @@ _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "f
 _RFC_4180 = {"header": "true", "escape": '"'}
 _WRITE_OPTIONS = {"csv": _RFC_4180 | _MICROSECONDS | _UNTRIMMED, "json": _MICROSECONDS}
 
+# One task must read a whole gzip file, so the parts are kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": "500000"}
+_ZSTD = {"compression": "zstd"}
+_COMPRESSION = {"csv": _GZIP, "json": _GZIP, "parquet": _ZSTD, "orc": _ZSTD}
+
 
 def file_format(name: str) -> str:
     """The format that a file name's extension stands for, in any case."""
@@ -60,11 +65,15 @@ def load_file(
     return rows if marked else rows.drop(MALFORMED)
 
 
-def save_file(frame: DataFrame, folder: str, name: str) -> None:
-    """Save a table as a new folder of part files that :func:`load_file` reads back."""
+def save_file(frame: DataFrame, folder: str, name: str, compress: bool = False) -> None:
+    """Save a table as a new folder of part files that :func:`load_file` reads back.
+
+    With ``compress``, parts of CSV and JSON lines are gzipped, and the other formats use zstd.
+    """
     kind = file_format(name)
     path = Folder(frame.sparkSession, folder).path(name)
-    frame.write.options(**_WRITE_OPTIONS.get(kind, {})).save(path, kind)
+    options = _WRITE_OPTIONS.get(kind, {}) | (_COMPRESSION[kind] if compress else {})
+    frame.write.options(**options).save(path, kind)
 
 
 def with_mark(schema: StructType) -> StructType:
