@@ -142,3 +142,8 @@ def test_control_totals_shuffle_no_row_per_location_and_month(spark, plan_of):
         month: (n % 4 + 1, [0, 1, 1, 2][n % 4], 2 * (n % 4 + 1), 1.5, loaded)
         for n, month in enumerate(months)
     }
+
+
+def test_an_answerer_sorts_no_split_of_the_raw_history(tidy, written_plans):
+    Answerer(tidy, DEFAULT_CONFIG)
+    assert_settled_after_one_shuffle(written_plans)

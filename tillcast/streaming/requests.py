@@ -14,6 +14,7 @@ from tillcast.execution import (
     materialize,
     shuffled,
     stage,
+    stage_in_pieces,
 )
 from tillcast.operators import days, horizon
 from tillcast.operators.calendar import day_details
@@ -21,8 +22,9 @@ from tillcast.operators.closures import closure_months
 from tillcast.operators.conform import DAYS_HISTORY, PROJECTS, REQUEST_KEY, REQUESTS, quarantined
 from tillcast.operators.factors import FACTORS
 from tillcast.operators.rows import greatest_by_month
+from tillcast.operators.settling import settle_by_location
 from tillcast.plans.forecast import pack_plans, with_figures
-from tillcast.plans.inputs import Part, conformed, usable_factors
+from tillcast.plans.inputs import Part, conformed, usable, usable_factors
 from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Update, Write, is_one_of
 from tillcast.streaming.batches import Feed, apply_batches, cached
@@ -48,7 +50,8 @@ class Answerer:
     """
 
     def __init__(self, fixed: RawInputs, config: ForecastConfig, buckets: int = DEFAULT_BUCKETS):
-        history = stage(conformed(fixed, DAYS_HISTORY).drop("loaded_at"))
+        loads = stage_in_pieces(usable(fixed, DAYS_HISTORY))
+        history = stage_in_pieces(settle_by_location(DAYS_HISTORY, loads).drop("loaded_at"))
         closures = closure_months(conformed(fixed, PROJECTS))
         planned = greatest_by_month(closures, usable_factors(fixed))
         self.buckets = buckets
