@@ -147,3 +147,9 @@ def test_control_totals_shuffle_no_row_per_location_and_month(spark, plan_of):
 def test_an_answerer_sorts_no_split_of_the_raw_history(tidy, written_plans):
     Answerer(tidy, DEFAULT_CONFIG)
     assert_settled_after_one_shuffle(written_plans)
+
+
+def test_a_large_run_is_written_in_tasks_of_bounded_size(spark, tidy, plan_of):
+    plan = plan_from(spark, tidy.uri, DEFAULT_CONFIG)
+    plan.extent = replace(plan.extent, max_forecast_rows=10**9)
+    assert first_task_count(plan_of(plan.months_by_date(plan.prepared))) >= 500
