@@ -153,3 +153,21 @@ def test_a_large_run_is_written_in_tasks_of_bounded_size(spark, tidy, plan_of):
     plan = plan_from(spark, tidy.uri, DEFAULT_CONFIG)
     plan.extent = replace(plan.extent, max_forecast_rows=10**9)
     assert first_task_count(plan_of(plan.months_by_date(plan.prepared))) >= 500
+
+
+def test_a_history_is_settled_and_arranged_in_one_shuffle(tidy, output, written_plans):
+    history.store_history(tidy, output)
+    assert_settled_after_one_shuffle(written_plans)
+    files = Path(output.root.path(history.HISTORY_TABLE)).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_hot_month_is_reduced_before_that_shuffle(spark, output, tmp_path, written_plans):
+    hot = [
+        ("1", "2026-01-01", n % 27, None, 1.5, datetime(2026, 3, 1) + timedelta(seconds=n // 3))
+        for n in range(3 * execution.HOT_KEY_ROWS)
+    ]
+    folder = write_tables(tmp_path / "hot", sales_monthly=tidy_chain()["sales_monthly"] + hot)
+    stored = history.store_history(InputFolder(spark, folder), output).written
+    assert_same_rows(stored.select(*HISTORY.readers), expected("conform_history", folder))
+    assert any("partial_max" in plan.partition("rangepartitioning")[2] for plan in written_plans)
