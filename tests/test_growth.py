@@ -171,3 +171,12 @@ def test_a_hot_month_is_reduced_before_that_shuffle(spark, output, tmp_path, wri
     stored = history.store_history(InputFolder(spark, folder), output).written
     assert_same_rows(stored.select(*HISTORY.readers), expected("conform_history", folder))
     assert any("partial_max" in plan.partition("rangepartitioning")[2] for plan in written_plans)
+
+
+def test_a_forecast_with_dated_prices_is_written_in_tasks_of_bounded_size(spark, tidy, plan_of):
+    changes = [("00001", date(2026, 10, 1), 0.1)]
+    calendar = frame(spark, changes, "loc_num string, effective date, inc double")
+    plan = ForecastPlan(replace(read_inputs(tidy), price_calendar=calendar), DEFAULT_CONFIG)
+    prepared = plan.prepared
+    plan.extent = replace(plan.extent, max_forecast_rows=10**9)
+    assert first_task_count(plan_of(forecast_write("forecast", plan, prepared).rows)) >= 500
