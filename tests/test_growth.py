@@ -180,3 +180,8 @@ def test_a_forecast_with_dated_prices_is_written_in_tasks_of_bounded_size(spark,
     prepared = plan.prepared
     plan.extent = replace(plan.extent, max_forecast_rows=10**9)
     assert first_task_count(plan_of(forecast_write("forecast", plan, prepared).rows)) >= 500
+
+
+def test_versions_as_known_take_one_shuffle(tidy, plan_of):
+    versions = hindsight._versions(usable(tidy, PRICED_HISTORY), [date(2026, 9, 20)])
+    assert_settled_after_one_shuffle([plan_of(versions)])

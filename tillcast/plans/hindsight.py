@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import ForecastConfig
-from tillcast.execution import materialize, stage
+from tillcast.execution import broadcast_if_small, materialize, stage_in_pieces
 from tillcast.functions.dates import local_time, reported_month
 from tillcast.operators.calendar import analogues
 from tillcast.operators.conform import MONTH_KEY, PRICED_HISTORY, REQUEST_KEY
 from tillcast.operators.days import has_own_calendar
 from tillcast.operators.medians import median_of_counts
 from tillcast.operators.rows import explode_range
+from tillcast.operators.settling import settle_by_location
 from tillcast.plans.inputs import Inputs
 from tillcast.sources.outputs import partition_values
 
@@ -27,14 +28,19 @@ from tillcast.sources.outputs import partition_values
 def without_hindsight(inputs: Inputs, config: ForecastConfig) -> Inputs:
     """Inputs whose history and calendar show each request only the loads from before its date.
 
-    A row without a load time counts as always known.
+    A row without a load time counts as always known. Only anchor months keep their price level.
     """
     if inputs.loads is None:
         raise ValueError("A stored history has lost its earlier versions; give the raw history")
     requests = materialize(inputs.requests)
     dates = partition_values(requests, "date_forecast")
     listed = F.lit(dates).cast("array<date>")
-    versions = stage(_versions(inputs.loads, dates))
+    # Price levels can't decide a month's days, so those that no request reads aren't shuffled.
+    anchor_month = F.unix_date(reported_month("date_forecast", config.report_day))
+    is_anchor = F.unix_date("month").isin(partition_values(requests, anchor_month))
+    level = F.when(is_anchor, F.col("inflation_factor_ending"))
+    loads = inputs.loads.withColumn("inflation_factor_ending", level)
+    versions = stage_in_pieces(_versions(loads, dates))
     history = _needed_months(requests, versions, listed, config)
     calendar = _calendars(versions, listed, config)
     return replace(inputs, requests=requests, history=history, calendar=calendar)
@@ -50,7 +56,7 @@ def _versions(loads: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
     visible = loads.withColumn("since", _dates_passed(dates)).where(F.col("since") < len(dates))
     until = F.lead("since", default=len(dates)).over(Window.partitionBy(MONTH_KEY).orderBy("since"))
-    return rules.winners(visible).withColumn("until", until).drop("loaded_at")
+    return settle_by_location(rules, visible).withColumn("until", until).drop("loaded_at")
 
 
 def _dates_passed(dates: Sequence[date], before: int = 0) -> Column:
@@ -84,9 +90,13 @@ def _needed_months(
     numbered = requests.withColumn("number", F.array_position(dates, F.col("date_forecast")) - 1)
     anchor_month = reported_month("date_forecast", config.report_day)
     anchors = numbered.where(~has_own_calendar()).withColumn("month", anchor_month)
+    capped = numbered.where(has_own_calendar())
+    # Versions that no request needs are dropped before the joins. The calendar bounds the months.
+    months = F.broadcast(anchors.select("month").distinct())
+    locations = broadcast_if_small(capped.select("loc_num"), capped.count())
     return (
-        anchors.join(versions, MONTH_KEY)
-        .unionByName(numbered.where(has_own_calendar()).join(versions, "loc_num"))
+        anchors.join(versions.join(months, "month", "left_semi"), MONTH_KEY)
+        .unionByName(capped.join(versions.join(locations, "loc_num", "left_semi"), "loc_num"))
         .where("since <= number and number < until")
         .select(*REQUEST_KEY, "month", "days", "inflation_factor_ending")
     )
