@@ -185,3 +185,15 @@ def test_a_forecast_with_dated_prices_is_written_in_tasks_of_bounded_size(spark,
 def test_versions_as_known_take_one_shuffle(tidy, plan_of):
     versions = hindsight._versions(usable(tidy, PRICED_HISTORY), [date(2026, 9, 20)])
     assert_settled_after_one_shuffle([plan_of(versions)])
+
+
+def test_a_large_batch_is_merged_in_one_shuffle(tidy, output, plan_of, monkeypatch):
+    history.store_history(tidy, output)
+    loads = usable(tidy, HISTORY).withColumn("days", 25 + F.col("loc_num").cast("int"))
+    merged = history.merged_history(loads, output, "year").rows
+    assert_settled_after_one_shuffle([plan_of(merged)])
+    assert merged.where("change_kind = 'updated' and replaced.days = 26").count() == 344
+
+    monkeypatch.setattr(execution, "HOT_KEY_ROWS", 100)
+    with_hot_keys = history.merged_history(loads, output, "year").rows
+    assert sorted(with_hot_keys.collect()) == sorted(merged.collect())

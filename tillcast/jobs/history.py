@@ -97,19 +97,20 @@ def merged_history(loads: DataFrame, output: OutputFolder, partition: str) -> Wr
     sizes = dict(with_year(loads).groupBy(partition).count().collect())
     values, count = F.struct(*HISTORY_VALUES), sum(sizes.values())
     rivals = loads.select(*HISTORY.readers, F.when(F.lit(False), values).alias("start"))
-    unchallenged = None
+    unchallenged, challenged = None, 0
     if output.has(HISTORY_TABLE):
         entries = output.root.child(HISTORY_TABLE).names()
         if not all(name.startswith(("_", ".", f"{partition}=")) for name in entries):
             raise ValueError(f"The history in {output.root.uri} isn't partitioned by {partition}")
         stored = output.read(HISTORY_TABLE).where(is_one_of(partition, sizes))
-        if stored.count() > _REARRANGED_ROWS_PER_LOAD * count:
+        challenged = stored.count()
+        if challenged > _REARRANGED_ROWS_PER_LOAD * count:
             keys = broadcast_if_small(loads.select(MONTH_KEY).distinct(), count)
             unchallenged = stored.join(keys, MONTH_KEY, "left_anti")
-            stored = stored.join(keys, MONTH_KEY, "left_semi")
+            stored, challenged = stored.join(keys, MONTH_KEY, "left_semi"), count
         start = F.when(F.col("change_kind") == "unchanged", values).otherwise(F.col("replaced"))
         rivals = stored.select(*HISTORY.readers, start.alias("start")).unionByName(rivals)
-    rows = _compared(HISTORY.winners(rivals, start=F.max("start"))).hint("rebalance", partition)
+    rows = _compared(settle_by_period(rivals, partition, count + challenged, start=F.max("start")))
     rows = rows if unchallenged is None else rows.unionByName(unchallenged)
     return Write(HISTORY_TABLE, rows, [partition], replacing=sorted(sizes), clustered=True)
 
@@ -119,8 +120,5 @@ def _compared(history: DataFrame) -> DataFrame:
     start = F.col("start")
     is_updated = start != F.struct(*HISTORY_VALUES)
     kind = F.when(start.isNull(), "inserted").when(is_updated, "updated").otherwise("unchanged")
-    return with_year(
-        history.select(
-            *HISTORY.readers, kind.alias("change_kind"), F.when(is_updated, start).alias("replaced")
-        )
-    )
+    replaced = F.when(is_updated, start).alias("replaced")
+    return history.select(*HISTORY.readers, kind.alias("change_kind"), replaced, "year")
