@@ -197,3 +197,9 @@ def test_a_large_batch_is_merged_in_one_shuffle(tidy, output, plan_of, monkeypat
     monkeypatch.setattr(execution, "HOT_KEY_ROWS", 100)
     with_hot_keys = history.merged_history(loads, output, "year").rows
     assert sorted(with_hot_keys.collect()) == sorted(merged.collect())
+
+
+def test_loading_tables_sorts_no_split_of_the_raw_history(spark, tidy, output, written_plans):
+    catalog.load_tables(tidy, output, "growth")
+    assert_settled_after_one_shuffle(written_plans)
+    assert spark.table("growth.sales_monthly").count() == 688

@@ -3,11 +3,11 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.jobs.history import with_year
 from tillcast.jobs.intake import REQUIRED_INPUTS, Intake
 from tillcast.jobs.monitoring import JobResult
 from tillcast.operators.conform import HISTORY
 from tillcast.operators.rows import union_all
+from tillcast.operators.settling import settle_by_period
 from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Write
 
@@ -19,7 +19,7 @@ def load_tables(inputs: RawInputs, output: OutputFolder, database: str) -> JobRe
     """
     intake = Intake.read(inputs, REQUIRED_INPUTS)
     writes = [
-        Write(HISTORY.table, with_year(intake.conformed(HISTORY)), ["year"]),
+        Write(HISTORY.table, settle_by_period(intake.usable(HISTORY)), ["year"], clustered=True),
         *(Write(r.table, intake.conformed(r)) for r in REQUIRED_INPUTS if r is not HISTORY),
         Write("input_quarantine", intake.quarantine()),
     ]
