@@ -203,3 +203,8 @@ def test_loading_tables_sorts_no_split_of_the_raw_history(spark, tidy, output, w
     catalog.load_tables(tidy, output, "growth")
     assert_settled_after_one_shuffle(written_plans)
     assert spark.table("growth.sales_monthly").count() == 688
+
+
+def test_preparing_inputs_sorts_no_split_of_the_raw_history(tidy, output, written_plans):
+    assert prepare.prepare_inputs(tidy, output, DEFAULT_CONFIG).written.count() == 688
+    assert_settled_after_one_shuffle(written_plans)

@@ -13,6 +13,7 @@ from tillcast.operators.guards import missing_open_dates
 from tillcast.operators.horizon import ENRICHED_COLUMNS, enrich_requests
 from tillcast.operators.inflation import as_of_start, inflation_schedule
 from tillcast.operators.rows import union_all
+from tillcast.operators.settling import settle_by_period
 from tillcast.sources.inputs import RawInputs
 from tillcast.sources.outputs import OutputFolder, Write
 
@@ -32,11 +33,12 @@ def prepare_inputs(inputs: RawInputs, output: OutputFolder, config: ForecastConf
     schedule of the run's scope from its as-of date.
     """
     intake = Intake.read(inputs, [HISTORY, REQUESTS, PROJECTS])
+    history = settle_by_period(intake.usable(HISTORY)).drop("loaded_at", "year")
     requests = enrich_requests(intake.conformed(REQUESTS), config)
     schedule = inflation_schedule(as_of_start(inputs.spark, config), config)
     with output.update() as update:
         update.write(
-            Write("prepared_history", enrich_dates(intake.conformed(HISTORY).drop("loaded_at"))),
+            Write("prepared_history", enrich_dates(history)),
             Write("prepared_requests", requests.select(ENRICHED_COLUMNS)),
             Write("prepared_project_months", project_months(intake.conformed(PROJECTS))),
             Write("prepared_schedule", schedule.where(F.col("scope_name") == str(config.scope))),
