@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, expected
-from tests.tables import frame, months_from, raw_frame, tidy_chain, write_tables
+from tests.tables import frame, messy_chain, months_from, raw_frame, tidy_chain, write_tables
 from tillcast import execution
 from tillcast.jobs import catalog, history, prepare, reconcile, refresh
-from tillcast.jobs.forecast import forecast_write
+from tillcast.jobs.forecast import forecast_write, run_forecast
 from tillcast.jobs.intake import Intake
 from tillcast.operators.conform import FORECAST_KEY, HISTORY, PRICED_HISTORY
 from tillcast.operators.runs import merge_runs, pack_runs
+from tillcast.operators.settling import LoadCensus
 from tillcast.plans import hindsight
 from tillcast.plans.forecast import ForecastPlan, plan_from
 from tillcast.plans.inputs import read_inputs, usable
@@ -52,6 +53,24 @@ def written_plans(spark, monkeypatch, plan_of) -> Iterator[str]:
     return map(plan_of, frames)
 
 
+@pytest.fixture
+def settling_for(spark, tidy, output, monkeypatch, plan_of):
+    """How a forecast job brings together the loads behind a column, if a task may sort 20 rows."""
+    kind, frames = type(spark.range(0)), []
+    checkpoint, writer = kind.checkpoint, kind.write.fget
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or writer(rows)))
+    monkeypatch.setattr(execution, "MAX_SORTED_ROWS", 20)
+    run_forecast(tidy, output, DEFAULT_CONFIG)
+
+    def before_first_comparison(column: str) -> str:
+        step = next(rows for rows in frames if column in rows.columns)
+        feeding = plan_of(step.select("*")).partition("partial_max(struct(loaded_at")[2]
+        return feeding.partition("FileScan")[0]
+
+    return before_first_comparison
+
+
 def assert_settled_after_one_shuffle(plans: Iterable[str]) -> None:
     [plan] = [plan for plan in plans if "max(struct(loaded_at" in plan]
     assert plan.count("Exchange") == 1
@@ -208,3 +227,26 @@ def test_loading_tables_sorts_no_split_of_the_raw_history(spark, tidy, output, w
 def test_preparing_inputs_sorts_no_split_of_the_raw_history(tidy, output, written_plans):
     assert prepare.prepare_inputs(tidy, output, DEFAULT_CONFIG).written.count() == 688
     assert_settled_after_one_shuffle(written_plans)
+
+
+def test_a_job_settles_the_calendar_in_tasks_sized_by_rows(settling_for):
+    shuffle = settling_for("year_ref")
+    assert "Exchange" in shuffle
+    assert first_task_count(shuffle) >= 688 / execution.MAX_SORTED_ROWS
+
+
+def test_busy_locations_do_not_change_a_stored_forecast(spark, output, tmp_path, monkeypatch):
+    tables = messy_chain(seed=1)
+    tables["sales_days_future"] += [("1", "2026-08-21", "2001-01-01", None, "OCL", "T01")]
+    resent = [
+        (location, month, 10 + n % 7, opened, 1 + n / 50, loaded + timedelta(seconds=n // 9))
+        for location, month, _, opened, _, loaded in tables["sales_monthly"]
+        if location in ("1", "00001")
+        for n in range(18)
+    ]
+    tables["sales_monthly"] += resent
+    inputs = InputFolder(spark, write_tables(tmp_path / "busy", **tables))
+    monkeypatch.setattr(execution, "HOT_KEY_ROWS", 500)
+    assert not LoadCensus.take(usable(inputs, HISTORY)).busy.isEmpty()
+    stored = run_forecast(inputs, output, DEFAULT_CONFIG).written
+    assert_same_rows(stored, expected("forecast", inputs.uri))

@@ -69,6 +69,7 @@ class Intake:
             requests=self.conformed(REQUESTS),
             history=stored_history if loads is None else PRICED_HISTORY.winners(loads),
             loads=loads,
+            staged=loads is not None,
             projects=self.usable(PROJECTS),
             factors=stack_factors(self.usable(CANNIBALIZATION), self.usable(REINVEST_FACTORS)),
             **{rules.table: self.conformed(rules) for rules in optional},

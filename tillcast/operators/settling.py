@@ -5,7 +5,7 @@ nothing. Only locations with very many loads are reduced first, which keeps hot
 task. The loads are read several times, so they should be stored or cached.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,39 @@ from tillcast.execution import file_count, hot_keys, sorting_task_count
 from tillcast.operators.conform import HISTORY, MONTH_KEY, InputRules
 
 
+@dataclass(frozen=True)
+class LoadCensus:
+    """How many loads there are and which locations have very many. It serves any part of them."""
+
+    count: int
+    busy: DataFrame | None
+
+    @classmethod
+    def take(cls, loads: DataFrame, max_rows: int | None = None) -> "LoadCensus":
+        count = loads.count() if max_rows is None else max_rows
+        return cls(count, hot_keys(loads, "loc_num", count))
+
+    def settle(self, rules: InputRules, loads: DataFrame, *keys: str) -> DataFrame:
+        """The winners among the loads, partitioned by key columns into tasks of bounded size."""
+        tasks = sorting_task_count(loads.sparkSession, self.count)
+        return rules.winners(self.thinned(rules, loads).repartition(tasks, *keys))
+
+    def thinned(self, rules: InputRules, loads: DataFrame, **totals: Column) -> DataFrame:
+        """The loads, of which the busiest locations keep only their winners."""
+        if self.busy is None:
+            return loads
+        winners = rules.winners(loads.join(self.busy, "loc_num", "left_semi"), **totals)
+        others = loads.join(self.busy, "loc_num", "left_anti")
+        return others.select(winners.columns).unionByName(winners)
+
+
 def with_year(months: DataFrame) -> DataFrame:
     return months.withColumn("year", F.year("month"))
 
 
 def settle_by_location(rules: InputRules, loads: DataFrame) -> DataFrame:
     """The winners among usable loads, partitioned by location into tasks of bounded size."""
-    count = loads.count()
-    tasks = sorting_task_count(loads.sparkSession, count)
-    return rules.winners(_thinned(rules, loads, count).repartition(tasks, "loc_num"))
+    return LoadCensus.take(loads).settle(rules, loads, "loc_num")
 
 
 def settle_by_period(
@@ -36,18 +60,9 @@ def settle_by_period(
         totals: Further aggregates over each month of a location. Each must be named like the column
             it reads, and be fit to apply to its own results, as ``max`` is.
     """
-    count = loads.count() if max_rows is None else max_rows
+    census = LoadCensus.take(loads, max_rows)
     order = list(dict.fromkeys([period, *MONTH_KEY, "year"]))
     rules = replace(HISTORY, key=order, readers={**HISTORY.readers, "year": F.col})
-    rows = with_year(_thinned(HISTORY, loads, count, **totals))
-    tasks = file_count(loads.sparkSession, count)
+    rows = with_year(census.thinned(HISTORY, loads, **totals))
+    tasks = file_count(loads.sparkSession, census.count)
     return rules.winners(rows.repartitionByRange(tasks, *order), **totals)
-
-
-def _thinned(rules: InputRules, loads: DataFrame, count: int, **totals: Column) -> DataFrame:
-    """The loads, of which the busiest locations keep only their winners."""
-    busy = hot_keys(loads, "loc_num", count)
-    if busy is None:
-        return loads
-    winners = rules.winners(loads.join(busy, "loc_num", "left_semi"), **totals)
-    return loads.join(busy, "loc_num", "left_anti").unionByName(winners)

@@ -33,8 +33,9 @@ from tillcast.operators import days, factors, horizon, inflation
 from tillcast.operators.age import with_age
 from tillcast.operators.calendar import covered_shapes, day_details, known_actuals
 from tillcast.operators.closures import closure_months
-from tillcast.operators.conform import DAYS_HISTORY
+from tillcast.operators.conform import DAYS_HISTORY, MONTH_KEY
 from tillcast.operators.rows import greatest_by_month, pack_months
+from tillcast.operators.settling import LoadCensus
 from tillcast.plans.inputs import Inputs, Part, read_inputs
 from tillcast.sources.inputs import InputFolder, InputFrames
 
@@ -105,6 +106,7 @@ class ForecastPlan:
         self.config = config
         self.parts = parts
         self.spark = inputs.requests.sparkSession
+        self._census = LoadCensus.take(inputs.loads) if inputs.staged else None
         self.requests, calendar = in_parallel(self.spark, [self._take_requests, self._calendar])
         timeline = partial(materialize, horizon.timeline(self.requests, calendar))
         self.timeline, _ = in_parallel(self.spark, [timeline, self._take_locations])
@@ -219,7 +221,10 @@ class ForecastPlan:
             return self.inputs.calendar
         if self.parts & Part.DAYS:
             # Price levels can't decide a month's days, so they stay out of the shuffle.
-            history = history if loads is None else DAYS_HISTORY.winners(loads)
+            if self._census is not None:
+                history = self._census.settle(DAYS_HISTORY, loads, *MONTH_KEY)
+            elif loads is not None:
+                history = DAYS_HISTORY.winners(loads)
             return day_details(history, self.config, loads)
         return covered_shapes(history if loads is None else loads, self.config)
 

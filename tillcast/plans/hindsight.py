@@ -43,7 +43,7 @@ def without_hindsight(inputs: Inputs, config: ForecastConfig) -> Inputs:
     versions = stage_in_pieces(_versions(loads, dates))
     history = _needed_months(requests, versions, listed, config)
     calendar = _calendars(versions, listed, config)
-    return replace(inputs, requests=requests, history=history, calendar=calendar)
+    return replace(inputs, requests=requests, history=history, calendar=calendar, staged=False)
 
 
 def _versions(loads: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -46,6 +46,8 @@ class Inputs:
         loads: The rows from which the history is settled, if it isn't stored.
         calendar: The analogue table, if it is stored.
         price_calendar: Dated price changes, which take the place of ``price_changes``.
+        staged: Whether the history is just the winners of ``loads`` that are cheap to read again.
+            They are then counted first, and settled in tasks of bounded size.
     """
 
     requests: DataFrame
@@ -56,6 +58,7 @@ class Inputs:
     loads: DataFrame | None = None
     calendar: DataFrame | None = None
     price_calendar: DataFrame | None = None
+    staged: bool = False
 
 
 def conformed(raw: RawInputs, rules: InputRules) -> DataFrame:
