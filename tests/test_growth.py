@@ -250,3 +250,9 @@ def test_busy_locations_do_not_change_a_stored_forecast(spark, output, tmp_path,
     assert not LoadCensus.take(usable(inputs, HISTORY)).busy.isEmpty()
     stored = run_forecast(inputs, output, DEFAULT_CONFIG).written
     assert_same_rows(stored, expected("forecast", inputs.uri))
+
+
+def test_a_job_shuffles_the_days_that_cap_others_once_and_without_prices(settling_for):
+    shuffle = settling_for("own_year")
+    assert re.search(r"Exchange hashpartitioning\(loc_num#\d+, \d+\)", shuffle)
+    assert "inflation_factor_ending" not in shuffle

@@ -131,10 +131,8 @@ class ForecastPlan:
         """The requests with all that :meth:`expand` needs, partitioned by location."""
         requests = self.by_location(self.anchored)
         if Part.CAPS in self.parts:
-            capped = self.requests.where(horizon.has_months() & days.has_own_calendar())
-            capped = broadcast_if_small(capped, self.extent.capped_requests)
-            history = self.by_location(self.inputs.history.join(capped, "loc_num", "left_semi"))
-            requests = days.with_own_year(requests, shuffled(days.own_years(history)))
+            years = days.own_years(self._capped_history())
+            requests = days.with_own_year(requests, shuffled(years))
         if self._planned is not None:
             packed = pack_plans(self.by_location(self._planned))
             requests = requests.join(shuffled(packed), "loc_num", "left")
@@ -228,6 +226,16 @@ class ForecastPlan:
             return day_details(history, self.config, loads)
         return covered_shapes(history if loads is None else loads, self.config)
 
+    def _capped_history(self) -> DataFrame:
+        """The days of the locations that trade by their own calendar, partitioned by location."""
+        capped = self.requests.where(horizon.has_months() & days.has_own_calendar())
+        capped = broadcast_if_small(capped, self.extent.capped_requests)
+        if self._census is None:
+            return self.by_location(self.inputs.history.join(capped, "loc_num", "left_semi"))
+        # No location is hot once it is thinned, so one shuffle both settles and places the loads.
+        loads = self._census.thinned(DAYS_HISTORY, self.inputs.loads)
+        return DAYS_HISTORY.winners(self.by_location(loads.join(capped, "loc_num", "left_semi")))
+
     def _take_requests(self) -> DataFrame:
         return materialize(horizon.enrich_requests(self.inputs.requests, self.config))
 
