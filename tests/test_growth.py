@@ -256,3 +256,10 @@ def test_a_job_shuffles_the_days_that_cap_others_once_and_without_prices(settlin
     shuffle = settling_for("own_year")
     assert re.search(r"Exchange hashpartitioning\(loc_num#\d+, \d+\)", shuffle)
     assert "inflation_factor_ending" not in shuffle
+
+
+def test_prepared_requests_are_kept_in_compressed_columns(spark, messy_folder):
+    plan = plan_from(spark, messy_folder, DEFAULT_CONFIG)
+    files = map(pq.read_metadata, plan.checkpointed.inputFiles())
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert_same_rows(forecast_write("forecast", plan).rows, expected("forecast", messy_folder))

@@ -25,6 +25,7 @@ from tillcast.execution import (
     materialize,
     shuffled,
     splittable,
+    stage,
     task_count,
 )
 from tillcast.functions import as_column
@@ -140,8 +141,11 @@ class ForecastPlan:
 
     @cached_property
     def checkpointed(self) -> DataFrame:
-        """``prepared``, computed once, for jobs that read it several times."""
-        return materialize(self.prepared)
+        """``prepared``, computed once, for jobs that read it several times.
+
+        Each request carries its location's plans, which are far smaller in columns than in rows.
+        """
+        return stage(self.prepared, compression="zstd")
 
     def expand(self, prepared: DataFrame) -> DataFrame:
         """One row per prepared request and month, with every intermediate figure."""
