@@ -263,3 +263,9 @@ def test_prepared_requests_are_kept_in_compressed_columns(spark, messy_folder):
     files = map(pq.read_metadata, plan.checkpointed.inputFiles())
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
     assert_same_rows(forecast_write("forecast", plan).rows, expected("forecast", messy_folder))
+
+
+def test_a_job_settles_the_price_levels_in_tasks_sized_by_rows(settling_for):
+    shuffle = settling_for("own_anchor")
+    assert "Exchange" in shuffle and "unix_date(month" in shuffle.partition("Exchange")[2]
+    assert first_task_count(shuffle) >= 688 / execution.MAX_SORTED_ROWS

@@ -34,7 +34,7 @@ from tillcast.operators import days, factors, horizon, inflation
 from tillcast.operators.age import with_age
 from tillcast.operators.calendar import covered_shapes, day_details, known_actuals
 from tillcast.operators.closures import closure_months
-from tillcast.operators.conform import DAYS_HISTORY, MONTH_KEY
+from tillcast.operators.conform import DAYS_HISTORY, MONTH_KEY, PRICED_HISTORY
 from tillcast.operators.rows import greatest_by_month, pack_months
 from tillcast.operators.settling import LoadCensus
 from tillcast.plans.inputs import Inputs, Part, read_inputs
@@ -262,7 +262,10 @@ class ForecastPlan:
         if Part.PRICES not in self.parts:
             return None
         inputs, months = self.inputs, self.extent.reported_months
-        anchored = inflation.with_own_anchor(self.requests, inputs.history, self.config, months)
+        history = inputs.history
+        if self._census is not None:
+            history = self._census.settle(PRICED_HISTORY, inputs.loads, *MONTH_KEY)
+        anchored = inflation.with_own_anchor(self.requests, history, self.config, months)
         if inputs.price_calendar is not None:
             anchored = inflation.with_dated_changes(anchored, inputs.price_calendar, self.config)
         if inputs.price_changes is None:
